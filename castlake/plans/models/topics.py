@@ -42,7 +42,7 @@ def themes(events: DataFrame, k: int = 10, typical_words: int = 8, passes: int =
     All three are null for an event whose description has no telling word.
     """
     # Inference costs far more per byte than a scan, so small partitions must not be coalesced.
-    spread = description_words(events).repartition(shuffle_partitions(events.sparkSession), "event_id")
+    spread = description_words(events).repartition(shuffle_partitions(events.sparkSession), F.xxhash64("event_id"))
     documents, corpus = materialize_measured(spread, described=F.count_if(F.size("words") > 0))
     # A word that is typical of one theme cannot be in many more documents than the theme itself.
     vocabulary = telling_words(documents, max(2, 1.5 * corpus["described"] / k))
