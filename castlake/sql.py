@@ -5,6 +5,7 @@ Where it says {{name}}, the common table expressions in sql/_name.sql are filled
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
@@ -12,9 +13,14 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 def statements() -> dict[str, str]:
     """The complete statement of every job that has one, by the job's name."""
-    texts = {path.stem: path.read_text("utf-8").strip() for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+    return {name: expand(text) for name, text in _texts().items() if not name.startswith("_")}
 
-    def expand(text: str) -> str:
-        return _INCLUDE.sub(lambda match: expand(texts[f"_{match[1]}"]), text)
 
-    return {name: expand(text) for name, text in texts.items() if not name.startswith("_")}
+def expand(statement: str) -> str:
+    """Fill in the shared expressions that a statement names."""
+    return _INCLUDE.sub(lambda match: expand(_texts()[f"_{match[1]}"]), statement)
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text("utf-8").strip() for path in sorted(Path(__file__).parent.rglob("*.sql"))}
