@@ -1,55 +1,77 @@
-"""The command line: the daily run on a lake, or any single job on a folder of input tables."""
+"""The command line: the daily run on a lake, or any single job or stream on a folder of input tables."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from castlake.jobs import all_jobs
-from castlake.plans.lake import backfill, runs
+from pyspark.sql import DataFrame
+
+from castlake.jobs import STREAMS, all_jobs
+from castlake.plans.lake import backfill, ingest, runs
 from castlake.session import get_session
-from castlake.sources import landing, tables
 from castlake.sources.lake import Lake
 
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    options.command(options)
+# The options that commands and jobs can take, by the name of the parameter that receives them.
+_OPTIONS = {
+    "data_dir": {"help": "the folder that holds <table>.parquet"},
+    "root": {"help": "the lake's root folder"},
+    "snapshot": {"type": int, "help": "the epoch second at which the fetch began"},
+    "run_date": {"type": date.fromisoformat, "help": "the date stamped on silver rows; by default today's, in UTC"},
+    "moment": {"type": int, "help": "the epoch second as of which to read"},
+    "k": {"type": int, "help": "the number of places"},
+    "stream": {"choices": list(STREAMS)},
+    "output": {"help": "a new folder for the result; without it the first rows are shown"},
+}
 
 
-def _land(options: argparse.Namespace) -> None:
+def land(root: str, data_dir: str, snapshot: int | None = None) -> None:
     """Store the page tables of a data folder as files in a lake's landing layer."""
-    spark = get_session()
-    landing.store_pages(Lake(spark, options.root), tables.pages(spark, options.data_dir))
+    print("landed", ingest.land(Lake(get_session(), root), data_dir, snapshot=snapshot))
 
 
-def _daily(options: argparse.Namespace) -> None:
+def daily(root: str, snapshot: int, run_date: date) -> None:
     """Carry one landed snapshot through silver and gold to the chart tables."""
-    runs.run_snapshot(get_session(), options.root, options.snapshot, options.run_date)
+    runs.run_snapshot(get_session(), root, snapshot, run_date)
 
 
-def _resume(options: argparse.Namespace) -> None:
+def resume(root: str, run_date: date) -> None:
     """Run the tasks of every landed snapshot that are not yet recorded as finished."""
-    runs.finish_open_tasks(get_session(), options.root, options.run_date)
+    runs.finish_open_tasks(get_session(), root, run_date)
 
 
-def _backfill(options: argparse.Namespace) -> None:
+def fill(root: str, run_date: date) -> None:
     """Build the landed snapshots that the silver tables lack."""
-    for table, snapshots in backfill.backfill(Lake(get_session(), options.root), options.run_date).items():
+    for table, snapshots in backfill.backfill(Lake(get_session(), root), run_date).items():
         print(f"{table}: built {snapshots}")
 
 
-def _list(_options: argparse.Namespace) -> None:
-    """List the jobs that `run` accepts."""
-    for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+def status(root: str, output: str | None = None) -> None:
+    """Report the finished tasks of each snapshot, newest first."""
+    _deliver(runs.run_report(Lake(get_session(), root)).sort("uploaded_at", "task", ascending=False), output)
 
 
-def _run(options: argparse.Namespace) -> None:
+def follow(stream: str, root: str, data_dir: str, output: str | None = None) -> None:
+    """Let a stream process the input files that have arrived since its last run."""
+    _deliver(STREAMS[stream](get_session(), f"{root}/streams/{stream}").follow(data_dir), output)
+
+
+def run(job: str, output: str | None = None, **parameters: object) -> None:
     """Run one job on the tables of a data folder, and store or preview its result."""
-    result = all_jobs()[options.job](get_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(all_jobs()[job](get_session(), **parameters), output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("castlake").setLevel(logging.INFO)
+    options = vars(_parser().parse_args(arguments))
+    options.pop("command")(**options)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -57,27 +79,29 @@ def _run(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="castlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    named = {"land": land, "daily": daily, "resume": resume, "backfill": fill, "status": status, "follow": follow}
+    for name, command in named.items():
+        _add_parser(commands, name, command).set_defaults(command=command)
+
+    jobs = commands.add_parser("run", help=run.__doc__).add_subparsers(dest="job", metavar="job", required=True)
+    for name, job in all_jobs().items():
+        job_parser = _add_parser(jobs, name, job)
+        job_parser.add_argument("--output", **_OPTIONS["output"])
+        job_parser.set_defaults(command=run)
+    return parser
+
 
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--root", required=True, help="the lake's root folder")
-    data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")
-    dated = argparse.ArgumentParser(add_help=False)
-    today = datetime.now(timezone.utc).date()
-    dated.add_argument("--run-date", type=date.fromisoformat, default=today, help="stamped on silver rows")
-
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        return subparser
-
-    add("land", _land, lake, data)
-    daily = add("daily", _daily, lake, dated)
-    daily.add_argument("--snapshot", type=int, required=True, help="the epoch second at which the fetch began")
-    add("resume", _resume, lake, dated)
-    add("backfill", _backfill, lake, dated)
-    add("list", _list)
-    run = add("run", _run, data)
-    run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
+def _add_parser(choices, name: str, function: Callable) -> argparse.ArgumentParser:
+    """Offer a function as a subcommand, with an option for each of its parameters."""
+    description = inspect.getdoc(function)
+    parser = choices.add_parser(name, help=description.splitlines()[0], description=description)
+    defaults = {"run_date": datetime.now(timezone.utc).date()}
+    for parameter in inspect.signature(function).parameters.values():
+        if parameter.name in _OPTIONS:
+            parser.add_argument(
+                "--" + parameter.name.replace("_", "-"),
+                required=parameter.default is parameter.empty and parameter.name not in defaults,
+                default=defaults.get(parameter.name, argparse.SUPPRESS),
+                **_OPTIONS[parameter.name],
+            )
     return parser

@@ -40,18 +40,16 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: null, boolean, number, string, array or object."""
-
-    def name(opening: Column) -> Column:
-        return (
-            F.when(opening == "{", "object")
-            .when(opening == "[", "array")
-            .when(opening == '"', "string")
-            .when(opening.isin("t", "f"), "boolean")
-            .when(opening != "n", "number")
-            .otherwise("null")
-        )
-
-    return _evaluate_once(F.left(F.to_json(value), F.lit(1)), name)
+    # Casts to types without fields tell containers apart without walking through their contents.
+    scalar_type = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull() | F.is_variant_null(value), "null")
+        .when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
+        .when(scalar_type == "STRING", "string")
+        .when(scalar_type == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )
 
 
 def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:

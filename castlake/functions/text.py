@@ -16,6 +16,12 @@ def id_text(column: str) -> Column:
     return F.col(column).cast("string")
 
 
+def id_number(column: str) -> Column:
+    """The inverse of `id_text`: the id that a text spells exactly, else null."""
+    number = F.col(column).try_cast("bigint")
+    return F.when(number.cast("string") == F.col(column), number)
+
+
 def folded_name(name: Column | str) -> Column:
     """A name without outer spaces and with A to Z lower-cased; other letters keep their case."""
     return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)

@@ -1,15 +1,33 @@
-"""The library's entry points: every function whose first arguments are `spark` and `data_dir`."""
+"""The library's entry points by name.
+
+A job is any public function in `plans` or `streaming` that takes `spark` and `data_dir` first and
+returns a DataFrame. Writing one is all it takes to have it listed, run and tested.
+"""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from castlake import plans, streaming
-
-Job = Callable[[SparkSession, str], DataFrame]
+from castlake.streaming.characters import LatestCharacters, SilverCharacters
+from castlake.streaming.events import CharactersPerYear, EventCasts
+from castlake.streaming.job import StreamJob
+from castlake.streaming.monitors import LandingBursts, ListingReadiness, PageErrorWindows
+
+Job = Callable[..., DataFrame]
+
+STREAMS: Mapping[str, type[StreamJob]] = {
+    "silver_characters": SilverCharacters,
+    "latest_characters": LatestCharacters,
+    "event_casts": EventCasts,
+    "characters_per_year": CharactersPerYear,
+    "listing_readiness": ListingReadiness,
+    "page_error_windows": PageErrorWindows,
+    "landing_bursts": LandingBursts,
+}
 
 
 def all_jobs() -> dict[str, Job]:

@@ -1,6 +1,10 @@
-"""A k-means whose result depends on the points alone, not on a seed or on how they are partitioned."""
+"""A k-means whose result depends on the points alone.
+
+MLlib's starts from a sample, so its segments change with the way the input happens to be split.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +14,17 @@ from castlake.sources.scratch import materialize
 
 Centres = dict[int, tuple[float, ...]]
 
+# A squared distance below this is rounding noise.
+_SAME_POINT = 1e-18
+
+
+class _Split(NamedTuple):
+    """A division into segments: the rule for it, each segment's mean, and how many points it moved."""
+
+    segment: Column
+    means: Centres
+    moved: int
+
 
 def k_means(points: DataFrame, key: str, axes: Sequence[str], k: int, settled_share: float = 0.01) -> DataFrame:
     """Per point: its `key`, its `segment` from 0, and its `distance` from that segment's mean.
@@ -17,55 +32,67 @@ def k_means(points: DataFrame, key: str, axes: Sequence[str], k: int, settled_sh
     Lloyd's iteration starts from `k` equal slices along the sum of the coordinates, and stops
     when at most `settled_share` of the points lie nearer to another segment's mean. It runs on
     the distinct points with their weights, and only the `k` means ever leave the cluster.
+    Coordinates must lie within a million of zero.
     """
-    ranked = row_numbers(points.withColumn("_sum", F.expr(" + ".join(axes))), [], ["_sum", key], "_rank")
+    ranked = row_numbers(points.withColumn("_sum", sum(map(F.col, axes))), [], ["_sum", key], "_rank")
     size = ranked.count()
     if not size:
         return points.select(key, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    first_slice = F.expr(f"(_rank - 1) * {k} div {size}").cast("int")
-    weighted = materialize(ranked.groupBy(*axes, first_slice.alias("_slice")).agg(F.count("*").alias("_weight")))
-
-    means, _ = _means(weighted, axes, F.col("_slice"), F.col("_slice"))
-    segment, moved = None, size
-    while moved > settled_share * size:
-        settled_segment, settled_means = segment, means
-        segment = _nearest(axes, _refilled(weighted, axes, means, k))
-        means, moved = _means(weighted, axes, segment, F.lit(-1) if settled_segment is None else settled_segment)
+    sliced = ranked.withColumn("_slice", F.expr(f"(_rank - 1) * {k} div {size}").cast("int"))
+    weighted = materialize(sliced.groupBy(*axes, "_slice").agg(F.count("*").alias("_weight")))
 
-    squares = F.create_map(*(part for number, mean in settled_means.items() for part in (F.lit(number), F.expr(_square(axes, mean)))))
-    return ranked.withColumn("segment", settled_segment).select(key, "segment", F.sqrt(squares[F.col("segment")]).alias("distance"))
+    def improve(split: _Split) -> _Split:
+        centres = _refilled(weighted, axes, split.means, k)
+        return _measure(weighted, axes, _closest(axes, centres)["segment"], split.segment)
 
+    split = improve(_measure(weighted, axes, F.col("_slice"), F.col("_slice")))
+    following = improve(split)
+    while following.moved > settled_share * size or len(following.means) > len(split.means):
+        split, following = following, improve(following)
 
-def _square(axes: Sequence[str], centre: Sequence[float]) -> str:
-    return " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre))
+    squares = [F.when(F.col("segment") == number, _square(axes, mean)) for number, mean in split.means.items()]
+    distance = F.sqrt(F.coalesce(*squares))
+    return ranked.withColumn("segment", split.segment).select(key, "segment", distance.alias("distance"))
 
 
-def _closest(axes: Sequence[str], centres: Centres) -> Column:
-    options = ", ".join(f"struct({_square(axes, centre)} as square, {number} as segment)" for number, centre in centres.items())
-    return F.expr(f"array_min(array({options}))")
+def _square(axes: Sequence[str], centre: Sequence[float]) -> Column:
+    """A point's squared distance from a centre."""
+    return F.expr(" + ".join(f"pow(`{axis}` - {value!r}D, 2)" for axis, value in zip(axes, centre)))
 
 
-def _nearest(axes: Sequence[str], centres: Centres) -> Column:
-    return _closest(axes, centres)["segment"]
+def _closest(axes: Sequence[str], centres: Centres) -> Column:
+    """A point's nearest centre, as its `square` distance and its `segment`."""
+    options = [
+        F.struct(_square(axes, centre).alias("square"), F.lit(number).alias("segment"))
+        for number, centre in centres.items()
+    ]
+    return F.array_min(F.array(*options))
 
 
-def _means(weighted: DataFrame, axes: Sequence[str], segment: Column, former_segment: Column) -> tuple[Centres, int]:
-    """Each segment's mean, and the number of points whose segment differs from their former one."""
+def _measure(weighted: DataFrame, axes: Sequence[str], segment: Column, former_segment: Column) -> _Split:
     # Decimal sums are exact, so the order in which partitions are added up cannot matter.
-    sums = F.expr("array(" + ", ".join(f"sum(cast({axis} as decimal(18, 12)) * cast(_weight as decimal(15, 0)))" for axis in axes) + ")")
-    assigned = weighted.withColumns({"_segment": segment, "_former": former_segment})
-    segments = assigned.groupBy("_segment").agg(sums, F.sum("_weight"), F.expr("sum(if(_segment = _former, 0, _weight))")).collect()
-    means = {number: tuple(float(total / weight) for total in totals) for number, totals, weight, _ in sorted(segments)}
-    return means, sum(moved for *_, moved in segments)
+    sums = [F.expr(f"sum(cast(`{axis}` as decimal(18, 12)) * cast(_weight as decimal(15, 0)))") for axis in axes]
+    segments = (
+        weighted.withColumns({"_segment": segment, "_former": former_segment})
+        .groupBy(F.col("_segment").alias("number"))
+        .agg(
+            F.array(*sums).alias("sums"),
+            F.sum("_weight").alias("weight"),
+            F.expr("sum(if(_segment = _former, 0, _weight))").alias("moved"),
+        )
+        .collect()
+    )
+    means = {row.number: tuple(float(total / row.weight) for total in row.sums) for row in sorted(segments)}
+    return _Split(segment, means, sum(row.moved for row in segments))
 
 
 def _refilled(weighted: DataFrame, axes: Sequence[str], means: Centres, k: int) -> Centres:
     """Restart each empty segment at the point that is farthest from all centres, while there is one."""
     centres = dict(means)
     for number in sorted(set(range(k)) - set(means)):
-        strays = weighted.select(_closest(axes, centres)["square"].alias("square"), *axes).where(F.col("square") > 1e-18)
-        farthest = strays.orderBy(F.desc("square"), *axes).first()
+        distances = weighted.select(_closest(axes, centres)["square"].alias("square"), *axes)
+        farthest = distances.where(F.col("square") > _SAME_POINT).orderBy(F.desc("square"), *axes).first()
         if farthest is None:
             break
-        centres[number] = tuple(farthest[1:])
+        centres[number] = tuple(farthest[axis] for axis in axes)
     return centres

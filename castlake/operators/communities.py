@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from castlake.operators.components import compose_labels
 from castlake.operators.joins import lookup
+from castlake.operators.overlap import both_ways
 from castlake.sources.scratch import materialize, materialize_measured
 
 
@@ -16,8 +17,7 @@ def modularity_communities(edges: DataFrame, sweeps_per_level: int = 3, settled_
     to move are at most `settled_share` of the original ones. Integer weights add up exactly, so
     the result does not depend on partitioning.
     """
-    directions = [F.struct(F.col(one).alias("node"), F.col(two).alias("other")) for one, two in ("ab", "ba")]
-    arcs = materialize(edges.select(F.inline(F.array(*directions)), "weight"))
+    arcs = materialize(both_ways(edges).select("a", "b", "weight").toDF("node", "other", "weight"))
     nodes, graph = materialize_measured(
         arcs.groupBy("node").agg(F.sum("weight").alias("strength")), nodes=F.count("*"), weight=F.sum("strength")
     )
@@ -38,10 +38,19 @@ def modularity_communities(edges: DataFrame, sweeps_per_level: int = 3, settled_
 
 
 def _sweep(arcs: DataFrame, state: DataFrame, total_weight: int, downhill: bool) -> DataFrame:
-    """Let all nodes move at once, but only one way along a fixed order of labels, so that none swap."""
+    """Let all nodes move at once, but only one way along a fixed order of labels, so that none swap.
+
+    A node's `tie` to a `target` community is the weight of its arcs into it, and a community's
+    `volume` is the summed strength of its nodes.
+    """
     state = state.select("node", "strength", "label")
-    neighbours = lookup(arcs, state.select("node", "label").toDF("other", "target"), ["other"]).select("node", "target", "weight")
-    ties = neighbours.union(state.select("node", "label", F.lit(0))).groupBy("node", "target").agg(F.sum("weight").alias("tie"))
+    neighbours = lookup(arcs, state.select("node", "label").toDF("other", "target"), ["other"])
+    ties = (
+        neighbours.select("node", "target", "weight")
+        .union(state.select("node", "label", F.lit(0)))
+        .groupBy("node", "target")
+        .agg(F.sum("weight").alias("tie"))
+    )
     volumes = state.groupBy(F.col("label").alias("target")).agg(F.sum("strength").alias("volume"))
 
     strength, at_home = F.col("strength"), F.col("target") == F.col("label")

@@ -26,13 +26,16 @@ def connected_components(memberships: DataFrame, group: str, item: str) -> DataF
         edges, found = materialize_measured(_simple_edges(edges), edges=F.count("*"))
         if not found["edges"]:
             break
+        # Both ends of an edge are candidates for both, so a node can also stay as it is.
         ends = edges.select(F.array("node", "other").alias("ends"))
         neighbours = ends.withColumn("node", F.explode("ends")).withColumn("other", F.explode("ends"))
-        merge = neighbours.groupBy("node").agg(_first_by_priority("other", len(merges) // _STEPS_PER_DRAW).alias("label"))
+        draw = len(merges) // _STEPS_PER_DRAW
+        merge = neighbours.groupBy("node").agg(_first_by_priority("other", draw).alias("label"))
         merges.append(merge)
         edges = _relabel(_relabel(edges, "node", merge), "other", merge)
 
-    labels = materialize(compose_labels([memberships.select("node", F.col("node").alias("label")).distinct(), *merges]))
+    unmerged = memberships.select("node", F.col("node").alias("label")).distinct()
+    labels = materialize(compose_labels([unmerged, *merges]))
     return name_by_smallest(labels, "component").withColumnRenamed("node", item)
 
 

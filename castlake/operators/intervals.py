@@ -16,7 +16,9 @@ def merge_intervals(intervals: DataFrame, per: Sequence[str]) -> DataFrame:
     Returns `first_day`, `last_day`, the number of `intervals` merged, and `idle_days` since the
     group's previous merged interval.
     """
-    by_day = intervals.groupBy(*per, "first_day").agg(F.max("last_day").alias("last_day"), F.count("*").alias("intervals"))
+    by_day = intervals.groupBy(*per, "first_day").agg(
+        F.max("last_day").alias("last_day"), F.count("*").alias("intervals")
+    )
     in_order = Window.partitionBy(*per).orderBy("first_day")
     covered_until = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gaps = by_day.withColumn("idle_days", F.datediff("first_day", covered_until) - 1)
@@ -39,7 +41,9 @@ def daily_changes(intervals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     opening = F.struct(F.col("first_day").alias("day"), F.lit(1).alias("change"))
     closing = F.struct(F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("change"))
     edges = intervals.select(*per, F.inline(F.array(opening, closing)))
-    return edges.groupBy(*per, "day").agg(F.count_if(F.col("change") > 0).alias("started"), F.sum("change").alias("change"))
+    return edges.groupBy(*per, "day").agg(
+        F.count_if(F.col("change") > 0).alias("started"), F.sum("change").alias("change")
+    )
 
 
 def load_steps(intervals: DataFrame, per: Sequence[str]) -> DataFrame:

@@ -22,18 +22,14 @@ def frequent_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2; one shared group would pair up whole groups.")
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    ranked = lookup(memberships, sizes, ["group"]).select("group", "item", F.struct("size", "group").alias("rank"))
-    largest = top_k(ranked, min_shared - 1, [F.desc("rank")], per=["item"]).groupBy("item").agg(
-        F.sort_array(F.collect_list("group")).alias("set_aside"), F.min("rank").alias("cut")
-    )
-    prefixes = materialize(lookup(ranked, largest, ["item"]).where(F.col("rank") < F.col("cut")).drop("rank"))
+    prefixes = materialize(_without_largest_groups(memberships, min_shared - 1))
 
     # A common group that either item set aside was set aside by the one with the lower cut.
     lower = prefixes.withColumnsRenamed({"item": "lower", "cut": "lower_cut"})
+    lower_cut, cut = F.col("lower_cut"), F.col("cut")
     proposed = (
         tiled_join(lower, prefixes.drop("set_aside"), ["group"])
-        .where((F.col("lower_cut") < F.col("cut")) | ((F.col("lower_cut") == F.col("cut")) & (F.col("lower") < F.col("item"))))
+        .where((lower_cut < cut) | ((lower_cut == cut) & (F.col("lower") < F.col("item"))))
         .groupBy("lower", "item", "set_aside")
         .agg(F.count("*").alias("met"))
     )
@@ -46,12 +42,16 @@ def frequent_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def with_group_counts(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Add `groups_a` and `groups_b`, the numbers of groups that a pair's items are in."""
-    counts = memberships.groupBy("item").count()
-    for side in ("a", "b"):
-        pairs = lookup(pairs, counts.toDF(side, f"groups_{side}"), [side])
-    return pairs
+def _without_largest_groups(memberships: DataFrame, count: int) -> DataFrame:
+    """Each item's memberships but its `count` largest groups, which are `set_aside` and rank from `cut` up."""
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    ranked = lookup(memberships, sizes, ["group"]).select("group", "item", F.struct("size", "group").alias("rank"))
+    largest = (
+        top_k(ranked, count, [F.desc("rank")], per=["item"])
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("group")).alias("set_aside"), F.min("rank").alias("cut"))
+    )
+    return lookup(ranked, largest, ["item"]).where(F.col("rank") < F.col("cut")).drop("rank")
 
 
 def frequent_trios(memberships: DataFrame, min_shared: int) -> DataFrame:
@@ -65,7 +65,9 @@ def frequent_trios(memberships: DataFrame, min_shared: int) -> DataFrame:
     pairs = with_group_counts(frequent_pairs(memberships, min_shared), memberships)
     ends = [F.struct(F.col(f"groups_{side}").alias("groups"), F.col(side).alias("item")) for side in ("a", "b")]
     rarer, commoner = F.least(*ends), F.greatest(*ends)
-    arcs = materialize(pairs.select(rarer["item"].alias("first"), commoner["item"].alias("second"), rarer["groups"].alias("fewest_groups")))
+    arcs = materialize(
+        pairs.select(rarer["item"], commoner["item"], rarer["groups"]).toDF("first", "second", "fewest_groups")
+    )
 
     links = arcs.select("first", "second")
     paths = lookup(arcs, links.toDF("second", "third"), ["second"])
@@ -81,3 +83,17 @@ def frequent_trios(memberships: DataFrame, min_shared: int) -> DataFrame:
         .where(F.col("shared") >= min_shared)
         .select(*(trio[index].alias(name) for index, name in enumerate("abc")), "shared", "fewest_groups")
     )
+
+
+def with_group_counts(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add `groups_a` and `groups_b`, the numbers of groups that a pair's items are in."""
+    counts = memberships.groupBy("item").count()
+    for side in ("a", "b"):
+        pairs = lookup(pairs, counts.toDF(side, f"groups_{side}"), [side])
+    return pairs
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair as it is and with `a` and `b` swapped, from one reading of the input."""
+    swapped = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return pairs.select(F.inline(F.array(F.struct("a", "b"), swapped)), *pairs.drop("a", "b").columns)

@@ -15,6 +15,8 @@ def top_k(rows: DataFrame, k: int, order: Sequence[Column | str], per: Sequence[
     Spark keeps `k` rows per group in every input partition before it shuffles, provided `k` is
     within spark.sql.optimizer.windowGroupLimitThreshold (1000 by default).
     """
+    if not per:
+        rows = rows.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
 

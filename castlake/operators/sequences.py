@@ -17,7 +17,8 @@ def count_up(rows: DataFrame, last: Column, name: str, block_rows: int = BLOCK_R
     counted = rows.withColumn("_last", last.cast("bigint")).where(F.col("_last") >= 0)
     blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(block_rows))))
     numbers = F.sequence("_first", F.least(F.col("_first") + (block_rows - 1), F.col("_last")))
-    return blocks.repartition(shuffle_partitions(rows.sparkSession)).withColumn(name, F.explode(numbers)).drop("_first", "_last")
+    dealt = blocks.repartition(shuffle_partitions(rows.sparkSession))
+    return dealt.withColumn(name, F.explode(numbers)).drop("_first", "_last")
 
 
 def fill_gaps(series: DataFrame, axis: str) -> DataFrame:
@@ -29,5 +30,6 @@ def fill_gaps(series: DataFrame, axis: str) -> DataFrame:
     step = F.col(axis)
     until = F.coalesce(F.lead(axis).over(Window.orderBy(axis)) - 1, step)
     spread = series.withColumn("_until", until).withColumn("_step", F.explode(F.sequence(step, "_until")))
-    values = [F.when(F.col("_step") == step, F.col(name)).otherwise(0).alias(name) for name in series.columns if name != axis]
+    is_given = F.col("_step") == step
+    values = [F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in series.columns if name != axis]
     return spread.select(F.col("_step").alias(axis), *values)

@@ -39,22 +39,34 @@ def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int) -
     `memberships` is a stored table of distinct `group` and `item` pairs; no group is ever
     gathered into a row. Groups with equal items are compared once, through a representative.
     """
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash{seed}") for seed in range(2)]
-    groups = memberships.groupBy("group").agg(F.count("*").alias("size"), *fingerprint).where(F.col("size") >= min_size)
-    content = ["size", "hash0", "hash1"]
-    representatives = groups.groupBy(*content).agg(F.min("group").alias("representative"))
-    copies = materialize(lookup(groups, representatives, content).select("group", "representative", "size"))
-
+    copies = materialize(_representatives(memberships, min_size))
     is_representative = F.col("group") == F.col("representative")
     unequal = _similar_distinct_groups(memberships, copies.where(is_representative).select("group", "size"), threshold)
-    equal = copies.where(~is_representative).select("representative", "representative", "size", F.lit(1.0)).toDF(*unequal.columns).distinct()
-    similar = materialize(unequal.union(equal))
+    equal = copies.where(~is_representative).select(
+        F.col("representative").alias("group_a"), F.col("representative").alias("group_b"), "size", F.lit(1.0)
+    )
+    similar = materialize(unequal.union(equal.distinct()))
+
+    represented = copies.select("representative", "group")
+    with_a = lookup(similar, represented.toDF("group_a", "a"), ["group_a"])
+    return (
+        tiled_join(with_a, represented.toDF("group_b", "b"), ["group_b"])
+        .where((F.col("group_a") != F.col("group_b")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "jaccard")
+    )
+
 
-    members = copies.select("representative", "group")
-    pairs = tiled_join(lookup(similar, members.toDF("group_a", "a"), ["group_a"]), members.toDF("group_b", "b"), ["group_b"])
-    return pairs.where((F.col("group_a") != F.col("group_b")) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "jaccard"
+def _representatives(memberships: DataFrame, min_size: int) -> DataFrame:
+    """Each large enough group's `size`, and as `representative` the lowest group with the same 128-bit item hash."""
+    hashes = {f"hash{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2)}
+    groups = (
+        memberships.groupBy("group")
+        .agg(F.count("*").alias("size"), *(value.alias(name) for name, value in hashes.items()))
+        .where(F.col("size") >= min_size)
     )
+    content = ["size", *hashes]
+    lowest = groups.groupBy(*content).agg(F.min("group").alias("representative"))
+    return lookup(groups, lowest, content).select("group", "representative", "size")
 
 
 def _similar_distinct_groups(memberships: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:

@@ -48,7 +48,8 @@ def beside_previous(rows: DataFrame, table: DataFrame) -> DataFrame:
     Every row appears under its own `uploaded_at` with `is_current` true, and under the next
     with `is_current` false. Grouping the result compares two snapshots without a self-join.
     """
-    own = F.struct(F.when(F.col("previous_at").isNotNull(), F.col("uploaded_at")).alias("at"), F.lit(True).alias("is_current"))
+    unless_first = F.when(F.col("previous_at").isNotNull(), F.col("uploaded_at"))
+    own = F.struct(unless_first.alias("at"), F.lit(True).alias("is_current"))
     following = F.struct(F.col("next_at").alias("at"), F.lit(False).alias("is_current"))
     values = [column for column in rows.columns if column != "uploaded_at"]
     sides = with_calendar(rows, table).select(F.inline(F.array(own, following)), *values)

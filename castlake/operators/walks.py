@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.operators.joins import lookup
-from castlake.sources.scratch import materialize_measured
+from castlake.sources.scratch import materialize, materialize_measured
+
+# Most items lie within a few hops. Dropping them at these depths lets the rest be searched in a small table.
+_PRUNING_DEPTHS = (4, 16, 64, 256)
 
 
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -24,13 +27,18 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         frontier, found = materialize_measured(frontier, items=F.count("*"))
         levels.append(frontier.select("item", F.lit(hops).alias("hops"), "via"))
         if not found["items"]:
-            break
-        entered = lookup(memberships, frontier.select("item"), ["item"], "left_semi").groupBy("group").agg(F.min("item").alias("via"))
+            return reduce(DataFrame.union, levels)
+        if hops in _PRUNING_DEPTHS:
+            memberships = materialize(lookup(memberships, _items_of(levels[:-1]), ["item"], "left_anti"))
+        departures = lookup(memberships, frontier.select("item"), ["item"], "left_semi")
+        entered = departures.groupBy("group").agg(F.min("item").alias("via"))
         reached = lookup(memberships, entered, ["group"]).groupBy("item").agg(F.min("via").alias("via"))
         # Links go both ways, so a neighbour that was seen before is in one of the last two levels.
-        seen = reduce(DataFrame.union, levels[-2:]).select("item")
-        frontier = reached.join(seen, "item", "left_anti")
-    return reduce(DataFrame.union, levels)
+        frontier = reached.join(_items_of(levels[-2:]), "item", "left_anti")
+
+
+def _items_of(levels: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, levels).select("item")
 
 
 def dense_core(memberships: DataFrame, min_groups: int, min_items: int) -> DataFrame:
@@ -39,24 +47,27 @@ def dense_core(memberships: DataFrame, min_groups: int, min_items: int) -> DataF
     Returns `core_groups` and `all_groups` per item. Thin items and groups are peeled off until
     none is left; a step stores only the surviving items.
     """
-    degrees = memberships.groupBy("item").agg(F.count("*").alias("all_groups"))
-    regulars, size = materialize_measured(degrees.where(F.col("all_groups") >= min_groups), items=F.count("*"))
+
+    def frequent(rows: DataFrame, column: str, least: int) -> DataFrame:
+        return rows.groupBy(column).count().where(F.col("count") >= least)
+
+    regulars, size = materialize_measured(frequent(memberships, "item", min_groups), items=F.count("*"))
     core, previous_size = regulars, None
     while size != previous_size:
-        surviving = lookup(memberships, core.select("item"), ["item"], "left_semi")
-        groups = surviving.groupBy("group").count().where(F.col("count") >= min_items).select("group")
-        items = lookup(memberships, groups, ["group"], "left_semi").groupBy("item").agg(F.count("*").alias("core_groups"))
+        groups = frequent(lookup(memberships, core.select("item"), ["item"], "left_semi"), "group", min_items)
+        items = frequent(lookup(memberships, groups.select("group"), ["group"], "left_semi"), "item", min_groups)
         previous_size = size
-        core, size = materialize_measured(items.where(F.col("core_groups") >= min_groups), items=F.count("*"))
-    return core.join(regulars, "item")
+        core, size = materialize_measured(items, items=F.count("*"))
+    return core.toDF("item", "core_groups").join(regulars.toDF("item", "all_groups"), "item")
 
 
 def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Per item: its number of `groups`, and its `score` in a walk from item to group to item.
 
     Every score is within `tolerance` of its true value, relatively. The walk is reversible and
-    has no negative eigenvalues, which allows Chebyshev acceleration: at the default damping the
-    error shrinks by a factor of 0.44 per step instead of 0.85.
+    has no negative eigenvalues, which allows Chebyshev acceleration (Golub and Varga, 1961): each
+    guess is extrapolated from the two before it. At the default damping the error then shrinks
+    by a factor of 0.44 per step instead of 0.85.
     """
     degrees, totals = materialize_measured(
         memberships.groupBy("item").agg(F.count("*").alias("groups")), items=F.count("*"), memberships=F.sum("groups")
@@ -70,11 +81,12 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0
 
     stride, radius, momentum = 2 / (2 - damping), damping / (2 - damping), 1.0
     for step in count():
-        offers = state.select("item", (guess / groups).alias("offer"))
-        payouts = lookup(memberships, offers, ["item"]).groupBy("group").agg(F.avg("offer").alias("payout"))
-        scores = lookup(memberships, payouts, ["group"]).groupBy("item").agg((jump + damping * F.sum("payout")).alias("score"))
+        arrivals = _walk_once(memberships, state.select("item", (guess / groups).alias("share")))
+        scores = arrivals.select("item", (jump + damping * F.col("share")).alias("score"))
         state, per_group = materialize_measured(
-            state.join(scores, "item"), largest_change=F.max(F.abs(score - guess) / groups), least_score=F.min(score / groups)
+            state.join(scores, "item"),
+            largest_change=F.max(F.abs(score - guess) / groups),
+            least_score=F.min(score / groups),
         )
         # A step averages the scores per group count, so no error per group count can exceed this.
         error = per_group["largest_change"] * damping / (1 - damping)
@@ -83,3 +95,9 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0
         improved = earlier + momentum * (guess + stride * (score - guess) - earlier)
         state = state.select("item", "groups", improved.alias("guess"), guess.alias("earlier"))
         momentum = 1 / (1 - radius**2 * (momentum / 4 if step else 1 / 2))
+
+
+def _walk_once(memberships: DataFrame, shares: DataFrame) -> DataFrame:
+    """What each item receives if each gives its `share` to all its groups, and these divide it among their items."""
+    payouts = lookup(memberships, shares, ["item"]).groupBy("group").agg(F.avg("share").alias("share"))
+    return lookup(memberships, payouts, ["group"]).groupBy("item").agg(F.sum("share").alias("share"))

@@ -34,9 +34,11 @@ def length_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Event lengths per snapshot and decade; each quantile's rank is off by at most events / `accuracy`."""
     dated = with_dates(events).where(F.col("event_days").isNotNull())
     summary = dated.groupBy("uploaded_at", round_down(F.year("start_date")).alias("decade")).agg(
-        F.count("*").alias("events"), F.percentile_approx("event_days", list(QUANTILES.values()), accuracy).alias("quantiles")
+        F.count("*").alias("events"),
+        F.percentile_approx("event_days", list(QUANTILES.values()), accuracy).alias("quantiles"),
     )
-    return summary.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}).drop("quantiles")
+    named = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    return summary.select("uploaded_at", "decade", "events", *named)
 
 
 def frequent_members(events: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
@@ -48,16 +50,16 @@ def frequent_members(events: DataFrame, share: float = 0.005, error: float = 0.0
     # The sketch's error is at most 3.5 times the entries over the items tracked. No more than
     # `reported` members can truly hold `cutoff - error` each, so that limit loses nobody.
     tracked, reported = math.ceil(3.5 / error), math.ceil(1 / (cutoff - error))
-    summary = member_entries(events).where(has_member_id()).groupBy("uploaded_at").agg(
-        F.count("*").alias("total_entries"), F.expr(f"approx_top_k(character_id, {reported}, {tracked})").alias("top")
-    )
+    top = F.expr(f"approx_top_k(character_id, {reported}, {tracked})")
+    entries = member_entries(events).where(has_member_id())
+    summary = entries.groupBy("uploaded_at").agg(F.count("*").alias("total_entries"), top.alias("top"))
     members = summary.select("uploaded_at", F.inline("top").alias("character_id", "estimate"), "total_entries")
     return members.where(F.col("estimate") >= F.col("total_entries") * cutoff)
 
 
-def approx_active_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_characters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a sketch per snapshot and year, and estimate distinct characters per period from them."""
-    lake = Lake.fresh(spark)
+    lake = Lake.at(spark, root)
     lake.write_snapshots(YEAR_SKETCHES, year_sketches(tables.silver_events(spark, data_dir)))
     return active_estimates(lake.read(YEAR_SKETCHES))
 

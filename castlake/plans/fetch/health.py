@@ -1,9 +1,10 @@
-"""Monitoring the landed pages: status, shape, punctuality and day-to-day change."""
+"""Monitoring the landed pages: their status, their shape and their punctuality."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.functions.json import json_type
+from castlake.functions.numbers import lower_median
 from castlake.operators.snapshots import with_calendar
 from castlake.sources import tables
 from castlake.sources.lake import Lake, Table
@@ -13,9 +14,12 @@ from castlake.sources.scratch import materialize
 DEADLINE_SECONDS = 7200
 
 QUARANTINED_PAGES = Table(
-    "quarantine/pages", "uploaded_at bigint, dataset string, file_name string, verdict string, code string, records bigint, body string"
+    "quarantine/pages",
+    "uploaded_at bigint, dataset string, file_name string, verdict string, code string, records bigint, body string",
 )
 
+_FETCH = ["dataset", "uploaded_at"]
+
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
     """Each page's first failed test as its `verdict`, or ok. Only failed pages keep their body."""
@@ -30,8 +34,7 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
     }
     failure = F.coalesce(*(F.when(~passed.eqNullSafe(True), name) for name, passed in tests.items()))
     return parse_pages(listing_pages(pages)).select(
-        "dataset",
-        "uploaded_at",
+        *_FETCH,
         "file_name",
         F.coalesce(failure, F.lit("ok")).alias("verdict"),
         F.col("response.code").cast("string").alias("code"),
@@ -49,45 +52,46 @@ def check_pages(lake: Lake, pages: DataFrame) -> DataFrame:
 
 def field_types(pages: DataFrame) -> DataFrame:
     """Per dataset and snapshot, how many records have each top-level field with each JSON type."""
-    fetch = ["dataset", "uploaded_at"]
-    typed = F.transform(
-        F.map_entries("record"), lambda entry: F.struct(entry["key"].alias("field"), json_type(entry["value"]).alias("json_type"))
-    )
     sightings = (
         parse_pages(pages, ANY_RECORD)
-        .select(*fetch, F.explode("response.data.results").alias("record"))
-        .select(*fetch, F.posexplode_outer(F.array_distinct(typed)).alias("position", "seen"))
+        .select(*_FETCH, F.explode("response.data.results").alias("record"))
+        .select(*_FETCH, F.map_keys("record").alias("keys"), F.posexplode_outer("record"))
     )
     # Every record has exactly one first row, so summing `opened` counts records in the same pass.
-    counts = sightings.groupBy(*fetch, "seen.field", "seen.json_type").agg(
-        F.count("*").alias("records"), F.count_if(F.zeroifnull("position") == 0).alias("opened")
+    opens_record = F.zeroifnull("pos") == 0
+    first_with_key = F.array_position("keys", F.col("key")) == F.col("pos") + 1
+    by_type = sightings.groupBy(*_FETCH, F.col("key").alias("field"), json_type(F.col("value")).alias("json_type"))
+    counts = materialize(
+        by_type.agg(F.count_if(first_with_key).alias("records"), F.count_if(opens_record).alias("opened"))
+    )
+
+    # One row per dataset and snapshot, and so small enough to broadcast.
+    sizes = (
+        counts.groupBy(*_FETCH)
+        .agg(F.sum("opened").alias("all_records"))
+        .withColumn("dataset_since", F.min("uploaded_at").over(Window.partitionBy("dataset")))
     )
-    stored = materialize(counts)
-    sizes = stored.groupBy(*fetch).agg(F.sum("opened").alias("all_records"))
-    sizes = sizes.withColumn("dataset_since", F.min("uploaded_at").over(Window.partitionBy("dataset")))
-    field_since = F.min("uploaded_at").over(Window.partitionBy("dataset", "field", "json_type"))
+    snapshot = F.col("uploaded_at")
+    field_since = F.min(snapshot).over(Window.partitionBy("dataset", "field", "json_type"))
     return (
-        stored.where(F.col("field").isNotNull())
-        .join(F.broadcast(sizes), fetch)
-        .select(
-            *fetch,
-            "field",
-            "json_type",
-            "records",
-            (F.col("records") / F.col("all_records")).alias("share"),
-            ((F.col("uploaded_at") == field_since) & (F.col("uploaded_at") > F.col("dataset_since"))).alias("is_new"),
-        )
+        counts.where(F.col("field").isNotNull())
+        .join(F.broadcast(sizes), _FETCH)
+        .withColumn("share", F.col("records") / F.col("all_records"))
+        .withColumn("is_new", (snapshot == field_since) & (snapshot > F.col("dataset_since")))
+        .select(*_FETCH, "field", "json_type", "records", "share", "is_new")
     )
 
 
 def landing_delays(pages: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -> DataFrame:
-    """Per dataset and snapshot, how long after the start of the run its pages landed."""
+    """Per dataset and snapshot, how long after the start of the run its pages landed.
+
+    An overrun page landed only after the next run had begun.
+    """
     landed = F.unix_seconds("landed_at")
     delays = with_calendar(pages, pages).withColumn("delay", landed - F.col("uploaded_at"))
-    summary = delays.groupBy("dataset", "uploaded_at").agg(
+    summary = delays.groupBy(*_FETCH).agg(
         F.count("*").alias("pages"),
-        # The percentile merges counts per distinct second, not one value per page.
-        F.expr("percentile_disc(0.5) within group (order by delay)").cast("bigint").alias("median_delay"),
+        lower_median("delay").alias("median_delay"),
         F.max("delay").alias("max_delay"),
         F.count_if(F.col("delay") > deadline_seconds).alias("late_pages"),
         F.count_if(landed >= F.col("next_at")).alias("overrun_pages"),
@@ -95,49 +99,19 @@ def landing_delays(pages: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
     return summary.withColumn("on_schedule", F.col("late_pages") == 0)
 
 
-def page_changes(pages: DataFrame) -> DataFrame:
-    """Per dataset and snapshot, how its files' etags compare with the snapshot before."""
-    fetch = ["dataset", "uploaded_at"]
-    by_dataset = Window.partitionBy("dataset").orderBy("uploaded_at")
-    by_file = Window.partitionBy("dataset", "file_name").orderBy("uploaded_at")
-    earlier = pages.groupBy(*fetch).count().select(
-        *fetch, F.lag("uploaded_at").over(by_dataset).alias("previous_at"), F.lag("count").over(by_dataset).alias("previous_pages")
-    )
-    tags = parse_pages(pages).select(*fetch, "file_name", "response.etag", F.octet_length("body").alias("size"))
-    compared = tags.withColumns(
-        {"last_seen": F.lag("uploaded_at").over(by_file), "same_tag": F.col("etag") == F.lag("etag").over(by_file)}
-    )
-    in_both = F.col("last_seen").eqNullSafe(F.col("previous_at"))
-    same_tag = F.col("same_tag")
-    return (
-        compared.join(F.broadcast(earlier.dropna(subset="previous_at")), fetch)
-        .groupBy(*fetch)
-        .agg(
-            F.count_if(~in_both).alias("added"),
-            (F.max("previous_pages") - F.count_if(in_both)).alias("removed"),
-            F.count_if(in_both & same_tag.isNull()).alias("untagged"),
-            F.count_if(in_both & same_tag).alias("unchanged"),
-            F.count_if(in_both & ~same_tag).alias("changed"),
-            F.sum(F.when(in_both & same_tag, F.col("size")).otherwise(0)).alias("unchanged_bytes"),
-        )
-    )
-
-
-def page_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_status_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Check the status and shape of every page, quarantine the bad ones, and return all verdicts."""
-    return check_pages(Lake.fresh(spark), tables.pages(spark, data_dir))
+    return check_pages(Lake.at(spark, root), tables.pages(spark, data_dir))
 
 
 def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that records really have, with newcomers flagged."""
+    """The fields and JSON types that records really have, with newcomers flagged.
+
+    The other jobs read declared schemas, so they would never notice a new field.
+    """
     return field_types(tables.pages(spark, data_dir))
 
 
 def landing_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dataset of each snapshot landed within two hours."""
     return landing_delays(tables.pages(spark, data_dir))
-
-
-def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each fetch repeats the one before, and so what conditional requests would save."""
-    return page_changes(tables.pages(spark, data_dir))

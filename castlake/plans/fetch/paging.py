@@ -6,12 +6,22 @@ from pyspark.sql import functions as F
 from castlake.functions.json import fields
 from castlake.operators.sequences import count_up
 from castlake.sources import tables
-from castlake.sources.pages import ID_ONLY, INLINE_LIMIT, INTEGER, PAGE_SIZE, TEXT, in_dataset, is_usable, listing_pages, parse_pages, records
+from castlake.sources.pages import (
+    ID_ONLY,
+    INLINE_LIMIT,
+    INTEGER,
+    LISTING,
+    PAGE_SIZE,
+    TEXT,
+    in_dataset,
+    is_usable,
+    listing_pages,
+    parse_pages,
+    records,
+)
 from castlake.sources.scratch import materialize
 from castlake.sources.tables import CHARACTERS, EVENTS, OVERFLOW
 
-LISTING = ("dataset", "uploaded_at", "event_id")
-
 _SIZED_EVENT = fields(id=INTEGER, characters=fields(available=INTEGER, collectionURI=TEXT))
 
 
@@ -33,10 +43,15 @@ def listing_requests(totals: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
 
 def overflowing_events(event_records: DataFrame, inline_limit: int = INLINE_LIMIT) -> DataFrame:
     """The events with more members than their own record can show, and where to get the rest."""
-    sized = event_records.where(F.col("id").isNotNull()).groupBy("uploaded_at", F.col("id").alias("event_id"))
-    return sized.agg(
-        F.max("characters.available").alias("available"), F.min("characters.collectionURI").alias("collection_uri")
-    ).where(F.col("available") > inline_limit)
+    return (
+        event_records.where(F.col("id").isNotNull())
+        .groupBy("uploaded_at", F.col("id").alias("event_id"))
+        .agg(
+            F.max("characters.available").alias("available"),
+            F.min("characters.collectionURI").alias("collection_uri"),
+        )
+        .where(F.col("available") > inline_limit)
+    )
 
 
 def overflow_requests(event_records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -61,7 +76,8 @@ def faulty_requests(pages: DataFrame) -> DataFrame:
         )
     )
     listings = listing_requests(digest.where(~in_dataset(OVERFLOW)))
-    casts = overflow_requests(digest.select("uploaded_at", F.inline("events"))).withColumn("dataset", F.lit(OVERFLOW.name))
+    event_records = digest.select("uploaded_at", F.inline("events"))
+    casts = overflow_requests(event_records).withColumn("dataset", F.lit(OVERFLOW.name))
     planned = listings.select(*file, "page_offset").union(casts.select(*file, "page_offset"))
     reason = (
         F.when(F.col("usable").isNull(), "missing")
@@ -74,7 +90,10 @@ def faulty_requests(pages: DataFrame) -> DataFrame:
 def listing_totals(pages: DataFrame) -> DataFrame:
     """Per listing, the records that it announced, reported and really delivered."""
     entries = parse_pages(listing_pages(pages)).select(
-        *LISTING, "response.data.total", "response.data.count", F.posexplode_outer("response.data.results.id").alias("position", "id")
+        *LISTING,
+        "response.data.total",
+        "response.data.count",
+        F.posexplode_outer("response.data.results.id").alias("position", "id"),
     )
     # A page's own figures repeat on each of its records and are taken from the first.
     opens_page = F.zeroifnull("position") == 0
@@ -110,7 +129,7 @@ def overflow_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planned pages that need fetching again, with the reason."""
+    """The planned pages that need fetching again, with the reason, so that a repair need not repeat the fetch."""
     return faulty_requests(tables.pages(spark, data_dir))
 
 

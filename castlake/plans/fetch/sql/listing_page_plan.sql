@@ -1,2 +1,3 @@
 WITH {{requests}}
-SELECT * FROM listing_requests
+SELECT *
+FROM listing_requests

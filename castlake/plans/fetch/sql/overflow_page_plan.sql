@@ -1,2 +1,3 @@
 WITH {{requests}}
-SELECT * FROM overflow_requests
+SELECT *
+FROM overflow_requests

@@ -4,19 +4,30 @@ All three start from one row per snapshot and id, so a window over an id is as s
 list of snapshots.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.operators.ranking import greatest_row
 from castlake.operators.snapshots import at_snapshot, snapshots_of, with_calendar
 from castlake.plans.views import CHARACTER_VALUES, standing_characters
-from castlake.sources import scratch, tables
-from castlake.sources.tables import COUNTS, COUNTS_SCHEMA
+from castlake.sources import tables
+from castlake.sources.lake import Lake
+from castlake.sources.tables import CHARACTER_SCHEMA, COUNTS, COUNTS_SCHEMA
 from castlake.sources.versioned import VersionedTable
 
-_VALUES_SCHEMA = f"name string, description string, {COUNTS_SCHEMA}"
-CURRENT_SCHEMA = f"id bigint, {_VALUES_SCHEMA}, first_seen bigint, last_seen bigint, active boolean"
-VERSION_SCHEMA = f"id bigint, version int, {_VALUES_SCHEMA}, valid_from bigint, valid_to bigint"
+
+def current_characters(lake: Lake) -> VersionedTable:
+    """The stored table with one row for every character ever seen."""
+    schema = f"{CHARACTER_SCHEMA}, first_seen bigint, last_seen bigint, active boolean"
+    return VersionedTable(lake.spark, f"{lake.root}/history/current_characters", schema)
+
+
+def version_history(lake: Lake) -> VersionedTable:
+    """The stored table with one row for every version of a character."""
+    schema = (
+        f"id bigint, version int, name string, description string, {COUNTS_SCHEMA}, valid_from bigint, valid_to bigint"
+    )
+    return VersionedTable(lake.spark, f"{lake.root}/history/character_versions", schema)
 
 
 def _with_neighbours(characters: DataFrame) -> DataFrame:
@@ -33,21 +44,37 @@ def _with_neighbours(characters: DataFrame) -> DataFrame:
 
 def character_changes(characters: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that lead from each snapshot to the next."""
-
-    def entry(at: str, change: Column, columns: Column, old: Column, new: Column) -> Column:
-        return F.struct(F.col(at).alias("uploaded_at"), "id", change.alias("change"), columns.alias("changed_columns"), old.alias("old_comics"), new.alias("new_comics"))
-
-    before, comics, nothing = F.col("before"), F.col("comics_available"), F.lit(None)
-    differing = F.concat_ws(",", *(F.when(~before[name].eqNullSafe(F.col(name)), name) for name in CHARACTER_VALUES))
-    rows = _with_neighbours(characters).withColumn("differing", F.when(before.isNotNull(), differing))
-    kind = F.when(F.col("differing") != "", "update").when(before.isNull() & F.col("previous_at").isNotNull(), "insert")
-    arrival = entry("uploaded_at", kind, F.col("differing"), before["comics_available"], comics)
-    departure = entry("next_at", F.when(F.col("drops"), "delete"), nothing, comics, nothing)
+    before, comics, differing = F.col("before"), F.col("comics_available"), F.col("differing")
+    changed_names = [F.when(~before[name].eqNullSafe(F.col(name)), name) for name in CHARACTER_VALUES]
+    rows = _with_neighbours(characters).withColumn(
+        "differing", F.when(before.isNotNull(), F.concat_ws(",", *changed_names))
+    )
+    is_insert = before.isNull() & F.col("previous_at").isNotNull()
+    # A row speaks for its own snapshot, and for the next one if that lacks the id.
+    arrival = F.struct(
+        "uploaded_at",
+        "id",
+        F.when(differing != "", "update").when(is_insert, "insert").alias("change"),
+        differing.alias("changed_columns"),
+        before["comics_available"].alias("old_comics"),
+        comics.alias("new_comics"),
+    )
+    departure = F.struct(
+        F.col("next_at").alias("uploaded_at"),
+        "id",
+        F.when(F.col("drops"), "delete").alias("change"),
+        F.lit(None).alias("changed_columns"),
+        comics.alias("old_comics"),
+        F.lit(None).alias("new_comics"),
+    )
     return rows.select(F.inline(F.array(arrival, departure))).dropna(subset="change")
 
 
 def character_versions(characters: DataFrame) -> DataFrame:
-    """One row per unbroken run of snapshots in which a character's values stay the same."""
+    """One row per unbroken run of snapshots in which a character's values stay the same.
+
+    `valid_from` is included and `valid_to` is not; it is null for a version that still stands.
+    """
     opens_version = ~F.col("before").eqNullSafe(F.struct(*CHARACTER_VALUES))
     in_order = Window.partitionBy("id").orderBy("uploaded_at")
     # Only the rows that open a version or precede an absence matter; each closes the one before it.
@@ -55,9 +82,10 @@ def character_versions(characters: DataFrame) -> DataFrame:
     closes_at = F.when(F.col("opens"), F.col("uploaded_at")).otherwise(F.col("next_at"))
     valid_to = F.when(F.col("drops"), F.col("next_at")).otherwise(F.lead(closes_at).over(in_order))
     return (
-        bounds.withColumn("valid_to", valid_to)
+        bounds.withColumns({"valid_from": F.col("uploaded_at"), "valid_to": valid_to})
         .where("opens")
-        .select("id", F.row_number().over(in_order).alias("version"), "name", "description", *COUNTS, F.col("uploaded_at").alias("valid_from"), "valid_to")
+        .withColumn("version", F.row_number().over(in_order))
+        .select("id", "version", "name", "description", *COUNTS, "valid_from", "valid_to")
     )
 
 
@@ -68,8 +96,8 @@ def merge_snapshot(current: VersionedTable, characters: DataFrame, snapshot: int
     or out of order. Ids that the newest snapshot lacks stay, marked inactive.
     """
     stored = current.read()
-    seen = F.col("uploaded_at")
-    arrived = at_snapshot(characters, snapshot).select("id", *CHARACTER_VALUES, seen.alias("first_seen"), seen.alias("last_seen"))
+    seen = [F.col("uploaded_at").alias(name) for name in ("first_seen", "last_seen")]
+    arrived = at_snapshot(characters, snapshot).select("id", *CHARACTER_VALUES, *seen)
     both = stored.drop("active").unionByName(arrived)
     merged = greatest_row(both, ["id"], ["last_seen", *CHARACTER_VALUES], F.min("first_seen").alias("first_seen"))
     newest = both.select(F.max("last_seen")).scalar()
@@ -77,21 +105,23 @@ def merge_snapshot(current: VersionedTable, characters: DataFrame, snapshot: int
 
 
 def character_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The characters inserted, updated and deleted between consecutive snapshots."""
+    """The characters inserted, updated and deleted between snapshots, for consumers that want only changes."""
     return character_changes(tables.silver_characters(spark, data_dir))
 
 
-def character_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the snapshots one by one into a table with a row per character, and return it."""
+def character_current_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
+    """Merge one snapshot, or else each in turn, into a stored table with a row per character, and return it."""
     characters = tables.silver_characters(spark, data_dir)
-    current = VersionedTable(spark, scratch.new_folder(spark, "current-characters"), CURRENT_SCHEMA)
-    for snapshot in snapshots_of(characters):
-        merge_snapshot(current, characters, snapshot)
+    current = current_characters(Lake.at(spark, root))
+    for merged in snapshots_of(characters) if snapshot is None else [snapshot]:
+        merge_snapshot(current, characters, merged)
     return current.read()
 
 
-def character_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each character's versions with their validity ranges, and return the table."""
-    history = VersionedTable(spark, scratch.new_folder(spark, "character-versions"), VERSION_SCHEMA)
+def character_version_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Condense the snapshots into each character's versions with validity ranges, and return the stored table."""
+    history = version_history(Lake.at(spark, root))
     history.commit(character_versions(tables.silver_characters(spark, data_dir)))
     return history.read()

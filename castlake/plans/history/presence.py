@@ -1,12 +1,14 @@
-"""Records and members that come and go between snapshots."""
+"""Records that a fetch lost: absent from some snapshots, but present before and after."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.operators.joins import lookup
-from castlake.operators.snapshots import with_calendar
-from castlake.plans.views import has_member_id, member_entries
+from castlake.operators.snapshots import calendar, with_calendar
+from castlake.plans.views import standing_characters
 from castlake.sources import tables
+from castlake.sources.scratch import materialize
+from castlake.sources.tables import COUNTS
 
 
 def absences(table: DataFrame) -> DataFrame:
@@ -21,20 +23,17 @@ def absences(table: DataFrame) -> DataFrame:
     ).where(F.col("missed") > 0)
 
 
-def cast_changes(events: DataFrame) -> DataFrame:
-    """The members who joined or left an event since the last snapshot that held it."""
-    event_seen = events.groupBy(F.col("id").alias("event_id")).agg(F.sort_array(F.collect_set("uploaded_at")).alias("event_seen"))
-    member_seen = (
-        member_entries(events).where(has_member_id()).groupBy("event_id", "character_id").agg(F.collect_set("uploaded_at").alias("member_seen"))
-    )
-    # Most members are in every snapshot of their event, and drop out here.
-    unsteady = lookup(member_seen, event_seen, ["event_id"]).where(F.size("member_seen") < F.size("event_seen"))
-    steps = unsteady.select("*", F.posexplode("event_seen").alias("position", "uploaded_at")).where(F.col("position") > 0)
-    previous_at = F.get("event_seen", F.col("position") - 1)
-    is_member = F.array_contains("member_seen", F.col("uploaded_at"))
-    return steps.where(is_member != F.array_contains("member_seen", previous_at)).select(
-        "uploaded_at", "event_id", "character_id", F.when(is_member, "joined").otherwise("left").alias("change"), previous_at.alias("previous_at")
+def stand_ins(characters: DataFrame) -> DataFrame:
+    """A row for each snapshot that lost a character, with its values from the snapshot it is `carried_from`."""
+    gaps = materialize(absences(characters).withColumnRenamed("last_before", "uploaded_at"))
+    last_seen = ["uploaded_at", "id"]
+    last_rows = standing_characters(lookup(characters, gaps.select(*last_seen), last_seen, "left_semi"))
+    missed_ordinals = F.sequence(F.col("ordinal") + 1, F.col("ordinal") + F.col("missed"))
+    values = ["id", "name", "description", *COUNTS]
+    carried = with_calendar(last_rows.join(gaps, last_seen), characters).select(
+        *values, F.col("uploaded_at").alias("carried_from"), F.explode(missed_ordinals).alias("ordinal")
     )
+    return carried.join(F.broadcast(calendar(characters)), "ordinal").select("uploaded_at", *values, "carried_from")
 
 
 def presence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +41,6 @@ def presence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.per_table(absences, tables.silver(spark, data_dir))
 
 
-def cast_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The characters who joined or left each event between snapshots."""
-    return cast_changes(tables.silver_events(spark, data_dir))
+def patch_lost_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows to add to silver so that a failed page doesn't drop characters from a day's rankings."""
+    return stand_ins(tables.silver_characters(spark, data_dir))

@@ -1,9 +1,14 @@
 WITH {{standing}},
 places AS (
     SELECT *, row_number() OVER (PARTITION BY uploaded_at ORDER BY comics_available DESC, id) AS place
-    FROM standing WHERE comics_available IS NOT NULL
+    FROM standing
+    WHERE comics_available IS NOT NULL
 )
-SELECT coalesce(n.uploaded_at, o.next_at) AS uploaded_at, coalesce(n.id, o.id) AS id, n.place, o.place AS previous_place,
+SELECT
+    coalesce(n.uploaded_at, o.next_at) AS uploaded_at,
+    coalesce(n.id, o.id) AS id,
+    n.place,
+    o.place AS previous_place,
     CASE
         WHEN coalesce(o.place > 100, true) THEN 'entered'
         WHEN coalesce(n.place > 100, true) THEN 'left'

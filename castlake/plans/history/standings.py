@@ -10,10 +10,14 @@ from castlake.plans.views import comic_counts
 from castlake.sources import tables
 from castlake.sources.tables import COUNTS
 
+# 2024-04-13 09:20 UTC, as an epoch second.
+DEFAULT_MOMENT = 1_713_000_000
+
 
 def leaders_by_count(characters: DataFrame, k: int) -> DataFrame:
     """Each snapshot's `k` leading ids by each of the four counts."""
-    best = characters.groupBy("uploaded_at", "id").agg(F.min("name").alias("name"), *(F.max(count).alias(count) for count in COUNTS))
+    largest = [F.max(count).alias(count) for count in COUNTS]
+    best = characters.groupBy("uploaded_at", "id").agg(F.min("name").alias("name"), *largest)
     values = best.unpivot(["uploaded_at", "id", "name"], list(COUNTS), "metric", "value").dropna(subset="value")
     placed = top_k(values, k, [F.desc("value"), "id"], per=["uploaded_at", "metric"])
     return placed.select("metric", "place", "uploaded_at", "id", "name", "value")
@@ -24,8 +28,12 @@ def rank_moves(characters: DataFrame, size: int = 100) -> DataFrame:
     counts = comic_counts(characters).withColumn("descending", F.bitwise_not("comics"))
     places = row_numbers(counts, ["uploaded_at"], ["descending", "id"], "place").select("uploaded_at", "id", "place")
     place, previous_place, is_current = F.col("place"), F.col("previous_place"), F.col("is_current")
-    paired = beside_previous(places, characters).groupBy("uploaded_at", "id").agg(
-        F.max(F.when(is_current, place)).alias("place"), F.max(F.when(~is_current, place)).alias("previous_place")
+    # At most `size` ids per snapshot ever lead, so the other places need not be lined up.
+    contenders = F.broadcast(places.where(place <= size).select("id"))
+    paired = (
+        beside_previous(places.join(contenders, "id", "left_semi"), characters)
+        .groupBy("uploaded_at", "id")
+        .agg(F.max(F.when(is_current, place)).alias("place"), F.max(F.when(~is_current, place)).alias("previous_place"))
     )
     move = (
         F.when(previous_place.isNull() | (previous_place > size), "entered")
@@ -39,14 +47,20 @@ def rank_moves(characters: DataFrame, size: int = 100) -> DataFrame:
 
 def top_gains(characters: DataFrame, k: int = 100) -> DataFrame:
     """The `k` ids whose comic count rose most between their oldest and newest snapshot with one."""
-    ends = comic_counts(characters).groupBy("id").agg(
-        F.min_by("comics", "uploaded_at").alias("first_count"),
-        F.max_by("comics", "uploaded_at").alias("last_count"),
-        (F.max("uploaded_at") - F.min("uploaded_at")).alias("seconds"),
+    gains = (
+        comic_counts(characters)
+        .groupBy("id")
+        .agg(
+            F.min_by("comics", "uploaded_at").alias("first_count"),
+            F.max_by("comics", "uploaded_at").alias("last_count"),
+            (F.max("uploaded_at") - F.min("uploaded_at")).alias("seconds"),
+        )
+        .withColumn("gain", F.col("last_count") - F.col("first_count"))
+        .where(F.col("gain") > 0)
     )
-    gains = ends.withColumn("gain", F.col("last_count") - F.col("first_count")).where(F.col("gain") > 0)
     per_day = F.col("gain").cast("double") * SECONDS_PER_DAY / F.col("seconds")
-    return top_k(gains, k, [F.desc("gain"), "id"]).select("place", "id", "first_count", "last_count", "gain", per_day.alias("gain_per_day"))
+    placed = top_k(gains, k, [F.desc("gain"), "id"])
+    return placed.select("place", "id", "first_count", "last_count", "gain", per_day.alias("gain_per_day"))
 
 
 def distribution_shifts(characters: DataFrame) -> DataFrame:
@@ -55,8 +69,11 @@ def distribution_shifts(characters: DataFrame) -> DataFrame:
     values = beside_previous(characters.unpivot("uploaded_at", list(COUNTS), "metric", "value"), characters)
     # Nulls stay in the histogram with no weight, so a count that is all null still gets its row.
     known, is_current = F.col("value").isNotNull(), F.col("is_current")
-    histogram = values.groupBy(*series, "value").agg(F.count_if(known & is_current).alias("now"), F.count_if(known & ~is_current).alias("before"))
+    histogram = values.groupBy(*series, "value").agg(
+        F.count_if(known & is_current).alias("now"), F.count_if(known & ~is_current).alias("before")
+    )
     curves = ordered_scan(histogram, series, ["value"], {"now_up_to": F.col("now"), "before_up_to": F.col("before")})
+    # Four rows per snapshot, and so small enough to broadcast.
     sizes = curves.groupBy(*series).agg(F.sum("now").alias("value_count"), F.sum("before").alias("previous_count"))
     gap = F.abs(F.try_divide("now_up_to", "value_count") - F.try_divide("before_up_to", "previous_count"))
     reaches_half = (F.col("now") > 0) & (F.col("now_up_to") * 2 >= F.col("value_count"))
@@ -67,8 +84,8 @@ def distribution_shifts(characters: DataFrame) -> DataFrame:
     )
 
 
-def pinned_snapshot_leaders(spark: SparkSession, data_dir: str, moment: int = 1713000000, k: int = 10) -> DataFrame:
-    """The leading characters by each count, in the catalogue as it stood at an epoch second."""
+def pinned_snapshot_leaders(spark: SparkSession, data_dir: str, moment: int = DEFAULT_MOMENT, k: int = 10) -> DataFrame:
+    """The leading characters by each count in the catalogue as it stood at a moment, to reproduce a past report."""
     return leaders_by_count(as_of(tables.silver_characters(spark, data_dir), moment), k)
 
 
@@ -83,5 +100,5 @@ def fastest_growing_characters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the distribution of each character count shifts between snapshots."""
+    """How far the distribution of each character count shifts between snapshots; a jump suggests a bad fetch."""
     return distribution_shifts(tables.silver_characters(spark, data_dir))

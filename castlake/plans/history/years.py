@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from castlake.operators.joins import lookup
 from castlake.operators.snapshots import at_snapshot, beside_previous, snapshots_of
 from castlake.plans.views import by_year, has_member_id, member_entries
-from castlake.sources import scratch, tables
+from castlake.sources import tables
+from castlake.sources.lake import Lake
 from castlake.sources.versioned import VersionedTable
 
 
@@ -16,7 +17,7 @@ def restatements(events: DataFrame) -> DataFrame:
     presence = (
         beside_previous(active, events)
         .groupBy("uploaded_at", "event_year", "character_id")
-        .agg(F.max("is_current").alias("now"), F.max(~F.col("is_current")).alias("before"))
+        .agg(F.bool_or("is_current").alias("now"), F.bool_or(~F.col("is_current")).alias("before"))
     )
     now, before = F.col("now"), F.col("before")
     return (
@@ -34,47 +35,76 @@ def restatements(events: DataFrame) -> DataFrame:
 class YearlyEventCounts:
     """Each character's number of events per year, kept current one snapshot at a time.
 
-    A journal records, as +1 or -1, when an event starts or stops counting for a character and
-    year; its sum is what each event contributes now. Only a snapshot's differences from that
-    are stored and added to the counts. Both tables are versioned by snapshot, and the version
-    of the counts, which is written last, marks the snapshot as applied.
+    Three tables gain a version with every snapshot:
+
+    * revisions: a checksum of the dates and members of each event that is new or has changed.
+      Only these events, usually a few in a hundred, are expanded into members and years.
+    * journal: +1 or -1 where such an event starts or stops counting for a character and year.
+      Summed over all versions, it tells what each event contributes now.
+    * counts: the result. It is written last, so its version marks the snapshot as applied.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._journal = VersionedTable(spark, f"{folder}/journal", "event_id bigint, character_id string, event_year int, change bigint")
-        self._counts = VersionedTable(spark, f"{folder}/counts", "character_id string, event_year int, distinct_events bigint")
+    def __init__(self, lake: Lake):
+        def table(name: str, schema: str) -> VersionedTable:
+            return VersionedTable(lake.spark, f"{lake.root}/history/character_years/{name}", schema)
+
+        self._revisions = table("revisions", "id bigint, checksum decimal(30, 0), uploaded_at bigint")
+        self._journal = table("journal", "event_id bigint, character_id string, event_year int, change bigint")
+        self._counts = table("counts", "character_id string, event_year int, distinct_events bigint")
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
     def catch_up(self, events: DataFrame) -> None:
         """Apply, oldest first, the snapshots of `events` that are newer than the last one applied."""
-        applied = self._counts.latest_version()
+        applied = self._counts.versions()
         for snapshot in snapshots_of(events):
-            if applied is None or snapshot > applied:
-                self._apply(at_snapshot(events, snapshot), snapshot)
-
-    def _apply(self, events: DataFrame, snapshot: int) -> None:
-        fact = ["event_id", "character_id", "event_year"]
-        stated = by_year(member_entries(events).where(has_member_id())).select(*fact, F.lit(1).alias("stated"))
-        journal = self._journal.read_versions(self._counts.versions())
-        superseded = lookup(journal, events.select(F.col("id").alias("event_id")).distinct(), ["event_id"], "left_semi")
-        change = F.zeroifnull(F.max("stated")) - F.zeroifnull(F.sum("change"))
-        changes = stated.unionByName(superseded, allowMissingColumns=True).groupBy(*fact).agg(change.alias("change"))
-        self._journal.commit(changes.where(F.col("change") != 0), snapshot)
-
-        steps = self._journal.read_versions([snapshot]).select("character_id", "event_year", F.col("change").alias("distinct_events"))
-        counts = self.read().union(steps).groupBy("character_id", "event_year").agg(F.sum("distinct_events").alias("distinct_events"))
+            if not applied or snapshot > applied[-1]:
+                self._apply(at_snapshot(events, snapshot), snapshot, applied)
+                applied.append(snapshot)
+
+    def _apply(self, events: DataFrame, snapshot: int, applied: list[int]) -> None:
+        revised = self._revisions.commit(_revised_events(events, self._revisions.read_versions(applied)), snapshot)
+        changes = self._journal.commit(_changes(events, revised, self._journal.read_versions(applied)), snapshot)
+        counts = (
+            self.read()
+            .union(changes.select("character_id", "event_year", "change"))
+            .groupBy("character_id", "event_year")
+            .agg(F.sum("distinct_events").alias("distinct_events"))
+        )
         self._counts.commit(counts.where(F.col("distinct_events") > 0), snapshot)
 
 
+def _revised_events(events: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The events of a snapshot whose checksum differs from the last one stored."""
+    row_hash = F.xxhash64("start_at", "end_at", "characters.character_id").cast("decimal(20, 0)")
+    stated = events.groupBy("id", "uploaded_at").agg(F.sum(row_hash).alias("checksum"))
+    known = revisions.groupBy("id").agg(F.max_by("checksum", "uploaded_at").alias("checksum"))
+    return stated.join(known, ["id", "checksum"], "left_anti")
+
+
+def _changes(events: DataFrame, revised: DataFrame, journal: DataFrame) -> DataFrame:
+    """What the revised events contribute now, less what they have contributed so far."""
+    fact = ["event_id", "character_id", "event_year"]
+    entries = member_entries(lookup(events, revised.select("id"), ["id"], "left_semi")).where(has_member_id())
+    stated = by_year(entries).select(*fact, F.lit(1).alias("stated"))
+    superseded = lookup(journal, revised.select(F.col("id").alias("event_id")), ["event_id"], "left_semi")
+    change = F.zeroifnull(F.max("stated")) - F.zeroifnull(F.sum("change"))
+    return (
+        stated.unionByName(superseded, allowMissingColumns=True)
+        .groupBy(*fact)
+        .agg(change.alias("change"))
+        .where(F.col("change") != 0)
+    )
+
+
 def yearly_count_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each snapshot revises the published number of distinct characters per year."""
     return restatements(tables.silver_events(spark, data_dir))
 
 
-def incremental_character_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the snapshots one by one to a stored table of yearly event counts, and return it."""
-    counts = YearlyEventCounts(spark, scratch.new_folder(spark, "yearly-event-counts"))
+def incremental_character_years(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the snapshots not yet applied to a stored table of each character's events per year, and return it."""
+    counts = YearlyEventCounts(Lake.at(spark, root))
     counts.catch_up(tables.silver_events(spark, data_dir))
     return counts.read()

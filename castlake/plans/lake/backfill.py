@@ -1,6 +1,6 @@
 """Building the silver snapshots that have landed but were never processed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.plans.lake import silver
-from castlake.plans.lake.ingest import landed_lake
+from castlake.plans.lake.ingest import land
 from castlake.session import concurrently
 from castlake.sources import landing, tables
 from castlake.sources.lake import SILVER_CHARACTERS, SILVER_EVENTS, Lake, Table
@@ -28,6 +28,16 @@ _SILVER = {
 }
 
 
+def import_history(lake: Lake, history: Mapping[str, DataFrame]) -> None:
+    """Copy silver tables, given by name, into the lake's snapshot folders; those that it has stay untouched."""
+
+    def copy(name: str) -> None:
+        table = _SILVER[name].table
+        lake.write_snapshots(table, history[name].where(~F.col("uploaded_at").isin(lake.snapshots(table))))
+
+    concurrently(lake.spark, copy, history)
+
+
 def backfill(lake: Lake, run_date: date) -> dict[str, list[int]]:
     """Build each landed snapshot that a silver table lacks, and return the built ones by table."""
 
@@ -39,20 +49,26 @@ def backfill(lake: Lake, run_date: date) -> dict[str, list[int]]:
     return dict(zip(_SILVER, concurrently(lake.spark, fill, _SILVER.values())))
 
 
-def history_report(lake: Lake, built: dict[str, list[int]]) -> DataFrame:
+def history_report(lake: Lake, built: Mapping[str, list[int]]) -> DataFrame:
     """The size of every stored silver snapshot, and whether it was kept or is among `built`."""
 
     def sizes(name: str) -> DataFrame:
         origin = F.when(F.col("uploaded_at").isin(built[name]), "built").otherwise("kept")
-        rows = lake.read(_SILVER[name].table).groupBy(F.lit(name).alias("table_name"), "uploaded_at", origin.alias("origin"))
-        return rows.agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
+        return (
+            lake.read(_SILVER[name].table)
+            .groupBy("uploaded_at")
+            .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
+            .select(F.lit(name).alias("table_name"), "uploaded_at", origin.alias("origin"), "row_count", "distinct_ids")
+        )
 
     return reduce(DataFrame.union, map(sizes, _SILVER))
 
 
-def backfill_silver_history(spark: SparkSession, data_dir: str, run_date: date = silver.DEFAULT_RUN_DATE) -> DataFrame:
+def backfill_silver_history(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = silver.DEFAULT_RUN_DATE
+) -> DataFrame:
     """Store the silver history, extend it with the landed snapshots that it lacks, and list the result."""
-    lake = landed_lake(spark, data_dir)
-    history = {SILVER_CHARACTERS: tables.silver_characters(spark, data_dir), SILVER_EVENTS: tables.silver_events(spark, data_dir)}
-    concurrently(spark, lambda table: lake.write_snapshots(table, history[table]), history)
+    lake = Lake.at(spark, root)
+    land(lake, data_dir)
+    import_history(lake, tables.silver(spark, data_dir))
     return history_report(lake, backfill(lake, run_date))

@@ -1,5 +1,12 @@
-"""The data behind the dashboard's four charts, in one long layout that any plotting tool can draw."""
+"""The data behind the dashboard's four charts, in one long layout that any plotting tool can draw.
 
+* appearances: grouped bars of each leader's four counts.
+* event_days: a bar for each leader's total event days.
+* characters_per_year: a line of the distinct characters in each year.
+* heatmap: each leader's events by decade.
+"""
+
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,28 +51,35 @@ def decade_matrix(leader_years: DataFrame, first: int = 1970, end: int = 2030) -
     return by_name.pivot("heading", headings).sum("distinct_events").fillna(0, headings)
 
 
-def build_charts(lake: Lake, snapshot: int) -> None:
-    """Replace one snapshot's chart tables, from its stored gold tables."""
-    totals = lake.read(gold.LEADER_TOTALS, [snapshot])
+def build_charts(lake: Lake, snapshots: Sequence[int]) -> None:
+    """Replace the chart tables of some snapshots, from their stored gold tables."""
+    totals = lake.read(gold.LEADER_TOTALS, snapshots)
     sources = {
         "appearances": (totals, *COUNTS),
         "event_days": (totals, "total_event_days"),
-        "characters_per_year": (lake.read(gold.CHARACTERS_PER_YEAR, [snapshot]), "distinct_characters"),
-        "heatmap": (heatmap_cells(lake.read(gold.LEADER_YEARS, [snapshot])), "distinct_events"),
+        "characters_per_year": (lake.read(gold.CHARACTERS_PER_YEAR, snapshots), "distinct_characters"),
+        "heatmap": (heatmap_cells(lake.read(gold.LEADER_YEARS, snapshots)), "distinct_events"),
     }
-    concurrently(lake.spark, lambda chart: lake.write(CHARTS[chart], snapshot, chart_points(chart, *sources[chart])), CHARTS)
+
+    def write(chart: str) -> None:
+        lake.write_summary(CHARTS[chart], snapshots, chart_points(chart, *sources[chart]))
+
+    concurrently(lake.spark, write, CHARTS)
 
 
-def read_charts(lake: Lake) -> DataFrame:
-    """The stored points of all charts and snapshots."""
-    return reduce(DataFrame.unionByName, map(lake.read, CHARTS.values()))
+def read_charts(lake: Lake, snapshots: Sequence[int] | None = None) -> DataFrame:
+    """The stored points of all charts, for some snapshots or else all."""
+    return reduce(DataFrame.unionByName, (lake.read(table, snapshots) for table in CHARTS.values()))
 
 
-def dashboard_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the gold and chart tables of every snapshot, and return all chart points."""
-    lake = gold.gold_lake(spark, data_dir)
-    concurrently(spark, lambda snapshot: build_charts(lake, snapshot), lake.snapshots(gold.LEADER_TOTALS))
-    return read_charts(lake)
+def dashboard_tables_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
+    """Build the gold tables and from them the four chart tables, and return all stored chart points."""
+    lake = Lake.at(spark, root)
+    snapshots = gold.publish(lake, data_dir, snapshot)
+    build_charts(lake, snapshots)
+    return read_charts(lake, snapshots)
 
 
 def heatmap_decade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@
 * q3: how many distinct events each leader has in each calendar year.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.functions.text import id_text
 from castlake.operators.ranking import top_k
-from castlake.operators.snapshots import at_snapshot, snapshots_of
+from castlake.operators.snapshots import snapshots_of
 from castlake.plans.views import by_year, member_entries
 from castlake.session import concurrently
 from castlake.sources import tables
@@ -20,10 +22,13 @@ from castlake.sources.tables import COUNTS, COUNTS_SCHEMA
 LEADERS = 10
 
 LEADER_TOTALS = Table(
-    "gold", f"uploaded_at bigint, character_name string, character_id string, {COUNTS_SCHEMA}, total_event_days bigint", "q1"
+    "gold",
+    f"uploaded_at bigint, character_name string, character_id string, {COUNTS_SCHEMA}, total_event_days bigint",
+    "q1",
 )
 CHARACTERS_PER_YEAR = Table("gold", "uploaded_at bigint, event_year int, distinct_characters bigint", "q2")
 LEADER_YEARS = Table("gold", "uploaded_at bigint, character_name string, event_year int, distinct_events bigint", "q3")
+GOLD_TABLES = (LEADER_TOTALS, CHARACTERS_PER_YEAR, LEADER_YEARS)
 
 
 def leaders(characters: DataFrame, k: int = LEADERS, metric: str = "comics_available") -> DataFrame:
@@ -32,11 +37,12 @@ def leaders(characters: DataFrame, k: int = LEADERS, metric: str = "comics_avail
     A repeated row takes a place of its own. The other counts settle ties between an id's rows,
     so that every use of the result sees the same ones.
     """
-    order = [F.desc_nulls_last(metric), F.asc_nulls_last("id"), *(F.desc_nulls_last(count) for count in COUNTS if count != metric)]
+    other_counts = [F.desc_nulls_last(count) for count in COUNTS if count != metric]
+    order = [F.desc_nulls_last(metric), F.asc_nulls_last("id"), *other_counts]
     return top_k(characters.select("uploaded_at", "id", "name", *COUNTS), k, order, per=["uploaded_at"])
 
 
-def _entries_of(top: DataFrame, events: DataFrame) -> DataFrame:
+def entries_of(top: DataFrame, events: DataFrame) -> DataFrame:
     """The member entries of the leaders, of whom there are only `k` per snapshot to broadcast."""
     ids = top.select("uploaded_at", id_text("id").alias("character_id"))
     return member_entries(events).join(F.broadcast(ids), ["uploaded_at", "character_id"], "left_semi")
@@ -48,7 +54,7 @@ def leader_totals(top: DataFrame, events: DataFrame) -> DataFrame:
     Name and id come from the member entries, so both are null for a leader without events.
     """
     days = (
-        _entries_of(top, events)
+        entries_of(top, events)
         .groupBy("uploaded_at", "character_id", "character_name")
         .agg(F.sum("event_days").alias("total_event_days"))
         .withColumn("id", F.col("character_id").try_cast("bigint"))
@@ -60,58 +66,67 @@ def leader_totals(top: DataFrame, events: DataFrame) -> DataFrame:
 
 def characters_per_year(events: DataFrame) -> DataFrame:
     """Table q2. Ids count as exact text: the empty one is a character, and null is none."""
-    entries = by_year(member_entries(events))
-    return entries.groupBy("uploaded_at", "event_year").agg(F.count_distinct("character_id").alias("distinct_characters"))
+    return (
+        by_year(member_entries(events))
+        .groupBy("uploaded_at", "event_year")
+        .agg(F.count_distinct("character_id").alias("distinct_characters"))
+    )
 
 
 def leader_years(top: DataFrame, events: DataFrame) -> DataFrame:
     """Table q3. It is keyed by name, so namesakes merge and a renamed leader splits."""
-    entries = by_year(_entries_of(top, events))
-    return entries.groupBy("uploaded_at", "character_name", "event_year").agg(F.count_distinct("event_id").alias("distinct_events"))
-
-
-def write_report(lake: Lake, table: Table, snapshot: int, rows: DataFrame) -> None:
-    """Store a summary by leader or year as a single file, sorted by its columns in turn."""
-    lake.write(table, snapshot, rows.repartition(1).sortWithinPartitions(*rows.columns))
+    return (
+        by_year(entries_of(top, events))
+        .groupBy("uploaded_at", "character_name", "event_year")
+        .agg(F.count_distinct("event_id").alias("distinct_events"))
+    )
 
 
-def build_gold(lake: Lake, snapshot: int, characters: DataFrame, events: DataFrame) -> None:
-    """Replace one snapshot's three gold tables, reading only that snapshot's silver rows."""
-    top, events = leaders(at_snapshot(characters, snapshot)), at_snapshot(events, snapshot)
-    reports = {
+def build_gold(
+    lake: Lake,
+    snapshots: Sequence[int],
+    characters: DataFrame,
+    events: DataFrame,
+    wanted: Sequence[Table] = GOLD_TABLES,
+) -> None:
+    """Replace the gold tables of some snapshots, reading only those snapshots' silver rows."""
+    chosen = F.col("uploaded_at").isin(list(snapshots))
+    top, events = leaders(characters.where(chosen)), events.where(chosen)
+    summaries = {
         LEADER_TOTALS: leader_totals(top, events),
         CHARACTERS_PER_YEAR: characters_per_year(events),
         LEADER_YEARS: leader_years(top, events),
     }
-    concurrently(lake.spark, lambda table: write_report(lake, table, snapshot, reports[table]), reports)
+    concurrently(lake.spark, lambda table: lake.write_summary(table, snapshots, summaries[table]), wanted)
 
 
-def gold_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake with the gold tables of every snapshot in the silver input tables."""
-    lake = Lake.fresh(spark)
-    characters, events = tables.silver_characters(spark, data_dir), tables.silver_events(spark, data_dir)
-    concurrently(spark, lambda snapshot: build_gold(lake, snapshot, characters, events), snapshots_of(characters, events))
-    return lake
+def publish(lake: Lake, data_dir: str, snapshot: int | None, wanted: Sequence[Table] = GOLD_TABLES) -> list[int]:
+    """Build gold from the silver input tables, for one snapshot or else all, and return the snapshots built."""
+    characters, events = tables.silver_characters(lake.spark, data_dir), tables.silver_events(lake.spark, data_dir)
+    snapshots = snapshots_of(characters, events) if snapshot is None else [snapshot]
+    build_gold(lake, snapshots, characters, events, wanted)
+    return snapshots
 
 
-def gold_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all three gold tables of every snapshot, and return the stored q1."""
-    return gold_lake(spark, data_dir).read(LEADER_TOTALS)
+def gold_analysis_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
+    """Build all three gold tables, and return the stored q1: the leaders with their total event days."""
+    lake = Lake.at(spark, root)
+    return lake.read(LEADER_TOTALS, publish(lake, data_dir, snapshot))
 
 
-def gold_characters_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_characters_per_year(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
     """Build only q2, the distinct characters per year, and return it as stored."""
-    events = tables.silver_events(spark, data_dir)
-    return _published(CHARACTERS_PER_YEAR, characters_per_year(events), snapshots_of(events))
+    lake = Lake.at(spark, root)
+    return lake.read(CHARACTERS_PER_YEAR, publish(lake, data_dir, snapshot, [CHARACTERS_PER_YEAR]))
 
 
-def gold_events_per_character_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_events_per_character_year(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
     """Build only q3, the leaders' distinct events per year, and return it as stored."""
-    top, events = leaders(tables.silver_characters(spark, data_dir)), tables.silver_events(spark, data_dir)
-    return _published(LEADER_YEARS, leader_years(top, events), snapshots_of(events))
-
-
-def _published(table: Table, rows: DataFrame, snapshots: list[int]) -> DataFrame:
-    lake = Lake.fresh(rows.sparkSession)
-    concurrently(lake.spark, lambda snapshot: write_report(lake, table, snapshot, at_snapshot(rows, snapshot)), snapshots)
-    return lake.read(table)
+    lake = Lake.at(spark, root)
+    return lake.read(LEADER_YEARS, publish(lake, data_dir, snapshot, [LEADER_YEARS]))

@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castlake.operators.snapshots import at_snapshot
 from castlake.sources import landing, tables
 from castlake.sources.lake import Lake
 from castlake.sources.tables import Dataset
 
 
-def landed_lake(spark: SparkSession, data_dir: str, *datasets: Dataset) -> Lake:
-    """A new lake whose landing layer holds the pages of some datasets, by default all."""
-    lake = Lake.fresh(spark)
-    landing.store_pages(lake, tables.pages(spark, data_dir, *datasets))
-    return lake
+def land(lake: Lake, data_dir: str, *datasets: Dataset, snapshot: int | None = None) -> list[int]:
+    """Store the input pages of some datasets and one snapshot, by default all, and return the snapshots stored."""
+    pages = tables.pages(lake.spark, data_dir, *datasets)
+    return landing.store_pages(lake, pages if snapshot is None else at_snapshot(pages, snapshot))
 
 
-def land_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every page verbatim, broken ones included, and list the stored files with checksums."""
-    return landing.stored_files(landed_lake(spark, data_dir), tables.pages(spark, data_dir))
+def land_raw_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store every page verbatim as a file, and list the stored files with their checksums.
+
+    Broken and empty pages are kept too, so that any later table can be rebuilt from what was really received.
+    """
+    lake, pages = Lake.at(spark, root), tables.pages(spark, data_dir)
+    landing.store_pages(lake, pages)
+    return landing.stored_files(lake, pages)

@@ -46,11 +46,13 @@ def whole_records(character_pages: DataFrame) -> DataFrame:
 
 
 def compact(lake: Lake, character_pages: DataFrame) -> DataFrame:
-    """Store the pages' whole records in few large files per snapshot, and return the stored table."""
+    """Store the pages' whole records by snapshot, and return the stored table.
+
+    A task reads hundreds of pages and writes one file for each snapshot among them, so no shuffle is needed.
+    """
     records = whole_records(character_pages)
     table = Table("silver/character_records", records.schema.toDDL())
-    # Rebalancing merges small partitions and splits a large snapshot into evenly sized ones.
-    lake.write_snapshots(table, records.hint("rebalance", "uploaded_at"))
+    lake.write_snapshots(table, records)
     return lake.read(table)
 
 
@@ -73,13 +75,16 @@ def resource_links(character_pages: DataFrame) -> DataFrame:
         )
 
     all_links = F.inline(F.concat(*map(links, RESOURCE_LISTS)))
-    return pages.records(character_pages, _LINKED_RECORD).select("uploaded_at", F.col("id").alias("character_id"), all_links)
+    records = pages.records(character_pages, _LINKED_RECORD)
+    return records.select("uploaded_at", F.col("id").alias("character_id"), all_links)
 
 
-def compact_character_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_character_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Compact the many small character pages into one table, and return its identifying columns."""
-    stored = compact(Lake.fresh(spark), tables.pages(spark, data_dir, CHARACTERS))
-    return stored.select("uploaded_at", "file_name", "position", "id", "name", "modified_at", "thumbnail_url", "detail_url")
+    stored = compact(Lake.at(spark, root), tables.pages(spark, data_dir, CHARACTERS))
+    return stored.select(
+        "uploaded_at", "file_name", "position", "id", "name", "modified_at", "thumbnail_url", "detail_url"
+    )
 
 
 def character_resource_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,41 +1,43 @@
 """Carrying a landed snapshot through silver and gold to the chart tables.
 
-Every task replaces its own snapshot folders, so running one again is always safe.
+Every task replaces its own snapshot folders, so running one again is always safe. A task is
+entered in the ledger only after all its output is written, and later tasks wait for that.
+Whatever a stopped run left behind is therefore replaced before anything reads it.
 """
 
 import logging
-import re
-from collections.abc import Callable, Mapping
+import time
+from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.plans.lake import dashboard, gold, silver
-from castlake.plans.lake.ingest import landed_lake
+from castlake.plans.lake.ingest import land
+from castlake.plans.lake.silver import DEFAULT_RUN_DATE
 from castlake.session import concurrently
-from castlake.sources import files, landing
+from castlake.sources import landing
 from castlake.sources.lake import SILVER_CHARACTERS, SILVER_EVENTS, Lake
+from castlake.sources.ledger import Ledger
 
 logger = logging.getLogger(__name__)
 
 Task = Callable[[Lake, int, date], None]
 
-_FINISHED_MARKER = re.compile(r"(\w+)\.attempt-(\d+)")
-
 
 class RunStopped(BaseException):
     """Ends a run on purpose. Like KeyboardInterrupt it is no task failure and is not retried."""
 
 
 def _gold_task(lake: Lake, snapshot: int, _run_date: date) -> None:
-    gold.build_gold(lake, snapshot, lake.read(SILVER_CHARACTERS, [snapshot]), lake.read(SILVER_EVENTS, [snapshot]))
+    gold.build_gold(lake, [snapshot], lake.read(SILVER_CHARACTERS, [snapshot]), lake.read(SILVER_EVENTS, [snapshot]))
 
 
 def _dashboard_task(lake: Lake, snapshot: int, _run_date: date) -> None:
-    dashboard.build_charts(lake, snapshot)
+    dashboard.build_charts(lake, [snapshot])
 
 
 TASKS: Mapping[str, Task] = {
@@ -45,53 +47,34 @@ TASKS: Mapping[str, Task] = {
     "dashboard": _dashboard_task,
 }
 
+# The tasks of one layer run side by side, once the layer before has succeeded.
+_LAYERS = (("silver_characters", "silver_events"), ("gold",), ("dashboard",))
+
 
-def run_snapshot(spark: SparkSession, root: str, snapshot: int, run_date: date, tasks: Mapping[str, Task] = TASKS) -> None:
+def run_snapshot(
+    spark: SparkSession, root: str, snapshot: int, run_date: date, tasks: Mapping[str, Task] = TASKS
+) -> None:
     """The daily entry point: build or rebuild everything that derives from one landed snapshot."""
     lake = Lake(spark, root)
     if snapshot not in landing.landed_snapshots(lake):
         raise FileNotFoundError(f"No pages have landed for snapshot {snapshot} under {root}")
-
-    def run(name: str) -> None:
-        _run_with_retry(tasks[name], lake, snapshot, run_date)
-
-    concurrently(spark, run, ["silver_characters", "silver_events"])
-    run("gold")
-    run("dashboard")
+    _run_tasks(Ledger(lake, snapshot), run_date, tasks, skipped=())
 
 
 def finish_open_tasks(spark: SparkSession, root: str, run_date: date, tasks: Mapping[str, Task] = TASKS) -> None:
-    """Run, for every landed snapshot, the tasks that no earlier attempt has finished.
-
-    A task is recorded only after all its output is written. Whatever a stopped attempt left
-    behind is therefore replaced before a later task can read it.
-    """
+    """Run, for every landed snapshot, the tasks that no earlier attempt has finished."""
     lake = Lake(spark, root)
-    finished = finished_tasks(lake)
-    attempt = max(finished.values(), default=0) + 1
-
-    def finish(snapshot: int) -> None:
-        for name, task in tasks.items():
-            if (snapshot, name) not in finished:
-                _run_with_retry(task, lake, snapshot, run_date)
-                files.touch(spark, f"{lake.snapshot_folder('runs', snapshot)}/{name}.attempt-{attempt}")
-
-    concurrently(spark, finish, landing.landed_snapshots(lake))
-
-
-def finished_tasks(lake: Lake) -> dict[tuple[int, str], int]:
-    """The attempt that finished each snapshot's tasks, from the markers under runs/."""
-    return {
-        (snapshot, marker[1]): int(marker[2])
-        for snapshot in lake.snapshots_under("runs")
-        for marker in map(_FINISHED_MARKER.fullmatch, files.names_in(lake.spark, lake.snapshot_folder("runs", snapshot)))
-        if marker
-    }
+    ledgers = [Ledger(lake, snapshot) for snapshot in landing.landed_snapshots(lake)]
+    concurrently(spark, lambda ledger: _run_tasks(ledger, run_date, tasks, skipped=ledger.finished()), ledgers)
 
 
 def run_report(lake: Lake) -> DataFrame:
     """One row per finished task: its `attempt` and, for silver tasks, the rows that it stored."""
-    finished = [(snapshot, task, attempt) for (snapshot, task), attempt in finished_tasks(lake).items()]
+    finished = [
+        (ledger.snapshot, task, attempt)
+        for ledger in Ledger.all_in(lake)
+        for task, attempt in ledger.finished().items()
+    ]
     report = lake.spark.createDataFrame(finished, "uploaded_at bigint, task string, attempt int")
     outputs = {"silver_characters": SILVER_CHARACTERS, "silver_events": SILVER_EVENTS}
     stored = (lake.read(table).select("uploaded_at", F.lit(task).alias("task")) for task, table in outputs.items())
@@ -100,29 +83,51 @@ def run_report(lake: Lake) -> DataFrame:
     return report.join(sizes, ["uploaded_at", "task"], "left").select(*report.columns, silver_rows.alias("silver_rows"))
 
 
-def _run_with_retry(task: Task, lake: Lake, snapshot: int, run_date: date) -> None:
+def _run_tasks(ledger: Ledger, run_date: date, tasks: Mapping[str, Task], skipped: Collection[str]) -> None:
+    lake, snapshot = ledger.lake, ledger.snapshot
+    layers = [[name for name in layer if name not in skipped] for layer in _LAYERS]
+    attempt = ledger.begin_attempt([name for layer in layers for name in layer])
+
+    def run(name: str) -> None:
+        label, began = f"{name} of snapshot {snapshot}", time.monotonic()
+        _retry_once(partial(tasks[name], lake, snapshot, run_date), label)
+        ledger.mark_finished(name, attempt)
+        logger.info("Finished %s in %.1f s.", label, time.monotonic() - began)
+
+    for layer in layers:
+        concurrently(lake.spark, run, layer)
+
+
+def _retry_once(work: Callable[[], None], label: str) -> None:
     try:
-        task(lake, snapshot, run_date)
+        work()
     except Exception:
-        logger.warning("A task of snapshot %d failed; trying once more.", snapshot, exc_info=True)
-        task(lake, snapshot, run_date)
+        logger.warning("Task %s failed; trying once more.", label, exc_info=True)
+        work()
 
 
-def daily_snapshot_run(spark: SparkSession, data_dir: str, run_date: date = silver.DEFAULT_RUN_DATE) -> DataFrame:
-    """Land all pages, run every snapshot from end to end, and return the stored q3."""
-    lake = landed_lake(spark, data_dir)
-    concurrently(spark, lambda snapshot: run_snapshot(spark, lake.root, snapshot, run_date), landing.landed_snapshots(lake))
-    return lake.read(gold.LEADER_YEARS)
+def daily_snapshot_run(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    snapshot: int | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Land the pages, carry each snapshot through silver and gold to the charts, and return the stored q3."""
+    lake = Lake.at(spark, root)
+    snapshots = land(lake, data_dir, snapshot=snapshot)
+    concurrently(spark, partial(run_snapshot, spark, lake.root, run_date=run_date), snapshots)
+    return lake.read(gold.LEADER_YEARS, snapshots)
 
 
-def resume_stopped_run(spark: SparkSession, data_dir: str, run_date: date = silver.DEFAULT_RUN_DATE) -> DataFrame:
-    """Rehearse a recovery, and report which attempt finished each task.
+def resume_stopped_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Rehearse a recovery in a scratch lake, and report which attempt finished each task.
 
     The first attempt is stopped when the newest snapshot's silver events are written but not
     yet recorded. The second knows only what is stored.
     """
-    lake = landed_lake(spark, data_dir)
-    newest = max(landing.landed_snapshots(lake), default=None)
+    lake = Lake.at(spark, None)
+    newest = max(land(lake, data_dir), default=None)
 
     def write_then_stop(lake: Lake, snapshot: int, run_date: date) -> None:
         silver.build_events(lake, snapshot, run_date)

@@ -5,6 +5,7 @@ rather than an error; the `fetch` and `quality` jobs report on both.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from castlake.functions.json import fields
 from castlake.functions.text import resource_id
 from castlake.operators.joins import lookup
-from castlake.plans.lake.ingest import landed_lake
+from castlake.plans.lake.ingest import land
 from castlake.session import concurrently
 from castlake.sources import landing, pages
 from castlake.sources.lake import SILVER_CHARACTERS, SILVER_EVENTS, Lake
@@ -75,10 +76,9 @@ def member_lists(event_records: DataFrame, overflow_pages: DataFrame) -> DataFra
 
 def attach_members(event_records: DataFrame, overflow_pages: DataFrame) -> DataFrame:
     """One row per event record with its member list, which is null for a memberless event."""
-    listed = lookup(event_records.drop("characters"), member_lists(event_records, overflow_pages), ["uploaded_at", "id"], "left")
-    return listed.select(
-        "uploaded_at", "id", "title", "description", "characters", F.col("start").alias("start_at"), F.col("end").alias("end_at")
-    )
+    headers = event_records.drop("characters").withColumnsRenamed({"start": "start_at", "end": "end_at"})
+    listed = lookup(headers, member_lists(event_records, overflow_pages), ["uploaded_at", "id"], "left")
+    return listed.select("uploaded_at", "id", "title", "description", "characters", "start_at", "end_at")
 
 
 def build_characters(lake: Lake, snapshot: int, run_date: date) -> None:
@@ -98,15 +98,29 @@ def build_events(lake: Lake, snapshot: int, run_date: date) -> None:
         event_records.unpersist()
 
 
-def silver_characters_job(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Land the character pages, build silver characters for each snapshot, and return the table."""
-    lake = landed_lake(spark, data_dir, CHARACTERS)
-    concurrently(spark, lambda snapshot: build_characters(lake, snapshot, run_date), landing.landed_snapshots(lake))
-    return lake.read(SILVER_CHARACTERS)
-
-
-def silver_events_job(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Land the event and overflow pages, build silver events for each snapshot, and return the table."""
-    lake = landed_lake(spark, data_dir, EVENTS, OVERFLOW)
-    concurrently(spark, lambda snapshot: build_events(lake, snapshot, run_date), landing.landed_snapshots(lake))
-    return lake.read(SILVER_EVENTS)
+def silver_characters_job(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    snapshot: int | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Land the character pages, flatten their records into silver characters, and return the stored rows."""
+    lake = Lake.at(spark, root)
+    snapshots = land(lake, data_dir, CHARACTERS, snapshot=snapshot)
+    concurrently(spark, partial(build_characters, lake, run_date=run_date), snapshots)
+    return lake.read(SILVER_CHARACTERS, snapshots)
+
+
+def silver_events_job(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    snapshot: int | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Land the event and overflow pages, build silver events with whole member lists, and return the stored rows."""
+    lake = Lake.at(spark, root)
+    snapshots = land(lake, data_dir, EVENTS, OVERFLOW, snapshot=snapshot)
+    concurrently(spark, partial(build_events, lake, run_date=run_date), snapshots)
+    return lake.read(SILVER_EVENTS, snapshots)

@@ -1,3 +1,4 @@
 WITH {{silver}},
 {{gold}}
-SELECT * FROM q3
+SELECT *
+FROM q3

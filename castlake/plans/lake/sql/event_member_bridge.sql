@@ -1,2 +1,3 @@
 WITH {{entries}}
-SELECT * FROM entries
+SELECT *
+FROM entries

@@ -1,2 +1,3 @@
 WITH {{gold}}
-SELECT * FROM q1
+SELECT *
+FROM q1

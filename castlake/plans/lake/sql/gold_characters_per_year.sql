@@ -1,2 +1,3 @@
 WITH {{gold}}
-SELECT * FROM q2
+SELECT *
+FROM q2

@@ -1,2 +1,3 @@
 WITH {{gold}}
-SELECT * FROM q3
+SELECT *
+FROM q3

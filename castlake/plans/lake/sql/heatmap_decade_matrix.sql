@@ -10,4 +10,5 @@ SELECT
     sum(if(event_year // 10 = 201, distinct_events, 0))::BIGINT AS d2010,
     sum(if(event_year // 10 = 202, distinct_events, 0))::BIGINT AS d2020,
     sum(if(event_year >= 2030, distinct_events, 0))::BIGINT AS from_2030
-FROM q3 GROUP BY ALL
+FROM q3
+GROUP BY ALL

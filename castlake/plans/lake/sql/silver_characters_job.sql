@@ -1,2 +1,3 @@
 WITH {{silver}}
-SELECT * FROM silver_characters
+SELECT *
+FROM silver_characters

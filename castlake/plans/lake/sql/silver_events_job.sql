@@ -1,2 +1,3 @@
 WITH {{silver}}
-SELECT * FROM silver_events
+SELECT *
+FROM silver_events

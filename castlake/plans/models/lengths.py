@@ -27,7 +27,8 @@ def event_features(events: DataFrame) -> DataFrame:
         current_spans(events)
         .join(kinds, "event_id")
         .join(casts, "event_id", "left")
-        .select("event_id", "first_day", F.datediff("last_day", "first_day").alias("actual_days"), "kind", F.log1p(F.zeroifnull("count")).alias("log_cast"))
+        .withColumns({"actual_days": F.datediff("last_day", "first_day"), "log_cast": F.log1p(F.zeroifnull("count"))})
+        .select("event_id", "first_day", "actual_days", "kind", "log_cast")
     )
 
 
@@ -44,7 +45,8 @@ class LengthModel:
         log_days, events = F.log1p("actual_days"), F.count("*")
         # The slope is measured within kinds, so kinds with large casts don't distort it.
         moments = features.groupBy("kind").agg(
-            (F.covar_pop("log_cast", log_days) * events).alias("joint"), (F.var_pop("log_cast") * events).alias("spread")
+            (F.covar_pop("log_cast", log_days) * events).alias("joint"),
+            (F.var_pop("log_cast") * events).alias("spread"),
         )
         slope = moments.select(F.sum("joint") / (F.sum("spread") + 1)).first()[0] or 0.0
         median = F.percentile_approx(log_days - slope * F.col("log_cast"), 0.5)

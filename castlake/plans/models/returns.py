@@ -11,7 +11,7 @@ from castlake.sources.scratch import materialize, materialize_measured
 
 
 def careers_before(starts: DataFrame, cutoff: int, horizon: int) -> DataFrame:
-    """Per member with an event before the year `cutoff`: `features` of that past, and whether it `returned` in time."""
+    """Per member with an event before the year `cutoff`: `features` of its past, and if it `returned` in time."""
     year, events = F.col("year"), F.col("events")
     is_past = year < cutoff
     careers = starts.groupBy("character_id").agg(
@@ -21,8 +21,8 @@ def careers_before(starts: DataFrame, cutoff: int, horizon: int) -> DataFrame:
         (cutoff - F.min(year)).alias("age"),
         F.max(year.between(cutoff, cutoff + horizon - 1)).alias("returned"),
     )
-    features = F.array(*map(F.log1p, ("past_events", "recent_events", "idle_years", "age")))
-    return careers.dropna(subset="past_events").select("character_id", "past_events", "returned", features.alias("features"))
+    features = F.array(*map(F.log1p, ("past_events", "recent_events", "idle_years", "age"))).alias("features")
+    return careers.dropna(subset="past_events").select("character_id", "past_events", "returned", features)
 
 
 def predict_returns(events: DataFrame, cutoff: int = 2010, horizon: int = 5) -> DataFrame:
@@ -31,7 +31,8 @@ def predict_returns(events: DataFrame, cutoff: int = 2010, horizon: int = 5) ->
     A logistic regression learns the same question asked one horizon earlier, whose answers all
     lie before the cutoff. `returned` is the true outcome, for evaluation only.
     """
-    starts = materialize(current_appearances(events).groupBy("character_id", F.year("first_day").alias("year")).agg(F.count("*").alias("events")))
+    by_start_year = current_appearances(events).groupBy("character_id", F.year("first_day").alias("year"))
+    starts = materialize(by_start_year.agg(F.count("*").alias("events")))
     lessons = careers_before(starts.where(F.col("year") < cutoff), cutoff - horizon, horizon)
     # Careers repeat a great deal, so the optimiser's passes go over distinct ones with weights.
     lessons, seen = materialize_measured(
@@ -47,7 +48,8 @@ def _fit_log_odds(lessons: DataFrame) -> Column:
     """Fit the regression, and return it as a plain expression over `features`."""
     regression = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-3)
     model = regression.fit(lessons.withColumn("features", array_to_vector("features")))
-    return sum((F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients)), F.lit(model.intercept))
+    terms = [F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients)]
+    return sum(terms, F.lit(model.intercept))
 
 
 def character_return_model(spark: SparkSession, data_dir: str) -> DataFrame:

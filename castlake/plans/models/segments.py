@@ -10,8 +10,8 @@ from castlake.sources.tables import COUNTS
 
 def segments(characters: DataFrame, k: int = 5) -> DataFrame:
     """Cluster ids by their largest counts, on a log scale so that a few stars don't take every segment."""
-    points = characters.groupBy("id").agg(*(F.log1p(F.greatest(F.max(count), F.lit(0))).alias(count) for count in COUNTS))
-    return k_means(points, "id", COUNTS, k)
+    coordinates = [F.log1p(F.greatest(F.max(count), F.lit(0))).alias(count) for count in COUNTS]
+    return k_means(characters.groupBy("id").agg(*coordinates), "id", COUNTS, k)
 
 
 def character_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.operators.joins import lookup
-from castlake.operators.overlap import frequent_pairs
+from castlake.operators.overlap import both_ways, frequent_pairs
 from castlake.operators.ranking import row_numbers, top_k
 from castlake.plans.network.graph import cast_graph
 from castlake.sources import tables
 from castlake.sources.scratch import materialize
 
+# A ranking is joined in blocks of this many entries, so that a cast fetches only the part it needs.
 _RANKS_PER_BLOCK = 32
 
 
@@ -24,13 +25,13 @@ def _block(rank: Column) -> Column:
 
 def learn_affinities(casts: DataFrame) -> DataFrame:
     """Each `item`'s `candidate`s with their `score` and `rank`. The null item ranks everyone by popularity."""
-    directions = [F.struct(F.col(one).alias("item"), F.col(two).alias("candidate")) for one, two in ("ab", "ba")]
-    partners = frequent_pairs(casts, 2).select(F.inline(F.array(*directions)), F.col("shared").alias("weight"))
+    partners = both_ways(frequent_pairs(casts, 2)).toDF("item", "candidate", "weight")
     everyone = casts.groupBy(F.col("item").alias("candidate")).agg(F.count("*").alias("weight"))
     weights = partners.unionByName(everyone, allowMissingColumns=True).withColumn("descending", -F.col("weight"))
     ranked = row_numbers(weights, ["item"], ["descending", "candidate"], "rank")
     totals = ranked.groupBy("item").agg(F.sum("weight").alias("total"))
-    return lookup(ranked, totals, ["item"]).select("item", "candidate", "rank", (F.col("weight") / F.col("total")).alias("score"))
+    score = F.col("weight") / F.col("total")
+    return lookup(ranked, totals, ["item"]).select("item", "candidate", "rank", score.alias("score"))
 
 
 def suggest(affinities: DataFrame, casts: DataFrame, k: int) -> DataFrame:
@@ -45,7 +46,8 @@ def suggest(affinities: DataFrame, casts: DataFrame, k: int) -> DataFrame:
     lengths = affinities.groupBy("item").agg(F.count("*").alias("length"))
     blocks = F.explode(F.sequence(F.lit(0), _block(F.least("depth", "length"))))
     requests = lookup(voters, lengths, ["item"]).withColumn("block", blocks)
-    votes = lookup(requests, affinities.withColumn("block", _block(F.col("rank"))), ["item", "block"]).where(F.col("rank") <= F.col("depth"))
+    rankings = affinities.withColumn("block", _block(F.col("rank")))
+    votes = lookup(requests, rankings, ["item", "block"]).where(F.col("rank") <= F.col("depth"))
     scores = votes.groupBy("group", "candidate").agg(F.max("score").alias("score"))
     absent = scores.join(casts.withColumnRenamed("item", "candidate"), ["group", "candidate"], "left_anti")
     return top_k(absent, k, [F.desc("score"), "candidate"], per=["group"])

@@ -1,6 +1,6 @@
-"""Themes in event descriptions, by latent Dirichlet allocation."""
+"""Themes in event descriptions, by online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,18 @@ from castlake.session import shuffle_partitions
 from castlake.sources import tables
 from castlake.sources.scratch import materialize_measured
 
-# The model holds one weight per theme and word, so this bounds its size.
+# The model holds one weight per theme and word and is sent to every executor, so this bounds its size.
 MAX_VOCABULARY = 2**18
 
+# Training takes this many steps. A large corpus is dealt out over them so that it is read about twice;
+# a small one is read whole in each.
+_STEPS = 12
+_MIN_PASSES = 2
+_MIN_STEP_DOCUMENTS = 10_000
+
 _MARKUP = r"</?[A-Za-z][^<>]*>|&#?\w+;"
 _WORD = r"\p{L}[\p{L}\p{M}]+"
+_TAG_TYPES = {"topic": "int", "weight": "double", "top_words": "array<string>"}
 
 
 def description_words(events: DataFrame) -> DataFrame:
@@ -36,7 +43,7 @@ def telling_words(documents: DataFrame, max_documents: float) -> list[str]:
     return [row.word for row in kept.take(MAX_VOCABULARY)]
 
 
-def themes(events: DataFrame, k: int = 10, typical_words: int = 8, passes: int = 12, seed: int = 1) -> DataFrame:
+def themes(events: DataFrame, k: int = 10, typical_words: int = 8, seed: int = 1) -> DataFrame:
     """Per current event: its main `topic`, that topic's `weight` in it, and the topic's `top_words`.
 
     All three are null for an event whose description has no telling word.
@@ -47,22 +54,34 @@ def themes(events: DataFrame, k: int = 10, typical_words: int = 8, passes: int =
     # A word that is typical of one theme cannot be in many more documents than the theme itself.
     vocabulary = telling_words(documents, max(2, 1.5 * corpus["described"] / k))
     if not vocabulary:
-        return documents.selectExpr("event_id", "int(null) as topic", "double(null) as weight", "cast(null as array<string>) as top_words")
+        return documents.select("event_id", *(F.lit(None).cast(kind).alias(name) for name, kind in _TAG_TYPES.items()))
 
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
-    # Descriptions are short; without fairly strong priors, themes latch on to chance words.
+    model = _fit(vectors, corpus["described"], k, seed)
+    topics = sorted(model.describeTopics(typical_words).collect())
+    top_words = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in topics])
+    return (
+        model.transform(vectors)
+        .withColumn("mix", vector_to_array("topicDistribution"))
+        .withColumn("weight", F.nullifzero(F.array_max("mix")))
+        .withColumn("topic", (F.array_position("mix", F.col("weight")) - 1).cast("int"))
+        .select("event_id", "topic", "weight", F.get(top_words, "topic").alias("top_words"))
+    )
+
+
+def _fit(vectors: DataFrame, documents: int, k: int, seed: int) -> LDAModel:
     allocation = LDA(
-        k=k, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1e-3,
-        topicConcentration=1.0, docConcentration=[0.3], optimizeDocConcentration=False,
+        k=k,
+        seed=seed,
+        maxIter=_STEPS,
+        subsamplingRate=min(1.0, max(_MIN_PASSES / _STEPS, _MIN_STEP_DOCUMENTS / documents)),
+        learningOffset=1e-3,
+        # Descriptions are short; without fairly strong priors, themes latch on to chance words.
+        topicConcentration=1.0,
+        docConcentration=[0.3],
+        optimizeDocConcentration=False,
     )
-    model = allocation.fit(vectors)
-    described = sorted(model.describeTopics(typical_words).collect())
-    top_words = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in described])
-
-    mixes = model.transform(vectors).select("event_id", vector_to_array("topicDistribution").alias("mix"))
-    weight = F.nullifzero(F.array_max("mix"))
-    topic = (F.array_position("mix", weight) - 1).cast("int")
-    return mixes.select("event_id", topic.alias("topic"), weight.alias("weight"), F.get(top_words, topic).alias("top_words"))
+    return allocation.fit(vectors)
 
 
 def event_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,16 +30,18 @@ def standing_teams(casts: DataFrame, min_shared: int = 5) -> DataFrame:
 
 def closest_partners(casts: DataFrame, leaders: DataFrame, k: int = 10) -> DataFrame:
     """Each leader's `k` most frequent partners. A cast is expanded once per leader in it, not per member."""
-    appearances = casts.join(F.broadcast(leaders), "item").select("group", F.col("id").alias("leader_id"), F.col("item").alias("leader"))
+    appearances = lookup(casts, leaders, ["item"]).withColumnsRenamed({"id": "leader_id", "item": "leader"})
     shared = (
         lookup(casts, appearances, ["group"])
         .where(F.col("item") != F.col("leader"))
         .groupBy("leader_id", "item")
         .agg(F.count("*").alias("shared_events"))
     )
-    placed = top_k(shared, k, [F.desc("shared_events"), "item"], per=["leader_id"])
-    return placed.join(casts.groupBy("item").count(), "item").select(
-        "leader_id", "place", F.col("item").alias("partner_id"), "shared_events", (F.col("shared_events") / F.col("count")).alias("partner_share")
+    return (
+        top_k(shared, k, [F.desc("shared_events"), "item"], per=["leader_id"])
+        .join(casts.groupBy("item").count(), "item")
+        .withColumn("partner_share", F.col("shared_events") / F.col("count"))
+        .select("leader_id", "place", F.col("item").alias("partner_id"), "shared_events", "partner_share")
     )
 
 

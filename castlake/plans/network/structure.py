@@ -13,6 +13,7 @@ from castlake.plans.views import current_casts
 from castlake.sources import tables
 from castlake.sources.scratch import materialize
 
+# Similarities become whole numbers from 1 to this.
 _WEIGHT_STEPS = 10_000
 
 
@@ -26,22 +27,29 @@ def communities(casts: DataFrame) -> DataFrame:
     weight = F.ceil(F.col("jaccard") * _WEIGHT_STEPS)
     edges = regular_pairs(casts).select("character_a", "character_b", weight).toDF("a", "b", "weight")
     regulars = materialize(modularity_communities(edges))
+    labels = materialize(regulars.unionByName(_place_guests(casts, regulars)))
+    return name_by_smallest(labels, "community").withColumnRenamed("node", "character_id")
 
+
+def _place_guests(casts: DataFrame, regulars: DataFrame) -> DataFrame:
+    """A `label` for each `node` that has none, voted for by the regulars in its events."""
     members = lookup(casts.toDF("group", "node"), regulars, ["node"], "left")
     # An event without regulars offers the id of one of its members, with no votes.
-    ballots = members.groupBy("group", F.coalesce("label", "node").alias("choice")).agg(F.count("label").alias("votes"), F.count("*").alias("members"))
+    ballots = members.groupBy("group", F.coalesce("label", "node").alias("choice")).agg(
+        F.count("label").alias("votes"), F.count("*").alias("members")
+    )
     winners = ballots.groupBy("group").agg(
-        F.max_by("choice", F.struct("votes", "choice")).alias("choice"), (F.max("votes") / F.sum("members")).alias("dominance")
+        F.max_by("choice", F.struct("votes", "choice")).alias("choice"),
+        (F.max("votes") / F.sum("members")).alias("dominance"),
     )
-    others = lookup(members.where(F.col("label").isNull()), winners, ["group"])
-    joined = others.groupBy("node").agg(F.max_by("choice", F.struct("dominance", "choice")).alias("label"))
-    return name_by_smallest(materialize(regulars.unionByName(joined)), "community").withColumnRenamed("node", "character_id")
+    guests = lookup(members.where(F.col("label").isNull()), winners, ["group"])
+    return guests.groupBy("node").agg(F.max_by("choice", F.struct("dominance", "choice")).alias("label"))
 
 
 def separation(casts: DataFrame, source: DataFrame) -> DataFrame:
     """Every member's `hops` from the source and the member it is reached `via`; both null if out of reach."""
-    members = casts.select("item").distinct()
-    return members.join(hops_from(casts, source.select("item")), "item", "left").withColumnRenamed("item", "character_id")
+    reached = hops_from(casts, source.select("item"))
+    return casts.select("item").distinct().join(reached, "item", "left").withColumnRenamed("item", "character_id")
 
 
 def character_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.functions.dates import utc_date
+from castlake.operators.joins import lookup
 from castlake.plans.views import has_member_id, member_entries, with_dates
 from castlake.session import concurrently
 from castlake.sources import tables
 from castlake.sources.lake import Lake, Table
-from castlake.sources.tables import MEMBER_LIST, SILVER_EVENT_SCHEMA
+from castlake.sources.scratch import materialize
+from castlake.sources.tables import EVENT_SCHEMA, SILVER_EVENT_SCHEMA
 
 REJECTED_EVENTS = Table("quarantine/events", f"{SILVER_EVENT_SCHEMA}, problem string")
 ACCEPTED_EVENTS = Table("silver/dated_events", f"{SILVER_EVENT_SCHEMA}, start_date date, end_date date, problem string")
-UNIQUE_EVENTS = Table(
-    "silver/unique_events",
-    f"uploaded_at bigint, id bigint, title string, description string, characters {MEMBER_LIST}, "
-    "start_at string, end_at string, copies bigint",
-)
+UNIQUE_EVENTS = Table("silver/unique_events", f"uploaded_at bigint, {EVENT_SCHEMA}, copies bigint")
+
+_EVENT = ["uploaded_at", "id"]
+# In the order that decides between an event's repeated rows.
+_EVENT_TEXTS = ["end_at", "start_at", "title", "description"]
 
 
 def date_problems(events: DataFrame) -> DataFrame:
@@ -24,9 +26,10 @@ def date_problems(events: DataFrame) -> DataFrame:
 
     An end in the future is only a warning, as the catalogue announces events ahead.
     """
-    malformed = (F.col("start_at").isNotNull() & F.col("start_date").isNull()) | (F.col("end_at").isNotNull() & F.col("end_date").isNull())
+    bad_start = F.col("start_at").isNotNull() & F.col("start_date").isNull()
+    bad_end = F.col("end_at").isNotNull() & F.col("end_date").isNull()
     problem = (
-        F.when(malformed, "malformed")
+        F.when(bad_start | bad_end, "malformed")
         .when(F.col("event_days").isNull(), "missing")
         .when(F.col("event_days") < 0, "reversed")
         .when(F.col("end_date") > utc_date(F.col("uploaded_at")), "future")
@@ -43,22 +46,37 @@ def validate_dates(lake: Lake, events: DataFrame) -> DataFrame:
         REJECTED_EVENTS: checked.where("rejected").drop("rejected", "start_date", "end_date"),
     }
     concurrently(lake.spark, lambda table: lake.write_snapshots(table, parts[table], derived_from=events), parts)
-    return checked.dropna(subset="problem").select("uploaded_at", "id", "start_at", "end_at", "problem", "rejected")
+    return checked.dropna(subset="problem").select(*_EVENT, "start_at", "end_at", "problem", "rejected")
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    """One row per snapshot and id: the texts of the row that ends last, and the distinct members of all."""
-    header = F.struct("end_at", "start_at", "title", "description")
-    entries = events.select("uploaded_at", "id", header.alias("header"), F.posexplode_outer("characters").alias("position", "member"))
+    """One row per snapshot and id: the texts of the row that ends last, and the distinct members of all.
+
+    The repeated ids are found first, from the keys alone. While they are few, the wide rows of
+    all other events are cleaned where they lie and never shuffled.
+    """
+    repeated = materialize(events.groupBy(*_EVENT).count().where(F.col("count") > 1).select(*_EVENT))
+    singles = lookup(events, repeated, _EVENT, "left_anti").withColumn("copies", F.lit(1))
+    merged = _merge_copies(lookup(events, repeated, _EVENT, "left_semi"))
+    rows = merged.union(singles.select(*merged.columns)).withColumn("members", F.sort_array("characters"))
+
+    # Sorting puts equal members side by side; array_distinct would compare each struct with every other.
+    distinct = F.filter("members", lambda member, place: (place == 0) | ~member.eqNullSafe(F.get("members", place - 1)))
+    characters = F.when(F.array_size("members") > 0, distinct).alias("characters")
+    return rows.select(*_EVENT, "title", "description", characters, "start_at", "end_at", "copies")
+
+
+def _merge_copies(events: DataFrame) -> DataFrame:
+    """Reduce each event's rows to one. Members are pooled one by one, so the set is never larger than the result."""
+    entries = events.select("*", F.posexplode_outer("characters").alias("position", "member"))
     opens_row = F.zeroifnull("position") == 0
     member = F.when(F.col("position").isNotNull(), F.struct("member.character_name", "member.character_id"))
-    merged = entries.groupBy("uploaded_at", "id").agg(
-        F.max(F.when(opens_row, F.col("header"))).alias("header"),
-        F.collect_set(member).alias("members"),
+    merged = entries.groupBy(*_EVENT).agg(
+        F.max(F.when(opens_row, F.struct(*_EVENT_TEXTS))).alias("texts"),
+        F.collect_set(member).alias("characters"),
         F.count_if(opens_row).alias("copies"),
     )
-    characters = F.when(F.size("members") > 0, F.sort_array("members")).alias("characters")
-    return merged.select("uploaded_at", "id", "header.title", "header.description", characters, "header.start_at", "header.end_at", "copies")
+    return merged.select(*_EVENT, "texts.*", "characters", "copies")
 
 
 def inflated_days(events: DataFrame) -> DataFrame:
@@ -67,21 +85,22 @@ def inflated_days(events: DataFrame) -> DataFrame:
     per_event = entries.groupBy("uploaded_at", "character_id", "event_id").agg(
         F.sum("event_days").alias("counted"), F.max("event_days").alias("once"), F.count("*").alias("entries")
     )
-    return (
-        per_event.groupBy("uploaded_at", "character_id")
-        .agg(F.sum("counted").alias("counted_days"), F.sum("once").alias("true_days"), F.sum(F.col("entries") - 1).alias("extra_entries"))
-        .where(F.col("extra_entries") > 0)
+    per_member = per_event.groupBy("uploaded_at", "character_id").agg(
+        F.sum("counted").alias("counted_days"),
+        F.sum("once").alias("true_days"),
+        F.sum(F.col("entries") - 1).alias("extra_entries"),
     )
+    return per_member.where(F.col("extra_entries") > 0)
 
 
-def event_date_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_date_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the events whose interval can't be trusted, and report every date problem."""
-    return validate_dates(Lake.fresh(spark), tables.silver_events(spark, data_dir))
+    return validate_dates(Lake.at(spark, root), tables.silver_events(spark, data_dir))
 
 
-def dedup_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_silver_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store silver events with one row per event and no doubled members, and return the table."""
-    lake = Lake.fresh(spark)
+    lake = Lake.at(spark, root)
     lake.write_snapshots(UNIQUE_EVENTS, unique_events(tables.silver_events(spark, data_dir)))
     return lake.read(UNIQUE_EVENTS)
 

@@ -11,10 +11,17 @@ from castlake.sources import tables
 
 def unmatched_members(characters: DataFrame, events: DataFrame) -> DataFrame:
     """The member ids that their snapshot's characters lack, and whether any snapshot knows them."""
-    members = member_entries(events).groupBy("uploaded_at", "character_id").agg(
-        F.count("*").alias("entries"), F.count_distinct("event_id").alias("events"), F.min("character_name").alias("member_name")
+    members = (
+        member_entries(events)
+        .groupBy("uploaded_at", "character_id")
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_distinct("event_id").alias("events"),
+            F.min("character_name").alias("member_name"),
+        )
     )
-    known = characters.groupBy(id_text("id").alias("character_id")).agg(F.collect_set("uploaded_at").alias("snapshots"))
+    by_id = characters.groupBy(id_text("id").alias("character_id"))
+    known = by_id.agg(F.collect_set("uploaded_at").alias("snapshots"))
     reason = (
         F.when(is_missing(F.col("character_id")), "no_id")
         .when(F.col("snapshots").isNull(), "never_listed")
@@ -41,8 +48,8 @@ def ids_by_name(characters: DataFrame, events: DataFrame) -> DataFrame:
         .select("uploaded_at", "event_id", "character_name")
         .distinct()
     )
-    matched = lookup(unidentified.withColumn("folded", folded_name("character_name")), bearers, ["uploaded_at", "folded"], "left")
-    return matched.select(
+    folded = unidentified.withColumn("folded", folded_name("character_name"))
+    return lookup(folded, bearers, ["uploaded_at", "folded"], "left").select(
         *unidentified.columns,
         F.zeroifnull("candidates").alias("candidates"),
         F.when(F.col("candidates") == 1, id_text("id")).alias("character_id"),
@@ -54,7 +61,8 @@ def event_count_differences(characters: DataFrame, events: DataFrame) -> DataFra
     reported = characters.groupBy("uploaded_at", id_text("id").alias("character_id")).agg(
         F.min("id").alias("id"), F.max("events_available").alias("reported")
     )
-    listed = member_entries(events).groupBy("uploaded_at", "character_id").agg(F.count_distinct("event_id").alias("listed"))
+    entries = member_entries(events)
+    listed = entries.groupBy("uploaded_at", "character_id").agg(F.count_distinct("event_id").alias("listed"))
     return (
         reported.join(listed, ["uploaded_at", "character_id"], "left")
         .select("uploaded_at", "id", "reported", F.zeroifnull("listed").alias("listed"))

@@ -19,11 +19,14 @@ def name_conflicts(events: DataFrame) -> DataFrame:
     named = member_entries(events).where(has_member_id() & F.col("character_name").isNotNull())
     pairs = named.groupBy("uploaded_at", "character_id", "character_name").agg(F.count("*").alias("entries"))
     commonest = F.min_by("character_name", F.struct(-F.col("entries"), "character_name"))
-    ids = pairs.groupBy("uploaded_at", "character_id").agg(F.count("*").alias("names_of_id"), commonest.alias("main_name"))
-    names = pairs.groupBy("uploaded_at", "character_name").agg(F.count("*").alias("ids_of_name"))
-    counted = lookup(lookup(pairs, ids, ["uploaded_at", "character_id"]), names, ["uploaded_at", "character_name"])
-    return counted.where((F.col("names_of_id") > 1) | (F.col("ids_of_name") > 1)).select(
-        *pairs.columns, "names_of_id", "ids_of_name", (F.col("main_name") == F.col("character_name")).alias("main_name")
+    by_id, by_name = ["uploaded_at", "character_id"], ["uploaded_at", "character_name"]
+    ids = pairs.groupBy(*by_id).agg(F.count("*").alias("names_of_id"), commonest.alias("commonest"))
+    names = pairs.groupBy(*by_name).agg(F.count("*").alias("ids_of_name"))
+    return (
+        lookup(lookup(pairs, ids, by_id), names, by_name)
+        .where((F.col("names_of_id") > 1) | (F.col("ids_of_name") > 1))
+        .withColumn("main_name", F.col("character_name") == F.col("commonest"))
+        .drop("commonest")
     )
 
 
@@ -38,8 +41,11 @@ def identity_clusters(characters: DataFrame, events: DataFrame) -> DataFrame:
     listed = characters.select(id_text("id").alias("character_id"), "name")
     cast = member_entries(events).where(has_member_id()).select("character_id", F.col("character_name").alias("name"))
     aliases = listed.union(cast).distinct().withColumn("name", folded_name("name"))
-    components = connected_components(aliases.where(~F.col("name").isin("", PLACEHOLDER_NAME)), "name", "character_id")
-    return components.where(F.col("component_size") > 1).withColumnsRenamed({"component": "cluster", "component_size": "cluster_size"})
+    return (
+        connected_components(aliases.where(~F.col("name").isin("", PLACEHOLDER_NAME)), "name", "character_id")
+        .where(F.col("component_size") > 1)
+        .withColumnsRenamed({"component": "cluster", "component_size": "cluster_size"})
+    )
 
 
 def character_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from castlake.functions.text import is_missing
 from castlake.sources import tables
 
 _DIGEST_BYTES = 32
+_ROW_COUNTS = ("row_count", "repeated_rows", "unnamed_rows")
 
 
 @dataclass(frozen=True)
@@ -23,23 +23,20 @@ class Tolerances:
     size_change: int = 5
 
 
-def row_count_check(named_tables: Mapping[str, DataFrame], tolerances: Tolerances = Tolerances()) -> DataFrame:
-    """Check tables with `id` and `name` in every snapshot that any of them holds."""
-    counts = ["row_count", "repeated_rows", "unnamed_rows"]
+DEFAULT_TOLERANCES = Tolerances()
 
-    def measure(table_name: str) -> DataFrame:
-        by_snapshot = named_tables[table_name].groupBy(F.lit(table_name).alias("measured"), "uploaded_at")
-        return by_snapshot.agg(
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count_distinct("id")).alias("repeated_rows"),
-            F.count_if(is_missing(F.col("name"))).alias("unnamed_rows"),
-        )
 
+def row_count_check(named_tables: Mapping[str, DataFrame], tolerances: Tolerances = DEFAULT_TOLERANCES) -> DataFrame:
+    """Check tables that have an `id` and a `name` or `title`, in every snapshot that any of them holds."""
     # Each measurement also stands in, with zeros, for the tables that lack its snapshot.
-    measured = reduce(DataFrame.union, map(measure, named_tables)).withColumn("table_name", F.explode(F.lit(list(named_tables))))
     own = F.col("measured") == F.col("table_name")
-    filled = measured.groupBy("table_name", "uploaded_at").agg(*(F.sum(F.when(own, F.col(count)).otherwise(0)).alias(count) for count in counts))
-
+    counts = (
+        tables.per_table(_row_counts, named_tables)
+        .withColumnRenamed("table_name", "measured")
+        .withColumn("table_name", F.explode(F.lit(list(named_tables))))
+        .groupBy("table_name", "uploaded_at")
+        .agg(*(F.sum(F.when(own, F.col(count)).otherwise(0)).alias(count) for count in _ROW_COUNTS))
+    )
     rows, previous = F.col("row_count"), F.col("previous_count")
     passed = (
         (rows > 0)
@@ -48,29 +45,29 @@ def row_count_check(named_tables: Mapping[str, DataFrame], tolerances: Tolerance
         & (previous.isNull() | (F.abs(rows - previous) * 100 <= previous * tolerances.size_change))
     )
     in_order = Window.partitionBy("table_name").orderBy("uploaded_at")
-    return filled.withColumn("previous_count", F.lag(rows).over(in_order)).withColumn("passed", passed)
+    return counts.withColumn("previous_count", F.lag(rows).over(in_order)).withColumn("passed", passed)
+
+
+def _row_counts(table: DataFrame) -> DataFrame:
+    name = F.col("name" if "name" in table.columns else "title")
+    return table.groupBy("uploaded_at").agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count_distinct("id")).alias("repeated_rows"),
+        F.count_if(is_missing(name)).alias("unnamed_rows"),
+    )
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per snapshot and text or integer column: nulls, blanks, distinct values, and range of value or length.
 
-    All columns are profiled in one scan. Long texts are shuffled as their SHA-256.
+    All columns are profiled in one scan.
     """
 
-    def cell(field: StructField) -> Column:
-        value = F.col(field.name)
-        size, text, blank = value, F.lit(None).cast("binary"), F.lit(False)
-        if field.dataType == StringType():
-            size, blank = F.length(value).cast("bigint"), F.trim(value) == ""
-            text = F.when(F.octet_length(value) < _DIGEST_BYTES, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
-        return F.struct(F.lit(field.name).alias("column_name"), size.alias("size"), text.alias("text"), blank.alias("blank"))
-
-    profiled = [field for field in table.drop("uploaded_at").schema if field.dataType in (LongType(), StringType())]
-    cells = table.select("uploaded_at", F.inline(F.array(*map(cell, profiled))))
-
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
+    profiled = [field for field in table.drop("uploaded_at").schema if field.dataType in (LongType(), StringType())]
+    cells = table.select("uploaded_at", F.inline(F.array(*map(_cell, profiled))))
     return (
         cells.groupBy(*cells.columns)
         .count()
@@ -86,10 +83,21 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def _cell(field: StructField) -> Column:
+    """A value in one shape for all columns. A long text is represented by its SHA-256, to keep the shuffle small."""
+    value = F.col(field.name)
+    size, text, blank = value, F.lit(None).cast("binary"), F.lit(False)
+    if field.dataType == StringType():
+        size, blank = F.length(value).cast("bigint"), F.trim(value) == ""
+        is_short = F.octet_length(value) < _DIGEST_BYTES
+        text = F.when(is_short, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
+    name = F.lit(field.name)
+    return F.struct(name.alias("column_name"), size.alias("size"), text.alias("text"), blank.alias("blank"))
+
+
 def silver_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each silver snapshot's size, repeats and missing names are within tolerance."""
-    silver = tables.silver(spark, data_dir)
-    return row_count_check({name: table.withColumnRenamed("title", "name") for name, table in silver.items()})
+    return row_count_check(tables.silver(spark, data_dir))
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

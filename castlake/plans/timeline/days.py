@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from castlake.operators.intervals import daily_changes, load_steps, merge_intervals
 from castlake.operators.sequences import fill_gaps
-from castlake.plans.views import current_appearances, current_spans
+from castlake.plans.views import current_appearances, current_entries, current_spans
 from castlake.sources import tables
 
 
@@ -18,7 +18,8 @@ def active_spans(events: DataFrame) -> DataFrame:
 
 def peak_loads(events: DataFrame) -> DataFrame:
     """Per member: the most events that it is in at once, the first such day, and its days in several."""
-    return load_steps(current_appearances(events), ["character_id"]).groupBy("character_id").agg(
+    steps = load_steps(current_appearances(events), ["character_id"])
+    return steps.groupBy("character_id").agg(
         F.sum("started").alias("events"),
         F.max("running").alias("peak_events"),
         F.min_by("day", F.struct(-F.col("running"), "day")).alias("peak_date"),
@@ -30,9 +31,11 @@ def daily_timeline(events: DataFrame) -> DataFrame:
     """Per day: the events that start and run, and the distinct members of the running ones."""
     event_changes = daily_changes(current_spans(events)).withColumnRenamed("change", "running")
     # A member's merged spans never overlap, so counting running spans counts distinct members.
-    member_spans = merge_intervals(current_appearances(events), ["character_id"])
+    member_spans = merge_intervals(current_entries(events), ["character_id"])
     member_changes = daily_changes(member_spans).select("day", F.col("change").alias("active_characters"))
     changes = event_changes.join(member_changes, "day", "left").fillna(0)
+
+    # By now there is one row per day, so a single window is small.
     in_order = Window.orderBy("day")
     timeline = fill_gaps(changes, "day").select(
         F.col("day").alias("calendar_date"),

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.functions.dates import leading_date, round_down
+from castlake.functions.numbers import lower_median
 from castlake.operators.joins import lookup
 from castlake.operators.ranking import ordered_scan
-from castlake.plans.views import current_appearances, current_rows, current_spans
+from castlake.plans.views import current_entries, current_rows, current_spans
 from castlake.sources import tables
 
 
@@ -23,10 +24,9 @@ def calendar_rollup(events: DataFrame) -> DataFrame:
         current_spans(events).withColumn("days", F.datediff("last_day", "first_day")),
         F.count("*").alias("events"),
         F.sum("days").alias("total_days"),
-        # The percentile merges counts per distinct length, not one value per event.
-        F.expr("percentile_disc(0.5) within group (order by days)").cast("int").alias("median_days"),
+        lower_median("days").cast("int").alias("median_days"),
     )
-    members = rolled_up(current_appearances(events), F.count_distinct("character_id").alias("members"))
+    members = rolled_up(current_entries(events), F.count_distinct("character_id").alias("members"))
     period = ["level", "decade", "start_year"]
     return lookup(lengths, members, period, "left").select(
         *period, "events", F.zeroifnull("members").alias("distinct_characters"), "total_days", "median_days"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from castlake.operators.ranking import top_k
 from castlake.operators.sequences import fill_gaps
-from castlake.plans.views import by_year, current_appearances, current_spans
+from castlake.plans.views import by_year, current_appearances, current_entries, current_spans
 from castlake.sources import tables
 
 
@@ -15,29 +15,38 @@ def _yearly(spans: DataFrame) -> DataFrame:
 
 def _careers(events: DataFrame) -> DataFrame:
     """One row per member and active `event_year`, with all its active `years` and its `debut_year`."""
-    members = _yearly(current_appearances(events)).groupBy("character_id").agg(F.collect_set("event_year").alias("years"))
+    members = _yearly(current_entries(events)).groupBy("character_id").agg(F.collect_set("event_year").alias("years"))
     return members.select("years", F.array_min("years").alias("debut_year"), F.explode("years").alias("event_year"))
 
 
 def busiest_per_year(events: DataFrame, k: int = 10) -> DataFrame:
     """Each year's `k` members with most running events, and their share of all that year's events."""
-    counts = _yearly(current_appearances(events)).groupBy("event_year", "character_id").agg(F.count("*").alias("events"))
-    running = _yearly(current_spans(events)).groupBy("event_year").count()
-    placed = top_k(counts, k, [F.desc("events"), "character_id"], per=["event_year"])
-    return placed.join(running, "event_year").select("event_year", "place", "character_id", "events", (F.col("events") / F.col("count")).alias("share"))
+    appearances = _yearly(current_appearances(events))
+    counts = appearances.groupBy("event_year", "character_id").agg(F.count("*").alias("events"))
+    running = _yearly(current_spans(events)).groupBy("event_year").agg(F.count("*").alias("running"))
+    return (
+        top_k(counts, k, [F.desc("events"), "character_id"], per=["event_year"])
+        .join(running, "event_year")
+        .select("event_year", "place", "character_id", "events", (F.col("events") / F.col("running")).alias("share"))
+    )
 
 
 def turnover(events: DataFrame) -> DataFrame:
     """Per year: active members split into debuts, continuing ones and comebacks, and those who departed."""
-    year = F.col("event_year")
-    counts = _careers(events).groupBy("event_year").agg(
-        F.count("*").alias("active"),
-        F.count_if(year == F.col("debut_year")).alias("debuts"),
-        F.count_if(F.array_contains("years", year - 1)).alias("continuing"),
+    year, active, continuing = F.col("event_year"), F.col("active"), F.col("continuing")
+    counts = (
+        _careers(events)
+        .groupBy("event_year")
+        .agg(
+            F.count("*").alias("active"),
+            F.count_if(year == F.col("debut_year")).alias("debuts"),
+            F.count_if(F.array_contains("years", year - 1)).alias("continuing"),
+        )
     )
+    # By now there is one row per year, so a single window is small.
     active_before = F.lag("active", default=0).over(Window.orderBy("event_year"))
     return fill_gaps(counts, "event_year").withColumns(
-        {"comebacks": F.col("active") - F.col("debuts") - F.col("continuing"), "departed": active_before - F.col("continuing")}
+        {"comebacks": active - F.col("debuts") - continuing, "departed": active_before - continuing}
     )
 
 

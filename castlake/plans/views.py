@@ -58,6 +58,19 @@ def comic_counts(characters: DataFrame) -> DataFrame:
     return counted.groupBy("uploaded_at", "id").agg(F.max("comics_available").alias("comics"))
 
 
+def spans_by_snapshot(events: DataFrame) -> DataFrame:
+    """Per snapshot and event `id`: the `first_day` and `last_day` of its fully dated rows, null if it has none."""
+    dated = F.col("event_days").isNotNull()
+    return (
+        with_dates(events)
+        .groupBy("id", "uploaded_at")
+        .agg(
+            F.min(F.when(dated, F.least("start_date", "end_date"))).alias("first_day"),
+            F.max(F.when(dated, F.greatest("start_date", "end_date"))).alias("last_day"),
+        )
+    )
+
+
 def current_rows(events: DataFrame) -> DataFrame:
     """Each event's rows in the newest snapshot that holds it."""
     newest = events.groupBy("id").agg(F.max("uploaded_at").alias("uploaded_at"))
@@ -66,7 +79,7 @@ def current_rows(events: DataFrame) -> DataFrame:
 
 def current_casts(events: DataFrame) -> DataFrame:
     """The distinct `event_id` and `character_id` pairs of current events, dated or not."""
-    return _distinct_members(current_rows(events))
+    return _identified_members(current_rows(events)).distinct()
 
 
 def current_spans(events: DataFrame) -> DataFrame:
@@ -74,29 +87,23 @@ def current_spans(events: DataFrame) -> DataFrame:
     return _newest_spans(events).select(F.col("id").alias("event_id"), "first_day", "last_day")
 
 
+def current_entries(events: DataFrame) -> DataFrame:
+    """`current_appearances` with repeats, which saves a shuffle where they make no difference."""
+    dated_rows = lookup(events, _newest_spans(events), ["id", "uploaded_at"])
+    return _identified_members(dated_rows, "first_day", "last_day")
+
+
 def current_appearances(events: DataFrame) -> DataFrame:
     """The pairs of `current_casts` whose event is dated, with its `first_day` and `last_day`."""
-    return _distinct_members(lookup(events, _newest_spans(events), ["id", "uploaded_at"]), "first_day", "last_day")
+    return current_entries(events).distinct()
 
 
 def _newest_spans(events: DataFrame) -> DataFrame:
-    dated = F.col("event_days").isNotNull()
-    per_snapshot = (
-        with_dates(events)
-        .groupBy("id", "uploaded_at")
-        .agg(
-            F.min(F.when(dated, F.least("start_date", "end_date"))).alias("first_day"),
-            F.max(F.when(dated, F.greatest("start_date", "end_date"))).alias("last_day"),
-        )
-    )
-    newest = per_snapshot.groupBy("id").agg(
-        F.max("uploaded_at").alias("uploaded_at"),
-        F.max_by("first_day", "uploaded_at").alias("first_day"),
-        F.max_by("last_day", "uploaded_at").alias("last_day"),
-    )
+    newest_days = [F.max_by(day, "uploaded_at").alias(day) for day in ("first_day", "last_day")]
+    newest = spans_by_snapshot(events).groupBy("id").agg(F.max("uploaded_at").alias("uploaded_at"), *newest_days)
     return newest.where(F.col("first_day").isNotNull())
 
 
-def _distinct_members(rows: DataFrame, *event_columns: str) -> DataFrame:
+def _identified_members(rows: DataFrame, *event_columns: str) -> DataFrame:
     member = F.explode("characters.character_id").alias("character_id")
-    return rows.select(F.col("id").alias("event_id"), member, *event_columns).where(has_member_id()).distinct()
+    return rows.select(F.col("id").alias("event_id"), member, *event_columns).where(has_member_id())

@@ -3,19 +3,26 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds anything."""
+    system, location = resolve(spark, folder)
+    return system.exists(location) and system.listStatusIterator(location).hasNext()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The entries of a small folder, such as a table's snapshots; none if it doesn't exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
@@ -23,11 +30,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be half written."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location).close()
 
 
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """A path with its scheme spelled out, so that executors resolve it as this session does."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()

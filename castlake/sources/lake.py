@@ -1,12 +1,13 @@
 """The lake's folder layout. Every table has one folder per snapshot, replaced as a unit."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castlake.session import concurrently
 from castlake.sources import files, scratch, tables
 
 _SNAPSHOT_FOLDER = re.compile(r"uploaded_at=(-?\d+)")
@@ -33,9 +34,9 @@ class Lake:
     root: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in working storage, for a job that was given no root."""
-        return cls(spark, scratch.new_folder(spark, "lake"))
+    def at(cls, spark: SparkSession, root: str | None) -> "Lake":
+        """The lake at `root`. A job that was given none gets an empty one in working storage."""
+        return cls(spark, root or scratch.new_folder(spark, "lake"))
 
     def snapshot_folder(self, parent: str, snapshot: int) -> str:
         return f"{self.root}/{parent}/uploaded_at={snapshot}"
@@ -65,6 +66,19 @@ class Lake:
         """Replace one snapshot of a table."""
         rows.drop("uploaded_at").write.mode("overwrite").parquet(self.path(table, snapshot))
 
+    def write_summary(self, table: Table, snapshots: Sequence[int], rows: DataFrame) -> None:
+        """Replace some snapshots of an aggregate by leader or year, each as one file sorted by its columns.
+
+        The aggregate is computed once for all of them, and a snapshot without rows gets an empty table.
+        """
+        summary = scratch.materialize(rows) if len(snapshots) > 1 else rows
+
+        def write_one(snapshot: int) -> None:
+            part = summary.where(F.col("uploaded_at") == snapshot)
+            self.write(table, snapshot, part.coalesce(1).sortWithinPartitions(*summary.columns))
+
+        concurrently(self.spark, write_one, snapshots)
+
     def write_snapshots(self, table: Table, rows: DataFrame, derived_from: DataFrame | None = None) -> None:
         """Replace, in one pass, the snapshots that occur in `rows` and leave the others.
 
@@ -75,16 +89,16 @@ class Lake:
             raise ValueError(f"{table.leaf} lies below its snapshot folder; write it one snapshot at a time.")
         stored = self.snapshots(table) if derived_from is not None else []
         if stored:
-            redone = derived_from.select("uploaded_at").where(F.col("uploaded_at").isin(stored))
+            redone = derived_from.select("uploaded_at").where(F.col("uploaded_at").isin(stored)).distinct()
             for (snapshot,) in redone.subtract(rows.select("uploaded_at").distinct()).collect():
                 self.write(table, snapshot, scratch.empty(self.spark, table.schema))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("uploaded_at").parquet(f"{self.root}/{table.parent}")
 
     def _is_written(self, table: Table, snapshot: int) -> bool:
-        # Spark keeps a write's task output in _temporary until the whole write is committed.
+        # A write that was killed leaves its task output in _temporary; one that failed leaves an empty folder.
         path = self.path(table, snapshot)
-        return files.exists(self.spark, path) and not files.exists(self.spark, f"{path}/_temporary")
+        return files.has_entries(self.spark, path) and not files.exists(self.spark, f"{path}/_temporary")
 
     def _written(self, table: Table, snapshots: Iterable[int]) -> list[int]:
         chosen = list(snapshots)

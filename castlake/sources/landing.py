@@ -22,12 +22,17 @@ from castlake.sources.tables import DATASETS, Dataset
 # A name of this form cannot leave its folder.
 _STORABLE_NAME = r"^[A-Za-z0-9_]+\.json\z"
 _OBJECT_STORES = ("s3", "gcs", "abfs")
+_STORED_FILE_SCHEMA = "dataset string, uploaded_at bigint, file_name string, size_bytes bigint, sha256 string"
 
+# Spark budgets 4 MB for opening a file, while a page is some 250 kB. Merging this many of its
+# splits gives tasks, and the files that they write, a useful size.
+_SPLITS_PER_TASK = 16
 
-def store_pages(lake: Lake, pages: DataFrame) -> None:
-    """Write each page's body, unchanged, to a file of its own, replacing any of the same name.
 
-    A file appears whole or not at all, so tasks can be retried or run twice.
+def store_pages(lake: Lake, pages: DataFrame) -> list[int]:
+    """Write each page's body, unchanged, to a file of its own, and return the snapshots written to.
+
+    A file of the same name is replaced. It appears whole or not at all, so tasks can be retried or run twice.
     """
     root = _landing_uri(lake)
 
@@ -37,17 +42,18 @@ def store_pages(lake: Lake, pages: DataFrame) -> None:
         for batch in batches:
             for folder in batch["folder"].unique():
                 system.create_dir(f"{base}/{folder}")
-            for folder, name, content in zip(*batch.columns):
+            for folder, name, content in zip(batch["folder"], batch["file_name"], batch["body"]):
                 target = f"{base}/{folder}/{name}"
                 draft = target if uploads_are_atomic else f"{base}/{folder}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
                 if draft != target:
                     system.move(draft, target)
-            yield pa.record_batch({"stored": [batch.num_rows]})
+            yield pa.record_batch({"uploaded_at": batch["uploaded_at"].unique()})
 
-    contents = _storable(pages).select("folder", "file_name", F.col("body").cast("binary"))
-    contents.mapInArrow(store, "stored bigint").write.format("noop").mode("append").save()
+    contents = _storable(pages).select("uploaded_at", "folder", "file_name", F.col("body").cast("binary"))
+    written = contents.mapInArrow(store, "uploaded_at bigint").distinct().collect()
+    return sorted(row.uploaded_at for row in written)
 
 
 def stored_files(lake: Lake, pages: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def stored_files(lake: Lake, pages: DataFrame) -> DataFrame:
         for batch in batches:
             sizes, digests = [], []
             for folder, name in zip(batch["folder"], batch["file_name"]):
-                with system.open_input_stream(f"{base}/{folder}/{name}", compression=None) as stream:
+                with system.open_input_file(f"{base}/{folder}/{name}") as stream:
                     content = stream.readall()
                 sizes.append(len(content))
                 digests.append(hashlib.sha256(content).hexdigest())
@@ -67,7 +73,7 @@ def stored_files(lake: Lake, pages: DataFrame) -> DataFrame:
             yield sized.append_column("sha256", pa.array(digests, pa.string()))
 
     names = _storable(pages).select("dataset", "uploaded_at", "file_name", "folder")
-    return names.mapInArrow(measure, "dataset string, uploaded_at bigint, file_name string, size_bytes bigint, sha256 string")
+    return names.mapInArrow(measure, _STORED_FILE_SCHEMA)
 
 
 def landed_snapshots(lake: Lake, *datasets: Dataset) -> list[int]:
@@ -81,13 +87,16 @@ def read_pages(lake: Lake, dataset: Dataset, snapshot: int) -> DataFrame:
     Files are read whole and handed to `pages.records` with a declared schema. Spark's JSON
     source would also take records from files that are not one JSON object.
     """
-    folder = lake.snapshot_folder(_parent(dataset), snapshot)
-    if not files.exists(lake.spark, folder):
-        return scratch.empty(lake.spark, "uploaded_at bigint, file_name string, body string")
-    texts = lake.spark.read.text(folder, wholetext=True, pathGlobFilter=f"{dataset.file_prefix}*.json")
-    return texts.select(
-        F.lit(snapshot).cast("bigint").alias("uploaded_at"), "_metadata.file_name", F.col("value").alias("body")
-    )
+    spark, folder = lake.spark, lake.snapshot_folder(_parent(dataset), snapshot)
+    if not files.exists(spark, folder):
+        return scratch.empty(spark, "uploaded_at bigint, file_name string, body string")
+    contents = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"{dataset.file_prefix}*.json")
+    tasks = max(spark.sparkContext.defaultParallelism, contents.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    return contents.select(
+        F.lit(snapshot).cast("bigint").alias("uploaded_at"),
+        "_metadata.file_name",
+        F.col("content").cast("string").alias("body"),
+    ).coalesce(tasks)
 
 
 def _parent(dataset: Dataset) -> str:

@@ -16,6 +16,9 @@ from castlake.sources.tables import RESOURCE_LISTS, Dataset
 PAGE_SIZE = 100
 INLINE_LIMIT = 20
 
+# A listing is what one series of requests pages through: all characters, all events, or the cast of one event.
+LISTING = ("dataset", "uploaded_at", "event_id")
+
 INTEGER = LongType()
 TEXT = StringType()
 ANY_VALUE = VariantType()
@@ -58,8 +61,7 @@ def overflow_event_id() -> Column:
 def listing_pages(pages: DataFrame) -> DataFrame:
     """Keep the pages named as their dataset prescribes, and add `page` and `event_id` from the name.
 
-    A listing is what one series of requests pages through: all characters, all events, or the
-    cast of one event. `event_id` is null for the first two.
+    `event_id` is null except on overflow pages.
     """
     path = F.concat_ws("/", "dataset", "file_name")
     numbers = {"event_id": 1, "page": 2}

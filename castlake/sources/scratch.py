@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from castlake.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session gets a temporary one instead."""
@@ -32,11 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to working storage and read them back.
 
     This cuts lineage, lets several consumers share one computation, and gives the planner the
-    table's true size to choose joins by.
+    table's true size to choose joins by. The table is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
+    system, written = files.resolve(spark, path)
+    system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,8 +1,11 @@
-"""The five input tables, each stored as <data_dir>/<table>.parquet (a file or a folder)."""
+"""The five input tables, each stored as <data_dir>/<table>.parquet (a file or a folder).
+
+Read with `streaming=True`, a table becomes a stream that picks up the files added to its folder.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,22 +28,26 @@ DATASETS = (CHARACTERS, EVENTS, OVERFLOW)
 RESOURCE_LISTS = ("comics", "events", "stories", "series")
 COUNTS = tuple(f"{kind}_available" for kind in RESOURCE_LISTS)
 COUNTS_SCHEMA = ", ".join(f"{count} bigint" for count in COUNTS)
-MEMBER_LIST = "array<struct<character_name: string, character_id: string>>"
+MEMBER = "struct<character_name: string, character_id: string>"
 
 PAGE_SCHEMA = "file_name string, uploaded_at bigint, landed_at timestamp, body string"
-SILVER_CHARACTER_SCHEMA = f"uploaded_at bigint, id bigint, name string, description string, {COUNTS_SCHEMA}, run_date date"
-SILVER_EVENT_SCHEMA = (
-    f"uploaded_at bigint, id bigint, title string, description string, characters {MEMBER_LIST}, "
-    "start_at string, end_at string, run_date date"
+CHARACTER_SCHEMA = f"id bigint, name string, description string, {COUNTS_SCHEMA}"
+EVENT_SCHEMA = (
+    f"id bigint, title string, description string, characters array<{MEMBER}>, start_at string, end_at string"
 )
+SILVER_CHARACTER_SCHEMA = f"uploaded_at bigint, {CHARACTER_SCHEMA}, run_date date"
+SILVER_EVENT_SCHEMA = f"uploaded_at bigint, {EVENT_SCHEMA}, run_date date"
+
+# A stream works off a backlog in batches of this size, so that a failure costs one batch at most.
+STREAM_BATCH_BYTES = 256 * 2**30
 
 
 def silver_characters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, SILVER_CHARACTER_SCHEMA, "silver_characters")
+    return _read(spark, data_dir, "silver_characters", SILVER_CHARACTER_SCHEMA)
 
 
-def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, SILVER_EVENT_SCHEMA, "silver_events")
+def silver_events(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    return _read(spark, data_dir, "silver_events", SILVER_EVENT_SCHEMA, streaming)
 
 
 def silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -54,25 +61,18 @@ def per_table(report: Callable[[DataFrame], DataFrame], named_tables: Mapping[st
     return reduce(DataFrame.unionByName, parts)
 
 
-def pages(spark: SparkSession, data_dir: str, *datasets: Dataset) -> DataFrame:
+def pages(spark: SparkSession, data_dir: str, *datasets: Dataset, streaming: bool = False) -> DataFrame:
     """The pages of some datasets, by default all, with the dataset's name in `dataset`."""
-    return _labelled(partial(_read, spark, data_dir, PAGE_SCHEMA), datasets)
-
-
-def page_stream(spark: SparkSession, data_dir: str, *datasets: Dataset) -> DataFrame:
-    """The rows of `pages` as a stream, which picks up the files added to a table's folder."""
-    return _labelled(partial(_read_stream, spark, data_dir, PAGE_SCHEMA), datasets)
-
-
-def _read(spark: SparkSession, data_dir: str, schema: str, table: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+    parts = [
+        _read(spark, data_dir, dataset.table, PAGE_SCHEMA, streaming).withColumn("dataset", F.lit(dataset.name))
+        for dataset in datasets or DATASETS
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _read_stream(spark: SparkSession, data_dir: str, schema: str, table: str) -> DataFrame:
+def _read(spark: SparkSession, data_dir: str, table: str, schema: str, streaming: bool = False) -> DataFrame:
+    if not streaming:
+        return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
     # The file stream source accepts a single file only when it is named by a glob.
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{table}}}.parquet")
-
-
-def _labelled(read: Callable[[str], DataFrame], datasets: tuple[Dataset, ...]) -> DataFrame:
-    parts = [read(dataset.table).withColumn("dataset", F.lit(dataset.name)) for dataset in datasets or DATASETS]
-    return reduce(DataFrame.unionByName, parts)
+    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")

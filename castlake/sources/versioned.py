@@ -43,13 +43,14 @@ class VersionedTable:
             return scratch.empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store a version, by default the next one, over whatever a stopped attempt left of it."""
+    def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Store a version, by default the next one, over whatever a stopped attempt left of it, and read it back."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(version))
+        return self.read_versions([version])
 
     def commit_once(self, rows: DataFrame, version: int) -> None:
         """Store a stream's batch as a version, unless an earlier attempt at that batch already has."""

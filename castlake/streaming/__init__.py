@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current while pages arrive.
 
-Pages can land hours late and must all count, so no job sets a watermark. Each either keeps no
-state, or state that is much smaller than its input.
+Pages can land hours late and must all count, so no job sets a watermark unless asked to. Each
+either keeps no state, or state that is much smaller than its input.
 """

@@ -8,9 +8,8 @@ from castlake.functions.dates import instant
 from castlake.functions.json import fields
 from castlake.operators.ranking import greatest_row
 from castlake.plans.lake.silver import flatten_characters
-from castlake.sources import tables
 from castlake.sources.pages import INTEGER, TEXT, records
-from castlake.sources.tables import CHARACTERS, COUNTS_SCHEMA, OVERFLOW
+from castlake.sources.tables import CHARACTER_SCHEMA, CHARACTERS, OVERFLOW
 from castlake.sources.versioned import UpsertTable
 from castlake.streaming.job import StreamJob
 
@@ -22,10 +21,13 @@ class SilverCharacters(StreamJob):
     neither loses nor doubles a row.
     """
 
-    _SCHEMA = f"uploaded_at bigint, file_name string, position int, id bigint, name string, description string, {COUNTS_SCHEMA}"
+    datasets = (CHARACTERS,)
+
+    _SCHEMA = f"uploaded_at bigint, file_name string, position int, {CHARACTER_SCHEMA}"
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        return flatten_characters(stream).writeStream.format("parquet").partitionBy("uploaded_at").option("path", f"{self.folder}/characters")
+        writer = flatten_characters(stream).writeStream.format("parquet").partitionBy("uploaded_at")
+        return writer.option("path", f"{self.folder}/characters")
 
     def result(self) -> DataFrame:
         stored = self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/characters")
@@ -35,6 +37,8 @@ class SilverCharacters(StreamJob):
 class LatestCharacters(StreamJob):
     """Keeps each character's most recently modified record, so a stale page never undoes a fresh one."""
 
+    datasets = (CHARACTERS, OVERFLOW)
+
     _RECORD = fields(id=INTEGER, name=TEXT, modified=TEXT, comics=fields(available=INTEGER))
     _FRESHNESS = ("modified_at", "uploaded_at", "comics_available", "name")
 
@@ -44,8 +48,11 @@ class LatestCharacters(StreamJob):
         return self._upsert_table("latest", schema, lambda rows: greatest_row(rows, ["id"], self._FRESHNESS))
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        identified = records(stream, self._RECORD).where(F.col("id").isNotNull())
-        versions = identified.withColumns({"modified_at": instant("modified"), "comics_available": F.col("comics.available")})
+        versions = (
+            records(stream, self._RECORD)
+            .where(F.col("id").isNotNull())
+            .withColumns({"modified_at": instant("modified"), "comics_available": F.col("comics.available")})
+        )
         return versions.select("id", *self._FRESHNESS).writeStream.foreachBatch(self._latest.upsert)
 
     def result(self) -> DataFrame:
@@ -54,9 +61,9 @@ class LatestCharacters(StreamJob):
 
 def stream_silver_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the character pages into silver, with a restart on the way, and return the table."""
-    return SilverCharacters(spark).replay(tables.pages(spark, data_dir, CHARACTERS))
+    return SilverCharacters(spark).replay(data_dir)
 
 
 def stream_latest_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream character and overflow pages, with a restart on the way, and return each id's freshest record."""
-    return LatestCharacters(spark).replay(tables.pages(spark, data_dir, CHARACTERS, OVERFLOW))
+    return LatestCharacters(spark).replay(data_dir)

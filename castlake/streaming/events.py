@@ -11,7 +11,7 @@ from castlake.plans.lake.silver import INLINE_CAST, inline_member, overflow_memb
 from castlake.plans.views import by_year, with_dates
 from castlake.sources import tables
 from castlake.sources.pages import INTEGER, TEXT, in_dataset, overflow_event_id, records
-from castlake.sources.tables import EVENTS, OVERFLOW
+from castlake.sources.tables import EVENTS, MEMBER, OVERFLOW
 from castlake.sources.versioned import UpsertTable, VersionedTable
 from castlake.streaming.job import StreamJob
 
@@ -28,12 +28,14 @@ class EventCasts(StreamJob):
     record thereby replaces its inline members, without rewriting any stored row.
     """
 
+    datasets = (EVENTS, OVERFLOW)
+
     _RECORD = fields(id=INTEGER, name=TEXT, characters=INLINE_CAST)
     _EVENT = ("uploaded_at", "event_id")
 
     @property
     def _entries(self) -> VersionedTable:
-        return self._table("entries", "uploaded_at bigint, event_id bigint, source string, member struct<character_name: string, character_id: string>")
+        return self._table("entries", f"uploaded_at bigint, event_id bigint, source string, member {MEMBER}")
 
     @property
     def _tallies(self) -> UpsertTable:
@@ -42,13 +44,14 @@ class EventCasts(StreamJob):
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         is_event = in_dataset(EVENTS)
-        members = F.when(is_event, F.transform("characters.items", inline_member)).otherwise(F.array(overflow_member(F.struct("id", "name"))))
+        inline = F.transform("characters.items", inline_member)
+        overflow = F.array(overflow_member(F.struct("id", "name")))
         # A memberless event leaves one entry without a member, which records that it is listed.
         entries = records(stream, self._RECORD).select(
             "uploaded_at",
             F.when(is_event, F.col("id")).otherwise(overflow_event_id()).alias("event_id"),
             F.when(is_event, "inline").otherwise("overflow").alias("source"),
-            F.explode_outer(members).alias("member"),
+            F.explode_outer(F.when(is_event, inline).otherwise(overflow)).alias("member"),
         )
         return entries.where(F.col("event_id").isNotNull()).writeStream.foreachBatch(self._store)
 
@@ -67,7 +70,8 @@ class EventCasts(StreamJob):
         """Per listed event: the `source` of its members and their number."""
         source = cast_source(F.col("inline") > 0, F.col("overflow") > 0)
         member_count = F.when(source == "overflow", F.col("overflow")).otherwise(F.col("inline"))
-        return self._tallies.read().where(F.col("listed") > 0).select(*self._EVENT, source.alias("source"), member_count.alias("member_count"))
+        listed = self._tallies.read().where(F.col("listed") > 0)
+        return listed.select(*self._EVENT, source.alias("source"), member_count.alias("member_count"))
 
     def members(self) -> DataFrame:
         """One row per member now in force."""
@@ -82,6 +86,13 @@ class CharactersPerYear(StreamJob):
     the stored counts only the entries that it is the first to see.
     """
 
+    arrival = "uploaded_at"
+
+    def source(self, data_dir: str, streaming: bool) -> DataFrame:
+        events = tables.silver_events(self.spark, data_dir, streaming)
+        member_ids = F.col("characters.character_id").alias("member_ids")
+        return events.select("uploaded_at", "id", "start_at", "end_at", member_ids)
+
     @property
     def _counts(self) -> UpsertTable:
         schema = "event_year int, distinct_characters bigint, distinct_events bigint"
@@ -89,18 +100,21 @@ class CharactersPerYear(StreamJob):
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         # The event's own id goes first, followed by its members'.
-        ids = F.array_prepend("characters.character_id", F.col("id").cast("string"))
-        sightings = by_year(with_dates(stream.where(F.array_size("characters") > 0))).select(
+        ids = F.array_prepend("member_ids", F.col("id").cast("string"))
+        sightings = by_year(with_dates(stream.where(F.array_size("member_ids") > 0))).select(
             "event_year", F.posexplode(ids).alias("position", "id"), F.current_timestamp().alias("batch_time")
         )
-        # Unlike dropDuplicates, an aggregate thins out a hot id's rows before the shuffle.
+        # Unlike dropDuplicates, an aggregate thins out a hot id's rows before the shuffle. A batch
+        # has one time, kept when it is replayed, so an entry with a single time is new in this one.
         seen = (
             sightings.where(F.col("id").isNotNull())
             .groupBy("event_year", (F.col("position") == 0).alias("is_event"), "id")
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
         additions = seen.where("is_new").select(
-            "event_year", (~F.col("is_event")).cast("bigint").alias("distinct_characters"), F.col("is_event").cast("bigint").alias("distinct_events")
+            "event_year",
+            (~F.col("is_event")).cast("bigint").alias("distinct_characters"),
+            F.col("is_event").cast("bigint").alias("distinct_events"),
         )
         return additions.writeStream.outputMode("update").foreachBatch(self._counts.upsert)
 
@@ -110,9 +124,9 @@ class CharactersPerYear(StreamJob):
 
 def stream_event_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream event and overflow pages, with a restart on the way, and return each cast's source and size."""
-    return EventCasts(spark).replay(tables.pages(spark, data_dir, EVENTS, OVERFLOW))
+    return EventCasts(spark).replay(data_dir)
 
 
 def stream_characters_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver events, with a restart on the way, and return each year's distinct characters and events."""
-    return CharactersPerYear(spark).replay(tables.silver_events(spark, data_dir), arrival="uploaded_at")
+    return CharactersPerYear(spark).replay(data_dir)

@@ -7,17 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from castlake.sources import scratch
+from castlake.sources import scratch, tables
+from castlake.sources.tables import DATASETS, Dataset
 from castlake.sources.versioned import UpsertTable, VersionedTable
 
 
 class StreamJob(ABC):
     """A stream with its tables and progress in one folder. A job on the same folder resumes it."""
 
+    # The pages that the job reads, and the column that tells in which order they came.
+    datasets: tuple[Dataset, ...] = DATASETS
+    arrival = "landed_at"
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or scratch.new_folder(spark, "stream")
 
+    def source(self, data_dir: str, streaming: bool) -> DataFrame:
+        """The job's input, from the tables in a folder."""
+        return tables.pages(self.spark, data_dir, *self.datasets, streaming=streaming)
+
     @abstractmethod
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformation and output."""
@@ -30,20 +39,24 @@ class StreamJob(ABC):
         """The job, ready to be given a trigger and started."""
         return self._sink(stream).option("checkpointLocation", f"{self.folder}/progress")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, stop, and return the result."""
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process all that has arrived since the last run, and stop."""
         self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+
+    def follow(self, data_dir: str) -> DataFrame:
+        """Catch up with the files added to the input tables, and return the result."""
+        self.catch_up(self.source(data_dir, streaming=True))
         return self.result()
 
-    def replay(self, archive: DataFrame, arrival: str = "landed_at") -> DataFrame:
-        """Feed an archived table to a new job as it would have come: in two runs, earlier rows first."""
-        inbox = f"{self.folder}/inbox"
-        second = F.col(arrival).cast("bigint")
+    def replay(self, data_dir: str) -> DataFrame:
+        """Rehearse a restart on a new job: deliver the earlier half of the input, stop, and resume with the rest."""
+        archive, inbox = self.source(data_dir, streaming=False), f"{self.folder}/inbox"
+        second = F.col(self.arrival).cast("bigint")
         is_early = second <= F.lit(archive.select(F.percentile_approx(second, 0.5)).first()[0])
         for delivery in (archive.where(is_early), archive.where(~is_early)):
             delivery.write.mode("append").parquet(inbox)
-            result = self.catch_up(self.spark.readStream.schema(archive.schema).parquet(inbox))
-        return result
+            self.catch_up(self.spark.readStream.schema(archive.schema).parquet(inbox))
+        return self.result()
 
     def _table(self, name: str, schema: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema)

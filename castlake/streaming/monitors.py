@@ -1,26 +1,49 @@
 """Live monitors of a running fetch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from castlake.operators.joins import lookup
 from castlake.operators.ranking import greatest_row
-from castlake.plans.fetch.paging import LISTING
-from castlake.sources import tables
-from castlake.sources.pages import PAGE_SIZE, is_usable, listing_pages, parse_pages
-from castlake.sources.versioned import UpsertTable, VersionedTable
+from castlake.sources.pages import LISTING, PAGE_SIZE, is_usable, listing_pages, parse_pages
+from castlake.sources.versioned import UpsertTable
 from castlake.streaming.job import StreamJob
 
+# The alert levels in descending order, each with the percentage of failures that it must exceed.
+ERROR_LEVELS = {"critical": 50, "warning": 10}
+BURST_GAP = "5 minutes"
+
 
 def readiness(receipts: DataFrame) -> DataFrame:
     """Per listing: the pages planned, how many of them are usable, and when the last one landed if all are."""
     plans = receipts.groupBy(*LISTING).agg(F.expr(f"max(total) div {PAGE_SIZE} + 1").alias("planned_pages"))
     counted_at = F.when(F.col("page") < F.col("planned_pages"), F.col("usable_at"))
-    progress = lookup(receipts, plans, LISTING).groupBy(*LISTING, "planned_pages").agg(
-        F.count(counted_at).alias("usable_pages"), F.max(counted_at).alias("ready_at")
+    return (
+        lookup(receipts, plans, LISTING)
+        .groupBy(*LISTING, "planned_pages")
+        .agg(F.count(counted_at).alias("usable_pages"), F.max(counted_at).alias("ready_at"))
+        .withColumn("ready_at", F.when(F.col("usable_pages") == F.col("planned_pages"), F.col("ready_at")))
+    )
+
+
+def bursts(slots: DataFrame) -> DataFrame:
+    """Join each fetch's time slots wherever at most `BURST_GAP` lies between one's last page and the next's first."""
+    fetch = ["dataset", "uploaded_at"]
+    in_order = Window.partitionBy(*fetch).orderBy("first_landed_at")
+    continues_until = F.lag("last_landed_at").over(in_order) + F.expr(f"interval {BURST_GAP}")
+    return (
+        slots.withColumn("opens_burst", F.col("first_landed_at") > continues_until)
+        .withColumn("burst", F.count_if("opens_burst").over(in_order))
+        .groupBy(*fetch, "burst")
+        .agg(
+            F.min("first_landed_at").alias("first_landed_at"),
+            F.max("last_landed_at").alias("last_landed_at"),
+            F.sum("pages").alias("pages"),
+            F.sum("body_bytes").alias("body_bytes"),
+        )
+        .drop("burst")
     )
-    return progress.withColumn("ready_at", F.when(F.col("usable_pages") == F.col("planned_pages"), F.col("ready_at")))
 
 
 class ListingReadiness(StreamJob):
@@ -39,7 +62,10 @@ class ListingReadiness(StreamJob):
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         total = F.col("response.data.total")
         receipts = parse_pages(listing_pages(stream)).select(
-            *LISTING, "page", F.when(is_usable() & (total >= 0), total).alias("total"), F.when(is_usable(), F.col("landed_at")).alias("usable_at")
+            *LISTING,
+            "page",
+            F.when(is_usable() & (total >= 0), total).alias("total"),
+            F.when(is_usable(), F.col("landed_at")).alias("usable_at"),
         )
         return receipts.writeStream.foreachBatch(self._receipts.upsert)
 
@@ -47,70 +73,86 @@ class ListingReadiness(StreamJob):
         return readiness(self._receipts.read())
 
 
-class PageErrorWindows(StreamJob):
-    """Rates each dataset's failed responses in ten-minute windows that start every five minutes.
+class _WindowedMonitor(StreamJob):
+    """A monitor whose state is a few counters per window of landing time, whatever the number of pages.
 
-    The state is two counters per dataset and window, whatever the number of pages.
+    Windows stay open for ever, so every late page counts. Given a `horizon` such as "30 days",
+    older windows leave the state, and pages later than that are ignored.
     """
 
-    # The levels in descending order, each with the percentage of failures that it must exceed.
-    _LEVELS = {"critical": 50, "warning": 10}
+    def __init__(self, spark: SparkSession, folder: str | None = None, horizon: str | None = None):
+        super().__init__(spark, folder)
+        self.horizon = horizon
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super().writer(stream.withWatermark("landed_at", self.horizon) if self.horizon else stream)
+
+
+class PageErrorWindows(_WindowedMonitor):
+    """Rates each dataset's failed responses in ten-minute windows that start every five minutes."""
 
     @property
     def _windows(self) -> UpsertTable:
         schema = "dataset string, window_start timestamp, pages bigint, failed_pages bigint"
+        key, values = ["dataset", "window_start"], ["pages", "failed_pages"]
         # A window's counts only grow, so its greatest row is its newest.
-        return self._upsert_table("windows", schema, lambda rows: greatest_row(rows, ["dataset", "window_start"], ["pages", "failed_pages"]))
+        return self._upsert_table("windows", schema, lambda rows: greatest_row(rows, key, values))
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         outcomes = parse_pages(stream).select("dataset", "landed_at", is_usable().alias("usable"))
         counts = outcomes.groupBy("dataset", F.window("landed_at", "10 minutes", "5 minutes")).agg(
             F.count("*").alias("pages"), F.count_if(~F.col("usable")).alias("failed_pages")
         )
-        changed = counts.select("dataset", F.col("window.start").alias("window_start"), "pages", "failed_pages")
+        changed = counts.withColumn("window_start", F.col("window.start")).drop("window")
         return changed.writeStream.outputMode("update").foreachBatch(self._windows.upsert)
 
     def result(self) -> DataFrame:
-        alerts = (F.when(F.col("failed_pages") * 100 > F.col("pages") * percent, level) for level, percent in self._LEVELS.items())
-        return self._windows.read().withColumn("level", F.coalesce(*alerts, F.lit("ok")))
+        failed, pages = F.col("failed_pages"), F.col("pages")
+        levels = [F.when(failed * 100 > pages * percent, level) for level, percent in ERROR_LEVELS.items()]
+        return self._windows.read().withColumn("level", F.coalesce(*levels, F.lit("ok")))
 
 
-class LandingBursts(StreamJob):
+class LandingBursts(_WindowedMonitor):
     """Splits each fetch into bursts wherever more than five minutes pass without a page.
 
-    A late page can merge two bursts, which an upsert could not express, so every batch stores
-    them all. There is at most one per fetch and five minutes.
+    A session window would bring all pages of a fetch to one task. Pages in the same five-minute
+    slot always share a burst, so they are summed per slot in parallel, and only slots are joined.
     """
 
     @property
-    def _bursts(self) -> VersionedTable:
-        schema = "dataset string, uploaded_at bigint, first_landed_at timestamp, last_landed_at timestamp, pages bigint, body_bytes bigint"
-        return self._table("bursts", schema)
+    def _slots(self) -> UpsertTable:
+        schema = (
+            "dataset string, uploaded_at bigint, slot timestamp, "
+            "pages bigint, body_bytes bigint, first_landed_at timestamp, last_landed_at timestamp"
+        )
+        key, values = ["dataset", "uploaded_at", "slot"], ["pages", "body_bytes", "first_landed_at", "last_landed_at"]
+        # A slot's number of pages only grows, so its greatest row is its newest.
+        return self._upsert_table("slots", schema, lambda rows: greatest_row(rows, key, values))
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        sizes = stream.select("dataset", "uploaded_at", "landed_at", F.octet_length("body").alias("size"))
-        bursts = sizes.groupBy("dataset", "uploaded_at", F.session_window("landed_at", "5 minutes")).agg(
+        sums = stream.groupBy("dataset", "uploaded_at", F.window("landed_at", BURST_GAP)).agg(
+            F.count("*").alias("pages"),
+            F.sum(F.octet_length("body")).alias("body_bytes"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
-            F.count("*").alias("pages"),
-            F.sum("size").alias("body_bytes"),
         )
-        return bursts.drop("session_window").writeStream.outputMode("complete").foreachBatch(self._bursts.commit_once)
+        changed = sums.withColumn("slot", F.col("window.start")).drop("window")
+        return changed.writeStream.outputMode("update").foreachBatch(self._slots.upsert)
 
     def result(self) -> DataFrame:
-        return self._bursts.read()
+        return bursts(self._slots.read())
 
 
 def stream_listing_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all pages, and tell for each listing whether and when it became complete."""
-    return ListingReadiness(spark).catch_up(tables.page_stream(spark, data_dir))
+    return ListingReadiness(spark).follow(data_dir)
 
 
 def stream_page_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all pages, and return the failures and alert level of every sliding window."""
-    return PageErrorWindows(spark).catch_up(tables.page_stream(spark, data_dir))
+    return PageErrorWindows(spark).follow(data_dir)
 
 
 def stream_landing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all pages, and return each fetch's bursts of activity, which expose stalls and late retries."""
-    return LandingBursts(spark).catch_up(tables.page_stream(spark, data_dir))
+    return LandingBursts(spark).follow(data_dir)

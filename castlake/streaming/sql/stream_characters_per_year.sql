@@ -1,3 +1,7 @@
 WITH {{entries}}
-SELECT event_year, count(DISTINCT character_id) AS distinct_characters, count(DISTINCT event_id) AS distinct_events
-FROM entry_years GROUP BY ALL
+SELECT
+    event_year,
+    count(DISTINCT character_id) AS distinct_characters,
+    count(DISTINCT event_id) AS distinct_events
+FROM entry_years
+GROUP BY ALL

@@ -1,6 +1,13 @@
 WITH {{pages}}
-SELECT dataset, to_timestamp(floor(epoch(landed_at) / 300) * 300 - shift) AS window_start,
-    count(*) AS pages, count(*) FILTER (NOT usable) AS failed_pages,
-    CASE WHEN failed_pages > 0.5 * count(*) THEN 'critical' WHEN failed_pages > 0.1 * count(*) THEN 'warning' ELSE 'ok' END AS level
+SELECT
+    dataset,
+    to_timestamp(floor(epoch(landed_at) / 300) * 300 - shift) AS window_start,
+    count(*) AS pages,
+    count(*) FILTER (NOT usable) AS failed_pages,
+    CASE
+        WHEN failed_pages > 0.5 * count(*) THEN 'critical'
+        WHEN failed_pages > 0.1 * count(*) THEN 'warning'
+        ELSE 'ok'
+    END AS level
 FROM (SELECT *, unnest([0, 300]) AS shift FROM landed)
 GROUP BY dataset, window_start

@@ -2,10 +2,14 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from castlake import sql
 from tests.catalogue import SCHEMAS
@@ -20,6 +24,33 @@ def query(data_dir: str, statement: str) -> pa.Table:
         return database.sql(sql.expand(statement)).to_arrow_table()
 
 
+def definition(data_dir: str, job: str) -> pa.Table:
+    """A job's result according to its SQL definition."""
+    return query(data_dir, sql.statements()[job])
+
+
+def current_casts(data_dir: str) -> dict[int, set[str]]:
+    """The members of each current event that has any."""
+    lists = query(data_dir, "WITH {{current}} SELECT event_id, list(character_id) FROM casts GROUP BY ALL")
+    return {event_id: set(members) for event_id, members in rows(lists)}
+
+
+def frame(spark: SparkSession, schema: str, values: list[tuple]) -> DataFrame:
+    """A small table. Passing it through Arrow spares Spark from starting Python workers to read it."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(dict(zip(struct.names, map(list, zip(*values))))), struct)
+
+
+def memberships(spark: SparkSession, groups: dict[int, set[str]]) -> DataFrame:
+    pairs = [(group, item) for group, items in groups.items() for item in sorted(items)]
+    return frame(spark, "group bigint, item string", pairs)
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file below a folder with the time it was written, to tell whether a job touched it."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
     """A table's rows as hashable tuples, with floats rounded to nine places."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
@@ -35,6 +66,13 @@ def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple])
     assert found == wanted, f"unexpected: {list(found - wanted)[:5]}, missing: {list(wanted - found)[:5]}"
 
 
+@contextmanager
+def failing(table: DataFrame):
+    """Give a `with` block a version of a table whose tasks fail, and expect that failure."""
+    with pytest.raises(Exception, match="made-up failure"):
+        yield table.coalesce(1).where(F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull())
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]):
     """Change session settings for the length of a `with` block."""

@@ -84,9 +84,12 @@ class _Chance(Random):
     def event_row(self, event_id):
         # The last events form a chain apart from the rest.
         cast = [200 + event_id, 201 + event_id] if event_id > 62 else self.cast()
-        members = [(self.name_of(member), self.mostly(str(member), None, "", f"00{member}", odds=0.05)) for member in cast]
+        members = [
+            (self.name_of(member), self.mostly(str(member), None, "", f"00{member}", odds=0.05)) for member in cast
+        ]
         listed = self.mostly(members, None, [], members * 2, [(None, None)])
-        return event_row(event_id, listed, *self.interval(), title=self.choice(_TITLES), description=self.choice(_TEXTS))
+        start, end = self.interval()
+        return event_row(event_id, listed, start, end, title=self.choice(_TITLES), description=self.choice(_TEXTS))
 
     def integer(self, usual):
         return self.mostly(usual, *_NOT_INTEGERS, odds=0.06)
