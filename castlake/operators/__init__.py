@@ -1 +1,5 @@
-"""DataFrame operators that know nothing about the catalogue and stay balanced when one key is hot."""
+"""DataFrame operators that know nothing about the catalogue and stay balanced when one key is hot.
+
+Pass the most selective key first, an id before `uploaded_at`. Spark sorts by a prefix of the
+first key and compares whole rows only where that ties.
+"""

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castlake.session import shuffle_partitions
+from castlake.sources.scratch import materialize
+
 TILE_ROWS = 1024
 
 
@@ -17,28 +20,35 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     so this join can always be split, and it is still broadcast when `table` proves small.
     """
     twins = {key: f"_lookup_{key}" for key in on}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+    matches = " and ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
+    return rows.join(table.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join for keys that repeat on both sides.
 
-    Each key's matches are cut into tiles of about `tile_rows` rows per side, and the tiles are
-    spread over the cluster. Both inputs are read twice, so they should be cheap or stored.
+    A crowded key's matches are cut into a grid of tiles of about `tile_rows` rows per side, and
+    the tiles are spread over the cluster. Both inputs are read twice, so they should be cheap or stored.
     """
-
-    def tile_count(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    grid = tile_count(left, "_lines").join(tile_count(right, "_columns"), list(on))
+    is_left = F.col("_is_left")
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    sizes = sides.groupBy(*on).agg(
+        F.ceil(F.count_if(is_left) / tile_rows).alias("_lines"),
+        F.ceil(F.count_if(~is_left) / tile_rows).alias("_columns"),
+    )
+    grids = materialize(sizes.where(F.col("_lines") * F.col("_columns") > 1))
+    tile = [*on, "_line", "_column"]
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(rows, grid, on).select(
+        """Put each row in one line of its key's grid and in all columns, or the other way around."""
+        sized = lookup(rows, grids, on, "left").fillna(1, ["_lines", "_columns"])
+        placed = sized.select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
+        # A tile's output is far larger than its input, so partitions must not be merged by size.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-    tiles = spread(left, "_line", "_column").join(spread(right, "_column", "_line"), [*on, "_line", "_column"])
+    tiles = spread(left, "_line", "_column").hint("merge").join(spread(right, "_column", "_line"), tile)
     return tiles.drop("_line", "_column")

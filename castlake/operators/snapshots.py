@@ -31,15 +31,20 @@ def snapshots_of(*tables: DataFrame) -> list[int]:
     return sorted(row.uploaded_at for row in _distinct_snapshots(tables).collect())
 
 
-def at_snapshot(rows: DataFrame, snapshot: int) -> DataFrame:
-    """One snapshot's rows. The filter reaches the scan and prunes folders and row groups."""
-    return rows.where(F.col("uploaded_at") == snapshot)
+def one_or_all(snapshot: int | None, *tables: DataFrame) -> list[int]:
+    """The snapshots that a job is to process: the one it was given, or else all in the tables."""
+    return snapshots_of(*tables) if snapshot is None else [snapshot]
+
+
+def at_snapshot(rows: DataFrame, *snapshots: int) -> DataFrame:
+    """The rows of one snapshot or several. The filter reaches the scan and prunes folders and row groups."""
+    return rows.where(F.col("uploaded_at").isin(list(snapshots)))
 
 
 def as_of(rows: DataFrame, moment: int | None = None) -> DataFrame:
     """The rows of the last snapshot taken by an epoch second, by default the newest; none if there is none."""
     taken = [snapshot for snapshot in snapshots_of(rows) if moment is None or snapshot <= moment]
-    return at_snapshot(rows, taken[-1]) if taken else rows.where("false")
+    return at_snapshot(rows, *taken[-1:])
 
 
 def beside_previous(rows: DataFrame, table: DataFrame) -> DataFrame:

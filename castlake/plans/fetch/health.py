@@ -74,7 +74,7 @@ def field_types(pages: DataFrame) -> DataFrame:
     snapshot = F.col("uploaded_at")
     field_since = F.min(snapshot).over(Window.partitionBy("dataset", "field", "json_type"))
     return (
-        counts.where(F.col("field").isNotNull())
+        counts.where(F.col("records") > 0)
         .join(F.broadcast(sizes), _FETCH)
         .withColumn("share", F.col("records") / F.col("all_records"))
         .withColumn("is_new", (snapshot == field_since) & (snapshot > F.col("dataset_since")))

@@ -45,7 +45,7 @@ def overflowing_events(event_records: DataFrame, inline_limit: int = INLINE_LIMI
     """The events with more members than their own record can show, and where to get the rest."""
     return (
         event_records.where(F.col("id").isNotNull())
-        .groupBy("uploaded_at", F.col("id").alias("event_id"))
+        .groupBy(F.col("id").alias("event_id"), "uploaded_at")
         .agg(
             F.max("characters.available").alias("available"),
             F.min("characters.collectionURI").alias("collection_uri"),

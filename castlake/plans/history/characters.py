@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.operators.ranking import greatest_row
-from castlake.operators.snapshots import at_snapshot, snapshots_of, with_calendar
+from castlake.operators.snapshots import at_snapshot, one_or_all, with_calendar
 from castlake.plans.views import CHARACTER_VALUES, standing_characters
 from castlake.sources import tables
 from castlake.sources.lake import Lake
@@ -115,7 +115,7 @@ def character_current_upsert(
     """Merge one snapshot, or else each in turn, into a stored table with a row per character, and return it."""
     characters = tables.silver_characters(spark, data_dir)
     current = current_characters(Lake.at(spark, root))
-    for merged in snapshots_of(characters) if snapshot is None else [snapshot]:
+    for merged in one_or_all(snapshot, characters):
         merge_snapshot(current, characters, merged)
     return current.read()
 

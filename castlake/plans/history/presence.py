@@ -26,7 +26,7 @@ def absences(table: DataFrame) -> DataFrame:
 def stand_ins(characters: DataFrame) -> DataFrame:
     """A row for each snapshot that lost a character, with its values from the snapshot it is `carried_from`."""
     gaps = materialize(absences(characters).withColumnRenamed("last_before", "uploaded_at"))
-    last_seen = ["uploaded_at", "id"]
+    last_seen = ["id", "uploaded_at"]
     last_rows = standing_characters(lookup(characters, gaps.select(*last_seen), last_seen, "left_semi"))
     missed_ordinals = F.sequence(F.col("ordinal") + 1, F.col("ordinal") + F.col("missed"))
     values = ["id", "name", "description", *COUNTS]

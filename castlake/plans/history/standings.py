@@ -17,7 +17,7 @@ DEFAULT_MOMENT = 1_713_000_000
 def leaders_by_count(characters: DataFrame, k: int) -> DataFrame:
     """Each snapshot's `k` leading ids by each of the four counts."""
     largest = [F.max(count).alias(count) for count in COUNTS]
-    best = characters.groupBy("uploaded_at", "id").agg(F.min("name").alias("name"), *largest)
+    best = characters.groupBy("id", "uploaded_at").agg(F.min("name").alias("name"), *largest)
     values = best.unpivot(["uploaded_at", "id", "name"], list(COUNTS), "metric", "value").dropna(subset="value")
     placed = top_k(values, k, [F.desc("value"), "id"], per=["uploaded_at", "metric"])
     return placed.select("metric", "place", "uploaded_at", "id", "name", "value")

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from castlake.functions.text import id_text
 from castlake.operators.ranking import top_k
-from castlake.operators.snapshots import snapshots_of
+from castlake.operators.snapshots import at_snapshot, one_or_all
 from castlake.plans.views import by_year, member_entries
 from castlake.session import concurrently
 from castlake.sources import tables
 from castlake.sources.lake import Lake, Table
+from castlake.sources.scratch import materialize
 from castlake.sources.tables import COUNTS, COUNTS_SCHEMA
 
 LEADERS = 10
@@ -28,7 +29,6 @@ LEADER_TOTALS = Table(
 )
 CHARACTERS_PER_YEAR = Table("gold", "uploaded_at bigint, event_year int, distinct_characters bigint", "q2")
 LEADER_YEARS = Table("gold", "uploaded_at bigint, character_name string, event_year int, distinct_events bigint", "q3")
-GOLD_TABLES = (LEADER_TOTALS, CHARACTERS_PER_YEAR, LEADER_YEARS)
 
 
 def leaders(characters: DataFrame, k: int = LEADERS, metric: str = "comics_available") -> DataFrame:
@@ -82,29 +82,23 @@ def leader_years(top: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def build_gold(
-    lake: Lake,
-    snapshots: Sequence[int],
-    characters: DataFrame,
-    events: DataFrame,
-    wanted: Sequence[Table] = GOLD_TABLES,
-) -> None:
-    """Replace the gold tables of some snapshots, reading only those snapshots' silver rows."""
-    chosen = F.col("uploaded_at").isin(list(snapshots))
-    top, events = leaders(characters.where(chosen)), events.where(chosen)
+def build_gold(lake: Lake, snapshots: Sequence[int], characters: DataFrame, events: DataFrame) -> None:
+    """Replace the three gold tables of some snapshots, reading only those snapshots' silver rows."""
+    top = materialize(leaders(at_snapshot(characters, *snapshots)))
+    events = at_snapshot(events, *snapshots)
     summaries = {
         LEADER_TOTALS: leader_totals(top, events),
         CHARACTERS_PER_YEAR: characters_per_year(events),
         LEADER_YEARS: leader_years(top, events),
     }
-    concurrently(lake.spark, lambda table: lake.write_summary(table, snapshots, summaries[table]), wanted)
+    concurrently(lake.spark, lambda table: lake.write_summary(table, snapshots, summaries[table]), summaries)
 
 
-def publish(lake: Lake, data_dir: str, snapshot: int | None, wanted: Sequence[Table] = GOLD_TABLES) -> list[int]:
+def publish(lake: Lake, data_dir: str, snapshot: int | None) -> list[int]:
     """Build gold from the silver input tables, for one snapshot or else all, and return the snapshots built."""
     characters, events = tables.silver_characters(lake.spark, data_dir), tables.silver_events(lake.spark, data_dir)
-    snapshots = snapshots_of(characters, events) if snapshot is None else [snapshot]
-    build_gold(lake, snapshots, characters, events, wanted)
+    snapshots = one_or_all(snapshot, characters, events)
+    build_gold(lake, snapshots, characters, events)
     return snapshots
 
 
@@ -120,13 +114,18 @@ def gold_characters_per_year(
     spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
 ) -> DataFrame:
     """Build only q2, the distinct characters per year, and return it as stored."""
-    lake = Lake.at(spark, root)
-    return lake.read(CHARACTERS_PER_YEAR, publish(lake, data_dir, snapshot, [CHARACTERS_PER_YEAR]))
+    lake, events = Lake.at(spark, root), tables.silver_events(spark, data_dir)
+    snapshots = one_or_all(snapshot, events)
+    lake.write_summary(CHARACTERS_PER_YEAR, snapshots, characters_per_year(at_snapshot(events, *snapshots)))
+    return lake.read(CHARACTERS_PER_YEAR, snapshots)
 
 
 def gold_events_per_character_year(
     spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
 ) -> DataFrame:
     """Build only q3, the leaders' distinct events per year, and return it as stored."""
-    lake = Lake.at(spark, root)
-    return lake.read(LEADER_YEARS, publish(lake, data_dir, snapshot, [LEADER_YEARS]))
+    lake, events = Lake.at(spark, root), tables.silver_events(spark, data_dir)
+    snapshots = one_or_all(snapshot, events)
+    top = leaders(at_snapshot(tables.silver_characters(spark, data_dir), *snapshots))
+    lake.write_summary(LEADER_YEARS, snapshots, leader_years(top, at_snapshot(events, *snapshots)))
+    return lake.read(LEADER_YEARS, snapshots)

@@ -18,12 +18,13 @@ def member_profiles(events: DataFrame) -> DataFrame:
     year_ranges = F.collect_set(years_touched("start_date", "end_date"))
     return (
         member_entries(events)
-        .groupBy("uploaded_at", "character_id", "character_name")
+        .groupBy("character_id", "character_name", "uploaded_at")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(year_ranges))).alias("event_years"),
             F.sum("event_days").alias("total_event_days"),
             F.sort_array(F.collect_set("event_id")).alias("event_ids"),
         )
+        .select("uploaded_at", "character_id", "character_name", "event_years", "total_event_days", "event_ids")
     )
 
 

@@ -67,7 +67,7 @@ def member_lists(event_records: DataFrame, overflow_pages: DataFrame) -> DataFra
     pooled = (
         inline.unionByName(overflow, allowMissingColumns=True)
         .where(F.col("id").isNotNull())
-        .groupBy("uploaded_at", "id")
+        .groupBy("id", "uploaded_at")
         .agg(*(F.flatten(F.collect_list(source)).alias(source) for source in ("inline", "overflow")))
     )
     complete = F.when(F.size("overflow") > 0, F.col("overflow")).otherwise(F.col("inline"))
@@ -77,7 +77,7 @@ def member_lists(event_records: DataFrame, overflow_pages: DataFrame) -> DataFra
 def attach_members(event_records: DataFrame, overflow_pages: DataFrame) -> DataFrame:
     """One row per event record with its member list, which is null for a memberless event."""
     headers = event_records.drop("characters").withColumnsRenamed({"start": "start_at", "end": "end_at"})
-    listed = lookup(headers, member_lists(event_records, overflow_pages), ["uploaded_at", "id"], "left")
+    listed = lookup(headers, member_lists(event_records, overflow_pages), ["id", "uploaded_at"], "left")
     return listed.select("uploaded_at", "id", "title", "description", "characters", "start_at", "end_at")
 
 

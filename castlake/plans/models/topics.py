@@ -14,12 +14,6 @@ from castlake.sources.scratch import materialize_measured
 # The model holds one weight per theme and word and is sent to every executor, so this bounds its size.
 MAX_VOCABULARY = 2**18
 
-# Training takes this many steps. A large corpus is dealt out over them so that it is read about twice;
-# a small one is read whole in each.
-_STEPS = 12
-_MIN_PASSES = 2
-_MIN_STEP_DOCUMENTS = 10_000
-
 _MARKUP = r"</?[A-Za-z][^<>]*>|&#?\w+;"
 _WORD = r"\p{L}[\p{L}\p{M}]+"
 _TAG_TYPES = {"topic": "int", "weight": "double", "top_words": "array<string>"}
@@ -43,7 +37,7 @@ def telling_words(documents: DataFrame, max_documents: float) -> list[str]:
     return [row.word for row in kept.take(MAX_VOCABULARY)]
 
 
-def themes(events: DataFrame, k: int = 10, typical_words: int = 8, seed: int = 1) -> DataFrame:
+def themes(events: DataFrame, k: int = 10, typical_words: int = 8, passes: int = 12, seed: int = 1) -> DataFrame:
     """Per current event: its main `topic`, that topic's `weight` in it, and the topic's `top_words`.
 
     All three are null for an event whose description has no telling word.
@@ -57,7 +51,7 @@ def themes(events: DataFrame, k: int = 10, typical_words: int = 8, seed: int = 1
         return documents.select("event_id", *(F.lit(None).cast(kind).alias(name) for name, kind in _TAG_TYPES.items()))
 
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
-    model = _fit(vectors, corpus["described"], k, seed)
+    model = _fit(vectors, k, passes, seed)
     topics = sorted(model.describeTopics(typical_words).collect())
     top_words = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in topics])
     return (
@@ -69,12 +63,13 @@ def themes(events: DataFrame, k: int = 10, typical_words: int = 8, seed: int = 1
     )
 
 
-def _fit(vectors: DataFrame, documents: int, k: int, seed: int) -> LDAModel:
+def _fit(vectors: DataFrame, k: int, passes: int, seed: int) -> LDAModel:
     allocation = LDA(
         k=k,
         seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, max(_MIN_PASSES / _STEPS, _MIN_STEP_DOCUMENTS / documents)),
+        maxIter=passes,
+        # Every pass reads every document, so the first can replace the random start outright.
+        subsamplingRate=1.0,
         learningOffset=1e-3,
         # Descriptions are short; without fairly strong priors, themes latch on to chance words.
         topicConcentration=1.0,

@@ -16,7 +16,7 @@ REJECTED_EVENTS = Table("quarantine/events", f"{SILVER_EVENT_SCHEMA}, problem st
 ACCEPTED_EVENTS = Table("silver/dated_events", f"{SILVER_EVENT_SCHEMA}, start_date date, end_date date, problem string")
 UNIQUE_EVENTS = Table("silver/unique_events", f"uploaded_at bigint, {EVENT_SCHEMA}, copies bigint")
 
-_EVENT = ["uploaded_at", "id"]
+_EVENT = ["id", "uploaded_at"]
 # In the order that decides between an event's repeated rows.
 _EVENT_TEXTS = ["end_at", "start_at", "title", "description"]
 
@@ -46,7 +46,7 @@ def validate_dates(lake: Lake, events: DataFrame) -> DataFrame:
         REJECTED_EVENTS: checked.where("rejected").drop("rejected", "start_date", "end_date"),
     }
     concurrently(lake.spark, lambda table: lake.write_snapshots(table, parts[table], derived_from=events), parts)
-    return checked.dropna(subset="problem").select(*_EVENT, "start_at", "end_at", "problem", "rejected")
+    return checked.dropna(subset="problem").select("uploaded_at", "id", "start_at", "end_at", "problem", "rejected")
 
 
 def unique_events(events: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def unique_events(events: DataFrame) -> DataFrame:
     # Sorting puts equal members side by side; array_distinct would compare each struct with every other.
     distinct = F.filter("members", lambda member, place: (place == 0) | ~member.eqNullSafe(F.get("members", place - 1)))
     characters = F.when(F.array_size("members") > 0, distinct).alias("characters")
-    return rows.select(*_EVENT, "title", "description", characters, "start_at", "end_at", "copies")
+    return rows.select("uploaded_at", "id", "title", "description", characters, "start_at", "end_at", "copies")
 
 
 def _merge_copies(events: DataFrame) -> DataFrame:

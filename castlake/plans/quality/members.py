@@ -11,26 +11,26 @@ from castlake.sources import tables
 
 def unmatched_members(characters: DataFrame, events: DataFrame) -> DataFrame:
     """The member ids that their snapshot's characters lack, and whether any snapshot knows them."""
-    members = (
-        member_entries(events)
-        .groupBy("uploaded_at", "character_id")
+    member = ["character_id", "uploaded_at"]
+    known = characters.select(id_text("id").alias("character_id"), "uploaded_at").dropna().distinct()
+    # Nearly all entries are known, so they are dropped before the costlier aggregates.
+    unknown = (
+        lookup(member_entries(events), known, member, "left_anti")
+        .groupBy(*member)
         .agg(
             F.count("*").alias("entries"),
             F.count_distinct("event_id").alias("events"),
             F.min("character_name").alias("member_name"),
         )
     )
-    by_id = characters.groupBy(id_text("id").alias("character_id"))
-    known = by_id.agg(F.collect_set("uploaded_at").alias("snapshots"))
+    ever_listed = known.select("character_id", F.lit(True).alias("ever_listed")).distinct()
     reason = (
         F.when(is_missing(F.col("character_id")), "no_id")
-        .when(F.col("snapshots").isNull(), "never_listed")
-        .when(~F.array_contains("snapshots", F.col("uploaded_at")), "other_snapshot")
+        .when(F.col("ever_listed"), "other_snapshot")
+        .otherwise("never_listed")
     )
-    return (
-        members.join(known, "character_id", "left")
-        .select("uploaded_at", "character_id", reason.alias("reason"), "entries", "events", "member_name")
-        .dropna(subset="reason")
+    return unknown.join(ever_listed, "character_id", "left").select(
+        "uploaded_at", "character_id", reason.alias("reason"), "entries", "events", "member_name"
     )
 
 
@@ -49,7 +49,7 @@ def ids_by_name(characters: DataFrame, events: DataFrame) -> DataFrame:
         .distinct()
     )
     folded = unidentified.withColumn("folded", folded_name("character_name"))
-    return lookup(folded, bearers, ["uploaded_at", "folded"], "left").select(
+    return lookup(folded, bearers, ["folded", "uploaded_at"], "left").select(
         *unidentified.columns,
         F.zeroifnull("candidates").alias("candidates"),
         F.when(F.col("candidates") == 1, id_text("id")).alias("character_id"),
@@ -58,13 +58,13 @@ def ids_by_name(characters: DataFrame, events: DataFrame) -> DataFrame:
 
 def event_count_differences(characters: DataFrame, events: DataFrame) -> DataFrame:
     """The characters whose own event count is absent, or differs from the events that list them."""
-    reported = characters.groupBy("uploaded_at", id_text("id").alias("character_id")).agg(
+    reported = characters.groupBy(id_text("id").alias("character_id"), "uploaded_at").agg(
         F.min("id").alias("id"), F.max("events_available").alias("reported")
     )
     entries = member_entries(events)
-    listed = entries.groupBy("uploaded_at", "character_id").agg(F.count_distinct("event_id").alias("listed"))
+    listed = entries.groupBy("character_id", "uploaded_at").agg(F.count_distinct("event_id").alias("listed"))
     return (
-        reported.join(listed, ["uploaded_at", "character_id"], "left")
+        reported.join(listed, ["character_id", "uploaded_at"], "left")
         .select("uploaded_at", "id", "reported", F.zeroifnull("listed").alias("listed"))
         .withColumn("difference", F.col("reported") - F.col("listed"))
         .where(~F.col("difference").eqNullSafe(0))

@@ -19,7 +19,7 @@ def name_conflicts(events: DataFrame) -> DataFrame:
     named = member_entries(events).where(has_member_id() & F.col("character_name").isNotNull())
     pairs = named.groupBy("uploaded_at", "character_id", "character_name").agg(F.count("*").alias("entries"))
     commonest = F.min_by("character_name", F.struct(-F.col("entries"), "character_name"))
-    by_id, by_name = ["uploaded_at", "character_id"], ["uploaded_at", "character_name"]
+    by_id, by_name = ["character_id", "uploaded_at"], ["character_name", "uploaded_at"]
     ids = pairs.groupBy(*by_id).agg(F.count("*").alias("names_of_id"), commonest.alias("commonest"))
     names = pairs.groupBy(*by_name).agg(F.count("*").alias("ids_of_name"))
     return (

@@ -49,7 +49,7 @@ def has_member_id() -> Column:
 
 def standing_characters(characters: DataFrame) -> DataFrame:
     """One row per snapshot and id: the greatest of its rows, as counts mostly grow."""
-    return greatest_row(characters, ["uploaded_at", "id"], CHARACTER_VALUES)
+    return greatest_row(characters, ["id", "uploaded_at"], CHARACTER_VALUES)
 
 
 def comic_counts(characters: DataFrame) -> DataFrame:
@@ -58,17 +58,18 @@ def comic_counts(characters: DataFrame) -> DataFrame:
     return counted.groupBy("uploaded_at", "id").agg(F.max("comics_available").alias("comics"))
 
 
-def spans_by_snapshot(events: DataFrame) -> DataFrame:
-    """Per snapshot and event `id`: the `first_day` and `last_day` of its fully dated rows, null if it has none."""
+def span_bounds() -> list[Column]:
+    """Aggregates over rows `with_dates`: the `first_day` and `last_day` of the fully dated ones, else null."""
     dated = F.col("event_days").isNotNull()
-    return (
-        with_dates(events)
-        .groupBy("id", "uploaded_at")
-        .agg(
-            F.min(F.when(dated, F.least("start_date", "end_date"))).alias("first_day"),
-            F.max(F.when(dated, F.greatest("start_date", "end_date"))).alias("last_day"),
-        )
-    )
+    return [
+        F.min(F.when(dated, F.least("start_date", "end_date"))).alias("first_day"),
+        F.max(F.when(dated, F.greatest("start_date", "end_date"))).alias("last_day"),
+    ]
+
+
+def spans_by_snapshot(events: DataFrame) -> DataFrame:
+    """The `first_day` and `last_day` of each event `id` in each snapshot."""
+    return with_dates(events).groupBy("id", "uploaded_at").agg(*span_bounds())
 
 
 def current_rows(events: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The lake's folder layout. Every table has one folder per snapshot, replaced as a unit."""
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from castlake.session import concurrently
 from castlake.sources import files, scratch, tables
 
+logger = logging.getLogger(__name__)
+
 _SNAPSHOT_FOLDER = re.compile(r"uploaded_at=(-?\d+)")
 
 
@@ -33,10 +36,17 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        if not self.root:
+            raise ValueError("The lake's root must not be empty.")
+
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Lake":
         """The lake at `root`. A job that was given none gets an empty one in working storage."""
-        return cls(spark, root or scratch.new_folder(spark, "lake"))
+        if root is None:
+            root = scratch.new_folder(spark, "lake")
+            logger.info("No root was given; storing tables under %s.", root)
+        return cls(spark, root)
 
     def snapshot_folder(self, parent: str, snapshot: int) -> str:
         return f"{self.root}/{parent}/uploaded_at={snapshot}"

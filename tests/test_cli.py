@@ -39,7 +39,8 @@ def test_a_daily_run_leaves_nothing_to_resume_or_backfill(spark, lake, inputs, t
 
 def test_a_job_stores_its_result(spark, inputs, tmp_path):
     main(["run", "listing_page_plan", *inputs, "--output", f"{tmp_path}/plan"])
-    assert_rows(spark.read.parquet(f"{tmp_path}/plan").select("file_name"), [("characters_0.json",), ("events_0.json",)])
+    stored = spark.read.parquet(f"{tmp_path}/plan")
+    assert_rows(stored.select("file_name"), [("characters_0.json",), ("events_0.json",)])
 
 
 def test_a_stream_resumes_from_its_folder_in_the_lake(spark, lake, inputs, tmp_path):

@@ -42,7 +42,8 @@ PAGES = {
         "char_events_4_0.json": CHARACTERS[2:3],
     },
 }
-OUTPUTS = [SILVER_CHARACTERS, SILVER_EVENTS, *gold.GOLD_TABLES, *dashboard.CHARTS.values()]
+GOLD = [gold.LEADER_TOTALS, gold.CHARACTERS_PER_YEAR, gold.LEADER_YEARS]
+OUTPUTS = [SILVER_CHARACTERS, SILVER_EVENTS, *GOLD, *dashboard.CHARTS.values()]
 
 
 @pytest.fixture(scope="module")

@@ -85,4 +85,5 @@ def test_yearly_counts_read_neither_texts_nor_member_names(spark, sample_dir, pl
 
 
 def test_a_pinned_snapshot_is_filtered_in_the_scan(spark, sample_dir, plan):
-    assert re.search(r"PushedFilters: .*EqualTo\(uploaded_at", plan(standings.pinned_snapshot_leaders(spark, sample_dir)))
+    steps = plan(standings.pinned_snapshot_leaders(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*EqualTo\(uploaded_at", steps)
