@@ -9,16 +9,23 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from castlake.jobs import STREAMS, all_jobs
-from castlake.plans.lake import backfill, ingest, runs
+from castlake.operators.snapshots import at_snapshot, snapshots_of
+from castlake.plans.lake import ingest, runs
+from castlake.plans.lake.backfill import build_missing
+from castlake.plans.quality.alerts import snapshot_alerts
 from castlake.session import get_session
+from castlake.sources import tables
 from castlake.sources.lake import Lake
 
+RETRY_DELAY = 60
+
 # The options that commands and jobs can take, by the name of the parameter that receives them.
 _OPTIONS = {
-    "data_dir": {"help": "the folder that holds <table>.parquet"},
+    "data_dir": {"help": "the input: a folder that holds <table>.parquet, or a lake's root"},
     "root": {"help": "the lake's root folder"},
     "snapshot": {"type": int, "help": "the epoch second at which the fetch began"},
     "run_date": {"type": date.fromisoformat, "help": "the date stamped on silver rows; by default today's, in UTC"},
+    "retry_delay": {"type": float, "help": f"seconds before a failed task is tried again; {RETRY_DELAY} by default"},
     "moment": {"type": int, "help": "the epoch second as of which to read"},
     "k": {"type": int, "help": "the number of places"},
     "stream": {"choices": list(STREAMS)},
@@ -31,19 +38,19 @@ def land(root: str, data_dir: str, snapshot: int | None = None) -> None:
     print("landed", ingest.land(Lake(get_session(), root), data_dir, snapshot=snapshot))
 
 
-def daily(root: str, snapshot: int, run_date: date) -> None:
+def daily(root: str, snapshot: int, run_date: date, retry_delay: float = RETRY_DELAY) -> None:
     """Carry one landed snapshot through silver and gold to the chart tables."""
-    runs.run_snapshot(get_session(), root, snapshot, run_date)
+    runs.run_snapshot(get_session(), root, snapshot, run_date, retry_delay=retry_delay)
 
 
-def resume(root: str, run_date: date) -> None:
+def resume(root: str, run_date: date, retry_delay: float = RETRY_DELAY) -> None:
     """Run the tasks of every landed snapshot that are not yet recorded as finished."""
-    runs.finish_open_tasks(get_session(), root, run_date)
+    runs.finish_open_tasks(get_session(), root, run_date, retry_delay=retry_delay)
 
 
-def fill(root: str, run_date: date) -> None:
+def backfill(root: str, run_date: date) -> None:
     """Build the landed snapshots that the silver tables lack."""
-    for table, snapshots in backfill.backfill(Lake(get_session(), root), run_date).items():
+    for table, snapshots in build_missing(Lake(get_session(), root), run_date).items():
         print(f"{table}: built {snapshots}")
 
 
@@ -52,6 +59,18 @@ def status(root: str, output: str | None = None) -> None:
     _deliver(runs.run_report(Lake(get_session(), root)).sort("uploaded_at", "task", ascending=False), output)
 
 
+def check(data_dir: str, snapshot: int) -> None:
+    """Print one snapshot's alerts, and exit with status 1 if it is missing or any is critical."""
+    spark = get_session()
+    if snapshot not in snapshots_of(tables.pages(spark, data_dir), *tables.silver(spark, data_dir).values()):
+        raise SystemExit(f"critical: {data_dir} has no snapshot {snapshot}")
+    raised = sorted(at_snapshot(snapshot_alerts(spark, data_dir), snapshot).collect())
+    for alert in raised:
+        print(f"{alert.level}: {alert.subject}, {alert.measure}: {alert.affected} of {alert.out_of}")
+    if any(alert.level == "critical" for alert in raised):
+        raise SystemExit(1)
+
+
 def follow(stream: str, root: str, data_dir: str, output: str | None = None) -> None:
     """Let a stream process the input files that have arrived since its last run."""
     _deliver(STREAMS[stream](get_session(), f"{root}/streams/{stream}").follow(data_dir), output)
@@ -79,22 +98,21 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="castlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    named = {"land": land, "daily": daily, "resume": resume, "backfill": fill, "status": status, "follow": follow}
-    for name, command in named.items():
-        _add_parser(commands, name, command).set_defaults(command=command)
+    for command in (land, daily, check, status, resume, backfill, follow):
+        _add_parser(commands, command).set_defaults(command=command)
 
     jobs = commands.add_parser("run", help=run.__doc__).add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in all_jobs().items():
-        job_parser = _add_parser(jobs, name, job)
+    for job in all_jobs().values():
+        job_parser = _add_parser(jobs, job)
         job_parser.add_argument("--output", **_OPTIONS["output"])
         job_parser.set_defaults(command=run)
     return parser
 
 
-def _add_parser(choices, name: str, function: Callable) -> argparse.ArgumentParser:
+def _add_parser(choices, function: Callable) -> argparse.ArgumentParser:
     """Offer a function as a subcommand, with an option for each of its parameters."""
     description = inspect.getdoc(function)
-    parser = choices.add_parser(name, help=description.splitlines()[0], description=description)
+    parser = choices.add_parser(function.__name__, help=description.splitlines()[0], description=description)
     defaults = {"run_date": datetime.now(timezone.utc).date()}
     for parameter in inspect.signature(function).parameters.values():
         if parameter.name in _OPTIONS:

@@ -7,9 +7,9 @@ from castlake.functions.dates import instant
 from castlake.functions.json import fields
 from castlake.operators.joins import lookup
 from castlake.sources import tables
+from castlake.sources.catalogue import CHARACTERS
 from castlake.sources.pages import INTEGER, TEXT, parse_pages, records
 from castlake.sources.scratch import materialize
-from castlake.sources.tables import CHARACTERS
 
 
 def page_changes(pages: DataFrame) -> DataFrame:

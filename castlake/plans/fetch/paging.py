@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from castlake.functions.json import fields
 from castlake.operators.sequences import count_up
 from castlake.sources import tables
+from castlake.sources.catalogue import CHARACTERS, EVENTS, OVERFLOW
 from castlake.sources.pages import (
     ID_ONLY,
     INLINE_LIMIT,
@@ -20,7 +21,6 @@ from castlake.sources.pages import (
     records,
 )
 from castlake.sources.scratch import materialize
-from castlake.sources.tables import CHARACTERS, EVENTS, OVERFLOW
 
 _SIZED_EVENT = fields(id=INTEGER, characters=fields(available=INTEGER, collectionURI=TEXT))
 

@@ -11,8 +11,8 @@ from castlake.operators.ranking import greatest_row
 from castlake.operators.snapshots import at_snapshot, one_or_all, with_calendar
 from castlake.plans.views import CHARACTER_VALUES, standing_characters
 from castlake.sources import tables
+from castlake.sources.catalogue import CHARACTER_SCHEMA, COUNTS, COUNTS_SCHEMA
 from castlake.sources.lake import Lake
-from castlake.sources.tables import CHARACTER_SCHEMA, COUNTS, COUNTS_SCHEMA
 from castlake.sources.versioned import VersionedTable
 
 

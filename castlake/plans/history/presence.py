@@ -7,8 +7,8 @@ from castlake.operators.joins import lookup
 from castlake.operators.snapshots import calendar, with_calendar
 from castlake.plans.views import standing_characters
 from castlake.sources import tables
+from castlake.sources.catalogue import COUNTS
 from castlake.sources.scratch import materialize
-from castlake.sources.tables import COUNTS
 
 
 def absences(table: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from castlake.operators.ranking import ordered_scan, row_numbers, top_k
 from castlake.operators.snapshots import as_of, beside_previous
 from castlake.plans.views import comic_counts
 from castlake.sources import tables
-from castlake.sources.tables import COUNTS
+from castlake.sources.catalogue import COUNTS
 
 # 2024-04-13 09:20 UTC, as an epoch second.
 DEFAULT_MOMENT = 1_713_000_000

@@ -12,8 +12,8 @@ from castlake.plans.lake import silver
 from castlake.plans.lake.ingest import land
 from castlake.session import concurrently
 from castlake.sources import landing, tables
+from castlake.sources.catalogue import CHARACTERS, EVENTS, Dataset
 from castlake.sources.lake import SILVER_CHARACTERS, SILVER_EVENTS, Lake, Table
-from castlake.sources.tables import CHARACTERS, EVENTS, Dataset
 
 
 class _Silver(NamedTuple):
@@ -38,7 +38,7 @@ def import_history(lake: Lake, history: Mapping[str, DataFrame]) -> None:
     concurrently(lake.spark, copy, history)
 
 
-def backfill(lake: Lake, run_date: date) -> dict[str, list[int]]:
+def build_missing(lake: Lake, run_date: date) -> dict[str, list[int]]:
     """Build each landed snapshot that a silver table lacks, and return the built ones by table."""
 
     def fill(target: _Silver) -> list[int]:
@@ -71,4 +71,4 @@ def backfill_silver_history(
     lake = Lake.at(spark, root)
     land(lake, data_dir)
     import_history(lake, tables.silver(spark, data_dir))
-    return history_report(lake, backfill(lake, run_date))
+    return history_report(lake, build_missing(lake, run_date))

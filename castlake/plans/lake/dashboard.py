@@ -16,8 +16,8 @@ from castlake.functions.dates import round_down
 from castlake.plans.lake import gold
 from castlake.session import concurrently
 from castlake.sources import tables
+from castlake.sources.catalogue import COUNTS
 from castlake.sources.lake import Lake, Table
-from castlake.sources.tables import COUNTS
 
 _POINT_SCHEMA = "uploaded_at bigint, chart string, character_name string, event_year int, metric string, value bigint"
 _AXES = {"character_name": "string", "event_year": "int"}

@@ -16,9 +16,9 @@ from castlake.operators.snapshots import at_snapshot, one_or_all
 from castlake.plans.views import by_year, member_entries
 from castlake.session import concurrently
 from castlake.sources import tables
+from castlake.sources.catalogue import COUNTS, COUNTS_SCHEMA
 from castlake.sources.lake import Lake, Table
 from castlake.sources.scratch import materialize
-from castlake.sources.tables import COUNTS, COUNTS_SCHEMA
 
 LEADERS = 10
 

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.operators.snapshots import at_snapshot
-from castlake.sources import landing, tables
+from castlake.sources import files, landing, tables
+from castlake.sources.catalogue import Dataset
 from castlake.sources.lake import Lake
-from castlake.sources.tables import Dataset
 
 
 def land(lake: Lake, data_dir: str, *datasets: Dataset, snapshot: int | None = None) -> list[int]:
     """Store the input pages of some datasets and one snapshot, by default all, and return the snapshots stored."""
+    if files.absolute_uri(lake.spark, data_dir) == files.absolute_uri(lake.spark, lake.root):
+        # The input is this lake itself, so the pages are already in place.
+        return [landed for landed in landing.landed_snapshots(lake, *datasets) if snapshot in (None, landed)]
     pages = tables.pages(lake.spark, data_dir, *datasets)
     return landing.store_pages(lake, pages if snapshot is None else at_snapshot(pages, snapshot))
 
@@ -19,6 +22,6 @@ def land_raw_pages(spark: SparkSession, data_dir: str, root: str | None = None)
 
     Broken and empty pages are kept too, so that any later table can be rebuilt from what was really received.
     """
-    lake, pages = Lake.at(spark, root), tables.pages(spark, data_dir)
-    landing.store_pages(lake, pages)
-    return landing.stored_files(lake, pages)
+    lake = Lake.at(spark, root)
+    land(lake, data_dir)
+    return landing.stored_files(lake, tables.pages(spark, data_dir))

@@ -8,9 +8,9 @@ from castlake.functions.dates import instant
 from castlake.functions.json import fields
 from castlake.functions.text import resource_id
 from castlake.sources import pages, tables
+from castlake.sources.catalogue import CHARACTERS, RESOURCE_LISTS
 from castlake.sources.lake import Lake, Table
 from castlake.sources.pages import ANY_VALUE, INTEGER, TEXT
-from castlake.sources.tables import CHARACTERS, RESOURCE_LISTS
 
 _ITEMS = ArrayType(fields(resourceURI=TEXT, name=TEXT, type=TEXT))
 _WHOLE_LIST = fields(available=INTEGER, returned=INTEGER, collectionURI=TEXT, items=_ITEMS)

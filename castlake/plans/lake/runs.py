@@ -7,7 +7,7 @@ Whatever a stopped run left behind is therefore replaced before anything reads i
 
 import logging
 import time
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 from datetime import date
 from functools import partial, reduce
@@ -52,20 +52,35 @@ _LAYERS = (("silver_characters", "silver_events"), ("gold",), ("dashboard",))
 
 
 def run_snapshot(
-    spark: SparkSession, root: str, snapshot: int, run_date: date, tasks: Mapping[str, Task] = TASKS
+    spark: SparkSession,
+    root: str,
+    snapshot: int,
+    run_date: date,
+    tasks: Mapping[str, Task] = TASKS,
+    retry_delay: float = 0,
 ) -> None:
-    """The daily entry point: build or rebuild everything that derives from one landed snapshot."""
+    """The daily entry point: build or rebuild everything that derives from one landed snapshot.
+
+    A task that fails is tried once more, `retry_delay` seconds later.
+    """
     lake = Lake(spark, root)
     if snapshot not in landing.landed_snapshots(lake):
         raise FileNotFoundError(f"No pages have landed for snapshot {snapshot} under {root}")
-    _run_tasks(Ledger(lake, snapshot), run_date, tasks, skipped=())
+    _run_tasks(Ledger(lake, snapshot), run_date, tasks, retry_delay)
 
 
-def finish_open_tasks(spark: SparkSession, root: str, run_date: date, tasks: Mapping[str, Task] = TASKS) -> None:
+def finish_open_tasks(
+    spark: SparkSession, root: str, run_date: date, tasks: Mapping[str, Task] = TASKS, retry_delay: float = 0
+) -> None:
     """Run, for every landed snapshot, the tasks that no earlier attempt has finished."""
     lake = Lake(spark, root)
-    ledgers = [Ledger(lake, snapshot) for snapshot in landing.landed_snapshots(lake)]
-    concurrently(spark, lambda ledger: _run_tasks(ledger, run_date, tasks, skipped=ledger.finished()), ledgers)
+
+    def finish(snapshot: int) -> None:
+        ledger = Ledger(lake, snapshot)
+        finished = ledger.finished()
+        _run_tasks(ledger, run_date, {name: task for name, task in tasks.items() if name not in finished}, retry_delay)
+
+    concurrently(spark, finish, landing.landed_snapshots(lake))
 
 
 def run_report(lake: Lake) -> DataFrame:
@@ -83,14 +98,14 @@ def run_report(lake: Lake) -> DataFrame:
     return report.join(sizes, ["uploaded_at", "task"], "left").select(*report.columns, silver_rows.alias("silver_rows"))
 
 
-def _run_tasks(ledger: Ledger, run_date: date, tasks: Mapping[str, Task], skipped: Collection[str]) -> None:
+def _run_tasks(ledger: Ledger, run_date: date, tasks: Mapping[str, Task], retry_delay: float) -> None:
     lake, snapshot = ledger.lake, ledger.snapshot
-    layers = [[name for name in layer if name not in skipped] for layer in _LAYERS]
+    layers = [[name for name in layer if name in tasks] for layer in _LAYERS]
     attempt = ledger.begin_attempt([name for layer in layers for name in layer])
 
     def run(name: str) -> None:
         label, began = f"{name} of snapshot {snapshot}", time.monotonic()
-        _retry_once(partial(tasks[name], lake, snapshot, run_date), label)
+        _retry_once(partial(tasks[name], lake, snapshot, run_date), label, retry_delay)
         ledger.mark_finished(name, attempt)
         logger.info("Finished %s in %.1f s.", label, time.monotonic() - began)
 
@@ -98,11 +113,12 @@ def _run_tasks(ledger: Ledger, run_date: date, tasks: Mapping[str, Task], skippe
         concurrently(lake.spark, run, layer)
 
 
-def _retry_once(work: Callable[[], None], label: str) -> None:
+def _retry_once(work: Callable[[], None], label: str, delay: float) -> None:
     try:
         work()
     except Exception:
-        logger.warning("Task %s failed; trying once more.", label, exc_info=True)
+        logger.warning("Task %s failed; trying once more in %g s.", label, delay, exc_info=True)
+        time.sleep(delay)
         work()
 
 

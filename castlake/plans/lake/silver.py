@@ -17,9 +17,9 @@ from castlake.operators.joins import lookup
 from castlake.plans.lake.ingest import land
 from castlake.session import concurrently
 from castlake.sources import landing, pages
+from castlake.sources.catalogue import CHARACTERS, EVENTS, OVERFLOW
 from castlake.sources.lake import SILVER_CHARACTERS, SILVER_EVENTS, Lake
 from castlake.sources.pages import COUNTED_LISTS, INTEGER, TEXT
-from castlake.sources.tables import CHARACTERS, EVENTS, OVERFLOW
 
 # Entry points stamp a fixed date unless given one, so that a rerun reproduces its rows.
 DEFAULT_RUN_DATE = date(2024, 5, 1)
@@ -89,8 +89,9 @@ def build_characters(lake: Lake, snapshot: int, run_date: date) -> None:
 
 def build_events(lake: Lake, snapshot: int, run_date: date) -> None:
     """Replace one snapshot of silver events with the records of its landed pages."""
+    event_pages = landing.read_pages(lake, EVENTS, snapshot).select("uploaded_at", "body")
     # The records supply both the rows and the member lists; keeping them saves a second parse.
-    event_records = pages.records(landing.read_pages(lake, EVENTS, snapshot).drop("file_name"), EVENT_RECORD).persist()
+    event_records = pages.records(event_pages, EVENT_RECORD).persist()
     try:
         events = attach_members(event_records, landing.read_pages(lake, OVERFLOW, snapshot))
         lake.write(SILVER_EVENTS, snapshot, events.withColumn("run_date", F.lit(run_date)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from castlake.operators.clustering import k_means
 from castlake.sources import tables
-from castlake.sources.tables import COUNTS
+from castlake.sources.catalogue import COUNTS
 
 
 def segments(characters: DataFrame, k: int = 5) -> DataFrame:

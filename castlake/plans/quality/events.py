@@ -8,9 +8,9 @@ from castlake.operators.joins import lookup
 from castlake.plans.views import has_member_id, member_entries, with_dates
 from castlake.session import concurrently
 from castlake.sources import tables
+from castlake.sources.catalogue import EVENT_SCHEMA, SILVER_EVENT_SCHEMA
 from castlake.sources.lake import Lake, Table
 from castlake.sources.scratch import materialize
-from castlake.sources.tables import EVENT_SCHEMA, SILVER_EVENT_SCHEMA
 
 REJECTED_EVENTS = Table("quarantine/events", f"{SILVER_EVENT_SCHEMA}, problem string")
 ACCEPTED_EVENTS = Table("silver/dated_events", f"{SILVER_EVENT_SCHEMA}, start_date date, end_date date, problem string")

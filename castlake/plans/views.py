@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from castlake.functions.dates import leading_date, years_touched
 from castlake.operators.joins import lookup
 from castlake.operators.ranking import greatest_row
-from castlake.sources.tables import COUNTS
+from castlake.sources.catalogue import COUNTS
 
 # In the order that decides between a character's repeated rows.
 CHARACTER_VALUES = (*COUNTS, "name", "description")

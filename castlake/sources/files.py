@@ -1,6 +1,9 @@
 """Folder bookkeeping through Hadoop's file system API, so any storage that Spark reads works."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+STREAM_BATCH_BYTES = 256 * 2**30
 
 
 def resolve(spark: SparkSession, path: str):
@@ -14,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def has_entries(spark: SparkSession, folder: str) -> bool:
     """Whether a folder exists and holds anything."""
     system, location = resolve(spark, folder)
@@ -38,3 +46,8 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     """A path with its scheme spelled out, so that executors resolve it as this session does."""
     system, location = resolve(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
+
+
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files. It works off a backlog in bounded batches, so a failure costs one at most."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)

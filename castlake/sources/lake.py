@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.session import concurrently
-from castlake.sources import files, scratch, tables
+from castlake.sources import files, scratch
+from castlake.sources.catalogue import SILVER_CHARACTER_SCHEMA, SILVER_EVENT_SCHEMA
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +26,8 @@ class Table:
     leaf: str = ""
 
 
-SILVER_CHARACTERS = Table("silver/characters", tables.SILVER_CHARACTER_SCHEMA)
-SILVER_EVENTS = Table("silver/events", tables.SILVER_EVENT_SCHEMA)
+SILVER_CHARACTERS = Table("silver/characters", SILVER_CHARACTER_SCHEMA)
+SILVER_EVENTS = Table("silver/events", SILVER_EVENT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,12 @@ class Lake:
         rows = reader.parquet(*(self.path(table, snapshot) for snapshot in chosen))
         return rows.select("uploaded_at", *(column for column in rows.columns if column != "uploaded_at"))
 
+    def stream(self, table: Table) -> DataFrame:
+        """A table's rows as a stream, which picks up each snapshot once it is written."""
+        parent = f"{self.root}/{table.parent}"
+        reader = files.stream_reader(self.spark, table.schema).option("basePath", parent)
+        return reader.parquet(f"{parent}/uploaded_at=*/{table.leaf}")
+
     def write(self, table: Table, snapshot: int, rows: DataFrame) -> None:
         """Replace one snapshot of a table."""
         rows.drop("uploaded_at").write.mode("overwrite").parquet(self.path(table, snapshot))

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.sources import files, scratch
+from castlake.sources.catalogue import DATASETS, PAGE_SCHEMA, Dataset
 from castlake.sources.lake import Lake
-from castlake.sources.tables import DATASETS, Dataset
 
 # A name of this form cannot leave its folder.
 _STORABLE_NAME = r"^[A-Za-z0-9_]+\.json\z"
+_SNAPSHOT_IN_PATH = r"/uploaded_at=(-?\d+)/[^/]+\z"
 _OBJECT_STORES = ("s3", "gcs", "abfs")
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STORED_FILE_SCHEMA = "dataset string, uploaded_at bigint, file_name string, size_bytes bigint, sha256 string"
 
 # Spark budgets 4 MB for opening a file, while a page is some 250 kB. Merging this many of its
@@ -81,22 +83,40 @@ def landed_snapshots(lake: Lake, *datasets: Dataset) -> list[int]:
     return sorted({snapshot for dataset in datasets or DATASETS for snapshot in lake.snapshots_under(_parent(dataset))})
 
 
-def read_pages(lake: Lake, dataset: Dataset, snapshot: int) -> DataFrame:
-    """One snapshot's JSON files of a dataset, one row each; no rows if none has landed.
+def read_pages(lake: Lake, dataset: Dataset, snapshot: int | None = None) -> DataFrame:
+    """A dataset's JSON files of one snapshot, or else all, as a page table; no rows if none has landed.
 
     Files are read whole and handed to `pages.records` with a declared schema. Spark's JSON
     source would also take records from files that are not one JSON object.
     """
-    spark, folder = lake.spark, lake.snapshot_folder(_parent(dataset), snapshot)
+    spark, base = lake.spark, f"{lake.root}/{_parent(dataset)}"
+    folder = base if snapshot is None else lake.snapshot_folder(_parent(dataset), snapshot)
     if not files.exists(spark, folder):
-        return scratch.empty(spark, "uploaded_at bigint, file_name string, body string")
-    contents = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"{dataset.file_prefix}*.json")
+        return scratch.empty(spark, PAGE_SCHEMA)
+    reader = spark.read.format("binaryFile").schema(f"{_FILE_SCHEMA}, uploaded_at bigint")
+    contents = reader.load(folder, basePath=base, pathGlobFilter=dataset.file_pattern)
     tasks = max(spark.sparkContext.defaultParallelism, contents.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    return _as_pages(contents).coalesce(tasks)
+
+
+def stream_pages(lake: Lake, dataset: Dataset) -> DataFrame:
+    """The rows of `read_pages` as a stream, which takes each file once, when it first lands."""
+    reader = files.stream_reader(lake.spark, _FILE_SCHEMA).format("binaryFile")
+    # The snapshot comes from the path, as a stream may start before there is a partition to discover.
+    contents = reader.load(
+        f"{lake.root}/{_parent(dataset)}/uploaded_at=*", recursiveFileLookup=True, pathGlobFilter=dataset.file_pattern
+    )
+    snapshot = F.regexp_extract("path", _SNAPSHOT_IN_PATH, 1).try_cast("bigint")
+    return _as_pages(contents.withColumn("uploaded_at", snapshot).dropna(subset="uploaded_at"))
+
+
+def _as_pages(contents: DataFrame) -> DataFrame:
     return contents.select(
-        F.lit(snapshot).cast("bigint").alias("uploaded_at"),
-        "_metadata.file_name",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "uploaded_at",
+        F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("body"),
-    ).coalesce(tasks)
+    )
 
 
 def _parent(dataset: Dataset) -> str:

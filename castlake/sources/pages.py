@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructType, VariantType
 
 from castlake.functions.json import fields, parse_object
-from castlake.sources.tables import RESOURCE_LISTS, Dataset
+from castlake.sources.catalogue import RESOURCE_LISTS, Dataset
 
 # The catalogue serves 100 records per page and shows at most 20 items of a nested list.
 PAGE_SIZE = 100

@@ -1,53 +1,27 @@
-"""The five input tables, each stored as <data_dir>/<table>.parquet (a file or a folder).
+"""The five input tables of the jobs.
 
-Read with `streaming=True`, a table becomes a stream that picks up the files added to its folder.
+`data_dir` is either a folder that holds each as <table>.parquet (a file or a folder), or the root
+of a lake, whose landed files and silver tables are then read. With `streaming=True`, a table
+becomes a stream that picks up the files added to it.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castlake.sources import files, landing
+from castlake.sources.catalogue import DATASETS, PAGE_SCHEMA, Dataset
+from castlake.sources.lake import SILVER_CHARACTERS, SILVER_EVENTS, Lake, Table
 
-@dataclass(frozen=True)
-class Dataset:
-    """A kind of page: its landing folder, its input table and how its file names begin."""
 
-    name: str
-    table: str
-    file_prefix: str
-
-
-CHARACTERS = Dataset("characters", "character_pages", "characters_")
-EVENTS = Dataset("events", "event_pages", "events_")
-OVERFLOW = Dataset("event_characters", "member_pages", "char_events_")
-DATASETS = (CHARACTERS, EVENTS, OVERFLOW)
-
-RESOURCE_LISTS = ("comics", "events", "stories", "series")
-COUNTS = tuple(f"{kind}_available" for kind in RESOURCE_LISTS)
-COUNTS_SCHEMA = ", ".join(f"{count} bigint" for count in COUNTS)
-MEMBER = "struct<character_name: string, character_id: string>"
-
-PAGE_SCHEMA = "file_name string, uploaded_at bigint, landed_at timestamp, body string"
-CHARACTER_SCHEMA = f"id bigint, name string, description string, {COUNTS_SCHEMA}"
-EVENT_SCHEMA = (
-    f"id bigint, title string, description string, characters array<{MEMBER}>, start_at string, end_at string"
-)
-SILVER_CHARACTER_SCHEMA = f"uploaded_at bigint, {CHARACTER_SCHEMA}, run_date date"
-SILVER_EVENT_SCHEMA = f"uploaded_at bigint, {EVENT_SCHEMA}, run_date date"
-
-# A stream works off a backlog in batches of this size, so that a failure costs one batch at most.
-STREAM_BATCH_BYTES = 256 * 2**30
-
-
-def silver_characters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "silver_characters", SILVER_CHARACTER_SCHEMA)
+def silver_characters(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    return _silver(spark, data_dir, "silver_characters", SILVER_CHARACTERS, streaming)
 
 
 def silver_events(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    return _read(spark, data_dir, "silver_events", SILVER_EVENT_SCHEMA, streaming)
+    return _silver(spark, data_dir, "silver_events", SILVER_EVENTS, streaming)
 
 
 def silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -64,15 +38,37 @@ def per_table(report: Callable[[DataFrame], DataFrame], named_tables: Mapping[st
 def pages(spark: SparkSession, data_dir: str, *datasets: Dataset, streaming: bool = False) -> DataFrame:
     """The pages of some datasets, by default all, with the dataset's name in `dataset`."""
     parts = [
-        _read(spark, data_dir, dataset.table, PAGE_SCHEMA, streaming).withColumn("dataset", F.lit(dataset.name))
+        _pages(spark, data_dir, dataset, streaming).withColumn("dataset", F.lit(dataset.name))
         for dataset in datasets or DATASETS
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, schema: str, streaming: bool = False) -> DataFrame:
+def _silver(spark: SparkSession, data_dir: str, name: str, table: Table, streaming: bool) -> DataFrame:
+    if not _is_in_lake(spark, data_dir, name):
+        return _parquet(spark, data_dir, name, table.schema, streaming)
+    lake = Lake(spark, data_dir)
+    return lake.stream(table) if streaming else lake.read(table)
+
+
+def _pages(spark: SparkSession, data_dir: str, dataset: Dataset, streaming: bool) -> DataFrame:
+    if not _is_in_lake(spark, data_dir, dataset.table):
+        return _parquet(spark, data_dir, dataset.table, PAGE_SCHEMA, streaming)
+    lake = Lake(spark, data_dir)
+    return landing.stream_pages(lake, dataset) if streaming else landing.read_pages(lake, dataset)
+
+
+def _is_in_lake(spark: SparkSession, data_dir: str, table: str) -> bool:
+    if files.exists(spark, f"{data_dir}/{table}.parquet"):
+        return False
+    return any(files.exists(spark, f"{data_dir}/{layer}") for layer in ("landing", "silver"))
+
+
+def _parquet(spark: SparkSession, data_dir: str, table: str, schema: str, streaming: bool) -> DataFrame:
+    path = f"{data_dir}/{table}.parquet"
     if not streaming:
-        return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
-    # The file stream source accepts a single file only when it is named by a glob.
-    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
+        return spark.read.schema(schema).parquet(path)
+    if files.is_file(spark, path):
+        # The file stream source accepts a single file only when it is named by a glob.
+        path = f"{data_dir}/{{{table}}}.parquet"
+    return files.stream_reader(spark, schema).parquet(path)

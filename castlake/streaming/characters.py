@@ -8,8 +8,8 @@ from castlake.functions.dates import instant
 from castlake.functions.json import fields
 from castlake.operators.ranking import greatest_row
 from castlake.plans.lake.silver import flatten_characters
+from castlake.sources.catalogue import CHARACTER_SCHEMA, CHARACTERS, OVERFLOW
 from castlake.sources.pages import INTEGER, TEXT, records
-from castlake.sources.tables import CHARACTER_SCHEMA, CHARACTERS, OVERFLOW
 from castlake.sources.versioned import UpsertTable
 from castlake.streaming.job import StreamJob
 

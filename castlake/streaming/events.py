@@ -10,8 +10,8 @@ from castlake.plans.fetch.casts import cast_source
 from castlake.plans.lake.silver import INLINE_CAST, inline_member, overflow_member
 from castlake.plans.views import by_year, with_dates
 from castlake.sources import tables
+from castlake.sources.catalogue import EVENTS, MEMBER, OVERFLOW
 from castlake.sources.pages import INTEGER, TEXT, in_dataset, overflow_event_id, records
-from castlake.sources.tables import EVENTS, MEMBER, OVERFLOW
 from castlake.sources.versioned import UpsertTable, VersionedTable
 from castlake.streaming.job import StreamJob
 

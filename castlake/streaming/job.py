@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from castlake.sources import scratch, tables
-from castlake.sources.tables import DATASETS, Dataset
+from castlake.sources.catalogue import DATASETS, Dataset
 from castlake.sources.versioned import UpsertTable, VersionedTable
 
 

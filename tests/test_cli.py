@@ -50,6 +50,17 @@ def test_a_stream_resumes_from_its_folder_in_the_lake(spark, lake, inputs, tmp_p
     assert_rows(spark.read.parquet(f"{tmp_path}/characters").select("id", "name"), [(7, "A")])
 
 
+def test_only_a_critical_alert_fails_the_check(spark, tmp_path, capsys):
+    pages = [page("events_0.json", [], snapshot=1), page("events_0.json", "<html>Bad gateway</html>", snapshot=2)]
+    command = ["check", "--data-dir", write_tables(tmp_path, event_pages=pages), "--snapshot"]
+    main([*command, "1"])
+    with pytest.raises(SystemExit, match="1"):
+        main([*command, "2"])
+    assert capsys.readouterr().out == "critical: events, bad_pages: 1 of 1\n"
+    with pytest.raises(SystemExit, match="no snapshot 3"):
+        main([*command, "3"])
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

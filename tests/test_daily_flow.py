@@ -152,8 +152,8 @@ def test_resuming_replaces_half_written_output_and_leaves_finished_output(spark,
 def test_backfill_builds_only_what_is_missing(copy):
     silver.build_characters(copy, 2, RUN_DATE)
     existing = files_under(copy.root)
-    assert backfill.backfill(copy, RUN_DATE) == {"silver_characters": [], "silver_events": [2]}
-    assert backfill.backfill(copy, RUN_DATE) == {"silver_characters": [], "silver_events": []}
+    assert backfill.build_missing(copy, RUN_DATE) == {"silver_characters": [], "silver_events": [2]}
+    assert backfill.build_missing(copy, RUN_DATE) == {"silver_characters": [], "silver_events": []}
     assert existing.items() <= files_under(copy.root).items()
     assert_same_outputs(copy, [SILVER_CHARACTERS, SILVER_EVENTS])
 

@@ -4,6 +4,7 @@ import pytest
 
 from castlake import sql
 from castlake.jobs import all_jobs
+from castlake.session import concurrently
 from tests.catalogue import write_tables
 from tests.compare import assert_rows, query
 
@@ -12,8 +13,11 @@ DEFINITIONS = sql.statements()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_rows(JOBS[name](spark, data_dir), query(data_dir, DEFINITIONS[name]))
+def test_job_matches_its_definition(spark, sample_dir, messy_dir, name):
+    def compare(data_dir: str) -> None:
+        assert_rows(JOBS[name](spark, data_dir), query(data_dir, DEFINITIONS[name]))
+
+    concurrently(spark, compare, [sample_dir, messy_dir])
 
 
 @pytest.mark.parametrize("name", JOBS)

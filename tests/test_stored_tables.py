@@ -11,6 +11,7 @@ from castlake.plans.history.events import truncated_casts
 from castlake.plans.lake import records
 from castlake.plans.quality import alerts, events
 from castlake.sources import tables
+from castlake.sources.catalogue import CHARACTERS
 from tests.catalogue import event_row, write_tables
 from tests.compare import assert_rows, definition, files_under, frame
 
@@ -36,7 +37,7 @@ def test_deduplicating_twice_changes_only_the_copies(spark, messy_dir):
 
 
 def test_compacted_records_keep_their_lists_in_one_file_per_snapshot(spark, lake, sample_dir):
-    pages = tables.pages(spark, sample_dir, tables.CHARACTERS)
+    pages = tables.pages(spark, sample_dir, CHARACTERS)
     stored = records.compact(lake, pages)
     assert len(stored.inputFiles()) == len(snapshots_of(pages))
     stories = records.resource_links(pages).where("kind = 'stories'").select("character_id", "resource_name")
