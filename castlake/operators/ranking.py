@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castlake.operators.joins import lookup
+from castlake.session import shuffle_partitions
 from castlake.sources.scratch import materialize
 
 
@@ -65,7 +66,9 @@ def ordered_scan(
     added = {name: F.sum(amount).over(so_far) + F.zeroifnull(f"_carry.{name}") for name, amount in totals.items()}
     for name, column in previous.items():
         added[name] = F.when(opens_range, F.col(f"_carry.{name}")).otherwise(F.lag(column).over(within))
-    return lookup(ranged, continued, piece, "left").withColumns(added).drop("_range", "_carry")
+    # One range per task; hashing would give some tasks several and others none.
+    regrouped = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    return lookup(regrouped, continued, piece, "left").withColumns(added).drop("_range", "_carry")
 
 
 def row_numbers(rows: DataFrame, per: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -33,7 +33,11 @@ def snapshots_of(*tables: DataFrame) -> list[int]:
 
 def one_or_all(snapshot: int | None, *tables: DataFrame) -> list[int]:
     """The snapshots that a job is to process: the one it was given, or else all in the tables."""
-    return snapshots_of(*tables) if snapshot is None else [snapshot]
+    if snapshot is None:
+        return snapshots_of(*tables)
+    if all(at_snapshot(table, snapshot).isEmpty() for table in tables):
+        raise LookupError(f"The input has no snapshot {snapshot}.")
+    return [snapshot]
 
 
 def at_snapshot(rows: DataFrame, *snapshots: int) -> DataFrame:

@@ -12,9 +12,13 @@ def land(lake: Lake, data_dir: str, *datasets: Dataset, snapshot: int | None = N
     """Store the input pages of some datasets and one snapshot, by default all, and return the snapshots stored."""
     if files.absolute_uri(lake.spark, data_dir) == files.absolute_uri(lake.spark, lake.root):
         # The input is this lake itself, so the pages are already in place.
-        return [landed for landed in landing.landed_snapshots(lake, *datasets) if snapshot in (None, landed)]
-    pages = tables.pages(lake.spark, data_dir, *datasets)
-    return landing.store_pages(lake, pages if snapshot is None else at_snapshot(pages, snapshot))
+        landed = [found for found in landing.landed_snapshots(lake, *datasets) if snapshot in (None, found)]
+    else:
+        pages = tables.pages(lake.spark, data_dir, *datasets)
+        landed = landing.store_pages(lake, pages if snapshot is None else at_snapshot(pages, snapshot))
+    if snapshot is not None and not landed:
+        raise LookupError(f"The input has no snapshot {snapshot}.")
+    return landed
 
 
 def land_raw_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

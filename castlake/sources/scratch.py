@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize rows and take aggregates during the write, so a loop's stop test costs no scan."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))

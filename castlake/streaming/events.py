@@ -4,22 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from castlake.functions.json import fields
-from castlake.operators.joins import lookup
-from castlake.plans.fetch.casts import cast_source
-from castlake.plans.lake.silver import INLINE_CAST, inline_member, overflow_member
+from castlake.plans.lake import casts
 from castlake.plans.views import by_year, with_dates
 from castlake.sources import tables
-from castlake.sources.catalogue import EVENTS, MEMBER, OVERFLOW
-from castlake.sources.pages import INTEGER, TEXT, in_dataset, overflow_event_id, records
+from castlake.sources.catalogue import EVENTS, OVERFLOW
 from castlake.sources.versioned import UpsertTable, VersionedTable
 from castlake.streaming.job import StreamJob
 
 
-def _summed(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in key))
-
-
 class EventCasts(StreamJob):
     """Assembles each event's members from event pages and overflow pages, in whatever order they come.
 
@@ -30,53 +22,29 @@ class EventCasts(StreamJob):
 
     datasets = (EVENTS, OVERFLOW)
 
-    _RECORD = fields(id=INTEGER, name=TEXT, characters=INLINE_CAST)
-    _EVENT = ("uploaded_at", "event_id")
-
     @property
     def _entries(self) -> VersionedTable:
-        return self._table("entries", f"uploaded_at bigint, event_id bigint, source string, member {MEMBER}")
+        return self._table("entries", casts.ENTRY_SCHEMA)
 
     @property
     def _tallies(self) -> UpsertTable:
-        schema = "uploaded_at bigint, event_id bigint, listed bigint, inline bigint, overflow bigint"
-        return self._upsert_table("tallies", schema, lambda rows: _summed(rows, *self._EVENT))
+        return self._upsert_table("tallies", casts.TALLY_SCHEMA, casts.merge_tallies)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        is_event = in_dataset(EVENTS)
-        inline = F.transform("characters.items", inline_member)
-        overflow = F.array(overflow_member(F.struct("id", "name")))
-        # A memberless event leaves one entry without a member, which records that it is listed.
-        entries = records(stream, self._RECORD).select(
-            "uploaded_at",
-            F.when(is_event, F.col("id")).otherwise(overflow_event_id()).alias("event_id"),
-            F.when(is_event, "inline").otherwise("overflow").alias("source"),
-            F.explode_outer(F.when(is_event, inline).otherwise(overflow)).alias("member"),
-        )
-        return entries.where(F.col("event_id").isNotNull()).writeStream.foreachBatch(self._store)
+        return casts.cast_entries(stream).writeStream.foreachBatch(self._store)
 
     def _store(self, entries: DataFrame, batch_id: int) -> None:
         self._entries.commit_once(entries, batch_id)
-        is_inline = F.col("source") == "inline"
-        tallies = self._entries.read_versions([batch_id]).select(
-            *self._EVENT,
-            is_inline.cast("bigint").alias("listed"),
-            (is_inline & F.col("member").isNotNull()).cast("bigint").alias("inline"),
-            (~is_inline).cast("bigint").alias("overflow"),
-        )
-        self._tallies.upsert(tallies, batch_id)
+        self._tallies.upsert(casts.entry_tallies(self._entries.read_versions([batch_id])), batch_id)
 
     def result(self) -> DataFrame:
         """Per listed event: the `source` of its members and their number."""
-        source = cast_source(F.col("inline") > 0, F.col("overflow") > 0)
-        member_count = F.when(source == "overflow", F.col("overflow")).otherwise(F.col("inline"))
-        listed = self._tallies.read().where(F.col("listed") > 0)
-        return listed.select(*self._EVENT, source.alias("source"), member_count.alias("member_count"))
+        return casts.chosen_sources(self._tallies.read())
 
     def members(self) -> DataFrame:
         """One row per member now in force."""
-        entries = self._entries.read_versions(self._tallies.log.versions()).where(F.col("member").isNotNull())
-        return lookup(entries, self.result(), [*self._EVENT, "source"], "left_semi").select(*self._EVENT, "member.*")
+        tallies = self._tallies.read()
+        return casts.members_in_force(self._entries.read_versions(self._tallies.log.versions()), tallies)
 
 
 class CharactersPerYear(StreamJob):
@@ -96,7 +64,8 @@ class CharactersPerYear(StreamJob):
     @property
     def _counts(self) -> UpsertTable:
         schema = "event_year int, distinct_characters bigint, distinct_events bigint"
-        return self._upsert_table("counts", schema, lambda rows: _summed(rows, "event_year"))
+        sums = [F.sum(count).alias(count) for count in ("distinct_characters", "distinct_events")]
+        return self._upsert_table("counts", schema, lambda rows: rows.groupBy("event_year").agg(*sums))
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         # The event's own id goes first, followed by its members'.

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -119,6 +119,14 @@ def test_a_snapshot_that_never_landed_is_an_error(spark, built):
         runs.run_snapshot(spark, built.root, 3, RUN_DATE)
 
 
+@pytest.mark.parametrize("job", [silver.silver_events_job, gold.gold_analysis_job])
+def test_a_mistyped_snapshot_writes_nothing(spark, copy, job):
+    stored = files_under(copy.root)
+    with pytest.raises(LookupError, match="snapshot 3"):
+        job(spark, copy.root, copy.root, snapshot=3)
+    assert files_under(copy.root) == stored
+
+
 def test_a_task_that_fails_once_is_retried(spark, copy):
     tasks = {name: Mock() for name in runs.TASKS} | {"gold": Mock(side_effect=[OSError, None])}
     runs.run_snapshot(spark, copy.root, 2, RUN_DATE, tasks)

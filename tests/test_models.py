@@ -1,7 +1,6 @@
 """The models: accuracy on held-out data against simple baselines, and blindness to that data."""
 
-from collections import Counter, defaultdict
-from itertools import permutations
+from collections import defaultdict
 from random import Random
 from statistics import median
 
@@ -120,20 +119,20 @@ def test_return_probabilities_ignore_the_future(spark, tmp_path):
     assert informed == pytest.approx(probabilities(events.where(F.col("start_at") < "2010")))
 
 
-def test_suggestions_find_hidden_members_about_as_often_as_counting_all_pairs(spark, large_dir):
+def test_suggestions_find_hidden_members_more_often_than_counting_all_pairs(spark, large_dir):
     casts = current_casts(large_dir)
     hidden = {event_id: sorted(cast)[event_id % len(cast)] for event_id, cast in casts.items() if len(cast) >= 4}
     visible = {event_id: cast - {hidden.get(event_id)} for event_id, cast in casts.items()}
-    shared = defaultdict(Counter)
-    for cast in visible.values():
-        for member, partner in permutations(cast, 2):
-            shared[member][partner] += 1
+    numbers = {member: number for number, member in enumerate(sorted(set().union(*visible.values())))}
+    present = {event_id: [numbers[member] for member in cast] for event_id, cast in visible.items()}
+    shared = np.zeros((len(numbers), len(numbers)), dtype=np.int32)
+    for cast in present.values():
+        shared[np.ix_(cast, cast)] += 1
 
-    def baseline(cast: set[str]) -> list[str]:
-        votes = Counter()
-        for member in cast:
-            votes.update(shared[member])
-        return sorted(votes.keys() - cast, key=lambda candidate: (-votes[candidate], candidate))[:10]
+    def baseline(cast: list[int]) -> list[int]:
+        votes = shared[cast].sum(axis=0)
+        votes[cast] = -1
+        return list(np.argsort(-votes, kind="stable")[:10])
 
     suggested = defaultdict(list)
     for row in sorted(suggestions.cast_recommendations(spark, large_dir).collect()):
@@ -146,7 +145,7 @@ def test_suggestions_find_hidden_members_about_as_often_as_counting_all_pairs(sp
         assert ranking == sorted(ranking, key=lambda row: -row.score)
         assert len({row.character_id for row in ranking} - visible[event_id]) == 10
     hits = sum(row.hit for ranking in suggested.values() for row in ranking)
-    assert hits >= 0.95 * sum(member in baseline(visible[event_id]) for event_id, member in hidden.items())
+    assert hits >= sum(numbers.get(member) in baseline(present[event_id]) for event_id, member in hidden.items())
 
 
 def test_suggestions_equal_scoring_every_candidate(spark):

@@ -54,7 +54,7 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, skewed)
 
 def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
     with settings(spark, AS_IF_HUGE):
-        assert largest_task_share(row_numbers(skewed, ["key"], ["value"], "number")) < 0.25
+        assert largest_task_share(row_numbers(skewed, ["key"], ["value"], "number")) < 0.1
 
 
 def test_a_giant_group_is_not_paired_up(spark):

@@ -5,10 +5,13 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.plans.lake.ingest import land_raw_pages
-from castlake.sources import scratch
+from castlake.sources import landing, scratch, tables
+from castlake.sources.catalogue import EVENTS
 from castlake.sources.lake import Table
 from castlake.sources.ledger import Ledger
 from castlake.sources.versioned import UpsertTable, VersionedTable
@@ -34,6 +37,30 @@ def test_pages_land_byte_for_byte_and_are_replaced_on_a_rerun(spark, tmp_path):
     assert_rows(listing, [("characters", 1, *digest) for digest in digests])
 
 
+def lost_once(table: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after handing them all on."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    return table.mapInArrow(hand_on, table.schema)
+
+
+def test_lost_tasks_leave_each_page_landed_once(spark, lake, tmp_path):
+    given = [page(f"events_{number}.json", [{"id": number}]) for number in range(3)]
+    pages = tables.pages(spark, write_tables(tmp_path, event_pages=given), EVENTS)
+    assert landing.store_pages(lake, lost_once(pages)) == [1]
+    assert_rows(landing.read_pages(lake, EVENTS).drop("landed_at"), pages.drop("landed_at", "dataset"))
+
+
+def test_lost_tasks_count_once_in_a_working_table(spark):
+    stored, measured = scratch.materialize_measured(lost_once(spark.range(10, numPartitions=2)), rows=F.count("*"))
+    assert measured == {"rows": 10}
+    assert_rows(stored, spark.range(10))
+
+
 def test_a_failed_or_killed_write_is_no_snapshot(spark, lake):
     rows = frame(spark, "number int", [(7,)])
     lake.write(NUMBERS, 1, rows)
