@@ -24,6 +24,8 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     broken one, and gives up a whole list for one odd entry. So the text is parsed inside a
     frame that closes only if nothing trails it, and the few texts that trip the parser are
     checked and parsed again entry by entry. Well-formed texts are parsed once.
+
+    Spark's parser refuses a declared string of over 20 million characters, and with it the whole text.
     """
     framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
     frame = fields(found=ArrayType(schema), closed=BooleanType(), tripped=StringType())

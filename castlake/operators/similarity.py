@@ -21,16 +21,21 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     and after a hole, which covers one code point or lies between two. Texts share a key exactly
     if they are one edit apart, so the join produces results and no other candidates.
     """
-    holes = rows.withColumn("_hole", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    # A text has two keys per code point, so they carry its row's number rather than the text.
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    holes = numbered.withColumn("_hole", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
     kept, covered = F.shiftright("_hole", 1), F.col("_hole").bitwiseAND(1)
-    key = F.xxhash64(kept, F.left(text, kept), F.substr(text, kept + covered + 1))
-    keyed = holes.select(*rows.columns, key.alias("_key"))
+    keyed = holes.select("_row", F.xxhash64(kept, F.left(text, kept), F.substr(text, kept + covered + 1)).alias("_key"))
     repeated = keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key")
     matching = materialize(lookup(keyed, repeated, ["_key"], "left_semi"))
+
+    matches = tiled_join(_side(matching, "a", "_key"), _side(matching, "b", "_key"), ["_key"])
+    pairs = matches.where(F.col("_row_a") != F.col("_row_b")).drop("_key").distinct()
+    for side in ("a", "b"):
+        pairs = lookup(pairs, _side(numbered, side), [f"_row_{side}"]).drop(f"_row_{side}")
     a, b = F.col(f"{text}_a"), F.col(f"{text}_b")
     # The distance test only guards against two keys with the same hash.
-    pairs = tiled_join(_side(matching, "a", "_key"), _side(matching, "b", "_key"), ["_key"])
-    return pairs.where((a < b) & (F.levenshtein(a, b, 1) == 1)).drop("_key").distinct()
+    return pairs.where((a < b) & (F.levenshtein(a, b, 1) == 1))
 
 
 def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:

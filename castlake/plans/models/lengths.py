@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.operators.joins import lookup
-from castlake.plans.views import current_rows, has_member_id, span_bounds, with_dates
+from castlake.plans.views import current_casts, current_rows, span_bounds, with_dates
 from castlake.sources import tables
 from castlake.sources.scratch import materialize
 
@@ -21,14 +21,14 @@ _PRIOR_EVENTS = 0.5
 def event_features(events: DataFrame) -> DataFrame:
     """Per dated current event: `first_day`, `actual_days`, its `kind` and its `log_cast`."""
     last_word = F.substring_index(F.lower(F.trim(F.min("title"))), " ", -1)
-    members = F.count_distinct(F.when(has_member_id(), F.col("character_id")))
-    return (
-        with_dates(current_rows(events))
-        .withColumn("character_id", F.explode_outer("characters.character_id"))
-        .groupBy(F.col("id").alias("event_id"))
-        .agg(*span_bounds(), last_word.alias("kind"), F.log1p(members).alias("log_cast"))
-        .dropna(subset="first_day")
-        .select("event_id", "first_day", F.datediff("last_day", "first_day").alias("actual_days"), "kind", "log_cast")
+    by_event = with_dates(current_rows(events)).groupBy(F.col("id").alias("event_id"))
+    dated = by_event.agg(*span_bounds(), last_word.alias("kind")).dropna(subset="first_day")
+    return dated.join(current_casts(events).groupBy("event_id").count(), "event_id", "left").select(
+        "event_id",
+        "first_day",
+        F.datediff("last_day", "first_day").alias("actual_days"),
+        "kind",
+        F.log1p(F.zeroifnull("count")).alias("log_cast"),
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from castlake.functions.dates import utc_date
 from castlake.operators.joins import lookup
+from castlake.operators.ranking import greatest_row
 from castlake.plans.views import has_member_id, member_entries, with_dates
 from castlake.session import concurrently
 from castlake.sources import tables
@@ -67,16 +68,14 @@ def unique_events(events: DataFrame) -> DataFrame:
 
 
 def _merge_copies(events: DataFrame) -> DataFrame:
-    """Reduce each event's rows to one. Members are pooled one by one, so the set is never larger than the result."""
-    entries = events.select("*", F.posexplode_outer("characters").alias("position", "member"))
-    opens_row = F.zeroifnull("position") == 0
-    member = F.when(F.col("position").isNotNull(), F.struct("member.character_name", "member.character_id"))
-    merged = entries.groupBy(*_EVENT).agg(
-        F.max(F.when(opens_row, F.struct(*_EVENT_TEXTS))).alias("texts"),
-        F.collect_set(member).alias("characters"),
-        F.count_if(opens_row).alias("copies"),
+    """Reduce each event's rows to one. Texts and members go separately, or a text would be copied per member."""
+    texts = greatest_row(events, _EVENT, _EVENT_TEXTS, F.count("*").alias("copies"))
+    members = (
+        events.select(*_EVENT, F.inline("characters"))
+        .groupBy(*_EVENT)
+        .agg(F.collect_set(F.struct("character_name", "character_id")).alias("characters"))
     )
-    return merged.select(*_EVENT, "texts.*", "characters", "copies")
+    return texts.join(members, _EVENT, "left")
 
 
 def inflated_days(events: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ landed AS MATERIALIZED (
         strlen(body) AS size_bytes,
         doc IS NOT NULL AS readable,
         doc ->> '$.code' AS code,
-        coalesce((doc -> '$.code')::VARCHAR = '200', false) AS succeeded,
+        coalesce(try_cast((doc -> '$.code')::VARCHAR AS DOUBLE) = 200, false) AS succeeded,
         doc ->> '$.status' AS status,
         doc ->> '$.etag' AS etag,
         try_cast(regexp_extract(doc -> '$.data.offset', '^-?\d+$') AS BIGINT) AS stated_offset,

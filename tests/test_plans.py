@@ -12,7 +12,9 @@ from castlake.operators.ranking import row_numbers
 from castlake.plans.fetch import paging
 from castlake.plans.history import standings
 from castlake.plans.lake import gold, members, silver
+from castlake.plans.quality.events import dedup_silver_events
 from castlake.sources import tables
+from tests.catalogue import event_row, write_tables
 from tests.compare import assert_rows, settings
 
 # Thresholds low enough for a small table to be planned like a huge one.
@@ -64,6 +66,13 @@ def test_a_giant_group_is_not_paired_up(spark):
     assert_rows(frequent_pairs(giant.union(small), 2), [(0, 1, 2)])
 
 
+def test_a_long_description_is_not_copied_for_every_member(spark, tmp_path):
+    # Together, the copies would take 20 GB.
+    giant = event_row(1, [str(member) for member in range(20_000)], description="word " * 200_000)
+    unique = dedup_silver_events(spark, write_tables(tmp_path, silver_events=[giant, giant]))
+    assert_rows(unique.select(F.size("characters"), F.length("description"), "copies"), [(20_000, 1_000_000, 2)])
+
+
 def test_flattening_needs_no_shuffle(spark, sample_dir, plan):
     assert "Exchange" not in plan(silver.flatten_characters(tables.pages(spark, sample_dir)))
     assert "Exchange" not in plan(members.event_member_bridge(spark, sample_dir))
