@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.operators.ranking import row_numbers
-from castlake.sources.scratch import materialize
+from castlake.sources.scratch import materialize_measured
 
 Centres = dict[int, tuple[float, ...]]
 
@@ -34,12 +34,13 @@ def k_means(points: DataFrame, key: str, axes: Sequence[str], k: int, settled_sh
     the distinct points with their weights, and only the `k` means ever leave the cluster.
     Coordinates must lie within a million of zero.
     """
-    ranked = row_numbers(points.withColumn("_sum", sum(map(F.col, axes))), [], ["_sum", key], "_rank")
-    size = ranked.count()
-    if not size:
+    ranked = row_numbers(points.withColumn("_sum", sum(map(F.col, axes))), [], ["_sum", key], "_rank", size="_size")
+    sliced = ranked.withColumn("_slice", F.expr(f"(_rank - 1) * {k} div _size").cast("int"))
+    weighted, totals = materialize_measured(
+        sliced.groupBy(*axes, "_slice").agg(F.count("*").alias("_weight")), points=F.sum("_weight")
+    )
+    if not totals["points"]:
         return points.select(key, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    sliced = ranked.withColumn("_slice", F.expr(f"(_rank - 1) * {k} div {size}").cast("int"))
-    weighted = materialize(sliced.groupBy(*axes, "_slice").agg(F.count("*").alias("_weight")))
 
     def improve(split: _Split) -> _Split:
         centres = _refilled(weighted, axes, split.means, k)
@@ -47,7 +48,7 @@ def k_means(points: DataFrame, key: str, axes: Sequence[str], k: int, settled_sh
 
     split = improve(_measure(weighted, axes, F.col("_slice"), F.col("_slice")))
     following = improve(split)
-    while following.moved > settled_share * size or len(following.means) > len(split.means):
+    while following.moved > settled_share * totals["points"] or len(following.means) > len(split.means):
         split, following = following, improve(following)
 
     squares = [F.when(F.col("segment") == number, _square(axes, mean)) for number, mean in split.means.items()]

@@ -32,45 +32,59 @@ def ordered_scan(
     rows: DataFrame,
     per: Sequence[str],
     order: Sequence[str],
-    totals: Mapping[str, Column],
+    running: Mapping[str, Column],
+    overall: Mapping[str, Column] | None = None,
     previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add running totals, and values of the preceding row, within groups of any size.
+    """Add what a window over `per` and `order` would, for groups of any size.
 
-    `totals` maps new columns to the non-null amounts that they accumulate, and `previous` maps
-    new columns to the columns that they repeat one row later. `order` ascends and must be
-    unique within a group. Rows are cut into sorted ranges that are scanned independently; a
-    group that spans ranges gets the outcome of its earlier ranges carried in.
+    Each mapping is keyed by the columns to add:
+
+    * `running`: non-null amounts to sum up to and including the row.
+    * `overall`: non-null amounts to sum over the whole group.
+    * `previous`: columns whose value in the preceding row to repeat.
+
+    `order` ascends and must be unique within a group. Rows are cut into sorted ranges that are
+    scanned independently; a group that spans ranges gets the outcome of its other pieces carried in.
     """
-    previous = previous or {}
+    overall, previous = overall or {}, previous or {}
     # Range bounds come from a sample, so the ranges are stored to give both passes the same ones.
     ranged = materialize(rows.repartitionByRange(*per, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*per, "_range"]
-
     outcomes = ranged.groupBy(*piece).agg(
-        *(F.sum(amount).alias(name) for name, amount in totals.items()),
+        *(F.sum(amount).alias(name) for name, amount in {**running, **overall}.items()),
         *(F.max_by(column, F.struct(*order)).alias(name) for name, column in previous.items()),
     )
-    across = Window.partitionBy(*per).orderBy("_range")
+
+    group = Window.partitionBy(*per)
+    across = group.orderBy("_range")
     carry = F.struct(
-        *((F.sum(name).over(across) - F.col(name)).alias(name) for name in totals),
+        *((F.sum(name).over(across) - F.col(name)).alias(name) for name in running),
+        *((F.sum(name).over(group) - F.col(name)).alias(name) for name in overall),
         *(F.lag(name).over(across).alias(name) for name in previous),
     )
-    carries = outcomes.select(*piece, carry.alias("_carry"), F.row_number().over(across).alias("_piece"))
-    # Only one group can continue across each range bound: fewer rows than there are partitions.
-    continued = F.broadcast(carries.where(F.col("_piece") > 1).drop("_piece"))
+    carries = outcomes.select(*piece, carry.alias("_carry"), F.count("*").over(group).alias("_pieces"))
+    # Only one group can continue across each range bound, so there are at most two rows per partition.
+    spanning = F.broadcast(carries.where(F.col("_pieces") > 1).drop("_pieces"))
 
-    within = Window.partitionBy(*piece).orderBy(*order)
+    whole_piece = Window.partitionBy(*piece)
+    within = whole_piece.orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens_range = F.row_number().over(within) == 1
-    added = {name: F.sum(amount).over(so_far) + F.zeroifnull(f"_carry.{name}") for name, amount in totals.items()}
+    added = {
+        name: F.sum(amount).over(window) + F.zeroifnull(f"_carry.{name}")
+        for window, amounts in ((so_far, running), (whole_piece, overall))
+        for name, amount in amounts.items()
+    }
+    opens_piece = F.row_number().over(within) == 1
     for name, column in previous.items():
-        added[name] = F.when(opens_range, F.col(f"_carry.{name}")).otherwise(F.lag(column).over(within))
+        added[name] = F.when(opens_piece, F.col(f"_carry.{name}")).otherwise(F.lag(column).over(within))
     # One range per task; hashing would give some tasks several and others none.
     regrouped = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
-    return lookup(regrouped, continued, piece, "left").withColumns(added).drop("_range", "_carry")
+    return lookup(regrouped, spanning, piece, "left").withColumns(added).drop("_range", "_carry")
 
 
-def row_numbers(rows: DataFrame, per: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, however large the group is."""
-    return ordered_scan(rows, per, order, {name: F.lit(1)})
+def row_numbers(
+    rows: DataFrame, per: Sequence[str], order: Sequence[str], name: str, size: str | None = None
+) -> DataFrame:
+    """Number the rows of each group from 1, however large it is. `size` names a column for their count."""
+    return ordered_scan(rows, per, order, running={name: F.lit(1)}, overall={size: F.lit(1)} if size else None)

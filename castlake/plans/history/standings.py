@@ -72,15 +72,18 @@ def distribution_shifts(characters: DataFrame) -> DataFrame:
     histogram = values.groupBy(*series, "value").agg(
         F.count_if(known & is_current).alias("now"), F.count_if(known & ~is_current).alias("before")
     )
-    curves = ordered_scan(histogram, series, ["value"], {"now_up_to": F.col("now"), "before_up_to": F.col("before")})
-    # Four rows per snapshot, and so small enough to broadcast.
-    sizes = curves.groupBy(*series).agg(F.sum("now").alias("value_count"), F.sum("before").alias("previous_count"))
+    now, before = F.col("now"), F.col("before")
+    curves = ordered_scan(
+        histogram,
+        per=series,
+        order=["value"],
+        running={"now_up_to": now, "before_up_to": before},
+        overall={"value_count": now, "previous_count": before},
+    )
     gap = F.abs(F.try_divide("now_up_to", "value_count") - F.try_divide("before_up_to", "previous_count"))
-    reaches_half = (F.col("now") > 0) & (F.col("now_up_to") * 2 >= F.col("value_count"))
-    return (
-        curves.join(F.broadcast(sizes), series)
-        .groupBy(*series, "value_count")
-        .agg(F.min(F.when(reaches_half, F.col("value"))).alias("median"), F.max(gap).alias("distance"))
+    reaches_half = (now > 0) & (F.col("now_up_to") * 2 >= F.col("value_count"))
+    return curves.groupBy(*series, "value_count").agg(
+        F.min(F.when(reaches_half, F.col("value"))).alias("median"), F.max(gap).alias("distance")
     )
 
 

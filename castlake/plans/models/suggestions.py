@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from castlake.operators.joins import lookup
 from castlake.operators.overlap import both_ways, frequent_pairs
-from castlake.operators.ranking import row_numbers, top_k
+from castlake.operators.ranking import ordered_scan, row_numbers, top_k
 from castlake.plans.network.graph import cast_graph
 from castlake.sources import tables
 from castlake.sources.scratch import materialize
@@ -28,10 +28,11 @@ def learn_affinities(casts: DataFrame) -> DataFrame:
     partners = both_ways(frequent_pairs(casts, 2)).toDF("item", "candidate", "weight")
     everyone = casts.groupBy(F.col("item").alias("candidate")).agg(F.count("*").alias("weight"))
     weights = partners.unionByName(everyone, allowMissingColumns=True).withColumn("descending", -F.col("weight"))
-    ranked = row_numbers(weights, ["item"], ["descending", "candidate"], "rank")
-    totals = ranked.groupBy("item").agg(F.sum("weight").alias("total"))
+    ranked = ordered_scan(
+        weights, ["item"], ["descending", "candidate"], running={"rank": F.lit(1)}, overall={"total": F.col("weight")}
+    )
     score = F.col("weight") / F.col("total")
-    return lookup(ranked, totals, ["item"]).select("item", "candidate", "rank", score.alias("score"))
+    return materialize(ranked.select("item", "candidate", "rank", score.alias("score")))
 
 
 def suggest(affinities: DataFrame, casts: DataFrame, k: int) -> DataFrame:
@@ -55,8 +56,7 @@ def suggest(affinities: DataFrame, casts: DataFrame, k: int) -> DataFrame:
 
 def hold_out(casts: DataFrame, min_members: int) -> DataFrame:
     """Mark one member of each large enough cast as `hidden`, chosen by the event's id so that reruns agree."""
-    sizes = casts.groupBy("group").agg(F.count("*").alias("size"))
-    members = lookup(row_numbers(casts, ["group"], ["item"], "position"), sizes, ["group"])
+    members = row_numbers(casts, ["group"], ["item"], "position", size="size")
     hidden = (F.col("size") >= min_members) & (F.col("position") - 1 == F.pmod("group", "size"))
     return members.select("group", "item", hidden.alias("hidden"))
 

@@ -46,14 +46,14 @@ def reused_titles(events: DataFrame) -> DataFrame:
         titled,
         per=["title"],
         order=["start_date", "event_id"],
-        totals={"occurrence": F.lit(1)},
+        running={"occurrence": F.lit(1)},
+        overall={"bearers": F.lit(1)},
         previous={"previous_event_id": "event_id", "previous_start": "start_date"},
     )
-    shared = numbered.groupBy("title").count().where(F.col("count") > 1).select("title")
     return (
-        lookup(numbered, shared, ["title"])
+        numbered.where(F.col("bearers") > 1)
         .withColumn("days_since_previous", F.datediff("start_date", "previous_start"))
-        .drop("previous_start")
+        .drop("bearers", "previous_start")
     )
 
 

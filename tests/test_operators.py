@@ -54,8 +54,11 @@ def test_ordered_scan_carries_totals_and_previous_values_across_ranges(spark):
         last_note[key] = note
 
     rows = frame(spark, "key string, step int, amount int, note string", chance.sample(table, len(table)))
+    amount = F.col("amount")
     with settings(spark, MANY_SMALL_PARTITIONS):
-        assert_rows(ordered_scan(rows, ["key"], ["step"], {"total": F.col("amount")}, {"last_note": "note"}), expected)
+        scanned = ordered_scan(rows, ["key"], ["step"], {"so_far": amount}, {"total": amount}, {"last_note": "note"})
+        added = scanned.select(*rows.columns, "so_far", "last_note", "total")
+        assert_rows(added, [(*row, totals[row[0]]) for row in expected])
 
 
 def test_count_up_is_seamless_across_blocks(spark):
