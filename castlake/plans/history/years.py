@@ -57,15 +57,15 @@ class YearlyEventCounts:
 
     def catch_up(self, events: DataFrame) -> None:
         """Apply, oldest first, the snapshots of `events` that are newer than the last one applied."""
-        applied = self._counts.versions()
+        applied = self._counts.latest_version()
         for snapshot in snapshots_of(events):
-            if not applied or snapshot > applied[-1]:
+            if applied is None or snapshot > applied:
                 self._apply(at_snapshot(events, snapshot), snapshot, applied)
-                applied.append(snapshot)
+                applied = snapshot
 
-    def _apply(self, events: DataFrame, snapshot: int, applied: list[int]) -> None:
-        revised = self._revisions.commit(_revised_events(events, self._revisions.read_versions(applied)), snapshot)
-        changes = self._journal.commit(_changes(events, revised, self._journal.read_versions(applied)), snapshot)
+    def _apply(self, events: DataFrame, snapshot: int, applied: int | None) -> None:
+        revised = self._revisions.commit(_revised_events(events, self._revisions.read_up_to(applied)), snapshot)
+        changes = self._journal.commit(_changes(events, revised, self._journal.read_up_to(applied)), snapshot)
         counts = (
             self.read()
             .union(changes.select("character_id", "event_year", "change"))

@@ -17,7 +17,7 @@ landed AS MATERIALIZED (
         dataset,
         uploaded_at,
         file_name,
-        landed_at,
+        make_timestamp(epoch_us(landed_at)) AS landed_at,
         strlen(body) AS size_bytes,
         doc IS NOT NULL AS readable,
         doc ->> '$.code' AS code,

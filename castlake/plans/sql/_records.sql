@@ -12,10 +12,10 @@ page_records AS MATERIALIZED (
         try_cast(
             regexp_extract(record -> '$.characters.available', '^-?\d+$') AS BIGINT
         ) AS members_available,
-        try_strptime(
+        make_timestamp(epoch_us(try_strptime(
             regexp_extract(record ->> '$.modified', '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}$'),
             '%Y-%m-%dT%H:%M:%S%z'
-        ) AS modified_at
+        ))) AS modified_at
     FROM (
         SELECT
             dataset,

@@ -38,6 +38,10 @@ class VersionedTable:
         latest = self.latest_version()
         return self.read_versions([] if latest is None else [latest])
 
+    def read_up_to(self, last: int | None) -> DataFrame:
+        """The rows of all versions up to one, for a table whose versions are additions; none without one."""
+        return self.read_versions([version for version in self.versions() if last is not None and version <= last])
+
     def read_versions(self, versions: list[int]) -> DataFrame:
         if not versions:
             return scratch.empty(self.spark, self.schema)

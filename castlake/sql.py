@@ -2,6 +2,7 @@
 
 A job's definition is sql/<job>.sql beside its module and reads the input tables by name.
 Where it says {{name}}, the common table expressions in sql/_name.sql are filled in.
+Timestamps in the results are in UTC, without a zone.
 """
 
 import re

@@ -43,8 +43,8 @@ class EventCasts(StreamJob):
 
     def members(self) -> DataFrame:
         """One row per member now in force."""
-        tallies = self._tallies.read()
-        return casts.members_in_force(self._entries.read_versions(self._tallies.log.versions()), tallies)
+        entries = self._entries.read_up_to(self._tallies.log.latest_version())
+        return casts.members_in_force(entries, self._tallies.read())
 
 
 class CharactersPerYear(StreamJob):

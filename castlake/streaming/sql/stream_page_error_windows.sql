@@ -1,7 +1,7 @@
 WITH {{pages}}
 SELECT
     dataset,
-    to_timestamp(floor(epoch(landed_at) / 300) * 300 - shift) AS window_start,
+    time_bucket(INTERVAL 5 MINUTES, landed_at) - to_minutes(shift) AS window_start,
     count(*) AS pages,
     count(*) FILTER (NOT usable) AS failed_pages,
     CASE
@@ -9,5 +9,5 @@ SELECT
         WHEN failed_pages > 0.1 * count(*) THEN 'warning'
         ELSE 'ok'
     END AS level
-FROM (SELECT *, unnest([0, 300]) AS shift FROM landed)
+FROM (SELECT *, unnest([0, 5]) AS shift FROM landed)
 GROUP BY dataset, window_start

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -52,16 +53,16 @@ def files_under(folder: str) -> dict[Path, int]:
 
 
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
-    """A table's rows as hashable tuples, with floats rounded to nine places."""
+    """A table's rows as hashable tuples, with floats to nine places and zoneless times taken as UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(map(_hashable, column.to_pylist()) for column in table.columns)))
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     """Both sides have the same rows equally often, in any order. Tables are matched by column name."""
     if not isinstance(expected, list):
-        assert sorted(expected.schema.names) == sorted(actual.columns)
-        expected = rows(expected.select(actual.columns))
+        assert sorted(expected.schema.names) == sorted(actual.schema.names)
+        expected = rows(expected.select(actual.schema.names))
     found, wanted = Counter(rows(actual)), Counter(map(_hashable, expected))
     assert found == wanted, f"unexpected: {list(found - wanted)[:5]}, missing: {list(wanted - found)[:5]}"
 
@@ -92,6 +93,8 @@ def settings(spark: SparkSession, changes: dict[str, str]):
 def _hashable(value):
     if isinstance(value, float):
         return round(value, 9)
+    if isinstance(value, datetime) and value.tzinfo is None:
+        return value.replace(tzinfo=timezone.utc)
     if isinstance(value, dict):
         return tuple(map(_hashable, value.values()))
     if isinstance(value, (list, tuple)):

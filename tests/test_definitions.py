@@ -1,25 +1,43 @@
 """Every job against its plain SQL definition, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from castlake import sql
 from castlake.jobs import all_jobs
-from castlake.session import concurrently
 from tests.catalogue import write_tables
-from tests.compare import assert_rows, query
+from tests.compare import assert_rows, definition
 
 JOBS = all_jobs()
-DEFINITIONS = sql.statements()
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, sample_dir, messy_dir, name):
-    def compare(data_dir: str) -> None:
-        assert_rows(JOBS[name](spark, data_dir), query(data_dir, DEFINITIONS[name]))
+@pytest.fixture(scope="module")
+def folders(sample_dir, messy_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": sample_dir, "messy": messy_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def started(spark, folders, request):
+    """The jobs of all selected tests, running side by side, since on small tables each mostly waits."""
+
+    def run(name: str, tables: str) -> pa.Table:
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
 
-    concurrently(spark, compare, [sample_dir, messy_dir])
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+@pytest.mark.parametrize("name", sql.statements())
+def test_job_matches_its_definition(started, folders, name, tables):
+    assert_rows(started[name, tables].result(), definition(folders[tables], name))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
+def test_empty_tables_give_no_rows(started, name, tables):
+    assert started[name, tables].result().num_rows == 0

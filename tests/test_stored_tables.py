@@ -51,11 +51,12 @@ def test_snapshots_can_be_merged_again_and_out_of_order(spark, lake, messy_dir):
     assert_rows(current, definition(messy_dir, "character_current_upsert"))
 
 
-def test_yearly_counts_go_on_from_a_stop_between_journal_and_counts(spark, lake, messy_dir):
+def test_yearly_counts_go_on_after_a_stop_from_their_last_version_alone(spark, lake, messy_dir):
     given = tables.silver_events(spark, messy_dir)
-    stopped_at = snapshots_of(given)[1]
+    expired, _, stopped_at, _ = snapshots_of(given)
     years.YearlyEventCounts(lake).catch_up(given.where(F.col("uploaded_at") <= stopped_at))
-    Path(lake.root, f"history/character_years/counts/v{stopped_at}/_SUCCESS").unlink()
+    for version in (expired, stopped_at):
+        Path(lake.root, f"history/character_years/counts/v{version}/_SUCCESS").unlink()
 
     counts = years.incremental_character_years(spark, messy_dir, lake.root)
 
