@@ -55,12 +55,14 @@ def date_changes(events: DataFrame) -> DataFrame:
 
 
 def cut_casts(events: DataFrame, inline_limit: int = INLINE_LIMIT) -> DataFrame:
-    """The snapshots in which an event has just the inline number of members, while another shows more."""
+    """The snapshots in which an event has just the inline number of members, while another shows more.
+
+    A shorter list cannot have been cut, and is not looked at.
+    """
     sizes = (
-        member_entries(events)
+        member_entries(events.where(F.array_size("characters") >= inline_limit))
         .groupBy("uploaded_at", "event_id")
         .agg(F.count_distinct(F.struct("character_id", "character_name")).alias("members"))
-        .where(F.col("members") >= inline_limit)
     )
     fullest = F.max(F.struct("members", "uploaded_at")).over(Window.partitionBy("event_id"))
     return (

@@ -1,7 +1,11 @@
-WITH {{entries}},
+WITH long_lists AS (
+    SELECT uploaded_at, id AS event_id, unnest(characters) AS member
+    FROM silver_events
+    WHERE len(characters) >= 20
+),
 sizes AS (
-    SELECT uploaded_at, event_id, count(*) AS members
-    FROM (SELECT DISTINCT uploaded_at, event_id, character_id, character_name FROM entries)
+    SELECT uploaded_at, event_id, count(DISTINCT (member.character_id, member.character_name)) AS members
+    FROM long_lists
     GROUP BY ALL
 )
 SELECT

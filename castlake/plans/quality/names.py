@@ -9,6 +9,7 @@ from castlake.operators.joins import lookup
 from castlake.operators.similarity import one_edit_pairs
 from castlake.plans.views import has_member_id, member_entries
 from castlake.sources import tables
+from castlake.sources.scratch import materialize
 
 # What the catalogue calls characters that have no name; its bearers are unrelated.
 PLACEHOLDER_NAME = "unnamed bystander"
@@ -17,7 +18,8 @@ PLACEHOLDER_NAME = "unnamed bystander"
 def name_conflicts(events: DataFrame) -> DataFrame:
     """The pairs of member id and name where either has another partner in the same snapshot."""
     named = member_entries(events).where(has_member_id() & F.col("character_name").isNotNull())
-    pairs = named.groupBy("uploaded_at", "character_id", "character_name").agg(F.count("*").alias("entries"))
+    by_pair = named.groupBy("uploaded_at", "character_id", "character_name")
+    pairs = materialize(by_pair.agg(F.count("*").alias("entries")))
     commonest = F.min_by("character_name", F.struct(-F.col("entries"), "character_name"))
     by_id, by_name = ["character_id", "uploaded_at"], ["character_name", "uploaded_at"]
     ids = pairs.groupBy(*by_id).agg(F.count("*").alias("names_of_id"), commonest.alias("commonest"))

@@ -30,17 +30,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder in the shared one, to be removed when the application ends."""
+    path = new_folder(spark, label)
+    system, made = files.resolve(spark, path)
+    system.mkdirs(made)
+    system.deleteOnExit(made)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to working storage and read them back.
 
     This cuts lineage, lets several consumers share one computation, and gives the planner the
-    table's true size to choose joins by. The table is removed when the application ends.
+    table's true size to choose joins by.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path)
-    system, written = files.resolve(spark, path)
-    system.deleteOnExit(written)
+    path = temporary_folder(spark, "table")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

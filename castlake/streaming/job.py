@@ -50,7 +50,7 @@ class StreamJob(ABC):
 
     def replay(self, data_dir: str) -> DataFrame:
         """Rehearse a restart on a new job: deliver the earlier half of the input, stop, and resume with the rest."""
-        archive, inbox = self.source(data_dir, streaming=False), f"{self.folder}/inbox"
+        archive, inbox = self.source(data_dir, streaming=False), scratch.temporary_folder(self.spark, "inbox")
         second = F.col(self.arrival).cast("bigint")
         is_early = second <= F.lit(archive.select(F.percentile_approx(second, 0.5)).first()[0])
         for delivery in (archive.where(is_early), archive.where(~is_early)):
