@@ -12,14 +12,19 @@ from pathlib import Path
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def statements() -> dict[str, str]:
-    """The complete statement of every job that has one, by the job's name."""
-    return {name: expand(text) for name, text in _texts().items() if not name.startswith("_")}
+def defined_jobs() -> list[str]:
+    """The names of the jobs that have a definition."""
+    return [name for name in _texts() if not name.startswith("_")]
 
 
-def expand(statement: str) -> str:
+def statement(job: str) -> str:
+    """A job's complete definition."""
+    return expand(_texts()[job])
+
+
+def expand(text: str) -> str:
     """Fill in the shared expressions that a statement names."""
-    return _INCLUDE.sub(lambda match: expand(_texts()[f"_{match[1]}"]), statement)
+    return _INCLUDE.sub(lambda match: expand(_texts()[f"_{match[1]}"]), text)
 
 
 @cache

@@ -27,7 +27,7 @@ def query(data_dir: str, statement: str) -> pa.Table:
 
 def definition(data_dir: str, job: str) -> pa.Table:
     """A job's result according to its SQL definition."""
-    return query(data_dir, sql.statements()[job])
+    return query(data_dir, sql.statement(job))
 
 
 def current_casts(data_dir: str) -> dict[int, set[str]]:

@@ -32,7 +32,7 @@ def started(spark, folders, request):
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy"])
-@pytest.mark.parametrize("name", sql.statements())
+@pytest.mark.parametrize("name", sql.defined_jobs())
 def test_job_matches_its_definition(started, folders, name, tables):
     assert_rows(started[name, tables].result(), definition(folders[tables], name))
 

@@ -13,7 +13,9 @@ from castlake.plans.fetch import paging
 from castlake.plans.history import standings
 from castlake.plans.lake import gold, members, silver
 from castlake.plans.quality.events import dedup_silver_events
+from castlake.plans.views import current_rows
 from castlake.sources import tables
+from castlake.sources.catalogue import OVERFLOW
 from tests.catalogue import event_row, write_tables
 from tests.compare import assert_rows, settings
 
@@ -54,6 +56,24 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, skewed)
         assert largest_task_share(lookup(skewed, skewed.groupBy("key").count(), ["key"])) < 0.1
 
 
+@pytest.mark.parametrize("hot_id", [0, None])
+def test_silver_events_spread_a_hot_event_id_over_many_tasks(spark, skewed, messy_dir, hot_id):
+    records = skewed.select(
+        F.lit(1).cast("bigint").alias("uploaded_at"),
+        F.when(F.col("key") != 0, F.col("key")).otherwise(hot_id).alias("id"),
+        *(F.hex("value").alias(text) for text in ("title", "description", "start", "end")),
+        F.from_json(F.when(F.col("key") != 0, '{"items": [{}]}'), silver.INLINE_CAST).alias("characters"),
+    )
+    with settings(spark, AS_IF_HUGE):
+        assert largest_task_share(silver.attach_members(records, tables.pages(spark, messy_dir, OVERFLOW))) < 0.1
+
+
+def test_the_current_view_spreads_a_hot_event_id_over_many_tasks(spark, skewed):
+    events = skewed.select(F.col("key").alias("id"), F.pmod("value", F.lit(2)).alias("uploaded_at"), "value")
+    with settings(spark, AS_IF_HUGE):
+        assert largest_task_share(current_rows(events)) < 0.1
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
     with settings(spark, AS_IF_HUGE):
         assert largest_task_share(row_numbers(skewed, ["key"], ["value"], "number")) < 0.1
