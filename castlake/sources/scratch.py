@@ -4,12 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Mapping
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from castlake.sources import files
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session gets a temporary one instead."""
@@ -39,16 +43,27 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to working storage and read them back.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write rows to working storage, with the Parquet writer's `options`, and read them back.
 
     This cuts lineage, lets several consumers share one computation, and gives the planner the
     table's true size to choose joins by.
     """
     spark = rows.sparkSession
     path = temporary_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.mode("append").options(**(options or {})).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned, once nothing will read them. Others are left alone."""
+    for table in tables:
+        if path := _FOLDERS.pop(table, None):
+            system, made = files.resolve(table.sparkSession, path)
+            system.cancelDeleteOnExit(made)
+            system.delete(made, True)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
