@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.llm import decontamination, quality, simhash, toxicity
+from castlake.llm import archives, decontamination, language_model, licenses, packing, quality, search, simhash, toxicity
 from castlake.llm.additive import AdditiveModel
 from castlake.llm.corpus import in_fold, read_table, spread
+from castlake.llm.license_rules import BASE
+from castlake.llm.subwords import tokenizer_path
+from castlake.sources.scratch import temporary_folder
 
 # The number of folds, and the one that each model never learns from.
 TOXICITY_HOLDOUT = (4, 2)
 QUALITY_HOLDOUT = (3, 1)
+LANGUAGE_MODEL_HOLDOUT = (7, 2)
 
 
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
@@ -59,6 +63,52 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner product, in steps of 1/256 per component."""
+    vector = search.quantized(F.col("embedding"), 256).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), vector)
+    return search.largest_products(vectors.where(F.col("id") % 50 == 0), vectors, k=5).withColumnRenamed("id", "vec_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive the pages in `folder`, by default in working storage, and return the captures read back from it."""
+    folder = folder or temporary_folder(spark, "archives")
+    archives.write_archives(read_table(spark, data_dir, "pages"), folder)
+    captures = archives.capture_history(spark, folder)
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's log10 probability under an attention model and under word counts, both learnt from the corpus."""
+    documents, training = read_table(spark, data_dir, "documents"), ~in_fold(*LANGUAGE_MODEL_HOLDOUT)
+    segments = language_model.encode_corpus(documents, training, tokenizer_path(tokenizer_dir))
+    scored = language_model.score_documents(segments, language_model.train(segments))
+    held_out = (~F.col("training")).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, and where the three plainest license phrases stand in it."""
+    base = F.filter("detections", lambda found: found.kind == BASE)
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents")).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("base.label", "labels")), ",").alias("labels"),
+        "score",
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def _verdicts(documents: DataFrame, holdout: tuple[int, int], score: Column, threshold: float) -> DataFrame:
     scored = spread(documents).select("doc_id", in_fold(*holdout).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -47,7 +47,7 @@ _EXCEPTIONS = (
 
 _STEM_LENGTHS = (5, 7)
 _MIN_TOXIC_DOCUMENTS = 2
-_MIN_LIFT = 8
+_MIN_LIFT = 4
 _RIDGE = 1.0
 _BACKGROUND = 0.005
 _FITTING_STEPS = 200
