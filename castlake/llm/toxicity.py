@@ -157,7 +157,14 @@ def _telling_patterns(examples: DataFrame, n_toxic: int, n_clean: int, limit: in
     toxic_share, clean_share = F.col("toxic") / n_toxic, F.col("clean") / max(n_clean, 1)
     telling = counts.where((F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (toxic_share >= _MIN_LIFT * clean_share))
     strongest = telling.orderBy((toxic_share - _MIN_LIFT * clean_share).desc(), "pattern").limit(limit)
-    return [row.pattern for row in strongest.collect()]
+    found = {row.pattern: (row.toxic, row.clean) for row in strongest.collect()}
+
+    def repeats_a_stem(pattern: str) -> bool:
+        """Whether a shorter candidate is in just the same documents, so that both would count each match."""
+        stems = {pattern[: length + 1] for length in _STEM_LENGTHS} - {pattern}
+        return any(found.get(stem) == found[pattern] for stem in stems)
+
+    return [pattern for pattern in found if not repeats_a_stem(pattern)]
 
 
 def _pattern_counts(examples: pa.RecordBatch) -> pa.RecordBatch:
