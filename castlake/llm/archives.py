@@ -57,14 +57,16 @@ def write_archives(
     first = F.min_by("capture", F.struct(F.isnull("capture.page_id"), "capture")).alias("original")
     payloads = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     originals = materialize(payloads.agg(first, F.count("*").alias("n")).where(F.col("n") > 1).drop("n"))
-    is_other = ~F.col("capture.page_id").eqNullSafe(F.col("original.page_id"))
-    records = lookup(captures, originals, ["digest"], "left").withColumn("original", F.when(is_other, F.col("original")))
+    revisited = F.when(~F.col("capture.page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
+    records = lookup(captures, originals, ["digest"], "left").withColumn("original", revisited)
 
     write = partial(_write, files.absolute_uri(pages.sparkSession, folder), archive_bytes, archive_records)
     map_batches(records, write, _MANIFEST_SCHEMA).write.mode("append").parquet(f"{folder}/manifest")
 
 
-def capture_history(spark: SparkSession, folder: str, fan_in: int = FAN_IN, block_lines: int = BLOCK_LINES) -> DataFrame:
+def capture_history(
+    spark: SparkSession, folder: str, fan_in: int = FAN_IN, block_lines: int = BLOCK_LINES
+) -> DataFrame:
     """One row per record read back from the archives in `folder`, with its file, offset and length.
 
     Each archive gives one sorted run of index lines, and the runs are merged. `position` rises, with gaps,
@@ -75,7 +77,8 @@ def capture_history(spark: SparkSession, folder: str, fan_in: int = FAN_IN, bloc
     n_archives = archives.count()
     index = partial(_sorted_runs, files.absolute_uri(spark, folder), block_lines)
     runs = map_batches(archives.repartitionByRange(max(n_archives, 1), "run"), index, RUN_SCHEMA)
-    lines = merge_runs(runs, n_archives, fan_in, block_lines).select("block", F.posexplode("lines").alias("place", "line"))
+    merged = merge_runs(runs, n_archives, fan_in, block_lines)
+    lines = merged.select("block", F.posexplode("lines").alias("place", "line"))
     fields = F.split("line", " ", 3)
     return lines.select(
         F.from_json(fields[2], _DETAILS_SCHEMA).alias("details"),
@@ -85,7 +88,9 @@ def capture_history(spark: SparkSession, folder: str, fan_in: int = FAN_IN, bloc
     ).select("details.*", "url_key", "timestamp", "position")
 
 
-def _write(folder: str, max_bytes: int, max_records: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(
+    folder: str, max_bytes: int, max_records: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     records = (encode_record(**row.as_py()) for batch in batches for row in batch.to_struct_array())
     for opening in records:
         system, path = FileSystem.from_uri(folder)

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.llm import archives, decontamination, language_model, licenses, packing, quality, search, simhash, toxicity
+from castlake.llm import (
+    archives,
+    decontamination,
+    language_model,
+    licenses,
+    packing,
+    quality,
+    search,
+    simhash,
+    toxicity,
+)
 from castlake.llm.additive import AdditiveModel
 from castlake.llm.corpus import in_fold, read_table, spread
 from castlake.llm.license_rules import BASE

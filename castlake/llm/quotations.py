@@ -84,7 +84,7 @@ def _parents(hashed: DataFrame) -> DataFrame:
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """Each `node`'s `root`, that root's id and its own `depth`, by pointer doubling. Parents are earlier, so it ends."""
+    """Each `node`'s `root`, that root's id and its own `depth`, by pointer doubling."""
     is_root = F.col("parent").isNull()
     state = links.select(
         "node",

@@ -93,7 +93,8 @@ def _search(visiting: Broadcast, k: int, forest: Iterator[pa.RecordBatch]) -> It
             search.visit(data)
     queries_before = 0
     for search in searches:
-        rows, _ = np.nonzero(search.found)
-        columns = [queries_before + rows, search.queries.ids[rows], search.ids[search.found], search.scores[search.found]]
+        rows, places = np.nonzero(search.found)
+        matches = [search.ids[rows, places], search.scores[rows, places]]
+        columns = [queries_before + rows, search.queries.ids[rows], *matches]
         yield pa.record_batch(columns, ["query", "query_id", "id", "score"])
         queries_before += len(search.queries.ids)

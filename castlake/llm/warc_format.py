@@ -14,6 +14,7 @@ from urllib.parse import quote
 _GZIP = 31
 _COMPRESSION_LEVEL = 3
 _READ_BYTES = 2**14
+_HTML = "text/html; charset=utf-8"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*)://(?P<authority>[^/?#]*)(?P<path>[^?#]*)\??(?P<query>[^#]*)")
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
@@ -32,7 +33,7 @@ class Record:
 
 def encode_record(capture: Mapping, payload: bytes, digest: str, original: Mapping | None = None) -> bytes:
     """A response, or a revisit of `original`. Both captures have a `page_id`, a `url` and an ISO `date`."""
-    http = _header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    http = _header_block("HTTP/1.1 200 OK", {"Content-Type": _HTML, "Content-Length": len(payload)})
     block = http if original else http + payload
     headers = {
         "WARC-Type": "revisit" if original else "response",

@@ -34,7 +34,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (2, ""),
         (3, " \t\n\x0b"),
         (4, "ONE"),
-        (5, "Ünïcödé ÉTÉ 東京 x \x00 emoji😀 under_score"),
+        (5, "Ünïcödé ÉTÉ 東京\u00a0x \x00 emoji😀 under_score"),
         (6, prose(6, 40_000)),
         (7, "x" * 200_000),
         (8, prose(8, 60)),

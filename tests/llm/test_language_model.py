@@ -84,8 +84,8 @@ def test_the_baseline_of_odd_rows_equals_plain_counting(spark):
         return doc_id, len(own), sum(token in counts for token in own), total, round(base, 3)
 
     result = scored(spark, rows, F.col("doc_id") % 3 != 0)
-    found = Counter((row.doc_id, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 3)) for row in result)
-    assert found == Counter(expected(*document) for document in tokens)
+    found = ((row.doc_id, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 3)) for row in result)
+    assert Counter(found) == Counter(expected(*document) for document in tokens)
     scores = {row.doc_id: row.score for row in result}
     assert all(-math.inf < score < 0 for score in scores.values())
     assert scores[1] == pytest.approx(scores[2], rel=1e-4)

@@ -71,7 +71,8 @@ def test_suppressed_detections_are_still_reported():
 
 def test_base_phrases_equal_brute_force(spark, sample_dir, tmp_path):
     rows = odd_documents() + read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    rows += [(-1, f"CC_BY cc by, écc by {prose(0, 50_000)} ALL\nrights-reserved"), (-2, "lesser general public license")]
+    rows += [(-1, f"CC_BY cc by, écc by {prose(0, 50_000)} ALL\nrights-reserved")]
+    rows += [(-2, "lesser general public license")]
     documents(spark, [tuple(row) for row in rows]).write.parquet(f"{tmp_path}/documents.parquet")
     report = queries.license_report(spark, str(tmp_path)).collect()
     assert Counter(row[:6] for row in report) == Counter(plain_report(*row) for row in rows)

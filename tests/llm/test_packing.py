@@ -14,8 +14,8 @@ from castlake.llm.corpus import read_table
 from castlake.llm.subwords import subwords, tokenizer_path
 from tests.llm.samples import documents, odd_documents
 
-FRAGMENTS = ["a", "The", "é", "ß", "×", "я", "東", "😀", " ", "  ", "\n", "\r", "\t", " ", " ", "\u0085", "\x1c"]
-FRAGMENTS += ["'", "'s", "re", ".", ",", "7", "_", "\x00", "<|endoftext|>"]
+FRAGMENTS = ["a", "The", "é", "ß", "×", "я", "東", "😀", " ", "  ", "\n", "\r", "\t", "\u00a0", "\u2003", "\u0085"]
+FRAGMENTS += ["\x1c", "'", "'s", "re", ".", ",", "7", "_", "\x00", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -84,15 +84,16 @@ def test_packing_is_as_tight_as_sequential_best_fit(spark, many_ranges, lengths)
 
 def test_a_piece_takes_the_tightest_gap_and_impossible_lengths_get_no_place(spark):
     rows = [(length, "stale") for length in (6, 7, 8, 3, None, 0, 11)]
-    packed = {row.length: row for row in packing.pack(spark.createDataFrame(rows, "length int, offset string"), 10).collect()}
+    pieces = spark.createDataFrame(rows, "length int, offset string")
+    packed = {row.length: row for row in packing.pack(pieces, 10).collect()}
     assert (packed[3].sequence_id, packed[3].offset) == (packed[7].sequence_id, 7)
     assert [packed[length].sequence_id for length in (None, 0, 11)] == [None] * 3
 
 
 def test_odd_documents_can_be_read_back_from_the_sequences(spark, encode):
     packed = packing.pack(packing.cut_pieces(documents(spark, odd_documents()), tokenizer_path()))
-    ids = {row.sequence_id: row.ids for row in packing.sequences(packed).collect()}
-    read_back = ((*row[:4], bytes(ids[row.sequence_id][4 * row.offset :][: 4 * row.length])) for row in packed.collect())
+    ids = {row.sequence_id: bytes(row.ids) for row in packing.sequences(packed).collect()}
+    read_back = ((*row[:4], ids[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in packed.collect())
     assert Counter(read_back) == Counter(plain_pieces(odd_documents(), encode))
 
 

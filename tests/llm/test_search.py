@@ -13,7 +13,8 @@ VECTOR_SCHEMA = "id long, vector array<long>"
 
 def clustered(seed, n_points):
     random = np.random.default_rng(seed)
-    return random.integers(-1000, 1000, (30, 4))[random.integers(0, 30, n_points)] + random.integers(-9, 9, (n_points, 4))
+    centres = random.integers(-1000, 1000, (30, 4))
+    return centres[random.integers(0, 30, n_points)] + random.integers(-9, 9, (n_points, 4))
 
 
 def plain_top(queries, data, k):

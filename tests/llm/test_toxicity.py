@@ -17,7 +17,7 @@ LABEL_SCHEMA = "doc_id long, toxic int"
 
 @pytest.mark.parametrize(
     "disguised",
-    ["STUPID Loser!!!", "5tup1d 10s3r", "$tup!d lo$er", "ѕtuріd lоѕеr", "ｓｔｕｐｉｄ 𝐥𝐨𝐬𝐞𝐫", "stu​pid, lo­ser$$$"],
+    ["STUPID Loser!!!", "5tup1d 10s3r", "$tup!d lo$er", "ѕtuріd lоѕеr", "ｓｔｕｐｉｄ 𝐥𝐨𝐬𝐞𝐫", "stu\u200bpid, lo­ser$$$"],
 )
 def test_disguises_fold_away(disguised):
     assert fold(disguised) == fold("stupid loser")
