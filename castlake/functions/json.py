@@ -1,5 +1,6 @@
 """Parsing unchecked response bodies: strict about syntax, lenient about types."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import getitem
@@ -8,7 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+# No body can know these keys, so none can close or imitate the frame that it is parsed in.
+_FOUND, _MARK = (f"{name}_{uuid.uuid4().hex}" for name in ("found", "mark"))
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_STRING = rf'("{_STRING_CONTENT}"\s*:)|("){_STRING_CONTENT}(")'
+# The opening of a list entry that is a string, but whose text begins like an object.
+_QUOTED_OBJECT = r'([\[,]\s*")(?=(?: |\\[ntr]|\\u00[02]\w)*+(?:\{|\\u007[bB])' + _STRING_CONTENT + r'"\s*[,\]])'
 
 
 def fields(**types: DataType) -> StructType:
@@ -24,32 +33,37 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     broken one, and gives up a whole list for one odd entry. So the text is parsed inside a
     frame that closes only if nothing trails it, and the few texts that trip the parser are
     checked and parsed again entry by entry. Well-formed texts are parsed once.
-
-    Spark's parser refuses a declared string of over 20 million characters, and with it the whole text.
     """
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    frame = fields(found=ArrayType(schema), closed=BooleanType(), tripped=StringType())
+    framed = F.concat(F.lit(f'{{"{_FOUND}":['), text, F.lit(f',{{"{_MARK}":true}}],"{_MARK}":true}}'))
+    mark = fields(**{_MARK: BooleanType()})
+    entries = StructField(_FOUND, ArrayType(StructType([*schema, *mark])))
+    frame = StructType([entries, *mark, *fields(tripped=StringType())])
     first_try = F.from_json(framed, frame, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "tripped"})
-    well_formed = F.from_json(framed, fields(closed=BooleanType()), _STANDARD_JSON)["closed"]
+    well_formed = F.from_json(framed, mark, _STANDARD_JSON)[_MARK]
 
     def settle(parsed: Column) -> Column:
-        one_value = parsed["closed"] & (F.array_size(parsed["found"]) == 1)
-        value = F.when(parsed["tripped"].isNull(), parsed["found"][0])
-        return F.when(one_value, value.when(well_formed, _parse_by_entry(text, schema)))
+        one_value = parsed[_MARK] & (F.array_size(parsed[_FOUND]) == 2) & F.get(parsed[_FOUND], 1)[_MARK]
+        value = F.when(parsed["tripped"].isNull(), parsed[_FOUND][0].dropFields(_MARK))
+        # Entry by entry, a string would pass for the object that it spells.
+        unambiguous = F.regexp_replace(text, _QUOTED_OBJECT, "$1_")
+        return F.when(one_value, value.when(well_formed, _parse_by_entry(unambiguous, schema)))
 
     return _evaluate_once(first_try, settle)
 
 
+def without_strings(text: Column | str) -> Column:
+    """Valid JSON with all string values emptied. The keys stay."""
+    return F.regexp_replace(text, _KEY_OR_STRING, "$1$2$3")
+
+
 def json_type(value: Column) -> Column:
-    """A variant's JSON type: null, boolean, number, string, array or object."""
-    # Casts to types without fields tell containers apart without walking through their contents.
-    scalar_type = F.schema_of_variant(value)
+    """The type of a value that was read as text from JSON `without_strings`, where only a string is empty."""
     return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(value.try_cast("struct<>").isNotNull(), "object")
-        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
-        .when(scalar_type == "STRING", "string")
-        .when(scalar_type == "BOOLEAN", "boolean")
+        F.when(value.isNull(), "null")
+        .when(value == "", "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 

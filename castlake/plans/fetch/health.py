@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castlake.functions.json import json_type
+from castlake.functions.json import json_type, without_strings
 from castlake.functions.numbers import lower_median
 from castlake.operators.snapshots import with_calendar
 from castlake.sources import tables
@@ -52,8 +52,9 @@ def check_pages(lake: Lake, pages: DataFrame) -> DataFrame:
 
 def field_types(pages: DataFrame) -> DataFrame:
     """Per dataset and snapshot, how many records have each top-level field with each JSON type."""
+    readable = parse_pages(pages).where(F.col("response").isNotNull())
     sightings = (
-        parse_pages(pages, ANY_RECORD)
+        parse_pages(readable.select(*_FETCH, without_strings("body").alias("body")), ANY_RECORD)
         .select(*_FETCH, F.explode("response.data.results").alias("record"))
         .select(*_FETCH, F.map_keys("record").alias("keys"), F.posexplode_outer("record"))
     )
@@ -99,9 +100,11 @@ def landing_delays(pages: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
     return summary.withColumn("on_schedule", F.col("late_pages") == 0)
 
 
-def page_status_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def page_status_check(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
     """Check the status and shape of every page, quarantine the bad ones, and return all verdicts."""
-    return check_pages(Lake.at(spark, root), tables.pages(spark, data_dir))
+    return check_pages(Lake.at(spark, root), tables.pages(spark, data_dir, snapshot=snapshot))
 
 
 def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

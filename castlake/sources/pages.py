@@ -24,7 +24,7 @@ TEXT = StringType()
 ANY_VALUE = VariantType()
 
 ID_ONLY = fields(id=INTEGER)
-ANY_RECORD = MapType(TEXT, ANY_VALUE)
+ANY_RECORD = MapType(TEXT, TEXT)
 COUNTED_LISTS = {kind: fields(available=INTEGER) for kind in RESOURCE_LISTS}
 LINK_LIST = fields(available=INTEGER, items=ArrayType(fields(resourceURI=TEXT)))
 
@@ -74,9 +74,14 @@ def in_dataset(dataset: Dataset) -> Column:
     return F.col("dataset") == dataset.name
 
 
+def has_usual_name(dataset: Dataset) -> Column:
+    """Whether a page's name matches a dataset's pattern, as it must for silver to read it."""
+    return F.col("file_name").startswith(dataset.file_prefix) & F.col("file_name").endswith(".json")
+
+
 def has_success_code() -> Column:
     """Whether a parsed page's code is the number 200; the text "200" is not."""
-    return F.to_json("response.code").eqNullSafe("200")
+    return F.to_json("response.code").try_cast("double").eqNullSafe(200)
 
 
 def is_usable() -> Column:

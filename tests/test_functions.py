@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
 from castlake.functions.dates import instant, leading_date, round_down, years_touched
-from castlake.functions.json import fields, json_type, parse_object
+from castlake.functions.json import fields, json_type, parse_object, without_strings
 from castlake.functions.text import folded_name, id_number, resource_id
 from tests.compare import frame, rows, settings
 
@@ -69,11 +69,12 @@ def test_json_types_are_told_apart(check):
         "null": ["null"],
         "boolean": ["true", "false"],
         "number": ["0", "-1.5", "1e300", str(2**80)],
-        "string": ['""', '"{}"', '"[]"', '"null"', '"1"'],
+        "string": ['""', '"{}"', '"[]"', '"null"', '"1"', r'"a\": \\"', '":"'],
         "array": ["[]", "[1, {}]", "[[null]]"],
-        "object": ["{}", '{"a": [1]}'],
+        "object": ["{}", '{"a": [1]}', '{"a": 1, "a": 2}'],
     }
-    check(json_type(F.parse_json("text")), {text: kind for kind, texts in examples.items() for text in texts})
+    value = F.from_json(without_strings(F.format_string('{"a": "", "v": %s}', "text")), "map<string, string>")["v"]
+    check(json_type(value), {text: kind for kind, texts in examples.items() for text in texts})
 
 
 def test_a_value_of_the_wrong_type_costs_nothing_else(check):
@@ -90,6 +91,7 @@ def test_a_body_is_readable_exactly_if_it_is_one_json_object(check):
     whole = json.dumps({"name": 'a "b"', "items": [{"id": 1}, {"id": "x"}], "unused": [1.5, {"c": None}]})
     chance = Random(1)
     texts = {"null", "[]", f"[{whole}]", whole * 2, f"{whole},{whole}", "{'name': 'a'}", "<html></html>"}
+    texts |= {body + trail for body in (whole, "{}") for trail in ('],"x":[1', '],"closed":true} junk', ",{}", ",null")}
     for place in range(len(whole) + 1):
         head, tail = whole[:place], whole[place:]
         texts |= {head, head + tail[1:], head + chance.choice('{}[],:" 0x') + tail}
@@ -101,3 +103,9 @@ def test_a_body_is_readable_exactly_if_it_is_one_json_object(check):
             return False
 
     check(parse_object("text", DOCUMENT).isNotNull(), {text: is_object(text) for text in texts})
+
+
+def test_a_string_that_spells_an_object_is_no_entry(check):
+    text = json.dumps({"name": '{"id": 1}', "items": ['{"id": 2}', ' \n{"id": 3}', {"id": 4}]})
+    check(parse_object("text", DOCUMENT)["items"]["id"], {text: (None, None, 4)})
+    check(parse_object("text", DOCUMENT)["name"], {text: '{"id": 1}'})
