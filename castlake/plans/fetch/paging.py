@@ -64,6 +64,11 @@ def overflow_requests(event_records: DataFrame, page_size: int = PAGE_SIZE) -> D
 
 def faulty_requests(pages: DataFrame) -> DataFrame:
     """The planned pages that are `missing`, `unusable` or hold another page's records (`wrong_offset`)."""
+    return request_outcomes(pages).dropna(subset="reason")
+
+
+def request_outcomes(pages: DataFrame) -> DataFrame:
+    """Every planned page, with the `reason` to fetch it again or else null."""
     file = ["dataset", "uploaded_at", "file_name"]
     # Both plans and the check need the bodies; this digest lets them be parsed once.
     digest = materialize(
@@ -84,7 +89,7 @@ def faulty_requests(pages: DataFrame) -> DataFrame:
         .when(~F.col("usable"), "unusable")
         .when(~F.col("offset").eqNullSafe(F.col("page_offset")), "wrong_offset")
     )
-    return planned.join(digest, file, "left").select(*file, reason.alias("reason")).dropna(subset="reason")
+    return planned.join(digest, file, "left").select(*file, reason.alias("reason"))
 
 
 def listing_totals(pages: DataFrame) -> DataFrame:
@@ -117,27 +122,27 @@ def repeated_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def listing_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_page_plan(spark: SparkSession, data_dir: str, snapshot: int | None = None) -> DataFrame:
     """The page requests that fetch each snapshot's whole character and event listings."""
-    parsed = parse_pages(tables.pages(spark, data_dir, CHARACTERS, EVENTS))
+    parsed = parse_pages(tables.pages(spark, data_dir, CHARACTERS, EVENTS, snapshot=snapshot))
     return listing_requests(parsed.select("dataset", "uploaded_at", "response.data.total"))
 
 
-def overflow_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def overflow_page_plan(spark: SparkSession, data_dir: str, snapshot: int | None = None) -> DataFrame:
     """The extra page requests for events whose inline member list is cut short."""
-    return overflow_requests(records(tables.pages(spark, data_dir, EVENTS), _SIZED_EVENT))
+    return overflow_requests(records(tables.pages(spark, data_dir, EVENTS, snapshot=snapshot), _SIZED_EVENT))
 
 
-def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+def pages_to_refetch(spark: SparkSession, data_dir: str, snapshot: int | None = None) -> DataFrame:
     """The planned pages that need fetching again, with the reason, so that a repair need not repeat the fetch."""
-    return faulty_requests(tables.pages(spark, data_dir))
+    return faulty_requests(tables.pages(spark, data_dir, snapshot=snapshot))
 
 
-def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_completeness(spark: SparkSession, data_dir: str, snapshot: int | None = None) -> DataFrame:
     """Whether each listing's distinct records add up to the total that the catalogue announced."""
-    return listing_totals(tables.pages(spark, data_dir))
+    return listing_totals(tables.pages(spark, data_dir, snapshot=snapshot))
 
 
-def paging_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def paging_overlaps(spark: SparkSession, data_dir: str, snapshot: int | None = None) -> DataFrame:
     """The records that a listing delivered more than once, and the pages they came on."""
-    return repeated_records(tables.pages(spark, data_dir))
+    return repeated_records(tables.pages(spark, data_dir, snapshot=snapshot))

@@ -13,7 +13,7 @@ from castlake.plans.lake.silver import INLINE_CAST, inline_member, overflow_memb
 from castlake.sources import tables
 from castlake.sources.catalogue import EVENTS, MEMBER, OVERFLOW
 from castlake.sources.lake import Lake, Table
-from castlake.sources.pages import INTEGER, TEXT, in_dataset, overflow_event_id, records
+from castlake.sources.pages import INTEGER, TEXT, has_usual_name, in_dataset, overflow_event_id, records
 from castlake.sources.scratch import materialize
 
 ENTRY_SCHEMA = f"uploaded_at bigint, event_id bigint, source string, member {MEMBER}"
@@ -79,10 +79,11 @@ def members_in_force(entries: DataFrame, tallies: DataFrame) -> DataFrame:
     return chosen.select(*_EVENT, "member.*")
 
 
-def silver_cast_members(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def silver_cast_members(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
     """Store each event's members a row each, straight from the pages, for casts too large for one list."""
-    lake = Lake.at(spark, root)
-    entries = materialize(cast_entries(tables.pages(spark, data_dir, EVENTS, OVERFLOW)))
+    pages = tables.pages(spark, data_dir, EVENTS, OVERFLOW, snapshot=snapshot)
+    entries = materialize(cast_entries(pages.where(in_dataset(OVERFLOW) | has_usual_name(EVENTS))))
     members = members_in_force(entries, merge_tallies(entry_tallies(entries)))
-    lake.write_snapshots(CAST_MEMBERS, members, derived_from=entries)
-    return lake.read(CAST_MEMBERS)
+    return Lake.at(spark, root).replace(CAST_MEMBERS, members, snapshot, derived_from=entries)

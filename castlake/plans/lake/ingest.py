@@ -1,31 +1,35 @@
 """Putting fetched pages into the landing layer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from castlake.operators.snapshots import at_snapshot
 from castlake.sources import files, landing, tables
 from castlake.sources.catalogue import Dataset
 from castlake.sources.lake import Lake
 
 
-def land(lake: Lake, data_dir: str, *datasets: Dataset, snapshot: int | None = None) -> list[int]:
+def land(
+    lake: Lake, data_dir: str, *datasets: Dataset, snapshot: int | None = None, only: Column | None = None
+) -> list[int]:
     """Store the input pages of some datasets and one snapshot, by default all, and return the snapshots stored."""
     if files.absolute_uri(lake.spark, data_dir) == files.absolute_uri(lake.spark, lake.root):
         # The input is this lake itself, so the pages are already in place.
         landed = [found for found in landing.landed_snapshots(lake, *datasets) if snapshot in (None, found)]
     else:
-        pages = tables.pages(lake.spark, data_dir, *datasets)
-        landed = landing.store_pages(lake, pages if snapshot is None else at_snapshot(pages, snapshot))
-    if snapshot is not None and not landed:
+        pages = tables.pages(lake.spark, data_dir, *datasets, snapshot=snapshot)
+        landed = landing.store_pages(lake, pages if only is None else pages.where(only))
+    if snapshot is not None and not landed and tables.pages(lake.spark, data_dir, snapshot=snapshot).isEmpty():
         raise LookupError(f"The input has no snapshot {snapshot}.")
-    return landed
+    return landed if snapshot is None else [snapshot]
 
 
-def land_raw_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def land_raw_pages(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
     """Store every page verbatim as a file, and list the stored files with their checksums.
 
     Broken and empty pages are kept too, so that any later table can be rebuilt from what was really received.
+    Only pages with a plain name are taken, as no other can be stored under its own.
     """
     lake = Lake.at(spark, root)
-    land(lake, data_dir)
-    return landing.stored_files(lake, tables.pages(spark, data_dir))
+    land(lake, data_dir, snapshot=snapshot, only=landing.has_plain_name())
+    return landing.stored_files(lake, tables.pages(spark, data_dir, snapshot=snapshot).where(landing.has_plain_name()))

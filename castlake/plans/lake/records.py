@@ -45,15 +45,13 @@ def whole_records(character_pages: DataFrame) -> DataFrame:
     return pages.records(source, _WHOLE_RECORD).withColumns({**derived, "thumbnail": parts})
 
 
-def compact(lake: Lake, character_pages: DataFrame) -> DataFrame:
-    """Store the pages' whole records by snapshot, and return the stored table.
+def compact(lake: Lake, character_pages: DataFrame, snapshot: int | None = None) -> DataFrame:
+    """Store the pages' whole records by snapshot, and return one snapshot of the stored table, or else all.
 
     A task reads hundreds of pages and writes one file for each snapshot among them, so no shuffle is needed.
     """
     records = whole_records(character_pages)
-    table = Table("silver/character_records", records.schema.toDDL())
-    lake.write_snapshots(table, records)
-    return lake.read(table)
+    return lake.replace(Table("silver/character_records", records.schema.toDDL()), records, snapshot)
 
 
 def resource_links(character_pages: DataFrame) -> DataFrame:
@@ -79,9 +77,11 @@ def resource_links(character_pages: DataFrame) -> DataFrame:
     return records.select("uploaded_at", F.col("id").alias("character_id"), all_links)
 
 
-def compact_character_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def compact_character_records(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
     """Compact the many small character pages into one table, and return its identifying columns."""
-    stored = compact(Lake.at(spark, root), tables.pages(spark, data_dir, CHARACTERS))
+    stored = compact(Lake.at(spark, root), tables.pages(spark, data_dir, CHARACTERS, snapshot=snapshot), snapshot)
     return stored.select(
         "uploaded_at", "file_name", "position", "id", "name", "modified_at", "thumbnail_url", "detail_url"
     )

@@ -1,8 +1,3 @@
-WITH {{records}}
-SELECT uploaded_at, event_id, character_name, character_id
-FROM inline_members
-ANTI JOIN overflow_members USING (uploaded_at, event_id)
-UNION ALL
-SELECT uploaded_at, event_id, character_name, character_id
-FROM overflow_members
-SEMI JOIN inline_members USING (uploaded_at, event_id)
+WITH {{silver}}
+SELECT uploaded_at, id AS event_id, unnest(characters, recursive := true)
+FROM (SELECT DISTINCT uploaded_at, id, characters FROM silver_events)

@@ -67,6 +67,11 @@ def unique_events(events: DataFrame) -> DataFrame:
     return rows.select("uploaded_at", "id", "title", "description", characters, "start_at", "end_at", "copies")
 
 
+def deduplicate(lake: Lake, events: DataFrame, snapshot: int | None = None) -> DataFrame:
+    """Store the unique events of one snapshot, or else of all in `events`, and return them as stored."""
+    return lake.replace(UNIQUE_EVENTS, unique_events(events), snapshot)
+
+
 def _merge_copies(events: DataFrame) -> DataFrame:
     """Reduce each event's rows to one. Texts and members go separately, or a text would be copied per member."""
     texts = greatest_row(events, _EVENT, _EVENT_TEXTS, F.count("*").alias("copies"))
@@ -92,16 +97,18 @@ def inflated_days(events: DataFrame) -> DataFrame:
     return per_member.where(F.col("extra_entries") > 0)
 
 
-def event_date_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def event_date_validation(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
     """Quarantine the events whose interval can't be trusted, and report every date problem."""
-    return validate_dates(Lake.at(spark, root), tables.silver_events(spark, data_dir))
+    return validate_dates(Lake.at(spark, root), tables.silver_events(spark, data_dir, snapshot=snapshot))
 
 
-def dedup_silver_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def dedup_silver_events(
+    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+) -> DataFrame:
     """Store silver events with one row per event and no doubled members, and return the table."""
-    lake = Lake.at(spark, root)
-    lake.write_snapshots(UNIQUE_EVENTS, unique_events(tables.silver_events(spark, data_dir)))
-    return lake.read(UNIQUE_EVENTS)
+    return deduplicate(Lake.at(spark, root), tables.silver_events(spark, data_dir, snapshot=snapshot), snapshot)
 
 
 def event_days_inflation(spark: SparkSession, data_dir: str) -> DataFrame:

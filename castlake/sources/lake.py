@@ -112,6 +112,16 @@ class Lake:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("uploaded_at").parquet(f"{self.root}/{table.parent}")
 
+    def replace(
+        self, table: Table, rows: DataFrame, snapshot: int | None, derived_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace one snapshot of a table, or else all that occur in `rows`, and read back that one or all."""
+        if snapshot is None:
+            self.write_snapshots(table, rows, derived_from)
+            return self.read(table)
+        self.write(table, snapshot, rows)
+        return self.read(table, [snapshot])
+
     def _is_written(self, table: Table, snapshot: int) -> bool:
         # A write that was killed leaves its task output in _temporary; one that failed leaves an empty folder.
         path = self.path(table, snapshot)

@@ -1,8 +1,8 @@
 """The landing layer: one file per fetched page at landing/<dataset>/uploaded_at=<snapshot>/<file_name>.
 
-Spark's writers cannot name their files and its readers skip empty ones, so storing and
-verifying pages are the two places where tasks open files themselves. Their task functions are
-closures over plain values, so executors need PyArrow but not this package.
+Spark's writers cannot name their files and its readers skip empty ones, so tasks store, verify
+and list pages themselves. Their task functions are closures over plain values, so executors need
+PyArrow but not this package. Characters that are unsafe in a file's name are percent-encoded.
 """
 
 import hashlib
@@ -11,16 +11,16 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.sources import files, scratch
 from castlake.sources.catalogue import DATASETS, PAGE_SCHEMA, Dataset
 from castlake.sources.lake import Lake
 
-# A name of this form cannot leave its folder.
-_STORABLE_NAME = r"^[A-Za-z0-9_]+\.json\z"
+_PLAIN_NAME = r"[A-Za-z0-9_]+\.json"
+_LONGEST_NAME = 255
 _SNAPSHOT_IN_PATH = r"/uploaded_at=(-?\d+)/[^/]+\z"
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,6 +31,11 @@ _STORED_FILE_SCHEMA = "dataset string, uploaded_at bigint, file_name string, siz
 _SPLITS_PER_TASK = 16
 
 
+def has_plain_name() -> Column:
+    """Whether `file_name` is ASCII letters, digits and underscores followed by .json."""
+    return F.col("file_name").rlike(rf"^{_PLAIN_NAME}\z")
+
+
 def store_pages(lake: Lake, pages: DataFrame) -> list[int]:
     """Write each page's body, unchanged, to a file of its own, and return the snapshots written to.
 
@@ -44,7 +49,7 @@ def store_pages(lake: Lake, pages: DataFrame) -> list[int]:
         for batch in batches:
             for folder in batch["folder"].unique():
                 system.create_dir(f"{base}/{folder}")
-            for folder, name, content in zip(batch["folder"], batch["file_name"], batch["body"]):
+            for folder, name, content in zip(batch["folder"], batch["name"], batch["body"]):
                 target = f"{base}/{folder}/{name}"
                 draft = target if uploads_are_atomic else f"{base}/{folder}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft, compression=None) as stream:
@@ -53,7 +58,7 @@ def store_pages(lake: Lake, pages: DataFrame) -> list[int]:
                     system.move(draft, target)
             yield pa.record_batch({"uploaded_at": batch["uploaded_at"].unique()})
 
-    contents = _storable(pages).select("uploaded_at", "folder", "file_name", F.col("body").cast("binary"))
+    contents = pages.select("uploaded_at", _folder(), _stored_name(), F.col("body").cast("binary"))
     written = contents.mapInArrow(store, "uploaded_at bigint").distinct().collect()
     return sorted(row.uploaded_at for row in written)
 
@@ -66,15 +71,15 @@ def stored_files(lake: Lake, pages: DataFrame) -> DataFrame:
         system, base = FileSystem.from_uri(root)
         for batch in batches:
             sizes, digests = [], []
-            for folder, name in zip(batch["folder"], batch["file_name"]):
+            for folder, name in zip(batch["folder"], batch["name"]):
                 with system.open_input_file(f"{base}/{folder}/{name}") as stream:
                     content = stream.readall()
                 sizes.append(len(content))
                 digests.append(hashlib.sha256(content).hexdigest())
-            sized = batch.drop_columns("folder").append_column("size_bytes", pa.array(sizes, pa.int64()))
+            sized = batch.drop_columns(["folder", "name"]).append_column("size_bytes", pa.array(sizes, pa.int64()))
             yield sized.append_column("sha256", pa.array(digests, pa.string()))
 
-    names = _storable(pages).select("dataset", "uploaded_at", "file_name", "folder")
+    names = pages.select("dataset", "uploaded_at", "file_name", _folder(), _stored_name())
     return names.mapInArrow(measure, _STORED_FILE_SCHEMA)
 
 
@@ -83,8 +88,10 @@ def landed_snapshots(lake: Lake, *datasets: Dataset) -> list[int]:
     return sorted({snapshot for dataset in datasets or DATASETS for snapshot in lake.snapshots_under(_parent(dataset))})
 
 
-def read_pages(lake: Lake, dataset: Dataset, snapshot: int | None = None) -> DataFrame:
-    """A dataset's JSON files of one snapshot, or else all, as a page table; no rows if none has landed.
+def read_pages(lake: Lake, dataset: Dataset, snapshot: int | None = None, pattern: str | None = None) -> DataFrame:
+    """A dataset's non-empty files of one snapshot, or else all, as a page table; no rows if none has landed.
+
+    Only names that match `pattern` count, by default the dataset's own.
 
     Files are read whole and handed to `pages.records` with a declared schema. Spark's JSON
     source would also take records from files that are not one JSON object.
@@ -94,11 +101,31 @@ def read_pages(lake: Lake, dataset: Dataset, snapshot: int | None = None) -> Dat
     if not files.exists(spark, folder):
         return scratch.empty(spark, PAGE_SCHEMA)
     reader = spark.read.format("binaryFile").schema(f"{_FILE_SCHEMA}, uploaded_at bigint")
-    contents = reader.load(folder, basePath=base, pathGlobFilter=dataset.file_pattern)
+    contents = reader.load(folder, basePath=base, pathGlobFilter=pattern or dataset.file_pattern)
     tasks = max(spark.sparkContext.defaultParallelism, contents.rdd.getNumPartitions() // _SPLITS_PER_TASK)
     return _as_pages(contents).coalesce(tasks)
 
 
+def all_pages(lake: Lake, dataset: Dataset, snapshot: int | None = None) -> DataFrame:
+    """Every page that has landed, whatever its name, and also the empty ones, which a check must not overlook."""
+    snapshots = [found for found in landed_snapshots(lake, dataset) if snapshot in (None, found)]
+    root, folder, plain_name = _landing_uri(lake), dataset.name, re.compile(_PLAIN_NAME)
+
+    def overlooked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(root)
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            for file in system.get_file_info(FileSelector(f"{base}/{folder}/uploaded_at={snapshots[number]}")):
+                is_hidden = file.base_name.startswith(("_", "."))
+                if file.is_file and (plain_name.fullmatch(file.base_name) if is_hidden else not file.size):
+                    with system.open_input_file(file.path) as stream:
+                        found = {"path": file.path, "modificationTime": file.mtime, "content": stream.readall()}
+                    yield pa.RecordBatch.from_pylist([{**found, "uploaded_at": snapshots[number]}])
+
+    schema = "path string, modificationTime timestamp, content binary, uploaded_at bigint"
+    listings = lake.spark.range(len(snapshots), numPartitions=max(len(snapshots), 1))
+    return read_pages(lake, dataset, snapshot, "*").union(_as_pages(listings.mapInArrow(overlooked, schema)))
+
+
 def stream_pages(lake: Lake, dataset: Dataset) -> DataFrame:
     """The rows of `read_pages` as a stream, which takes each file once, when it first lands."""
     reader = files.stream_reader(lake.spark, _FILE_SCHEMA).format("binaryFile")
@@ -111,8 +138,9 @@ def stream_pages(lake: Lake, dataset: Dataset) -> DataFrame:
 
 
 def _as_pages(contents: DataFrame) -> DataFrame:
+    stored_name = F.substring_index("path", "/", -1)
     return contents.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.coalesce(F.try_url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B"))), stored_name).alias("file_name"),
         "uploaded_at",
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("body"),
@@ -123,9 +151,21 @@ def _parent(dataset: Dataset) -> str:
     return f"landing/{dataset.name}"
 
 
-def _storable(pages: DataFrame) -> DataFrame:
-    folder = F.format_string("%s/uploaded_at=%d", "dataset", "uploaded_at")
-    return pages.where(F.col("file_name").rlike(_STORABLE_NAME)).withColumn("folder", folder)
+def _folder() -> Column:
+    return F.format_string("%s/uploaded_at=%d", "dataset", "uploaded_at").alias("folder")
+
+
+def _stored_name() -> Column:
+    """`file_name` in a form that stays in its folder and that readers neither hide nor take for a pattern.
+
+    A name too long for a file keeps its two ends around a digest.
+    """
+    name = F.url_encode("file_name")
+    for unsafe, escape in {r"\+": "%20", r"\*": "%2A", r"^\.": "%2E", r"^_|_\z": "%5F", r"^\z": "%"}.items():
+        name = F.regexp_replace(name, unsafe, escape)
+    name = F.when(has_plain_name(), F.col("file_name")).otherwise(name)
+    shortened = F.concat(F.substring(name, 1, 100), F.sha2(name, 256), F.substring(name, -20, 20))
+    return F.when(F.length(name) <= _LONGEST_NAME, name).otherwise(shortened).alias("name")
 
 
 def _landing_uri(lake: Lake) -> str:

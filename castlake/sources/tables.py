@@ -1,8 +1,8 @@
-"""The five input tables of the jobs.
+"""The input tables of the jobs.
 
 `data_dir` is either a folder that holds each as <table>.parquet (a file or a folder), or the root
 of a lake, whose landed files and silver tables are then read. With `streaming=True`, a table
-becomes a stream that picks up the files added to it.
+becomes a stream that picks up the files added to it. With a `snapshot`, only that one is read.
 """
 
 from collections.abc import Callable, Mapping
@@ -20,8 +20,10 @@ def silver_characters(spark: SparkSession, data_dir: str, streaming: bool = Fals
     return _silver(spark, data_dir, "silver_characters", SILVER_CHARACTERS, streaming)
 
 
-def silver_events(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    return _silver(spark, data_dir, "silver_events", SILVER_EVENTS, streaming)
+def silver_events(
+    spark: SparkSession, data_dir: str, streaming: bool = False, snapshot: int | None = None
+) -> DataFrame:
+    return _only(snapshot, _silver(spark, data_dir, "silver_events", SILVER_EVENTS, streaming))
 
 
 def silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -35,13 +37,24 @@ def per_table(report: Callable[[DataFrame], DataFrame], named_tables: Mapping[st
     return reduce(DataFrame.unionByName, parts)
 
 
-def pages(spark: SparkSession, data_dir: str, *datasets: Dataset, streaming: bool = False) -> DataFrame:
+def pages(
+    spark: SparkSession, data_dir: str, *datasets: Dataset, streaming: bool = False, snapshot: int | None = None
+) -> DataFrame:
     """The pages of some datasets, by default all, with the dataset's name in `dataset`."""
     parts = [
-        _pages(spark, data_dir, dataset, streaming).withColumn("dataset", F.lit(dataset.name))
+        _pages(spark, data_dir, dataset, streaming, snapshot).withColumn("dataset", F.lit(dataset.name))
         for dataset in datasets or DATASETS
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return _only(snapshot, reduce(DataFrame.unionByName, parts))
+
+
+def refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The further answers to page requests that were sent again. They are not among the landed pages."""
+    return _parquet(spark, data_dir, "refetched_pages", PAGE_SCHEMA, streaming=False)
+
+
+def _only(snapshot: int | None, rows: DataFrame) -> DataFrame:
+    return rows if snapshot is None else rows.where(F.col("uploaded_at") == snapshot)
 
 
 def _silver(spark: SparkSession, data_dir: str, name: str, table: Table, streaming: bool) -> DataFrame:
@@ -51,11 +64,11 @@ def _silver(spark: SparkSession, data_dir: str, name: str, table: Table, streami
     return lake.stream(table) if streaming else lake.read(table)
 
 
-def _pages(spark: SparkSession, data_dir: str, dataset: Dataset, streaming: bool) -> DataFrame:
+def _pages(spark: SparkSession, data_dir: str, dataset: Dataset, streaming: bool, snapshot: int | None) -> DataFrame:
     if not _is_in_lake(spark, data_dir, dataset.table):
         return _parquet(spark, data_dir, dataset.table, PAGE_SCHEMA, streaming)
     lake = Lake(spark, data_dir)
-    return landing.stream_pages(lake, dataset) if streaming else landing.read_pages(lake, dataset)
+    return landing.stream_pages(lake, dataset) if streaming else landing.all_pages(lake, dataset, snapshot)
 
 
 def _is_in_lake(spark: SparkSession, data_dir: str, table: str) -> bool:

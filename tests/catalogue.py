@@ -22,6 +22,7 @@ SCHEMAS = {
     "character_pages": _PAGES,
     "event_pages": _PAGES,
     "member_pages": _PAGES,
+    "refetched_pages": _PAGES,
     "silver_characters": pa.schema(
         {"id": pa.int64(), "name": pa.string(), "description": pa.string(), **_COUNTS, **_STAMPS}
     ),
@@ -30,7 +31,7 @@ SCHEMAS = {
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Store all five input tables in a folder; those not given are empty."""
+    """Store all input tables in a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table, schema in SCHEMAS.items():
         pq.write_table(pa.Table.from_pylist(rows.get(table, []), schema), folder / f"{table}.parquet")

@@ -32,11 +32,16 @@ _URLS = [None, [], "none", [{"type": "wiki", "url": "w"}, {"type": "detail", "ur
 
 
 def messy_catalogue(seed: int) -> dict[str, list[dict]]:
-    """The rows of all five input tables."""
+    """The rows of all input tables."""
     chance = _Chance(seed)
     overflowing = [*chance.sample(_EVENT_IDS[1:], 12), 999]
     return {
-        "character_pages": chance.listing("characters", chance.character_record, 4, _PAGE_SNAPSHOTS),
+        "character_pages": [
+            *chance.listing("characters", chance.character_record, 4, _PAGE_SNAPSHOTS),
+            # Two snapshots that have nothing but an oddly named page.
+            page("characters_0-retry.json", [chance.character_record()], _SILVER_SNAPSHOTS[0] - _DAY),
+            page(".notes.txt", "", _SILVER_SNAPSHOTS[0] - 2 * _DAY),
+        ],
         "event_pages": chance.listing("events", chance.event_record, 5, _PAGE_SNAPSHOTS[:-1]),
         "member_pages": [
             landed
@@ -45,6 +50,12 @@ def messy_catalogue(seed: int) -> dict[str, list[dict]]:
         ],
         "silver_characters": chance.history(_CHARACTER_IDS, chance.character_row, _SILVER_SNAPSHOTS[1:]),
         "silver_events": chance.history(_EVENT_IDS, chance.event_row, _SILVER_SNAPSHOTS[:-1]),
+        "refetched_pages": [
+            {**answer, "landed_at": answer["landed_at"] + timedelta(days=2 * attempt)}
+            for attempt in (1, 2)
+            for prefix, record in {"characters": chance.character_record, "events": chance.event_record}.items()
+            for answer in chance.listing(prefix, record, 6, [*_PAGE_SNAPSHOTS[1:3], 99])
+        ],
     }
 
 
@@ -153,6 +164,7 @@ class _Chance(Random):
         """The pages of one listing in several snapshots, with some missing and some misnamed."""
         names = {f"{prefix}_{number}.json": number for number in range(length)}
         misnamed = {f"{prefix}_retry.json": 0, f"{prefix}_01.json": 1, f"old_{prefix}_0.json": 0, f"{prefix}_0.tmp": 0}
+        misnamed |= {f"{prefix}_0-retry.json": 0, f"{prefix}_1 (copy+%41).json": 1, f"{prefix}_0.bak/é.json": 0}
         delays = [-1.5, 0, 10, 300, 600, 900.5, 7200, 7201, _DAY, _DAY + 5]
         return [
             page(name, self.body(number, make_record), snapshot, self.choice(delays))
