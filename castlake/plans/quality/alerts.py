@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.plans.fetch.health import landing_delays, page_verdicts
+from castlake.plans.fetch.paging import request_outcomes
 from castlake.plans.quality.events import date_problems
 from castlake.plans.quality.profiles import row_count_check
 from castlake.sources import tables
+from castlake.sources.catalogue import CHARACTERS, EVENTS
 
 
 class Limits(NamedTuple):
@@ -22,6 +24,8 @@ class Limits(NamedTuple):
 DEFAULT_LIMITS: Mapping[str, Limits] = {
     "bad_pages": Limits(2, 10),
     "late_pages": Limits(0, 10),
+    "missing_pages": Limits(0, 10),
+    "absent_dataset": Limits(0, 0),
     "repeated_rows": Limits(1, 5),
     "unnamed_rows": Limits(5, 20),
     "size_change": Limits(5, 20),
@@ -37,6 +41,20 @@ def landing_measures(pages: DataFrame) -> DataFrame:
     return _measures(bad, "dataset", bad_pages="pages").union(_measures(late, "dataset", late_pages="pages"))
 
 
+def completeness_measures(pages: DataFrame) -> DataFrame:
+    """Per dataset and snapshot, the signs of a fetch that died: planned pages that never landed, or no page at all."""
+    requests = request_outcomes(pages).groupBy("dataset", "uploaded_at")
+    is_missing = F.col("reason") == "missing"
+    missing = requests.agg(F.count_if(is_missing).alias("missing_pages"), F.count("*").alias("planned"))
+    # Overflow pages are due only if the events call for them, and then they are planned.
+    unseen = F.array_except(F.lit([CHARACTERS.name, EVENTS.name]), F.collect_set("dataset")).alias("unseen")
+    absent = pages.groupBy("uploaded_at").agg(unseen).withColumn("dataset", F.explode("unseen"))
+    absent = absent.withColumn("absent_dataset", F.lit(1).cast("bigint"))
+    return _measures(missing, "dataset", missing_pages="planned").union(
+        _measures(absent, "dataset", absent_dataset="absent_dataset")
+    )
+
+
 def silver_measures(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Per silver table and snapshot: its repeated, unnamed and badly dated rows, and its change in size."""
     sizes = row_count_check(silver).withColumn("size_change", F.abs(F.col("row_count") - F.col("previous_count")))
@@ -73,5 +91,5 @@ def _measures(report: DataFrame, subject: str, **wholes: str) -> DataFrame:
 
 def snapshot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings and critical alerts of each snapshot, so that one table tells whether a run needs attention."""
-    measures = landing_measures(tables.pages(spark, data_dir)).union(silver_measures(tables.silver(spark, data_dir)))
-    return alerts(measures)
+    pages, silver = tables.pages(spark, data_dir), tables.silver(spark, data_dir)
+    return alerts(landing_measures(pages).union(completeness_measures(pages)).union(silver_measures(silver)))

@@ -17,6 +17,17 @@ measures (uploaded_at, subject, measure, affected, out_of, warning, critical) AS
     FROM raw_pages
     GROUP BY uploaded_at, dataset
     UNION ALL
+    SELECT uploaded_at, dataset, 'missing_pages', count(*) FILTER (reason = 'missing'), count(*), 0, 10
+    FROM (WITH {{outcomes}} SELECT * FROM outcomes)
+    GROUP BY uploaded_at, dataset
+    UNION ALL
+    SELECT *, 'absent_dataset', 1, 1, 0, 0
+    FROM (
+        SELECT uploaded_at, unnest(['characters', 'events']) FROM raw_pages
+        EXCEPT
+        SELECT uploaded_at, dataset FROM raw_pages
+    )
+    UNION ALL
     SELECT uploaded_at, table_name, 'repeated_rows', repeated_rows, row_count, 1, 5
     FROM row_counts
     UNION ALL

@@ -52,7 +52,8 @@ def test_a_stream_resumes_from_its_folder_in_the_lake(spark, lake, inputs, tmp_p
 
 def test_only_a_critical_alert_fails_the_check(spark, tmp_path, capsys):
     pages = [page("events_0.json", [], snapshot=1), page("events_0.json", "<html>Bad gateway</html>", snapshot=2)]
-    command = ["check", "--data-dir", write_tables(tmp_path, event_pages=pages), "--snapshot"]
+    sound = [page("characters_0.json", [], snapshot) for snapshot in (1, 2)]
+    command = ["check", "--data-dir", write_tables(tmp_path, event_pages=pages, character_pages=sound), "--snapshot"]
     main([*command, "1"])
     with pytest.raises(SystemExit, match="1"):
         main([*command, "2"])
