@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from castlake.operators.joins import lookup
 from castlake.operators.snapshots import at_snapshot, beside_previous, snapshots_of
-from castlake.plans.views import by_year, has_member_id, member_entries
+from castlake.plans.views import by_year, has_member_id, member_entries, with_dates
 from castlake.sources import tables
 from castlake.sources.lake import Lake
 from castlake.sources.versioned import VersionedTable
 
+_EVENT_SCHEMA = (
+    "id bigint, checksum bigint, since bigint, replaces bigint, "
+    "start_at string, end_at string, member_ids array<string>"
+)
+
 
 def restatements(events: DataFrame) -> DataFrame:
     """The years whose set of characters differs from the snapshot before, even if its size doesn't."""
@@ -35,21 +40,19 @@ def restatements(events: DataFrame) -> DataFrame:
 class YearlyEventCounts:
     """Each character's number of events per year, kept current one snapshot at a time.
 
-    Three tables gain a version with every snapshot:
-
-    * revisions: a checksum of the dates and members of each event that is new or has changed.
-      Only these events, usually a few in a hundred, are expanded into members and years.
-    * journal: +1 or -1 where such an event starts or stops counting for a character and year.
-      Summed over all versions, it tells what each event contributes now.
+    * revisions: for each snapshot, the dates and members of the events that are new or have changed. Only these
+      events, usually a few in a hundred, are ever expanded into members by years.
+    * standing: the same for all events, stored after every `compact_every` snapshots. A snapshot is compared
+      with the last of these and the revisions since, so its cost doesn't grow with the history.
     * counts: the result. It is written last, so its version marks the snapshot as applied.
     """
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, compact_every: int = 8):
         def table(name: str, schema: str) -> VersionedTable:
             return VersionedTable(lake.spark, f"{lake.root}/history/character_years/{name}", schema)
 
-        self._revisions = table("revisions", "id bigint, checksum decimal(30, 0), uploaded_at bigint")
-        self._journal = table("journal", "event_id bigint, character_id string, event_year int, change bigint")
+        self._compact_every = compact_every
+        self._revisions, self._standing = table("revisions", _EVENT_SCHEMA), table("standing", _EVENT_SCHEMA)
         self._counts = table("counts", "character_id string, event_year int, distinct_events bigint")
 
     def read(self) -> DataFrame:
@@ -64,38 +67,46 @@ class YearlyEventCounts:
                 applied = snapshot
 
     def _apply(self, events: DataFrame, snapshot: int, applied: int | None) -> None:
-        revised = self._revisions.commit(_revised_events(events, self._revisions.read_up_to(applied)), snapshot)
-        changes = self._journal.commit(_changes(events, revised, self._journal.read_up_to(applied)), snapshot)
+        compacted = self._standing.versions_up_to(applied)[-1:]
+        recent = [version for version in self._revisions.versions_up_to(applied) if [version] > compacted]
+        stored = self._standing.read_versions(compacted).union(self._revisions.read_versions(recent))
+
+        revised = self._revisions.commit(_revised_events(events, stored), snapshot)
+        replaced = revised.select("id", F.col("replaces").alias("since"))
+        superseded = lookup(stored, replaced, ["id", "since"], "left_semi")
+        if len(recent) + 1 >= self._compact_every:
+            known = stored.union(revised)
+            self._standing.commit(lookup(known, _newest(known), ["id", "since"], "left_semi"), snapshot)
         counts = (
             self.read()
-            .union(changes.select("character_id", "event_year", "change"))
+            .union(_contributions(revised, 1))
+            .union(_contributions(superseded, -1))
             .groupBy("character_id", "event_year")
             .agg(F.sum("distinct_events").alias("distinct_events"))
         )
         self._counts.commit(counts.where(F.col("distinct_events") > 0), snapshot)
 
 
-def _revised_events(events: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The events of a snapshot whose checksum differs from the last one stored."""
+def _newest(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("id").agg(F.max("since").alias("since"), F.max_by("checksum", "since").alias("known"))
+
+
+def _revised_events(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of a snapshot's events whose checksum differs from the stored one, and the snapshot each `replaces`."""
     row_hash = F.xxhash64("start_at", "end_at", "characters.character_id").cast("decimal(20, 0)")
-    stated = events.groupBy("id", "uploaded_at").agg(F.sum(row_hash).alias("checksum"))
-    known = revisions.groupBy("id").agg(F.max_by("checksum", "uploaded_at").alias("checksum"))
-    return stated.join(known, ["id", "checksum"], "left_anti")
-
-
-def _changes(events: DataFrame, revised: DataFrame, journal: DataFrame) -> DataFrame:
-    """What the revised events contribute now, less what they have contributed so far."""
-    fact = ["event_id", "character_id", "event_year"]
-    entries = member_entries(lookup(events, revised.select("id"), ["id"], "left_semi")).where(has_member_id())
-    stated = by_year(entries).select(*fact, F.lit(1).alias("stated"))
-    superseded = lookup(journal, revised.select(F.col("id").alias("event_id")), ["event_id"], "left_semi")
-    change = F.zeroifnull(F.max("stated")) - F.zeroifnull(F.sum("change"))
-    return (
-        stated.unionByName(superseded, allowMissingColumns=True)
-        .groupBy(*fact)
-        .agg(change.alias("change"))
-        .where(F.col("change") != 0)
-    )
+    stated = events.groupBy("id").agg(F.xxhash64(F.sum(row_hash)).alias("checksum"))
+    compared = stated.join(_newest(stored).withColumnRenamed("since", "replaces"), "id", "left")
+    changed = lookup(events, compared.where(~F.col("checksum").eqNullSafe(F.col("known"))), ["id"])
+    member_ids = F.array_distinct("characters.character_id").alias("member_ids")
+    since = F.col("uploaded_at").alias("since")
+    return changed.select("id", "checksum", since, "replaces", "start_at", "end_at", member_ids)
+
+
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """`sign` once for each event, member and year of some stored rows."""
+    entries = with_dates(rows).withColumn("character_id", F.explode("member_ids")).where(has_member_id())
+    facts = by_year(entries).select("id", "character_id", "event_year").distinct()
+    return facts.select("character_id", "event_year", F.lit(sign))
 
 
 def yearly_count_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

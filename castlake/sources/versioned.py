@@ -27,6 +27,9 @@ class VersionedTable:
         """The committed versions, ascending."""
         return [version for version in self._begun() if self.is_committed(version)]
 
+    def versions_up_to(self, last: int | None) -> list[int]:
+        return [version for version in self.versions() if last is not None and version <= last]
+
     def latest_version(self) -> int | None:
         return next(filter(self.is_committed, reversed(self._begun())), None)
 
@@ -40,7 +43,7 @@ class VersionedTable:
 
     def read_up_to(self, last: int | None) -> DataFrame:
         """The rows of all versions up to one, for a table whose versions are additions; none without one."""
-        return self.read_versions([version for version in self.versions() if last is not None and version <= last])
+        return self.read_versions(self.versions_up_to(last))
 
     def read_versions(self, versions: list[int]) -> DataFrame:
         if not versions:

@@ -50,8 +50,8 @@ class EventCasts(StreamJob):
 class CharactersPerYear(StreamJob):
     """Counts, exactly, the distinct characters and events ever listed for each year.
 
-    The state has one small entry per year and id, spread over all partitions. A batch adds to
-    the stored counts only the entries that it is the first to see.
+    The pairs of year and id seen so far are a stored table, so executors keep no state. A batch adds
+    the pairs that the table lacks, under its own number, and the counts grow by just those.
     """
 
     arrival = "uploaded_at"
@@ -67,25 +67,29 @@ class CharactersPerYear(StreamJob):
         sums = [F.sum(count).alias(count) for count in ("distinct_characters", "distinct_events")]
         return self._upsert_table("counts", schema, lambda rows: rows.groupBy("event_year").agg(*sums))
 
+    @property
+    def _seen(self) -> UpsertTable:
+        schema = "event_year int, is_event boolean, id string, batch bigint"
+        return self._upsert_table("seen", schema, lambda rows: rows)
+
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         # The event's own id goes first, followed by its members'.
         ids = F.array_prepend("member_ids", F.col("id").cast("string"))
         sightings = by_year(with_dates(stream.where(F.array_size("member_ids") > 0))).select(
-            "event_year", F.posexplode(ids).alias("position", "id"), F.current_timestamp().alias("batch_time")
+            "event_year", F.posexplode(ids).alias("position", "id")
         )
-        # Unlike dropDuplicates, an aggregate thins out a hot id's rows before the shuffle. A batch
-        # has one time, kept when it is replayed, so an entry with a single time is new in this one.
-        seen = (
-            sightings.where(F.col("id").isNotNull())
-            .groupBy("event_year", (F.col("position") == 0).alias("is_event"), "id")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
-        additions = seen.where("is_new").select(
+        pairs = sightings.select("event_year", (F.col("position") == 0).alias("is_event"), "id").dropna()
+        return pairs.writeStream.foreachBatch(self._count_new)
+
+    def _count_new(self, pairs: DataFrame, batch_id: int) -> None:
+        unseen = pairs.distinct().join(self._seen.read(), pairs.columns, "left_anti")
+        self._seen.upsert(unseen.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        additions = self._seen.log.read_versions([batch_id]).where(F.col("batch") == batch_id).select(
             "event_year",
             (~F.col("is_event")).cast("bigint").alias("distinct_characters"),
             F.col("is_event").cast("bigint").alias("distinct_events"),
         )
-        return additions.writeStream.outputMode("update").foreachBatch(self._counts.upsert)
+        self._counts.upsert(additions, batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()
