@@ -54,20 +54,32 @@ def date_changes(events: DataFrame) -> DataFrame:
     return compared.withColumn("kind", kind).dropna(subset=["previous_at", "kind"])
 
 
-def cut_casts(events: DataFrame, inline_limit: int = INLINE_LIMIT) -> DataFrame:
-    """The snapshots in which an event has just the inline number of members, while another shows more.
+def cut_casts(events: DataFrame, inline_limit: int = INLINE_LIMIT, ordinary_change: int = 2) -> DataFrame:
+    """The snapshots in which an event has just the inline number of members, with the `evidence` that it was cut.
 
-    A shorter list cannot have been cut, and is not looked at.
+    That size is compared with the last other size before it and the first after it. It is a `dip` if both are
+    larger, else a `drop` or a `jump` if one of them is larger by more than `ordinary_change`. A size counts
+    list positions, divided by the number of times that repeated rows have multiplied every one of them.
     """
-    sizes = (
-        member_entries(events.where(F.array_size("characters") >= inline_limit))
-        .groupBy("uploaded_at", "event_id")
-        .agg(F.count_distinct(F.struct("character_id", "character_name")).alias("members"))
+    suspects = events.where(F.array_size("characters") >= inline_limit).select("id").distinct()
+    entries = member_entries(lookup(events, suspects, ["id"], "left_semi"))
+    repeats = entries.groupBy("uploaded_at", "event_id", "character_id", "character_name").count()
+    sizes = repeats.groupBy("uploaded_at", "event_id").agg(F.expr("sum(count) div min(count)").alias("members"))
+
+    history, other_size = Window.partitionBy("event_id"), F.nullif("members", F.lit(inline_limit))
+    before, after = (
+        F.last(other_size, ignorenulls=True).over(history.orderBy(order)) - inline_limit
+        for order in (F.asc("uploaded_at"), F.desc("uploaded_at"))
     )
-    fullest = F.max(F.struct("members", "uploaded_at")).over(Window.partitionBy("event_id"))
+    evidence = (
+        F.when((before > 0) & (after > 0), "dip")
+        .when(before > ordinary_change, "drop")
+        .when(after > ordinary_change, "jump")
+    )
+    fullest = F.max(F.struct("members", "uploaded_at")).over(history)
     return (
-        sizes.withColumns({"full_members": fullest["members"], "full_at": fullest["uploaded_at"]})
-        .where((F.col("members") == inline_limit) & (F.col("full_members") > inline_limit))
+        sizes.withColumns({"full_members": fullest["members"], "full_at": fullest["uploaded_at"], "evidence": evidence})
+        .where((F.col("members") == inline_limit) & F.col("evidence").isNotNull())
         .drop("members")
     )
 

@@ -1,14 +1,15 @@
 """How characters rank by their counts, and how ranks and counts move over time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.functions.dates import SECONDS_PER_DAY
-from castlake.operators.ranking import ordered_scan, row_numbers, top_k
-from castlake.operators.snapshots import as_of, beside_previous
+from castlake.operators.ranking import ordered_scan, top_k
+from castlake.operators.snapshots import as_of, beside_previous, with_calendar
 from castlake.plans.views import comic_counts
 from castlake.sources import tables
 from castlake.sources.catalogue import COUNTS
+from castlake.sources.scratch import materialize
 
 # 2024-04-13 09:20 UTC, as an epoch second.
 DEFAULT_MOMENT = 1_713_000_000
@@ -23,15 +24,30 @@ def leaders_by_count(characters: DataFrame, k: int) -> DataFrame:
     return placed.select("metric", "place", "uploaded_at", "id", "name", "value")
 
 
+def contender_places(counts: DataFrame, size: int) -> DataFrame:
+    """The true `place` in each snapshot of the ids that are among the top `size` in it or in one next to it.
+
+    No snapshot is sorted. Each row finds its gap among the snapshot's at most 3 * `size` contenders, and
+    a contender's place is the number of rows in the gaps up to its own.
+    """
+    leading = with_calendar(top_k(counts, size, [F.desc("comics"), "id"], per=["uploaded_at"]), counts)
+    wanted = leading.select(F.explode(F.array("previous_at", "uploaded_at", "next_at")).alias("uploaded_at"), "id")
+    ranked = counts.withColumn("standing", F.struct(F.bitwise_not("comics").alias("descending"), "id"))
+    contenders = ranked.join(F.broadcast(wanted), ["uploaded_at", "id"], "left_semi").groupBy("uploaded_at")
+    ladders = F.broadcast(materialize(contenders.agg(F.sort_array(F.collect_list("standing")).alias("ladder"))))
+
+    in_reach = ranked.join(ladders, "uploaded_at").where(F.col("standing") <= F.element_at("ladder", -1))
+    gap = F.size(F.filter("ladder", lambda contender: contender < F.col("standing"))).alias("gap")
+    place = F.sum("count").over(Window.partitionBy("uploaded_at").orderBy("gap"))
+    gaps = in_reach.groupBy("uploaded_at", gap).count().withColumn("place", place)
+    return gaps.join(ladders, "uploaded_at").select("uploaded_at", F.get("ladder", "gap")["id"].alias("id"), "place")
+
+
 def rank_moves(characters: DataFrame, size: int = 100) -> DataFrame:
     """The ids among the top `size` by comics in a snapshot or the one before, with their true places in both."""
-    counts = comic_counts(characters).withColumn("descending", F.bitwise_not("comics"))
-    places = row_numbers(counts, ["uploaded_at"], ["descending", "id"], "place").select("uploaded_at", "id", "place")
     place, previous_place, is_current = F.col("place"), F.col("previous_place"), F.col("is_current")
-    # At most `size` ids per snapshot ever lead, so the other places need not be lined up.
-    contenders = F.broadcast(places.where(place <= size).select("id"))
     paired = (
-        beside_previous(places.join(contenders, "id", "left_semi"), characters)
+        beside_previous(contender_places(comic_counts(characters), size), characters)
         .groupBy("uploaded_at", "id")
         .agg(F.max(F.when(is_current, place)).alias("place"), F.max(F.when(~is_current, place)).alias("previous_place"))
     )

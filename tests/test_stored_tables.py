@@ -66,17 +66,34 @@ def test_yearly_counts_go_on_after_a_stop_from_their_last_version_alone(spark, l
     assert files_under(lake.root) == stored
 
 
-def test_a_cast_is_truncated_only_at_exactly_the_inline_limit(spark, tmp_path):
+def test_yearly_counts_need_nothing_from_before_their_last_compaction(spark, lake, messy_dir):
+    given, counts = tables.silver_events(spark, messy_dir), years.YearlyEventCounts(lake, compact_every=2)
+    counts.catch_up(given.where(F.col("uploaded_at") <= snapshots_of(given)[1]))
+    for old_file in Path(lake.root, "history/character_years/revisions").rglob("*.parquet"):
+        old_file.write_text("made unreadable for the test")
+    counts.catch_up(given)
+    assert_rows(counts.read(), definition(messy_dir, "incremental_character_years"))
+
+
+def test_a_cast_is_truncated_only_at_the_inline_limit_and_with_evidence(spark, tmp_path):
     def cast(size: int) -> list[str]:
         return [str(member) for member in range(size)]
 
-    casts = {1: [cast(30), cast(20) * 2, cast(30)], 2: [cast(20), cast(20), None], 3: [cast(21), cast(19), cast(25)]}
+    casts = {
+        1: [cast(30), cast(20) * 2, cast(30)],
+        2: [cast(20), cast(20), None],
+        3: [cast(21), cast(19), cast(25)],
+        4: [cast(20), cast(20), cast(21)],
+        5: [cast(47), [*cast(19), "0"], None],
+        6: [cast(20), cast(47), cast(47)],
+    }
     history = [
         event_row(event_id, members, snapshot=snapshot)
         for event_id, versions in casts.items()
         for snapshot, members in enumerate(versions, start=1)
     ]
-    assert_rows(truncated_casts(spark, write_tables(tmp_path, silver_events=history)), [(2, 1, 30, 3)])
+    expected = [(2, 1, 30, 3, "dip"), (2, 5, 47, 1, "drop"), (1, 6, 47, 3, "jump")]
+    assert_rows(truncated_casts(spark, write_tables(tmp_path, silver_events=history)), expected)
 
 
 def test_an_alert_needs_more_than_its_limit(spark):
