@@ -1,15 +1,15 @@
 """Suggesting members that an event's list may lack.
 
-A member's affinity to a regular partner is that partner's share of all its regular
-co-appearances. A candidate scores the highest affinity that any present member has to it, or
-its share of all memberships if that is higher.
+Affinities flow from members to their events and on to each event's headliners, its most used
+members, weighted by one over the cast's size. That takes a few rows per membership, so a huge
+cast is never paired up. A candidate scores the highest share of any present member's affinity,
+or its share of all memberships if that is higher.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.operators.joins import lookup
-from castlake.operators.overlap import both_ways, frequent_pairs
 from castlake.operators.ranking import ordered_scan, row_numbers, top_k
 from castlake.plans.network.graph import cast_graph
 from castlake.sources import tables
@@ -17,16 +17,23 @@ from castlake.sources.scratch import materialize
 
 # A ranking is joined in blocks of this many entries, so that a cast fetches only the part it needs.
 _RANKS_PER_BLOCK = 32
+# Weights are whole multiples of one over this, so that their sums don't depend on partitioning.
+_WEIGHT_STEPS = 2**20
 
 
 def _block(rank: Column) -> Column:
     return F.floor((rank - 1) / _RANKS_PER_BLOCK)
 
 
-def learn_affinities(casts: DataFrame) -> DataFrame:
+def learn_affinities(casts: DataFrame, headliners: int = 32) -> DataFrame:
     """Each `item`'s `candidate`s with their `score` and `rank`. The null item ranks everyone by popularity."""
-    partners = both_ways(frequent_pairs(casts, 2)).toDF("item", "candidate", "weight")
     everyone = casts.groupBy(F.col("item").alias("candidate")).agg(F.count("*").alias("weight"))
+    billed = lookup(casts.withColumnRenamed("item", "candidate"), everyone, ["candidate"])
+    leads = top_k(billed, headliners, [F.desc("weight"), "candidate"], per=["group"])
+    shares = casts.groupBy("group").agg(F.ceil(_WEIGHT_STEPS / F.count("*")).alias("weight"))
+    bills = leads.groupBy("group").agg(F.collect_list("candidate").alias("bill")).join(shares, "group")
+    passed = lookup(casts, bills, ["group"]).select("item", F.explode("bill").alias("candidate"), "weight")
+    partners = passed.where("item != candidate").groupBy("item", "candidate").agg(F.sum("weight").alias("weight"))
     weights = partners.unionByName(everyone, allowMissingColumns=True).withColumn("descending", -F.col("weight"))
     ranked = ordered_scan(
         weights, ["item"], ["descending", "candidate"], running={"rank": F.lit(1)}, overall={"total": F.col("weight")}

@@ -1,22 +1,26 @@
-"""Themes in event descriptions, by online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""Themes in event descriptions, by spherical k-means over weighted words (Dhillon and Modha, 2001).
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+The model is a table with a row per word, and each pass joins it to the descriptions. No word is left
+out for being rare or common, and only sums by theme ever leave the cluster.
+"""
+
+from itertools import combinations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castlake.operators.joins import lookup
+from castlake.operators.ranking import top_k
 from castlake.plans.views import current_rows
-from castlake.session import shuffle_partitions
 from castlake.sources import tables
-from castlake.sources.scratch import materialize_measured
-
-# The model holds one weight per theme and word and is sent to every executor, so this bounds its size.
-MAX_VOCABULARY = 2**18
+from castlake.sources.scratch import materialize, materialize_measured, release
 
 _MARKUP = r"</?[A-Za-z][^<>]*>|&#?\w+;"
 _WORD = r"\p{L}[\p{L}\p{M}]+"
-_TAG_TYPES = {"topic": "int", "weight": "double", "top_words": "array<string>"}
+
+# Starting with this many clusters per theme gives small themes a chance to get one.
+_CLUSTERS_PER_THEME = 3
 
 
 def description_words(events: DataFrame) -> DataFrame:
@@ -27,56 +31,96 @@ def description_words(events: DataFrame) -> DataFrame:
     return current_rows(events).groupBy(F.col("id").alias("event_id")).agg(words.alias("words"))
 
 
-def telling_words(documents: DataFrame, max_documents: float) -> list[str]:
-    """The words in at least two and at most `max_documents` documents, commonest first.
+def weighted_words(documents: DataFrame, described: int) -> DataFrame:
+    """The `weight` of each `word` of each `event_id`, scaled so that a description is a unit vector.
+
+    A word weighs less the more descriptions have it, which takes the place of a stop-word list in any
+    language. One that is in all of them, or in only one, likens none to another and weighs nothing.
+    """
+    words = documents.select("event_id", F.explode("words").alias("word"))
+    weight = F.log(described / F.col("count")) * (1 - 1 / F.col("count"))
+    telling = words.groupBy("word").count().select("word", weight.alias("weight")).where(F.col("weight") > 0)
+    weighted = lookup(words, telling, ["word"])
+    lengths = weighted.groupBy("event_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    return lookup(weighted, lengths, ["event_id"]).selectExpr("event_id", "word", "weight / length as weight")
+
+
+def themes(events: DataFrame, k: int = 10, typical_words: int = 8, passes: int = 5, final_passes: int = 2) -> DataFrame:
+    """Per current event: its main `topic`, its likeness to that topic as `weight`, and the topic's `top_words`.
 
-    The upper limit takes the place of a stop-word list, in any language.
+    All three are null for an event whose description has no word of any weight. For `passes` passes the
+    events sort themselves into more clusters than themes. These are merged into `k`, which `final_passes` refine.
     """
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    kept = counts.where(F.col("count").between(2, max_documents)).orderBy(F.desc("count"), "word")
-    return [row.word for row in kept.take(MAX_VOCABULARY)]
+    documents, corpus = materialize_measured(description_words(events), described=F.count_if(F.size("words") > 0))
+    words, clusters = materialize(weighted_words(documents, corpus["described"])), _CLUSTERS_PER_THEME * k
+    tags = documents.select("event_id", F.pmod(F.xxhash64("event_id"), F.lit(clusters)).alias("topic"))
+    for _ in range(passes):
+        tags = _reassigned(words, tags, clusters)
+    merged_into = _merged(_centres(words, tags, clusters), clusters, k)
+    tags = tags.withColumn("topic", F.get(F.lit(merged_into), F.col("topic").cast("int")))
+    for _ in range(final_passes):
+        tags = _reassigned(words, tags, k)
+
+    shares = _centres(words, tags, k).select("word", F.posexplode("sums").alias("topic", "share")).where("share > 0")
+    typical = top_k(shares, typical_words, [F.desc("share"), "word"], per=["topic"]).groupBy("topic")
+    names = typical.agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words"))
+    tagged = documents.join(tags, "event_id", "left").join(F.broadcast(names), "topic", "left")
+    return tagged.select("event_id", "topic", "weight", "top_words")
+
+
+def _tagged(words: DataFrame, tags: DataFrame) -> DataFrame:
+    return lookup(words, tags.select("event_id", "topic"), ["event_id"])
+
+
+def _per_topic(template: str, topics: int) -> Column:
+    """An array of an SQL expression for each topic, whose number stands at {topic}."""
+    return F.expr(f"array({', '.join(template.format(topic=topic) for topic in range(topics))})")
+
+
+def _centres(words: DataFrame, tags: DataFrame, topics: int) -> DataFrame:
+    """Per `word`, the `sums` of its weights in each topic's descriptions."""
+    sums = _per_topic("sum(if(topic = {topic}, weight, 0))", topics)
+    return _tagged(words, tags).groupBy("word").agg(sums.alias("sums"))
 
 
-def themes(events: DataFrame, k: int = 10, typical_words: int = 8, passes: int = 12, seed: int = 1) -> DataFrame:
-    """Per current event: its main `topic`, that topic's `weight` in it, and the topic's `top_words`.
+def _reassigned(words: DataFrame, tags: DataFrame, topics: int) -> DataFrame:
+    """Give each event the topic with whose centre it has the largest cosine, and release the old tags.
 
-    All three are null for an event whose description has no telling word.
+    An event is left out of its own topic's centre, or its rare words would hold it wherever it started.
     """
-    # Inference costs far more per byte than a scan, so small partitions must not be coalesced.
-    spread = description_words(events).repartition(shuffle_partitions(events.sparkSession), F.xxhash64("event_id"))
-    documents, corpus = materialize_measured(spread, described=F.count_if(F.size("words") > 0))
-    # A word that is typical of one theme cannot be in many more documents than the theme itself.
-    vocabulary = telling_words(documents, max(2, 1.5 * corpus["described"] / k))
-    if not vocabulary:
-        return documents.select("event_id", *(F.lit(None).cast(kind).alias(name) for name, kind in _TAG_TYPES.items()))
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
-    model = _fit(vectors, k, passes, seed)
-    topics = sorted(model.describeTopics(typical_words).collect())
-    top_words = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in topics])
-    return (
-        model.transform(vectors)
-        .withColumn("mix", vector_to_array("topicDistribution"))
-        .withColumn("weight", F.nullifzero(F.array_max("mix")))
-        .withColumn("topic", (F.array_position("mix", F.col("weight")) - 1).cast("int"))
-        .select("event_id", "topic", "weight", F.get(top_words, "topic").alias("top_words"))
-    )
-
-
-def _fit(vectors: DataFrame, k: int, passes: int, seed: int) -> LDAModel:
-    allocation = LDA(
-        k=k,
-        seed=seed,
-        maxIter=passes,
-        # Every pass reads every document, so the first can replace the random start outright.
-        subsamplingRate=1.0,
-        learningOffset=1e-3,
-        # Descriptions are short; without fairly strong priors, themes latch on to chance words.
-        topicConcentration=1.0,
-        docConcentration=[0.3],
-        optimizeDocConcentration=False,
-    )
-    return allocation.fit(vectors)
+    squares = {f"square_{topic}": F.expr(f"sum(pow(sums[{topic}], 2))") for topic in range(topics)}
+    centres, found = materialize_measured(_centres(words, tags, topics), **squares)
+    products = _per_topic("sum(weight * sums[{topic}])", topics).alias("products")
+    compared = lookup(_tagged(words, tags), centres, ["word"]).groupBy("event_id", "topic").agg(products)
+
+    def likeness(product: Column, topic: Column) -> Column:
+        own = (topic == F.col("topic")).cast("int")
+        square = F.get(F.lit(np.array([found[name] or 0.0 for name in squares])), topic) - own * (2 * product - 1)
+        cosine = (product - own) / F.sqrt(F.greatest(square, F.lit(1e-6)))
+        return F.struct(cosine.alias("weight"), topic.alias("topic"))
+
+    best = compared.select("event_id", F.array_max(F.transform("products", likeness)).alias("best"))
+    following = materialize(best.select("event_id", "best.topic", "best.weight"))
+    release(centres, tags)
+    return following
+
+
+def _merged(centres: DataFrame, clusters: int, k: int) -> list[int]:
+    """For each cluster its theme, from joining again and again the two whose union loses least likeness."""
+    products = _per_topic("sum(share * sums[{topic}])", clusters)
+    gram = np.zeros((clusters, clusters))
+    rows = centres.select("sums", F.posexplode("sums").alias("topic", "share")).where("share > 0")
+    for topic, row in rows.groupBy("topic").agg(products).collect():
+        gram[topic] = row
+
+    def coherence(group: tuple[int, ...]) -> float:
+        return np.sqrt(gram[np.ix_(group, group)].sum())
+
+    groups = [(cluster,) for cluster in range(clusters)]
+    while len(groups) > k:
+        pair = min(combinations(groups, 2), key=lambda two: sum(map(coherence, two)) - coherence(two[0] + two[1]))
+        groups = [group for group in groups if group not in pair] + [pair[0] + pair[1]]
+    return [next(theme for theme, group in enumerate(groups) if cluster in group) for cluster in range(clusters)]
 
 
 def event_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """The models: accuracy on held-out data against simple baselines, and blindness to that data."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import islice, product
 from random import Random
 from statistics import median
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -185,3 +187,39 @@ def test_planted_themes_are_recovered(spark, tmp_path):
 
     assert [tuple(tagged[-number])[1:] for number in (1, 2, 3)] == [(None, None, None)] * 3
     assert all({word[:3] for word in tagged[number].top_words} == {stems[number % 3]} for number in range(300))
+
+
+def test_a_dominant_theme_and_one_in_the_rarest_words_of_a_huge_vocabulary_are_found(spark, tmp_path):
+    chance = Random(9)
+    fillers = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 270_000)]
+    planted = ["sea"] * 4000 + ["war"] * 3000 + ["sky"] * 3000
+    words = [[f"{stem}x{letter}" for letter in chance.sample(ascii_lowercase, 20)] for stem in planted]
+    for filler in fillers:
+        for description in chance.sample(words, 4):
+            description.append(filler)
+    # Each of these words is in only three descriptions.
+    rare = [[f"rare{word}" for place, word in enumerate(fillers[:60]) if (place + own) % 6 < 3] for own in range(6)]
+    described = [event_row(number, [], description=" ".join(own)) for number, own in enumerate(words + rare)]
+
+    tagged = topics.themes(tables.silver_events(spark, write_tables(tmp_path, silver_events=described)), k=4)
+
+    in_order = sorted(rows(tagged.select("event_id", "topic")))
+    found = Counter(zip(planted + ["rare"] * 6, (topic for _, topic in in_order)))
+    main_pairs = dict(found.most_common(4))
+    assert len({theme for theme, _ in main_pairs}) == len({topic for _, topic in main_pairs}) == 4
+    assert sum(main_pairs.values()) == len(described)
+
+
+def test_no_theme_of_the_sample_is_tiny_or_takes_over(spark, large_dir):
+    sizes = Counter(row.topic for row in topics.event_topics(spark, large_dir).dropna().collect())
+    assert len(sizes) == 10
+    assert 0.01 < min(sizes.values()) / sizes.total() < max(sizes.values()) / sizes.total() < 0.25
+
+
+def test_suggestions_learn_from_every_member_of_a_giant_cast_without_pairing_it_up(spark):
+    giant = {f"{number:05}" for number in range(20_000)}
+    graph = memberships(spark, {1: giant, 2: giant})
+    affinities = suggestions.learn_affinities(graph).dropna()
+    assert affinities.select("item").distinct().count() == len(giant)
+    assert affinities.count() <= 32 * len(giant)
+    assert_rows(suggestions.evaluate_suggestions(graph).select("event_id", "hit"), [(1, True), (2, True)])
