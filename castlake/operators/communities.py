@@ -1,73 +1,84 @@
-"""Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
+"""Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-from pyspark.sql import DataFrame
+The network links every two items of a group of n with the weight 1 / (n - 1), but those links are
+never built. Labels pass from items to groups and back, at a few rows per membership.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.operators.components import compose_labels
 from castlake.operators.joins import lookup
-from castlake.operators.overlap import both_ways
-from castlake.sources.scratch import materialize, materialize_measured
+from castlake.operators.ranking import top_k
+from castlake.sources.scratch import materialize, materialize_measured, release
+
+# Weights are whole multiples of one over this. They add up exactly, so the result doesn't depend on partitioning.
+_WEIGHT_STEPS = 2**20
 
 
-def modularity_communities(edges: DataFrame, sweeps_per_level: int = 3, settled_share: float = 0.01) -> DataFrame:
-    """A community `label` for every `node` of a graph given as `a`, `b` and an integer `weight`.
+def modularity_communities(memberships: DataFrame, nominees: int = 16) -> DataFrame:
+    """A community `label` for every `item`, as `node`, of a stored table of distinct `group` and `item` pairs.
 
-    Nodes move to the neighbouring community that raises modularity most. After a few sweeps the
-    communities become the nodes of a smaller graph, and so on until the nodes that still want
-    to move are at most `settled_share` of the original ones. Integer weights add up exactly, so
-    the result does not depend on partitioning.
+    Each group nominates the communities that are most concentrated in it, and each node moves to the
+    nominee that raises modularity most. After two such sweeps the communities become the nodes of a smaller
+    network, without the groups that now lie within one. This goes on until no node moves.
     """
-    arcs = materialize(both_ways(edges).select("a", "b", "weight").toDF("node", "other", "weight"))
-    nodes, graph = materialize_measured(
-        arcs.groupBy("node").agg(F.sum("weight").alias("strength")), nodes=F.count("*"), weight=F.sum("strength")
+    sizes = memberships.groupBy("group").agg((F.count("*") - 1).alias("partners")).where(F.col("partners") > 0)
+    weighted = lookup(memberships, sizes.withColumn("unit", F.ceil(_WEIGHT_STEPS / F.col("partners"))), ["group"])
+    seats = materialize(weighted.withColumnRenamed("item", "node").withColumn("seats", F.lit(1)))
+    nodes, network = materialize_measured(
+        seats.groupBy("node").agg(F.sum(F.col("unit") * F.col("partners")).alias("strength")), weight=F.sum("strength")
     )
-    levels, size = [], graph["nodes"]
-    while True:
-        state = nodes.withColumn("label", F.col("node"))
-        for sweep in range(sweeps_per_level):
-            moved = _sweep(arcs, state, graph["weight"], downhill=sweep % 2 == 0)
-            state, wishes = materialize_measured(moved, restless=F.count_if("restless"))
-            if wishes["restless"] <= settled_share * graph["nodes"]:
-                return compose_labels([*levels, state.select("node", "label")])
+    levels = [memberships.select(F.col("item").alias("node"), F.col("item").alias("label")).distinct()]
+    has_moved = F.count_if(F.col("label") != F.col("node"))
+    while network["weight"]:
+        sweep = partial(_sweep, seats, network["weight"], nominees)
+        halfway = materialize(sweep(nodes.withColumn("label", F.col("node")), upwards=True))
+        state, found = materialize_measured(sweep(halfway, upwards=False), moved=has_moved)
+        if not found["moved"]:
+            release(halfway, state, seats)
+            break
         levels.append(state.select("node", "label"))
-        merged = state.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength"))
-        nodes, coarse = materialize_measured(merged, nodes=F.count("*"))
-        if coarse["nodes"] == size:
-            return compose_labels(levels)
-        arcs, size = materialize(_between_communities(arcs, levels[-1])), coarse["nodes"]
+        nodes = state.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength"))
+        finer, seats = seats, materialize(_between_communities(seats, levels[-1]))
+        release(halfway, finer)
+    return compose_labels(levels)
 
 
-def _sweep(arcs: DataFrame, state: DataFrame, total_weight: int, downhill: bool) -> DataFrame:
-    """Let all nodes move at once, but only one way along a fixed order of labels, so that none swap.
+def _sweep(seats: DataFrame, total_weight: int, nominees: int, state: DataFrame, upwards: bool) -> DataFrame:
+    """Let all nodes move at once, but only to larger communities or only to smaller ones, so that none swap.
 
-    A node's `tie` to a `target` community is the weight of its arcs into it, and a community's
-    `volume` is the summed strength of its nodes.
+    A node has a seat in a group for each of its items there. Its `tie` to a `target` community is the weight of its
+    links into it, and a community's `volume` is the summed strength of its nodes. Nodes without groups are settled
+    and drop out.
     """
-    state = state.select("node", "strength", "label")
-    neighbours = lookup(arcs, state.select("node", "label").toDF("other", "target"), ["other"])
-    ties = (
-        neighbours.select("node", "target", "weight")
-        .union(state.select("node", "label", F.lit(0)))
-        .groupBy("node", "target")
-        .agg(F.sum("weight").alias("tie"))
-    )
-    volumes = state.groupBy(F.col("label").alias("target")).agg(F.sum("strength").alias("volume"))
-
-    strength, at_home = F.col("strength"), F.col("target") == F.col("label")
-    others_volume = F.col("volume") - F.when(at_home, strength).otherwise(0)
-    gain = F.col("tie") - strength * (others_volume / total_weight)
-    options = lookup(lookup(ties, volumes, ["target"]), state, ["node"])
-    choices = options.groupBy(*state.columns).agg(F.max_by("target", F.struct(gain, at_home, "target")).alias("best"))
-    may_move = (F.xxhash64("best") < F.xxhash64("label")) == downhill
-    return choices.select(
-        "node",
-        "strength",
-        F.when(may_move, F.col("best")).otherwise(F.col("label")).alias("label"),
-        (F.col("best") != F.col("label")).alias("restless"),
-    )
+    volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
+    seated = lookup(seats, lookup(state, volumes, ["label"]), ["node"])
+    parties = seated.groupBy("group", "label", "volume").agg(F.sum("seats").alias("party"))
+    leading = top_k(parties, nominees, [(F.col("party") / F.col("volume")).desc(), _standing().desc()], per=["group"])
+    offers = leading.select("group", "party", _standing().alias("target"))
+
+    at_home = F.col("target.label") == F.col("label")
+    home = lookup(seated, parties.drop("volume"), ["group", "label"])
+    home = home.withColumns({"party": F.col("party") - F.col("seats"), "target": _standing()})
+    links = lookup(seated, offers, ["group"]).where(~at_home).unionByName(home)
+    node = ["node", "strength", "label", "volume"]
+    ties = links.groupBy(*node, "target").agg(F.sum(F.col("seats") * F.col("party") * F.col("unit")).alias("tie"))
+
+    others_volume = F.col("target.volume") - F.when(at_home, F.col("strength")).otherwise(0)
+    gain = F.col("tie") - F.col("strength") * (others_volume / total_weight)
+    choices = ties.groupBy(*node).agg(F.max_by("target", F.struct(gain, at_home, "target")).alias("best"))
+    label = F.when((F.col("best") > _standing()) == upwards, F.col("best.label")).otherwise(F.col("label"))
+    return choices.select("node", "strength", label.alias("label"))
+
+
+def _standing() -> Column:
+    """Orders communities by volume, and equal ones at random."""
+    return F.struct("volume", F.xxhash64("label").alias("draw"), "label")
 
 
-def _between_communities(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = lookup(lookup(arcs, labels, ["node"]), labels.toDF("other", "other_label"), ["other"])
-    crossing = labelled.where(F.col("label") != F.col("other_label"))
-    return crossing.groupBy("label", "other_label").agg(F.sum("weight")).toDF("node", "other", "weight")
+def _between_communities(seats: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = lookup(seats, labels, ["node"]).groupBy("group", F.col("label").alias("node"), "partners", "unit")
+    return labelled.agg(F.sum("seats").alias("seats")).where(F.col("seats") <= F.col("partners"))

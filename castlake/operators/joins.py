@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.session import shuffle_partitions
-from castlake.sources.scratch import materialize
+from castlake.sources.scratch import materialize, materialize_measured, release
 
 TILE_ROWS = 1024
+SLICE_ROWS = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,3 +53,39 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 
     tiles = spread(left, "_line", "_column").hint("merge").join(spread(right, "_column", "_line"), tile)
     return tiles.drop("_line", "_column")
+
+
+class Resident:
+    """A stored table that is partitioned by `key` once, so that repeated joins move only their other side.
+
+    A key of over `slice_rows` rows is cut into slices that lie apart, and the other side's row for it goes to each.
+    The partitions are cached within a `with` block; a lost one is rebuilt from the stored table.
+    """
+
+    def __init__(self, table: DataFrame, key: str, slice_rows: int = SLICE_ROWS):
+        self._key = key
+        sizes = table.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+        self._crowded, self._found = materialize_measured(sizes.where(F.col("_slices") > 1), keys=F.count("*"))
+        own_slice = F.pmod(F.xxhash64(*table.columns), F.col("_slices"))
+        sliced = self._sliced(table, own_slice).repartition(shuffle_partitions(table.sparkSession), key, "_slice")
+        self._rows = sliced.sortWithinPartitions(key, "_slice")
+
+    def __enter__(self) -> "Resident":
+        self._rows.persist().count()
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._rows.unpersist()
+        release(self._crowded)
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """Inner join to a table with at most one row for each key."""
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._rows.join(self._sliced(other, every_slice), [self._key, "_slice"]).drop("_slice")
+
+    def _sliced(self, rows: DataFrame, slices: Column) -> DataFrame:
+        if self._found["keys"]:
+            sized = lookup(rows, self._crowded, [self._key], "left").fillna(1, "_slices")
+        else:
+            sized = rows.withColumn("_slices", F.lit(1).cast("bigint"))
+        return sized.withColumn("_slice", slices).drop("_slices")

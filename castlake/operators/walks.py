@@ -2,20 +2,18 @@
 
 `memberships` is a stored table of distinct `group` and `item` pairs. Each step passes values
 from items to groups and back, so it costs one row per membership, however large a group is.
-The state after each step is written to shared storage.
+Searches and walks partition the memberships once in each direction and move only their state,
+which is written to shared storage after each step.
 """
 
 from functools import reduce
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlake.operators.joins import lookup
-from castlake.sources.scratch import materialize, materialize_measured
-
-# Most items lie within a few hops. Dropping them at these depths lets the rest be searched in a small table.
-_PRUNING_DEPTHS = (4, 16, 64, 256)
+from castlake.operators.joins import Resident, lookup
+from castlake.sources.scratch import materialize_measured, release
 
 
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -23,18 +21,16 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     nobody = F.lit(None).cast(memberships.schema["item"].dataType)
     frontier = lookup(memberships, sources, ["item"], "left_semi").select("item", nobody.alias("via")).distinct()
     levels = []
-    for hops in count():
-        frontier, found = materialize_measured(frontier, items=F.count("*"))
-        levels.append(frontier.select("item", F.lit(hops).alias("hops"), "via"))
-        if not found["items"]:
-            return reduce(DataFrame.union, levels)
-        if hops in _PRUNING_DEPTHS:
-            memberships = materialize(lookup(memberships, _items_of(levels[:-1]), ["item"], "left_anti"))
-        departures = lookup(memberships, frontier.select("item"), ["item"], "left_semi")
-        entered = departures.groupBy("group").agg(F.min("item").alias("via"))
-        reached = lookup(memberships, entered, ["group"]).groupBy("item").agg(F.min("via").alias("via"))
-        # Links go both ways, so a neighbour that was seen before is in one of the last two levels.
-        frontier = reached.join(_items_of(levels[-2:]), "item", "left_anti")
+    with Resident(memberships, "item") as by_item, Resident(memberships, "group") as by_group:
+        for hops in count():
+            frontier, found = materialize_measured(frontier, items=F.count("*"))
+            levels.append(frontier.select("item", F.lit(hops).alias("hops"), "via"))
+            if not found["items"]:
+                return reduce(DataFrame.union, levels)
+            entered = by_item.join(frontier.select("item")).groupBy("group").agg(F.min("item").alias("via"))
+            reached = by_group.join(entered).groupBy("item").agg(F.min("via").alias("via"))
+            # Links go both ways, so a neighbour that was seen before is in one of the last two levels.
+            frontier = reached.join(_items_of(levels[-2:]), "item", "left_anti")
 
 
 def _items_of(levels: list[DataFrame]) -> DataFrame:
@@ -45,20 +41,24 @@ def dense_core(memberships: DataFrame, min_groups: int, min_items: int) -> DataF
     """The items of the largest part in which each item has `min_groups` groups and each group `min_items` items.
 
     Returns `core_groups` and `all_groups` per item. Thin items and groups are peeled off until
-    none is left; a step stores only the surviving items.
+    none is left; each step reads only the memberships that survived the one before.
     """
 
     def frequent(rows: DataFrame, column: str, least: int) -> DataFrame:
         return rows.groupBy(column).count().where(F.col("count") >= least)
 
-    regulars, size = materialize_measured(frequent(memberships, "item", min_groups), items=F.count("*"))
-    core, previous_size = regulars, None
-    while size != previous_size:
-        groups = frequent(lookup(memberships, core.select("item"), ["item"], "left_semi"), "group", min_items)
-        items = frequent(lookup(memberships, groups.select("group"), ["group"], "left_semi"), "item", min_groups)
-        previous_size = size
-        core, size = materialize_measured(items, items=F.count("*"))
-    return core.toDF("item", "core_groups").join(regulars.toDF("item", "all_groups"), "item")
+    def peeled(rows: DataFrame, column: str, least: int) -> DataFrame:
+        return lookup(rows, frequent(rows, column, least).select(column), [column], "left_semi")
+
+    core, previous_size = memberships.select("group", "item"), None
+    for column, least in cycle([("item", min_groups), ("group", min_items)]):
+        rest, size = materialize_measured(peeled(core, column, least), memberships=F.count("*"))
+        release(core)
+        if size == previous_size:
+            break
+        core, previous_size = rest, size
+    regulars = frequent(memberships, "item", min_groups).toDF("item", "all_groups")
+    return frequent(rest, "item", min_groups).toDF("item", "core_groups").join(regulars, "item")
 
 
 def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -80,24 +80,28 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0
     state = degrees.withColumns({"guess": by_degree, "earlier": by_degree})
 
     stride, radius, momentum = 2 / (2 - damping), damping / (2 - damping), 1.0
-    for step in count():
-        arrivals = _walk_once(memberships, state.select("item", (guess / groups).alias("share")))
-        scores = arrivals.select("item", (jump + damping * F.col("share")).alias("score"))
-        state, per_group = materialize_measured(
-            state.join(scores, "item"),
-            largest_change=F.max(F.abs(score - guess) / groups),
-            least_score=F.min(score / groups),
-        )
-        # A step averages the scores per group count, so no error per group count can exceed this.
-        error = per_group["largest_change"] * damping / (1 - damping)
-        if error <= tolerance * (per_group["least_score"] - error):
-            return state.select("item", "groups", "score")
-        improved = earlier + momentum * (guess + stride * (score - guess) - earlier)
-        state = state.select("item", "groups", improved.alias("guess"), guess.alias("earlier"))
-        momentum = 1 / (1 - radius**2 * (momentum / 4 if step else 1 / 2))
-
-
-def _walk_once(memberships: DataFrame, shares: DataFrame) -> DataFrame:
+    stored = []
+    with Resident(memberships, "item") as by_item, Resident(memberships, "group") as by_group:
+        for step in count():
+            arrivals = walk_once(by_item, by_group, state.select("item", (guess / groups).alias("share")))
+            scores = arrivals.select("item", (jump + damping * F.col("share")).alias("score"))
+            state, per_group = materialize_measured(
+                state.join(scores, "item"),
+                largest_change=F.max(F.abs(score - guess) / groups),
+                least_score=F.min(score / groups),
+            )
+            release(*stored)
+            stored = [state]
+            # A step averages the scores per group count, so no error per group count can exceed this.
+            error = per_group["largest_change"] * damping / (1 - damping)
+            if error <= tolerance * (per_group["least_score"] - error):
+                return state.select("item", "groups", "score")
+            improved = earlier + momentum * (guess + stride * (score - guess) - earlier)
+            state = state.select("item", "groups", improved.alias("guess"), guess.alias("earlier"))
+            momentum = 1 / (1 - radius**2 * (momentum / 4 if step else 1 / 2))
+
+
+def walk_once(by_item: Resident, by_group: Resident, shares: DataFrame) -> DataFrame:
     """What each item receives if each gives its `share` to all its groups, and these divide it among their items."""
-    payouts = lookup(memberships, shares, ["item"]).groupBy("group").agg(F.avg("share").alias("share"))
-    return lookup(memberships, payouts, ["group"]).groupBy("item").agg(F.sum("share").alias("share"))
+    payouts = by_item.join(shares).groupBy("group").agg(F.avg("share").alias("share"))
+    return by_group.join(payouts).groupBy("item").agg(F.sum("share").alias("share"))

@@ -1,51 +1,25 @@
 """The shape of the network: its separate parts, communities, distances, centre and core."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castlake.operators.communities import modularity_communities
 from castlake.operators.components import connected_components, name_by_smallest
-from castlake.operators.joins import lookup
 from castlake.operators.walks import dense_core, hops_from, pagerank
 from castlake.plans.network.graph import cast_graph, most_published
-from castlake.plans.network.partners import regular_pairs
 from castlake.plans.views import current_casts
 from castlake.sources import tables
 from castlake.sources.scratch import materialize
 
-# Similarities become whole numbers from 1 to this.
-_WEIGHT_STEPS = 10_000
-
 
 def communities(casts: DataFrame) -> DataFrame:
     """Every member's `community`, named by its smallest member, and `community_size`.
 
-    Communities are found among regular partners. Weighting pairs by Jaccard similarity keeps a
-    character who is in every other event from pulling everyone into one. Members without a
-    regular partner then join the community that most dominates one of their events.
+    An event ties its members the more loosely the more there are, so a giant crossover merges nobody.
     """
-    weight = F.ceil(F.col("jaccard") * _WEIGHT_STEPS)
-    edges = regular_pairs(casts).select("character_a", "character_b", weight).toDF("a", "b", "weight")
-    regulars = materialize(modularity_communities(edges))
-    labels = materialize(regulars.unionByName(_place_guests(casts, regulars)))
+    labels = materialize(modularity_communities(casts))
     return name_by_smallest(labels, "community").withColumnRenamed("node", "character_id")
 
 
-def _place_guests(casts: DataFrame, regulars: DataFrame) -> DataFrame:
-    """A `label` for each `node` that has none, voted for by the regulars in its events."""
-    members = lookup(casts.toDF("group", "node"), regulars, ["node"], "left")
-    # An event without regulars offers the id of one of its members, with no votes.
-    ballots = members.groupBy("group", F.coalesce("label", "node").alias("choice")).agg(
-        F.count("label").alias("votes"), F.count("*").alias("members")
-    )
-    winners = ballots.groupBy("group").agg(
-        F.max_by("choice", F.struct("votes", "choice")).alias("choice"),
-        (F.max("votes") / F.sum("members")).alias("dominance"),
-    )
-    guests = lookup(members.where(F.col("label").isNull()), winners, ["group"])
-    return guests.groupBy("node").agg(F.max_by("choice", F.struct("dominance", "choice")).alias("label"))
-
-
 def separation(casts: DataFrame, source: DataFrame) -> DataFrame:
     """Every member's `hops` from the source and the member it is reached `via`; both null if out of reach."""
     reached = hops_from(casts, source.select("item"))

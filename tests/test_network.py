@@ -108,3 +108,19 @@ def test_communities_recover_teams_despite_a_hub_and_crossovers(spark):
     assert [{community[member] for member in team} for team in teams] == [{team[0]} for team in teams]
     assert (community["guest"], community["alone"]) == ("a0", "alone")
     assert {name: size for _, name, size in found} == Counter(community.values())
+
+
+def test_a_clique_stays_whole_beside_many_pairs_and_a_giant_cast_is_not_paired_up(spark):
+    clique, giant = {f"c{number:02}" for number in range(20)}, {f"g{number:05}" for number in range(20_000)}
+    casts = [clique, giant, *({f"p{number}", f"q{number}"} for number in range(2000))] * 2
+    found = structure.communities(memberships(spark, dict(enumerate(casts))))
+    expected = [("c00", 20), ("g00000", 20_000), *((f"p{number}", 2) for number in range(2000))]
+    assert_rows(found.drop("character_id").distinct(), expected)
+
+
+def test_communities_have_high_modularity(spark, large_dir):
+    community = {member: name for member, name, _ in rows(structure.character_communities(spark, large_dir))}
+    parties = [Counter(map(community.get, cast)) for cast in current_casts(large_dir).values() if len(cast) > 1]
+    inside = sum(size * (size - 1) / (party.total() - 1) for party in parties for size in party.values())
+    volumes = Counter(name for party in parties for name in party.elements())
+    assert inside / volumes.total() - sum((volume / volumes.total()) ** 2 for volume in volumes.values()) > 0.48

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlake.operators.joins import lookup
+from castlake.operators.joins import Resident, lookup
 from castlake.operators.overlap import frequent_pairs
 from castlake.operators.ranking import row_numbers
+from castlake.operators.walks import walk_once
 from castlake.plans.fetch import paging
 from castlake.plans.history import standings
 from castlake.plans.lake import gold, members, silver
@@ -116,3 +117,26 @@ def test_yearly_counts_read_neither_texts_nor_member_names(spark, sample_dir, pl
 def test_a_pinned_snapshot_is_filtered_in_the_scan(spark, sample_dir, plan):
     steps = plan(standings.pinned_snapshot_leaders(spark, sample_dir))
     assert re.search(r"PushedFilters: .*EqualTo\(uploaded_at", steps)
+
+
+def test_a_walk_moves_only_its_state_and_spreads_the_hub(spark, skewed):
+    def shuffled_rows(node) -> list[int]:
+        """The rows that each exchange of a finished plan wrote."""
+        name, children = node.nodeName(), node.children()
+        below = [node.plan()] if name.endswith("QueryStage") else [children.apply(n) for n in range(children.size())]
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+        return own + [written for child in below for written in shuffled_rows(child)]
+
+    graph = skewed.select((F.col("key") % 100).alias("item"), F.pmod("value", F.lit(500)).alias("group"))
+    shares = spark.range(100).select(F.col("id").alias("item"), F.lit(1.0).alias("share"))
+    with settings(spark, AS_IF_HUGE), Resident(graph, "item", 500) as by_item, Resident(graph, "group") as by_group:
+        step = walk_once(by_item, by_group, shares)
+        assert sum(row.share for row in step.collect()) == 100_000
+        assert 0 < max(shuffled_rows(step._jdf.queryExecution().executedPlan().executedPlan())) <= 16 * 500
+        assert largest_task_share(by_item.join(shares)) < 0.15
+
+
+@pytest.mark.parametrize("job", [paging.listing_page_plan, paging.overflow_page_plan, paging.landing_completeness])
+def test_a_daily_check_filters_its_snapshot_in_the_scan(spark, sample_dir, plan, job):
+    scans = re.findall(r"PushedFilters: .*", plan(job(spark, sample_dir, snapshot=7)))
+    assert scans and all("EqualTo(uploaded_at,7)" in scan for scan in scans)
