@@ -50,6 +50,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     labels are broadcast, so no text is shuffled.
     """
     known = labels.select(doc_id(), (F.col(label).cast("int") > 0).alias("label")).dropna()
-    agreed = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    # Thinning the labels first keeps the final draw, which one task makes, small.
+    n_ids = known.agg(F.approx_count_distinct("doc_id")).first()[0]
+    thinned = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(n_ids, 1))) < 2 * max_rows)
+    agreed = thinned.groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return spread(documents.select(doc_id(), text_bytes())).join(F.broadcast(drawn), "doc_id")

@@ -84,8 +84,7 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     """Archive the pages in `folder`, by default in working storage, and return the captures read back from it."""
     folder = folder or temporary_folder(spark, "archives")
     archives.write_archives(read_table(spark, data_dir, "pages"), folder)
-    captures = archives.capture_history(spark, folder)
-    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return archives.capture_history(spark, folder).drop("url", "filename", "offset", "length")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
