@@ -40,7 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document with its token ids, their checksum, and its sequence and offset."""
     pieces = packing.cut_pieces(docs, tokenizer_path())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
