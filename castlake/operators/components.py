@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.operators.joins import lookup
-from castlake.sources.scratch import materialize, materialize_measured
+from castlake.sources.scratch import materialize, materialize_measured, release
 
 # Keeping the priorities for a few steps lets a merged hub absorb all its neighbours at once.
 _STEPS_PER_DRAW = 4
@@ -21,9 +21,10 @@ def connected_components(memberships: DataFrame, group: str, item: str) -> DataF
     centres = memberships.groupBy("group").agg(_first_by_priority("node", 0).alias("other"))
     edges = lookup(memberships, centres, ["group"])
 
-    merges = []
+    merges, steps = [], []
     while True:
         edges, found = materialize_measured(_simple_edges(edges), edges=F.count("*"))
+        steps.append(edges)
         if not found["edges"]:
             break
         # Both ends of an edge are candidates for both, so a node can also stay as it is.
@@ -36,6 +37,7 @@ def connected_components(memberships: DataFrame, group: str, item: str) -> DataF
 
     unmerged = memberships.select("node", F.col("node").alias("label")).distinct()
     labels = materialize(compose_labels([unmerged, *merges]))
+    release(memberships, *steps)
     return name_by_smallest(labels, "component").withColumnRenamed("node", item)
 
 

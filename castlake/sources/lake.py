@@ -43,10 +43,10 @@ class Lake:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Lake":
-        """The lake at `root`. A job that was given none gets an empty one in working storage."""
+        """The lake at `root`. A job that was given none gets an empty one until the application ends."""
         if root is None:
-            root = scratch.new_folder(spark, "lake")
-            logger.info("No root was given; storing tables under %s.", root)
+            root = scratch.temporary_folder(spark, "lake")
+            logger.info("No root was given; keeping tables under %s until the application ends.", root)
         return cls(spark, root)
 
     def snapshot_folder(self, parent: str, snapshot: int) -> str:

@@ -29,14 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 def temporary_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared one, to be removed when the application ends."""
-    path = new_folder(spark, label)
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     system, made = files.resolve(spark, path)
     system.mkdirs(made)
     system.deleteOnExit(made)

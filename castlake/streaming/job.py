@@ -21,7 +21,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or scratch.new_folder(spark, "stream")
+        self.folder = folder or scratch.temporary_folder(spark, "stream")
 
     def source(self, data_dir: str, streaming: bool) -> DataFrame:
         """The job's input, from the tables in a folder."""

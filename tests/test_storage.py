@@ -3,6 +3,7 @@
 import hashlib
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -127,3 +128,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_only_a_working_table_itself_can_be_released(spark):
+    stored = scratch.materialize(spark.range(3))
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    scratch.release(stored.select("id"), spark.read.parquet(str(folder)))
+    assert stored.count() == 3
+    scratch.release(stored, stored)
+    assert not folder.exists()
