@@ -111,10 +111,24 @@ def map_segments(
     return map_batches(rows, apply, schema)
 
 
-def wide_row(**fields: pa.Array | np.ndarray) -> pa.RecordBatch:
+def cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the stretches between neighbouring bounds, as binary cells, without copying them."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def joined(cells: pa.Array, dtype: type = np.uint8) -> np.ndarray:
+    """The contents of binary cells, none of them null, as one array. This undoes `cut`."""
+    whole = pa.ListArray.from_arrays([0, len(cells)], cells.cast(pa.binary()))
+    return numbers_in(pc.binary_join(whole, b"")[0], dtype)
+
+
+def wide_row(**fields: int | pa.Array | np.ndarray) -> pa.RecordBatch:
     """One row that holds each Arrow array as a list and each NumPy array as its bytes."""
 
-    def cell(values: pa.Array | np.ndarray) -> pa.Array:
+    def cell(values: int | pa.Array | np.ndarray) -> pa.Array:
+        if isinstance(values, int):
+            return pa.array([values])
         if isinstance(values, np.ndarray):
             return pa.array([values.tobytes()], pa.binary())
         return pa.ListArray.from_arrays([0, len(values)], values)

@@ -12,32 +12,38 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.llm import batches
 from castlake.llm.attention import Network, Shape, window_batches
-from castlake.llm.batches import bounds_of, each_row, numbers_in, ranges, wide_row
+from castlake.llm.batches import bounds_of, cut, each_row, joined, numbers_in, ranges, wide_row
 from castlake.llm.corpus import doc_id, spread, text_bytes
 from castlake.llm.subwords import subwords
-from castlake.llm.words import BETWEEN_SPACES, split_words
+from castlake.llm.words import BETWEEN_SPACES, split_words, word_offsets
+from castlake.session import shuffle_partitions
 from castlake.sources.scratch import materialize_measured
 
 SYNCHRONISATIONS = 3
 LEARNING_RATE = 0.2
 
-# `words` has each word's place in `terms`, and `pieces` has the terms' subword ids, cut by `piece_bounds`.
-# The counts are those in the segment's training documents.
+# `terms` has the distinct words, each after a space, and `words` has each word's place among them. `pieces` has
+# the terms' subword ids, cut by `piece_bounds`. The counts are those in the segment's training documents.
 _SEGMENT_SCHEMA = (
     "doc_id array<long>, training array<boolean>, n_words array<long>, words binary, "
-    "terms array<binary>, term_counts array<int>, pieces binary, piece_bounds binary, "
+    "n_terms long, terms binary, term_counts binary, pieces binary, piece_bounds binary, "
     "subword_ids array<long>, subword_counts array<long>"
 )
 _BASELINE_SCHEMA = (
     "segment long, n_terms long, doc_id array<long>, training array<boolean>, n_words array<long>, "
     "n_known array<long>, log_counts array<double>"
 )
+_SCORE_SCHEMA = "segment long, place int, n_subwords long, score double"
+_QUESTION_SCHEMA = "bucket long, asking long, slots binary, terms binary, counts binary"
+_ANSWER_SCHEMA = "asking long, slots binary, counts binary, n_terms long"
+_BUCKET_TERMS = 2**17
 _BATCH_TOKENS = 16_384
 _MIN_STEPS = 48
 
@@ -81,26 +87,24 @@ def score_documents(segments: DataFrame, network: Network) -> DataFrame:
     """Per document: the network's log10 probability of its `n_subwords` ids as `score`, and its word baseline."""
     shared = segments.sparkSession.sparkContext.broadcast(network)
     tokens = segments.select("segment", "n_words", "words", "pieces", "piece_bounds")
-    scores = batches.map_batches(tokens, partial(_scores, shared), "segment long, place int, n_subwords long, score double")
+    scores = batches.map_batches(tokens, partial(_scores, shared), _SCORE_SCHEMA)
     return word_baseline(segments).join(scores, ["segment", "place"]).drop("segment", "place")
 
 
-def word_baseline(segments: DataFrame) -> DataFrame:
+def word_baseline(segments: DataFrame, bucket_terms: int = _BUCKET_TERMS) -> DataFrame:
     """Per document: `n_tokens`, the `n_known` ones seen in training, and their add-one unigram `base_score`.
 
-    Each segment asks for each of its words once, so the commonest word is no heavier than the number
-    of segments, and the vocabulary never leaves the cluster.
+    The vocabulary is hashed into buckets of about `bucket_terms` entries and never leaves the cluster. Each
+    segment sends a bucket its own counts, in one row, and gets the corpus's back. So even the commonest
+    word weighs no more than the number of segments.
     """
-    terms = segments.select("segment", F.posexplode(F.arrays_zip("terms", "term_counts")).alias("slot", "entry"))
-    same_term = Window.partitionBy("terms")
-    counts = terms.select("segment", "slot", "entry.*").select(
-        F.col("segment").alias("asking"),
-        "slot",
-        F.sum("term_counts").over(same_term).alias("count"),
-        (F.col("segment") == F.min("segment").over(same_term)).alias("is_first"),
-    )
+    entries = segments.agg(F.zeroifnull(F.sum("n_terms"))).first()[0]
+    buckets = max(entries // bucket_terms, shuffle_partitions(segments.sparkSession))
+    terms = segments.select("segment", "terms", "term_counts")
+    questions = batches.map_batches(terms, partial(_ask_buckets, buckets), _QUESTION_SCHEMA)
+    answers = questions.groupBy("bucket").applyInArrow(_answer_segments, _ANSWER_SCHEMA)
     texts = segments.select("segment", "doc_id", "training", "n_words", "words").groupBy("segment")
-    summed = texts.cogroup(counts.where(F.col("count") > 0).groupBy("asking")).applyInArrow(_sum_counts, _BASELINE_SCHEMA)
+    summed = texts.cogroup(answers.groupBy("asking")).applyInArrow(_sum_counts, _BASELINE_SCHEMA)
 
     per_document = F.posexplode(F.arrays_zip("doc_id", "training", "n_words", "n_known", "log_counts"))
     stored, found = materialize_measured(
@@ -129,8 +133,7 @@ def _encode_segment(tokenizer: str, rows: pa.RecordBatch) -> pa.RecordBatch:
     terms, slots = words.encoded()
     training = rows["training"].to_numpy(zero_copy_only=False)
     term_counts = np.bincount(slots[np.repeat(training, words.lengths)], minlength=len(terms))
-    spelled = vocabulary.of_words(terms)
-    pieces, piece_bounds = spelled.values.to_numpy(), spelled.offsets.to_numpy()
+    pieces, piece_bounds = vocabulary.of_texts(terms)
     counts = np.bincount(pieces, np.repeat(term_counts, np.diff(piece_bounds))).astype(np.int64)
     used = np.flatnonzero(counts)
     return wide_row(
@@ -138,8 +141,9 @@ def _encode_segment(tokenizer: str, rows: pa.RecordBatch) -> pa.RecordBatch:
         training=rows["training"],
         n_words=pa.array(words.lengths),
         words=slots,
-        terms=terms,
-        term_counts=pa.array(term_counts, pa.int32()),
+        n_terms=len(terms),
+        terms=joined(terms),
+        term_counts=term_counts.astype(np.int32),
         pieces=pieces,
         piece_bounds=piece_bounds,
         # The end token takes the id after the tokenizer's last.
@@ -187,17 +191,54 @@ def _scores(shared: Broadcast, segments: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch(columns, ["segment", "place", "n_subwords", "score"])
 
 
-def _sum_counts(texts: pa.Table, counts: pa.Table) -> pa.Table:
+def _ask_buckets(buckets: int, segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for segment in each_row(segments):
+        spelled = numbers_in(segment["terms"], np.uint8)
+        offsets = word_offsets(spelled)
+        bucket = _term_hashes(spelled, offsets) % buckets
+        slots = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable").astype(np.int32)
+        sizes = np.bincount(bucket)
+        asked = np.flatnonzero(sizes)
+        bounds = bounds_of(sizes[asked])
+        parcels = {
+            "slots": cut(slots, bounds),
+            "terms": cut(joined(cut(spelled, offsets).take(slots)), bounds_of(np.diff(offsets)[slots])[bounds]),
+            "counts": cut(numbers_in(segment["term_counts"])[slots], bounds),
+        }
+        yield pa.record_batch({"bucket": asked, "asking": np.full(len(asked), segment["segment"].as_py()), **parcels})
+
+
+def _term_hashes(spelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Tabulation hashes: the sum of a random number for each pair of neighbouring bytes in a word."""
+    table = np.random.default_rng(0).integers(2**32, size=2**16, dtype=np.uint32)
+    pairs = spelled.astype(np.uint16) << 8 | np.roll(spelled, -1)
+    return np.add.reduceat(table.take(pairs), offsets[:-1], dtype=np.uint32)
+
+
+def _answer_segments(questions: pa.Table) -> pa.Table:
+    """Give each segment the corpus counts of its words in one bucket. The first answer also counts the known words."""
+    spelled = joined(questions["terms"].combine_chunks())
+    terms = cut(spelled, word_offsets(spelled)).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(terms, joined(questions["counts"].combine_chunks(), np.int32)).astype(np.int64)
+    bounds = bounds_of(pc.binary_length(questions["slots"]).to_numpy() // np.dtype(np.int32).itemsize)
+    n_terms = np.pad([np.count_nonzero(totals)], (0, len(questions) - 1))
+    columns = [questions["asking"], questions["slots"], cut(totals[terms], bounds), n_terms]
+    return pa.table(columns, ["asking", "slots", "counts", "n_terms"])
+
+
+def _sum_counts(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Add up the corpus counts of one segment's words by document."""
     (segment,) = each_row(texts.to_batches())
-    words, n_words = numbers_in(segment["words"]), segment["n_words"].values.to_numpy()
-    log_counts = np.zeros(words.max(initial=0) + 1)
-    log_counts[counts["slot"].to_numpy()] = np.log10(counts["count"].to_numpy() + 1)
-    owners, per_word = np.repeat(np.arange(len(n_words)), n_words), log_counts[words]
+    n_words = segment["n_words"].values.to_numpy()
+    slots = joined(answers["slots"].combine_chunks(), np.int32)
+    log_counts = np.zeros(len(slots))
+    log_counts[slots] = np.log10(joined(answers["counts"].combine_chunks(), np.int64) + 1)
+    owners, per_word = np.repeat(np.arange(len(n_words)), n_words), log_counts[numbers_in(segment["words"])]
     sums = wide_row(
+        segment=segment["segment"].as_py(),
+        n_terms=int(answers["n_terms"].to_numpy().sum()),
+        **{name: segment[name].values for name in ("doc_id", "training", "n_words")},
         n_known=pa.array(np.bincount(owners[per_word > 0], minlength=len(n_words))),
         log_counts=pa.array(np.bincount(owners, per_word, len(n_words)), pa.float64()),
     )
-    carried = {name: texts[name] for name in ("doc_id", "training", "n_words")}
-    n_terms = [np.count_nonzero(counts["is_first"].to_numpy())]
-    return pa.table({"segment": texts["segment"], "n_terms": n_terms, **carried, **dict(zip(sums.column_names, sums))})
+    return pa.table(sums)

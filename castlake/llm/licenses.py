@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlake.llm.batches import of_texts
+from castlake.llm.batches import cut, of_texts
 from castlake.llm.corpus import doc_id, spread
 from castlake.llm.license_rules import MENTION, RULES, Rule
-from castlake.llm.words import ALPHANUMERIC, cut, split_words
+from castlake.llm.words import ALPHANUMERIC, split_words
 
 _SCAN_SCHEMA = (
     "struct<n_words: long, "

@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castlake.llm.batches import bounds_of, map_segments, ranges
+from castlake.llm.batches import bounds_of, cut, map_segments, ranges
 from castlake.llm.corpus import doc_id, spread, text_bytes, unused_name
 from castlake.llm.subwords import subwords
-from castlake.llm.words import cut
 from castlake.sources.scratch import materialize, release
 
 CAPACITY = 2048
@@ -179,6 +178,6 @@ def _cut_segment(tokenizer: str, capacity: int, end_id: int, rows: pa.RecordBatc
             "piece": piece.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
-            "ids": cut(ids, bounds_of(lengths) * _ID_TYPE.itemsize).cast(pa.binary()),
+            "ids": cut(ids, bounds_of(lengths)),
         }
     )

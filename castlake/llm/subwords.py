@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from castlake.llm.batches import bounds_of
-from castlake.llm.words import SPACE, cut
+from castlake.llm.batches import bounds_of, cut, joined
+from castlake.llm.words import SPACE
 
 _MEMO_WORDS = 300_000
 
@@ -61,13 +61,13 @@ class Subwords:
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some binary texts in one array, and each text's bounds in it; the same as encoding them whole."""
-        data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+        data = joined(texts)
         text_bounds = bounds_of(pc.binary_length(texts).to_numpy())
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[_safe_cuts(data)] = is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut(data, cuts).dictionary_encode()
-        ids = self.of_words(words.dictionary.cast(pa.binary())).take(words.indices)
+        ids = self.of_words(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def _encode(self, words: pa.Array) -> pa.ListArray:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from castlake.llm.batches import bounds_of
+from castlake.llm.batches import bounds_of, cut
 
 SPACE = 0x20
 
@@ -40,14 +40,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def spelled(self) -> pa.Array:
-        """Every word, with its leading space."""
-        return cut(self.data, self.offsets)
-
     def encoded(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words with their leading space, and for every word its place among them."""
-        coded = self.spelled().dictionary_encode()
-        return coded.dictionary.cast(pa.binary()), coded.indices.to_numpy()
+        coded = cut(self.data, self.offsets).dictionary_encode()
+        return coded.dictionary, coded.indices.to_numpy()
 
 
 def split_words(texts: pa.Array, rule: bytes) -> Words:
@@ -59,10 +55,9 @@ def split_words(texts: pa.Array, rule: bytes) -> Words:
     bounds = np.searchsorted(leading_spaces, bounds_of(np.array([len(text) + 1 for text in raw])))
     kept[leading_spaces] = True
     data = data[kept]
-    return Words(data, np.append(np.flatnonzero(data == SPACE), len(data)), bounds)
+    return Words(data, word_offsets(data), bounds)
 
 
-def cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The stretches of bytes between neighbouring offsets, without copying them."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+def word_offsets(data: np.ndarray) -> np.ndarray:
+    """Where the words of a buffer begin, each with its space, followed by where the last one ends."""
+    return np.append(np.flatnonzero(data == SPACE), len(data))
