@@ -91,9 +91,3 @@ def with_group_counts(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = lookup(pairs, counts.toDF(side, f"groups_{side}"), [side])
     return pairs
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair as it is and with `a` and `b` swapped, from one reading of the input."""
-    swapped = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return pairs.select(F.inline(F.array(F.struct("a", "b"), swapped)), *pairs.drop("a", "b").columns)

@@ -1,9 +1,9 @@
 """Suggesting members that an event's list may lack.
 
-Affinities flow from members to their events and on to each event's headliners, its most used
-members, weighted by one over the cast's size. That takes a few rows per membership, so a huge
-cast is never paired up. A candidate scores the highest share of any present member's affinity,
-or its share of all memberships if that is higher.
+Each membership passes one unit of affinity from the member through the event to its fellow members.
+A large cast does so in circles, drawn anew for every event, so that each member gives and gets its
+full unit in a few rows and the cast is never paired up. A candidate scores the highest share of any
+present member's affinity, or its share of all memberships if that is higher.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,14 +25,16 @@ def _block(rank: Column) -> Column:
     return F.floor((rank - 1) / _RANKS_PER_BLOCK)
 
 
-def learn_affinities(casts: DataFrame, headliners: int = 32) -> DataFrame:
+def learn_affinities(casts: DataFrame, circle_size: int = 32) -> DataFrame:
     """Each `item`'s `candidate`s with their `score` and `rank`. The null item ranks everyone by popularity."""
     everyone = casts.groupBy(F.col("item").alias("candidate")).agg(F.count("*").alias("weight"))
-    billed = lookup(casts.withColumnRenamed("item", "candidate"), everyone, ["candidate"])
-    leads = top_k(billed, headliners, [F.desc("weight"), "candidate"], per=["group"])
-    shares = casts.groupBy("group").agg(F.ceil(_WEIGHT_STEPS / F.count("*")).alias("weight"))
-    bills = leads.groupBy("group").agg(F.collect_list("candidate").alias("bill")).join(shares, "group")
-    passed = lookup(casts, bills, ["group"]).select("item", F.explode("bill").alias("candidate"), "weight")
+    circles = casts.groupBy("group").agg(F.ceil(F.count("*") / circle_size).alias("circles"))
+    seated = lookup(casts, circles, ["group"]).groupBy("group", F.pmod(F.xxhash64("group", "item"), "circles"))
+    passed = (
+        seated.agg(F.collect_list("item").alias("circle"), F.ceil(_WEIGHT_STEPS / F.count("*")).alias("weight"))
+        .select(F.explode("circle").alias("item"), "circle", "weight")
+        .select("item", F.explode("circle").alias("candidate"), "weight")
+    )
     partners = passed.where("item != candidate").groupBy("item", "candidate").agg(F.sum("weight").alias("weight"))
     weights = partners.unionByName(everyone, allowMissingColumns=True).withColumn("descending", -F.col("weight"))
     ranked = ordered_scan(

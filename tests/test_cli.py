@@ -70,5 +70,5 @@ def test_help_lists_every_job(capsys):
 
 def test_an_option_that_a_job_does_not_take_is_refused(inputs, capsys):
     with pytest.raises(SystemExit):
-        main(["run", "listing_page_plan", *inputs, "--snapshot", "1"])
+        main(["run", "record_schema_drift", *inputs, "--snapshot", "1"])
     assert "unrecognized arguments: --snapshot" in capsys.readouterr().err

@@ -218,8 +218,9 @@ def test_no_theme_of_the_sample_is_tiny_or_takes_over(spark, large_dir):
 
 def test_suggestions_learn_from_every_member_of_a_giant_cast_without_pairing_it_up(spark):
     giant = {f"{number:05}" for number in range(20_000)}
-    graph = memberships(spark, {1: giant, 2: giant})
+    graph = memberships(spark, {1: giant, 2: giant} | {number: {f"popular{number % 20}"} for number in range(3, 99)})
     affinities = suggestions.learn_affinities(graph).dropna()
-    assert affinities.select("item").distinct().count() == len(giant)
-    assert affinities.count() <= 32 * len(giant)
-    assert_rows(suggestions.evaluate_suggestions(graph).select("event_id", "hit"), [(1, True), (2, True)])
+    givers, takers, links = affinities.agg(*map(F.count_distinct, ("item", "candidate")), F.count("*")).first()
+    assert givers == takers == len(giant)
+    assert links < 35 * graph.count()
+    assert_rows(suggestions.evaluate_suggestions(graph).where("hit").select("event_id", "place"), [(1, 1), (2, 1)])
