@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from castlake.jobs import STREAMS, all_jobs
-from castlake.operators.snapshots import at_snapshot, snapshots_of
+from castlake.operators.snapshots import snapshots_of
 from castlake.plans.lake import ingest, runs
 from castlake.plans.lake.backfill import build_missing
 from castlake.plans.quality.alerts import snapshot_alerts
@@ -28,6 +28,7 @@ _OPTIONS = {
     "retry_delay": {"type": float, "help": f"seconds before a failed task is tried again; {RETRY_DELAY} by default"},
     "moment": {"type": int, "help": "the epoch second as of which to read"},
     "k": {"type": int, "help": "the number of places"},
+    "keep": {"type": int, "help": "the number of newest snapshots that stay live"},
     "stream": {"choices": list(STREAMS)},
     "output": {"help": "a new folder for the result; without it the first rows are shown"},
 }
@@ -64,7 +65,7 @@ def check(data_dir: str, snapshot: int) -> None:
     spark = get_session()
     if snapshot not in snapshots_of(tables.pages(spark, data_dir), *tables.silver(spark, data_dir).values()):
         raise SystemExit(f"critical: {data_dir} has no snapshot {snapshot}")
-    raised = sorted(at_snapshot(snapshot_alerts(spark, data_dir), snapshot).collect())
+    raised = sorted(snapshot_alerts(spark, data_dir, snapshot).collect())
     for alert in raised:
         print(f"{alert.level}: {alert.subject}, {alert.measure}: {alert.affected} of {alert.out_of}")
     if any(alert.level == "critical" for alert in raised):

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castlake.operators.snapshots import at_snapshot, snapshots_of
 from castlake.plans.fetch.health import landing_delays, page_verdicts
 from castlake.plans.fetch.paging import request_outcomes
 from castlake.plans.quality.events import date_problems
@@ -89,7 +90,12 @@ def _measures(report: DataFrame, subject: str, **wholes: str) -> DataFrame:
     return report.select("uploaded_at", F.col(subject).alias("subject"), F.inline(F.array(*entries)))
 
 
-def snapshot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_alerts(spark: SparkSession, data_dir: str, snapshot: int | None = None) -> DataFrame:
     """The warnings and critical alerts of each snapshot, so that one table tells whether a run needs attention."""
-    pages, silver = tables.pages(spark, data_dir), tables.silver(spark, data_dir)
-    return alerts(landing_measures(pages).union(completeness_measures(pages)).union(silver_measures(silver)))
+    pages, silver = tables.pages(spark, data_dir, snapshot=snapshot), tables.silver(spark, data_dir)
+    if snapshot is not None:
+        # A change in size is measured against the snapshot before.
+        compared = [taken for taken in snapshots_of(*silver.values()) if taken <= snapshot][-2:]
+        silver = {name: at_snapshot(table, *compared) for name, table in silver.items()}
+    raised = alerts(landing_measures(pages).union(completeness_measures(pages)).union(silver_measures(silver)))
+    return raised if snapshot is None else at_snapshot(raised, snapshot)
