@@ -68,8 +68,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     release(*earlier)
 
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "id")
-    offset = F.sum("size").over(in_sequence) - F.col("size")
-    places = reduce(DataFrame.unionByName, placements).select(F.col("id").alias(key), "sequence_id", offset.alias("offset"))
+    offset = (F.sum("size").over(in_sequence) - F.col("size")).alias("offset")
+    places = reduce(DataFrame.unionByName, placements).select(F.col("id").alias(key), "sequence_id", offset)
     return stored.join(places, key, "left").drop(key)
 
 

@@ -107,8 +107,10 @@ def _candidates(lists: _Lists, phrases: Phrases, slop: int) -> Iterator[tuple[np
     Yields phrases, the offset of their rarest word, and positions of that word around which every other
     word stands within `slop` of its place.
     """
+    absent_before = bounds_of(lists.frequencies[phrases.words] == 0)
+    possible = np.flatnonzero(absent_before[phrases.starts] == absent_before[phrases.starts + phrases.lengths])
     width = int(phrases.lengths.max())
-    for batch in bounded_slices(np.full(len(phrases.starts), width), _AT_ONCE):
+    for batch in np.array_split(possible, len(possible) * width // _AT_ONCE + 1):
         # A short phrase repeats its last word, which asks nothing new.
         offsets = np.minimum(np.arange(width), phrases.lengths[batch, None] - 1)
         terms = phrases.words[phrases.starts[batch, None] + offsets]
@@ -122,7 +124,7 @@ def _candidates(lists: _Lists, phrases: Phrases, slop: int) -> Iterator[tuple[np
                 expected = origins + offsets[rows, step]
                 present = lists.nearest(terms[rows, step], expected - slop, 1) <= expected + slop
                 rows, origins = rows[present], origins[present]
-            yield rows + batch.start, offsets[rows, 0], origins + offsets[rows, 0]
+            yield batch[rows], offsets[rows, 0], origins + offsets[rows, 0]
 
 
 def _tightest(
