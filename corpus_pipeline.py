@@ -3,14 +3,19 @@
 Each stage takes the documents that the one before kept. All but the last return them with their columns
 unchanged. Models learn from the labelled documents in `sf_dir`, and the benchmark is read from there.
 A null text counts as empty, and no documents in means no rows out.
+
+To store the sequences, run: spark-submit corpus_pipeline.py <data folder> <output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.llm import decontamination, packing, quality, queries, simhash, toxicity
 from castlake.llm.corpus import read_table
 from castlake.llm.subwords import tokenizer_path
+from castlake.session import get_session
 from castlake.sources.scratch import materialize, release
 
 
@@ -61,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    packing.sequences(run(get_session(), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
