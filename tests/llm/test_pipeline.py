@@ -8,8 +8,9 @@ from castlake.sources.scratch import materialize
 from tests.llm.samples import documents, odd_documents
 
 
-def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, sample_dir):
-    survivors = corpus_pipeline.run(spark, sample_dir).select("doc_id").distinct()
+def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, sample_dir, tmp_path):
+    corpus_pipeline.main([sample_dir, f"{tmp_path}/sequences"])
+    survivors = spark.read.parquet(f"{tmp_path}/sequences").selectExpr("explode(doc_ids) as doc_id").distinct()
     corpus = read_table(spark, sample_dir, "documents")
     assert 0.6 < survivors.count() / corpus.count() < 0.8
     labelled = corpus.join(survivors, "doc_id").join(read_table(spark, sample_dir, "labels"), "doc_id")
