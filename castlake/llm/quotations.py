@@ -7,11 +7,11 @@ from castlake.operators.joins import lookup
 from castlake.operators.ranking import ordered_scan, row_numbers
 from castlake.sources.scratch import materialize, materialize_measured, release
 
-_ATTRIBUTION = r"(?md)^.*(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*\n(?=[ \t\n]*>)"
-_QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
+_ATTRIBUTION = r"(?md)^.*+(?<=(?:wrote|writes|schrieb|a écrit|escribió) ?: ?)\n(?=[ \t\n]*+>)"
 _QUOTE_MARKS = r"^[ \t>]*"
-_PASSAGE_END = r"[.!?]\s|[。！？]|\n\n"
-_NOT_A_WORD = r"[^\p{L}\p{N}]+"
+_SENTENCE_END = r"[.!?]\s|[。！？]|\n\n"
+_BREAK = "\x01"
+_NEITHER_WORD_NOR_BREAK = r"[^\p{L}\p{N}\x01]+"
 
 _SENDING_ORDER = ["sent_at", "message_id", "node"]
 
@@ -23,64 +23,92 @@ def conversations(messages: DataFrame) -> DataFrame:
     (its first message's id), its `depth` in replies from there, and its `position` from 0. Positions go by depth
     and then by time, so each message follows the one that it answers.
 
-    A quoted passage belongs to the last earlier message that wrote it. A message answers the one to which most of
-    its shallowest traceable quote level belongs, so it joins its grandparent if its parent is lost. Without such
-    a quote it starts a conversation. Null text is empty, a null time is earliest, ties in time go by id, and rows
-    with null or repeated ids are messages like any other.
+    A quote belongs to the last earlier message that said just that, or else each of its sentences belongs to the last
+    that wrote it. A message answers the one to which most of its shallowest traceable quote level belongs, so it
+    joins its grandparent if its parent is lost. Without such a quote it starts a conversation. Null text is empty,
+    a null time is earliest, ties in time go by id, and rows with null or repeated ids are messages like any other.
     """
-    text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\r\n?", "\n")
-    columns = ["message_id", "sent_at", "role", F.regexp_replace(text, _ATTRIBUTION, "").alias("text")]
-    stored = materialize(messages.select(F.monotonically_increasing_id().alias("node"), *columns))
-
-    hashed = materialize(passages(stored, *_SENDING_ORDER))
-    links = materialize(stored.select(*_SENDING_ORDER).join(_parents(hashed), "node", "left"))
-    release(hashed)
+    numbered = messages.select(F.monotonically_increasing_id().alias("node"), "message_id", "sent_at", "role", "text")
+    stored = materialize(parse_quotes(numbered))
+    links = materialize(stored.select(*_SENDING_ORDER).join(_parents(stored), "node", "left"))
     placed = row_numbers(links.join(_roots(links), "node"), ["root"], ["depth", *_SENDING_ORDER], "position")
-
-    own_text = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\n")).alias("text")
     position = (F.col("position") - 1).alias("position")
-    return placed.join(stored.select("node", "role", own_text), "node").select(
+    return placed.join(stored.select("node", "role", "text"), "node").select(
         "conversation_id", position, "depth", "message_id", "reply_to", "sent_at", "role", "text"
     )
 
 
-def passages(messages: DataFrame, *keys: str) -> DataFrame:
-    """Each sentence of each `text`: its quote `level`, its `hash` and its length in `letters`, beside `keys`.
+def parse_quotes(messages: DataFrame) -> DataFrame:
+    """Reduce `text` to the writer's own, and add `levels`: the `sentences` of each quote `level`, 0 being unquoted.
 
-    Only letters and digits count, without case, so re-wrapping a quote or trimming it to some sentences
-    doesn't change their hashes.
+    A sentence is its `hash` and its length in `letters`. Only letters and digits count, without case, so
+    re-wrapping a quote or trimming it to some sentences doesn't change their hashes.
     """
-    lines = messages.select(*keys, F.transform(F.split("text", "\n"), _parsed_line).alias("lines"))
-    levels = lines.withColumn("level", F.explode(F.array_distinct("lines.level")))
-    # The lines of other levels become blank, and so end a passage.
-    at_level = F.transform("lines", lambda line: F.when(line.level == F.col("level"), line.text).otherwise(""))
-    cut = levels.select(*keys, "level", F.explode(F.split(F.array_join(at_level, "\n"), _PASSAGE_END)).alias("passage"))
-    plain = cut.withColumn("passage", F.lower(F.regexp_replace("passage", _NOT_A_WORD, "")))
-    measured = plain.select(*keys, "level", F.xxhash64("passage").alias("hash"), F.length("passage").alias("letters"))
-    return measured.where(F.col("letters") > 0)
+    text = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    unattributed, lines = F.regexp_replace(text, _ATTRIBUTION, ""), F.col("levels")
+
+    def parsed_level(level: Column) -> Column:
+        # The lines of other levels become blank, and so end a sentence.
+        own_lines = F.transform(lines, lambda line: F.when(line.level == level, line.text).otherwise(""))
+        return F.struct(level.alias("level"), _sentences(F.array_join(own_lines, "\n")).alias("sentences"))
+
+    unquoted = F.filter(lines, lambda line: line.level == 0)["written"]
+    return (
+        messages.withColumn("levels", F.transform(F.split(unattributed, "\n"), _parsed_line))
+        .withColumn("text", F.btrim(F.array_join(unquoted, "\n"), F.lit(" \t\n")))
+        .withColumn("levels", F.transform(F.array_distinct(lines["level"]), parsed_level))
+    )
 
 
 def _parsed_line(line: Column) -> Column:
     marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
     level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
-    return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("text"))
+    return F.struct(level.alias("level"), line.alias("written"), F.substr(line, F.length(marks) + 1).alias("text"))
+
 
+def _sentences(text: Column) -> Column:
+    # Removing the spaces on their own spares the regular expression most of its matches.
+    unspaced = F.replace(F.regexp_replace(text, _SENTENCE_END, _BREAK), F.lit(" "))
+    plain = F.array_remove(F.split(F.lower(F.regexp_replace(unspaced, _NEITHER_WORD_NOR_BREAK, "")), _BREAK), "")
+    return F.transform(plain, lambda words: F.struct(F.xxhash64(words).alias("hash"), F.length(words).alias("letters")))
 
-def _parents(hashed: DataFrame) -> DataFrame:
+
+def _parents(stored: DataFrame) -> DataFrame:
     """The `parent` of each `node` with a traceable quote, and its id as `reply_to`.
 
+    Most quotes are whole messages and take one row. Only the others are traced sentence by sentence.
+    """
+    levels = stored.select(*_SENDING_ORDER, F.inline("levels")).where(F.size("sentences") > 0)
+    wholes = levels.select(*_SENDING_ORDER, "level", F.xxhash64("sentences").alias("hash"), F.lit(1).alias("letters"))
+    traced = materialize(_with_sources(wholes))
+
+    shallowest = traced.groupBy("node").agg(F.min("level").alias("shallowest"))
+    quoted = wholes.where(F.col("level") > 0).join(shallowest, "node", "left")
+    undecided = quoted.where(F.isnull("shallowest") | (F.col("level") < F.col("shallowest"))).select("node", "level")
+    excerpts, found = materialize_measured(undecided, n=F.count("*"))
+    if found["n"]:
+        sentences = levels.select(*_SENDING_ORDER, "level", F.inline("sentences"))
+        quotes = materialize(sentences.join(excerpts, ["node", "level"], "left_semi"))
+        originals = lookup(sentences.where("level = 0"), quotes.select("hash").distinct(), ["hash"], "left_semi")
+        traced = traced.union(_with_sources(originals.unionByName(quotes)))
+
+    votes = traced.groupBy("node", "level", "source").agg(F.sum("letters").alias("letters"))
+    best = votes.groupBy("node").agg(F.max_by("source", F.struct(-F.col("level"), "letters", "source")).alias("source"))
+    return best.select("node", F.col("source.node").alias("parent"), F.col("source.message_id").alias("reply_to"))
+
+
+def _with_sources(passages: DataFrame) -> DataFrame:
+    """The quoted passages that an earlier message wrote, with the last such message as `source`.
+
     Each writing of a passage gets a number, and each quote that of the last writing before it. A greeting that
     a million messages write and quote thus joins one to one, and is spread over many tasks.
     """
-    marked = hashed.withColumn("is_own", F.col("level") == 0)
+    marked = passages.withColumn("is_own", F.col("level") == 0)
     writing = {"writing": F.col("is_own").cast("long")}
     numbered = materialize(ordered_scan(marked, ["hash"], [*_SENDING_ORDER, "is_own", "level"], writing))
     originals = numbered.where("is_own").select("hash", "writing", F.struct(*_SENDING_ORDER).alias("source"))
     quotes = numbered.where(~F.col("is_own")).select("node", "level", "letters", "hash", "writing")
-    traced = lookup(quotes, originals, ["hash", "writing"])
-    votes = traced.groupBy("node", "level", "source").agg(F.sum("letters").alias("letters"))
-    best = votes.groupBy("node").agg(F.max_by("source", F.struct(-F.col("level"), "letters", "source")).alias("source"))
-    return best.select("node", F.col("source.node").alias("parent"), F.col("source.message_id").alias("reply_to"))
+    return lookup(quotes, originals, ["hash", "writing"]).select("node", "level", "letters", "source")
 
 
 def _roots(links: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def test_a_branching_thread_is_rebuilt_without_its_quotes(spark):
 def test_a_common_passage_belongs_to_its_last_writer_unless_longer_ones_outvote_it(spark):
     rows = [(n, n, "user", "> Hello there.\nHi." if n % 2 else "Hello there.") for n in range(400)]
     question = "Hello there. My own long question."
-    rows += [(500, -1, "user", question), (501, 900, "user", f"> {question}")]
+    rows += [(500, -1, "user", f"{question} And more."), (501, 900, "user", f"> {question}")]
     parents = {row.message_id: row.reply_to for row in linked(spark, rows)}
     assert parents == {n: n - 1 if n % 2 else None for n in (*range(400), 500, 501)}
 
