@@ -14,6 +14,7 @@ from castlake.llm.batches import bounds_of, cut, joined
 from castlake.llm.words import SPACE
 
 _MEMO_WORDS = 300_000
+_MEMO_WORD_BYTES = 40
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the code points from 256 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -46,7 +47,7 @@ class Subwords:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
         self._uses = np.empty(0, np.int32)
 
-    def of_words(self, words: pa.Array) -> pa.ListArray:
+    def _of_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct binary words, which include their leading space."""
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         unknown = np.flatnonzero(places < 0)
@@ -55,7 +56,8 @@ class Subwords:
         known, ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._encode(new)])
         uses = np.pad(self._uses, (0, len(new)))
         uses[places] += 1
-        remembered = np.argsort(uses, kind="stable")[-_MEMO_WORDS:]
+        short = np.flatnonzero(pc.binary_length(known).to_numpy() <= _MEMO_WORD_BYTES)
+        remembered = short[np.argsort(uses[short], kind="stable")[-_MEMO_WORDS:]]
         self._words, self._ids, self._uses = known.take(remembered), ids.take(remembered), uses[remembered]
         return ids.take(places)
 
@@ -67,7 +69,7 @@ class Subwords:
         is_cut[_safe_cuts(data)] = is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut(data, cuts).dictionary_encode()
-        ids = self.of_words(words.dictionary).take(words.indices)
+        ids = self._of_words(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
