@@ -15,6 +15,7 @@ from castlake.llm.batches import bounds_of, ranges
 
 _BRANCHES = 16
 _SCORE_LIMIT = 20.0
+_SAFE_EXPONENT = 60.0
 _FIRST_HISTORY = 4.0
 
 
@@ -83,8 +84,9 @@ class Tree:
         for node, below in reversed(list(enumerate(children, self.n_leaves))):
             firsts[below] = firsts[node] + bounds_of(sizes[below])[:-1]
 
-        self.leaf_of_id = firsts[: len(counts)].astype(np.min_scalar_type(self.n_leaves))
-        self.edges = np.column_stack([firsts[children], (firsts + sizes)[self.n_leaves :]])
+        leaf_type = np.min_scalar_type(self.n_leaves)
+        self.leaf_of_id = firsts[: len(counts)].astype(leaf_type)
+        self.edges = np.column_stack([firsts[children], (firsts + sizes)[self.n_leaves :]]).astype(leaf_type)
         self.log_shares = np.log(np.array(weights)[children] / np.array(weights)[self.n_leaves :, None])
 
 
@@ -184,7 +186,10 @@ class _Block:
         keys[:, shape.overlap :] += current.reshape(self._by_window)
 
         recency = np.bincount(self._distances.clip(0).ravel(), scores.sum(0).ravel(), self._recency.size)
-        layers = [self._current.T @ queries, self._context.T @ mixed, self._mixed.T @ active, self._active.T @ hidden]
+        # Products this long and narrow are several times faster in parts.
+        parts = (shape.stride, -1, shape.width)
+        ends = zip((self._current, self._context, self._mixed, self._active), (queries, mixed, active, hidden))
+        layers = [(values.reshape(parts).mT @ slopes.reshape(parts)).sum(0) for values, slopes in ends]
         dense = np.concatenate([*layers, recency.reshape(self._recency.shape)], dtype=hidden.dtype)
         return *_sums_by(self._tokens.ravel(), keys.reshape(-1, shape.width)), dense
 
@@ -197,13 +202,13 @@ class _Output:
         self._hidden_shape = hidden.shape
         scored = np.flatnonzero(batch.scored)
         targets = batch.tokens[:, -network.shape.stride :].ravel()[scored]
-        self._order = scored[np.argsort(targets, kind="stable")]
+        order = np.argsort(targets, kind="stable")
+        self._order, targets = scored[order], targets[order]
         self._sorted = hidden.take(self._order, 0)
 
-        targets_before = bounds_of(np.bincount(targets, minlength=network.tree.n_leaves))
-        self._nodes = np.flatnonzero(targets_before[edges[:, 0]] < targets_before[edges[:, -1]])
+        self._nodes = np.flatnonzero(targets.searchsorted(edges[:, 0]) < targets.searchsorted(edges[:, -1]))
         self._matrices = network.parts()[1].reshape(len(edges), _BRANCHES, -1)[self._nodes]
-        cuts = targets_before[edges[self._nodes]]
+        cuts = targets.searchsorted(edges[self._nodes])
         self._firsts, self._sizes = cuts[:, 0], cuts[:, -1] - cuts[:, 0]
         columns = bounds_of(self._sizes).tolist()
         # Per node: its targets among the sorted ones, and its columns of the logits.
@@ -218,8 +223,10 @@ class _Output:
             np.matmul(matrix, across[:, own], out=logits[:, span])
         branches = np.tile(np.arange(_BRANCHES) * columns[-1], len(cuts))
         self._taken = np.repeat(branches, np.diff(cuts).ravel()) + np.arange(columns[-1])
-        logits -= logits.max(0)
         self._taken_logits = logits.take(self._taken)
+        if max(logits.max(), -self._taken_logits.min()) > _SAFE_EXPONENT:
+            logits -= logits.max(0)
+            self._taken_logits = logits.take(self._taken)
         self._odds = np.exp(logits, out=logits)
         self._totals = self._odds.sum(0)
 

@@ -64,7 +64,8 @@ def train(
 
     Between two synchronisations every task trains its own copy on the next share of each of its segments,
     and Spark averages the changes by the tokens behind them. Without training documents, all subwords
-    stay equally likely. The model's size depends only on the tokenizer and `shape`.
+    stay equally likely. The model's size depends only on the tokenizer and `shape`; its weights also
+    depend a little on how the corpus is split into tasks.
     """
     pairs = segments.select(F.inline(F.arrays_zip("subword_ids", "subword_counts")))
     totals = pairs.groupBy("subword_ids").agg(F.sum("subword_counts").alias("n")).toArrow()
@@ -197,9 +198,8 @@ def _ask_buckets(buckets: int, segments: Iterator[pa.RecordBatch]) -> Iterator[p
         offsets = word_offsets(spelled)
         bucket = _term_hashes(spelled, offsets) % buckets
         slots = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable").astype(np.int32)
-        sizes = np.bincount(bucket)
-        asked = np.flatnonzero(sizes)
-        bounds = bounds_of(sizes[asked])
+        asked, sizes = np.unique(bucket.astype(np.int64), return_counts=True)
+        bounds = bounds_of(sizes)
         parcels = {
             "slots": cut(slots, bounds),
             "terms": cut(joined(cut(spelled, offsets).take(slots)), bounds_of(np.diff(offsets)[slots])[bounds]),
