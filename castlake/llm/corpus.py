@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 _BYTES_PER_CORE = 4 * 2**20
 
 
@@ -30,7 +32,8 @@ def text_bytes() -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even if their ids repeat or are null. Rows equal in id and text share a key."""
-    return F.struct(doc_id(), F.xxhash64(text_bytes()).alias("text_hash"))
+    # This is the type that a stored key comes back with. Joining two types would cost another shuffle.
+    return F.struct(doc_id(), F.xxhash64(text_bytes())).cast(KEY_TYPE)
 
 
 def unused_name() -> str:

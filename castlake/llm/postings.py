@@ -8,15 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from castlake.llm.batches import bounded_slices, bounds_of, numbers_in, ranges, wide_row
+from castlake.llm.corpus import KEY_TYPE
 from castlake.llm.words import ALPHANUMERIC, split_words
 
 # Positions count words through the whole segment. `postings` has the list of each term in turn, as
 # differences between neighbours, and `frequencies` has the lists' lengths. Both are 32-bit integers.
 SEGMENT_SCHEMA = (
-    "documents array<struct<doc_id: long, text_hash: long>>, n_words array<long>, "
-    "terms array<binary>, frequencies binary, postings binary"
+    f"documents array<{KEY_TYPE}>, n_words array<long>, terms array<binary>, frequencies binary, postings binary"
 )
-MATCH_SCHEMA = "document struct<doc_id: long, text_hash: long>, item_id string, start long, end long"
+MATCH_SCHEMA = f"document {KEY_TYPE}, item_id string, start long, end long"
 
 _AT_ONCE = 2**18
 _TERM_STRIDE = 2**33
