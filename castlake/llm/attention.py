@@ -6,6 +6,7 @@ vocabulary. All parameters are rows of one matrix, which lets Spark average the
 """
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ import numpy as np
 from castlake.llm.batches import bounds_of, ranges
 
 _BRANCHES = 16
+# BLAS has a much faster way for small products, so long ones are made in parts.
+_PART_COLUMNS = 4096
 _SCORE_LIMIT = 20.0
 _SAFE_EXPONENT = 60.0
 _FIRST_HISTORY = 4.0
@@ -138,27 +141,29 @@ class _Block:
         self._layers = to_query, to_value, widen, narrow = layers.reshape(4, shape.width, shape.width)
         self._shape, self._tokens = shape, batch.tokens[:, :-1]
         self._by_window = (len(batch.tokens), shape.stride, -1)
+        self._in_parts = (shape.stride, len(batch.tokens), -1)
         self._distances = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
 
         self._keys = embeddings.take(self._tokens, 0)
         self._keys_across = np.ascontiguousarray(self._keys.mT)
-        self._current = embeddings.take(self._tokens[:, shape.overlap :].ravel(), 0)
+        self._current = embeddings.take(self._tokens[:, shape.overlap :], 0).reshape(self._in_parts)
         self._queries = (self._current @ to_query).reshape(self._by_window)
         attention = self._queries @ self._keys_across
         np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
         attention *= np.exp(self._recency.ravel()[self._distances]) * (self._distances >= 0)
         self._attention = attention
         # Products with ones give row sums already spread out, much faster than reducing and broadcasting.
-        self._totals = attention.reshape(-1, shape.window) @ np.ones((shape.window, shape.width), attention.dtype)
-        self._context = (attention @ self._keys).reshape(-1, shape.width)
+        self._totals = attention.reshape(self._in_parts) @ np.ones((shape.window, shape.width), attention.dtype)
+        self._context = (attention @ self._keys).reshape(self._in_parts)
         self._context /= self._totals
 
         self._mixed = self._context @ to_value
         self._mixed += self._current
         self._active = self._mixed @ widen
         self._active *= self._active > 0
-        self.hidden = self._active @ narrow
-        self.hidden += self._mixed
+        hidden = self._active @ narrow
+        hidden += self._mixed
+        self.hidden = hidden.reshape(-1, shape.width)
         # A constant coordinate makes the last column of the outputs their biases.
         self.hidden[:, -1] = 1
 
@@ -166,6 +171,7 @@ class _Block:
         """From the slopes of `hidden`: the leaves that were read, their embeddings' slopes, and the layers'."""
         shape, (to_query, to_value, widen, narrow) = self._shape, np.ascontiguousarray(self._layers.mT)
         hidden[:, -1] = 0
+        hidden = hidden.reshape(self._in_parts)
         active = hidden @ narrow
         active *= self._active > 0
         mixed = active @ widen
@@ -178,7 +184,7 @@ class _Block:
         scores = context @ self._keys_across
         scores -= expected.reshape(scores.shape)
         scores *= self._attention
-        queries = (scores @ self._keys).reshape(-1, shape.width)
+        queries = (scores @ self._keys).reshape(self._in_parts)
         keys = self._attention.mT @ context
         keys += scores.mT @ self._queries
         current = queries @ to_query
@@ -186,10 +192,8 @@ class _Block:
         keys[:, shape.overlap :] += current.reshape(self._by_window)
 
         recency = np.bincount(self._distances.clip(0).ravel(), scores.sum(0).ravel(), self._recency.size)
-        # Products this long and narrow are several times faster in parts.
-        parts = (shape.stride, -1, shape.width)
         ends = zip((self._current, self._context, self._mixed, self._active), (queries, mixed, active, hidden))
-        layers = [(values.reshape(parts).mT @ slopes.reshape(parts)).sum(0) for values, slopes in ends]
+        layers = [(values.mT @ slopes).sum(0) for values, slopes in ends]
         dense = np.concatenate([*layers, recency.reshape(self._recency.shape)], dtype=hidden.dtype)
         return *_sums_by(self._tokens.ravel(), keys.reshape(-1, shape.width)), dense
 
@@ -204,30 +208,32 @@ class _Output:
         targets = batch.tokens[:, -network.shape.stride :].ravel()[scored]
         order = np.argsort(targets, kind="stable")
         self._order, targets = scored[order], targets[order]
-        self._sorted = hidden.take(self._order, 0)
+        self._sorted = np.ascontiguousarray(hidden.take(self._order, 0).T)
 
         self._nodes = np.flatnonzero(targets.searchsorted(edges[:, 0]) < targets.searchsorted(edges[:, -1]))
         self._matrices = network.parts()[1].reshape(len(edges), _BRANCHES, -1)[self._nodes]
         cuts = targets.searchsorted(edges[self._nodes])
         self._firsts, self._sizes = cuts[:, 0], cuts[:, -1] - cuts[:, 0]
         columns = bounds_of(self._sizes).tolist()
-        # Per node: its targets among the sorted ones, and its columns of the logits.
+        # Per part of a node: the node, its targets among the sorted ones, and its columns of the logits.
         self._spans = [
-            (slice(first, first + end - start), slice(start, end))
-            for first, start, end in zip(self._firsts.tolist(), columns, columns[1:])
+            (node, slice(first + begin, first + end), slice(start + begin, start + end))
+            for node, (first, start, size) in enumerate(zip(self._firsts.tolist(), columns, self._sizes.tolist()))
+            for begin in range(0, size, _PART_COLUMNS)
+            for end in [min(begin + _PART_COLUMNS, size)]
         ]
 
-        logits = np.empty((_BRANCHES, columns[-1]), hidden.dtype)
-        across = np.ascontiguousarray(self._sorted.T)
-        for matrix, (own, span) in zip(self._matrices, self._spans):
-            np.matmul(matrix, across[:, own], out=logits[:, span])
+        # These logits are in bits, as powers of two are the cheapest to take.
+        logits, in_bits = np.empty((_BRANCHES, columns[-1]), hidden.dtype), self._matrices / math.log(2)
+        for node, own, span in self._spans:
+            np.matmul(in_bits[node], self._sorted[:, own], out=logits[:, span])
         branches = np.tile(np.arange(_BRANCHES) * columns[-1], len(cuts))
         self._taken = np.repeat(branches, np.diff(cuts).ravel()) + np.arange(columns[-1])
         self._taken_logits = logits.take(self._taken)
         if max(logits.max(), -self._taken_logits.min()) > _SAFE_EXPONENT:
             logits -= logits.max(0)
             self._taken_logits = logits.take(self._taken)
-        self._odds = np.exp(logits, out=logits)
+        self._odds = np.exp2(logits, out=logits)
         self._totals = self._odds.sum(0)
 
     @property
@@ -236,17 +242,18 @@ class _Output:
         return self._order[ranges(self._firsts, self._sizes)]
 
     def log_probabilities(self) -> np.ndarray:
-        return self._taken_logits - np.log(self._totals)
+        return self._taken_logits * math.log(2) - np.log(self._totals)
 
     def backward(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The output rows that were read, their slopes, and the slopes of `hidden`."""
         errors = self._odds
         errors *= 1 / self._totals
         errors.ravel()[self._taken] -= 1
-        matrices, in_order = np.empty_like(self._matrices), np.zeros_like(self._sorted, shape=self._hidden_shape)
-        for matrix, slopes, (own, span) in zip(self._matrices, matrices, self._spans):
-            np.matmul(errors[:, span], self._sorted[own], out=slopes)
-            in_order[own] += errors[:, span].T @ matrix
+        matrices, in_order = np.zeros_like(self._matrices), np.zeros(self._hidden_shape, errors.dtype)
+        for node, own, span in self._spans:
+            part = errors[:, span]
+            matrices[node] += part @ self._sorted[:, own].T
+            in_order[own] += part.T @ self._matrices[node]
         # If any position isn't scored, the last row is still zero and serves them all.
         places = np.full(len(in_order), len(in_order) - 1)
         places[self._order] = np.arange(len(self._order))

@@ -45,6 +45,7 @@ _QUESTION_SCHEMA = "bucket long, asking long, slots binary, terms binary, counts
 _ANSWER_SCHEMA = "asking long, slots binary, counts binary, n_terms long"
 _BUCKET_TERMS = 2**17
 _BATCH_TOKENS = 16_384
+_SCORING_BATCH_TOKENS = 32_768
 _MIN_STEPS = 48
 
 
@@ -186,7 +187,7 @@ def _scores(shared: Broadcast, segments: Iterator[pa.RecordBatch]) -> Iterator[p
         network, places = shared.value, np.arange(len(segment["n_words"]), dtype=np.int32)
         tokens, bounds = _leaves(segment, places, network)
         totals = np.zeros(len(places))
-        for batch in window_batches(tokens, bounds, network.shape, _BATCH_TOKENS):
+        for batch in window_batches(tokens, bounds, network.shape, _SCORING_BATCH_TOKENS):
             np.add.at(totals, batch.documents, network.log_probabilities(batch))
         columns = [np.full(len(places), segment["segment"].as_py()), places, np.diff(bounds), totals / math.log(10)]
         yield pa.record_batch(columns, ["segment", "place", "n_subwords", "score"])
