@@ -4,6 +4,7 @@ The network links every two items of a group of n with the weight 1 / (n - 1), b
 never built. Labels pass from items to groups and back, at a few rows per membership.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,37 +15,58 @@ from castlake.operators.joins import lookup
 from castlake.operators.ranking import top_k
 from castlake.sources.scratch import materialize, materialize_measured, release
 
+NOMINEES = 16
+
 # Weights are whole multiples of one over this. They add up exactly, so the result doesn't depend on partitioning.
 _WEIGHT_STEPS = 2**20
+_ROUNDING = 1e-9
+
+
+def modularity_communities(memberships: DataFrame, nominees: int = NOMINEES) -> DataFrame:
+    """A community `label` for every `item`, as `node`. No merge of two communities would raise modularity."""
+    items = memberships.select(F.col("item").alias("node"), F.col("item").alias("label")).distinct()
+    return compose_labels([items, *community_merges(memberships, nominees)])
 
 
-def modularity_communities(memberships: DataFrame, nominees: int = 16) -> DataFrame:
-    """A community `label` for every `item`, as `node`, of a stored table of distinct `group` and `item` pairs.
+def community_merges(memberships: DataFrame, nominees: int = NOMINEES, levels: float = math.inf) -> list[DataFrame]:
+    """The successive merges of each `node` into a `label`, for a stored table of distinct `group` and `item` pairs.
 
     Each group nominates the communities that are most concentrated in it, and each node moves to the
     nominee that raises modularity most. After two such sweeps the communities become the nodes of a smaller
-    network, without the groups that now lie within one. This goes on until no node moves.
+    network, without the groups that now lie within one. A node that a merge doesn't list stays as it is.
+
+    `nominees` only sets the work of a pass. Groups nominate more as the network shrinks or the moves dry up,
+    and the search ends only when no node moves although every group has nominated all its nodes. A caller
+    that wants small communities can ask for just the first few `levels`.
     """
     sizes = memberships.groupBy("group").agg((F.count("*") - 1).alias("partners")).where(F.col("partners") > 0)
     weighted = lookup(memberships, sizes.withColumn("unit", F.ceil(_WEIGHT_STEPS / F.col("partners"))), ["group"])
-    seats = materialize(weighted.withColumnRenamed("item", "node").withColumn("seats", F.lit(1)))
-    nodes, network = materialize_measured(
-        seats.groupBy("node").agg(F.sum(F.col("unit") * F.col("partners")).alias("strength")), weight=F.sum("strength")
+    strength = F.sum(F.col("unit") * F.col("partners"))
+    seats, network = materialize_measured(
+        weighted.withColumnRenamed("item", "node").withColumn("seats", F.lit(1)), rows=F.count("*"), weight=strength
     )
-    levels = [memberships.select(F.col("item").alias("node"), F.col("item").alias("label")).distinct()]
+    nodes = materialize(seats.groupBy("node").agg(strength.alias("strength")))
+    total_weight, offers, merges = network["weight"], nominees * network["rows"], []
     has_moved = F.count_if(F.col("label") != F.col("node"))
-    while network["weight"]:
-        sweep = partial(_sweep, seats, network["weight"], nominees)
+    while network["rows"] and len(merges) < levels:
+        nominees = min(offers // network["rows"], network["rows"])
+        sweep = partial(_sweep, seats, total_weight, nominees)
         halfway = materialize(sweep(nodes.withColumn("label", F.col("node")), upwards=True))
         state, found = materialize_measured(sweep(halfway, upwards=False), moved=has_moved)
-        if not found["moved"]:
-            release(halfway, state, seats)
-            break
-        levels.append(state.select("node", "label"))
-        nodes = state.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength"))
-        finer, seats = seats, materialize(_between_communities(seats, levels[-1]))
-        release(halfway, finer)
-    return compose_labels(levels)
+        release(halfway)
+        if found["moved"]:
+            merges.append(state.select("node", "label"))
+            nodes = state.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength"))
+            remaining = _between_communities(seats, merges[-1])
+        else:
+            release(state)
+            if seats.groupBy("group").count().where(F.col("count") > nominees).isEmpty():
+                break
+            offers, remaining = 2 * offers, _unsettled(seats, nodes, total_weight)
+        finer, (seats, network) = seats, materialize_measured(remaining, rows=F.count("*"))
+        release(finer)
+    release(seats)
+    return merges
 
 
 def _sweep(seats: DataFrame, total_weight: int, nominees: int, state: DataFrame, upwards: bool) -> DataFrame:
@@ -82,3 +104,20 @@ def _standing() -> Column:
 def _between_communities(seats: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = lookup(seats, labels, ["node"]).groupBy("group", F.col("label").alias("node"), "partners", "unit")
     return labelled.agg(F.sum("seats").alias("seats")).where(F.col("seats") <= F.col("partners"))
+
+
+def _unsettled(seats: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
+    """The seats of the nodes that a merge might still profit.
+
+    At best, one partner is the most concentrated other node in all of a node's groups. If even that gains
+    nothing, the node is settled for good, as a merged node is never more concentrated than its parts.
+    """
+    seated = lookup(seats, nodes, ["node"]).withColumn("concentration", F.col("seats") / F.col("strength"))
+    rivals = top_k(seated, 2, [F.desc("concentration")], per=["group"]).groupBy("group").agg(
+        F.max("concentration").alias("first"),
+        F.zeroifnull(F.max(F.when(F.col("place") == 2, F.col("concentration")))).alias("second"),
+    )
+    rival = F.when(F.col("concentration") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    best_case = F.sum(F.col("concentration") * F.col("unit") * rival) * total_weight
+    prospects = lookup(seated, rivals, ["group"]).groupBy("node").agg(best_case.alias("over_chance"))
+    return lookup(seats, prospects.where(F.col("over_chance") > 1 - _ROUNDING).select("node"), ["node"], "left_semi")

@@ -1,12 +1,13 @@
 """The iterative network jobs against plain single-machine versions."""
 
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
 import pytest
 
+from castlake.operators.communities import modularity_communities
 from castlake.operators.components import connected_components
 from castlake.plans.network import structure
 from tests.compare import assert_rows, current_casts, frame, memberships, query, rows
@@ -118,6 +119,20 @@ def test_a_clique_stays_whole_beside_many_pairs_and_a_giant_cast_is_not_paired_u
     assert_rows(found.drop("character_id").distinct(), expected)
 
 
+def test_no_merge_is_left_that_raises_modularity_even_from_a_single_nominee(spark):
+    chance = Random(3)
+    casts = [{f"{member:02}" for member in chance.sample(range(40), chance.choice([2, 3, 9]))} for _ in range(45)]
+    community = dict(rows(modularity_communities(memberships(spark, dict(enumerate(casts))), nominees=1)))
+
+    volumes, ties = Counter(community[member] for cast in casts for member in cast), Counter()
+    for cast in casts:
+        for pair in combinations(sorted(map(community.get, cast)), 2):
+            ties[pair] += 1 / (len(cast) - 1)
+    assert len(volumes) > 1
+    for one, other in combinations(sorted(volumes), 2):
+        assert ties[one, other] <= volumes[one] * volumes[other] / volumes.total() + 1e-4
+
+
 def test_communities_have_high_modularity(spark, large_dir):
     community = {member: name for member, name, _ in rows(structure.character_communities(spark, large_dir))}
     parties = [Counter(map(community.get, cast)) for cast in current_casts(large_dir).values() if len(cast) > 1]
