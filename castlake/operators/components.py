@@ -33,7 +33,7 @@ def connected_components(memberships: DataFrame, group: str, item: str) -> DataF
         draw = len(merges) // _STEPS_PER_DRAW
         merge = neighbours.groupBy("node").agg(_first_by_priority("other", draw).alias("label"))
         merges.append(merge)
-        edges = _relabel(_relabel(edges, "node", merge), "other", merge)
+        edges = relabel(relabel(edges, "node", merge), "other", merge)
 
     unmerged = memberships.select("node", F.col("node").alias("label")).distinct()
     labels = materialize(compose_labels([unmerged, *merges]))
@@ -45,7 +45,7 @@ def compose_labels(steps: list[DataFrame]) -> DataFrame:
     """Follow successive `node` to `label` tables to their end, joining the small late ones first."""
     labels = steps[-1]
     for step in reversed(steps[:-1]):
-        labels = _relabel(step, "label", labels)
+        labels = relabel(step, "label", labels)
     return labels
 
 
@@ -64,6 +64,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace each value of `column` that is a `node` of `labels` by its `label`."""
     renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
     return lookup(rows, renamed, [column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")

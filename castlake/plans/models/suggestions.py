@@ -1,66 +1,71 @@
 """Suggesting members that an event's list may lack.
 
-Each membership passes one unit of affinity from the member through the event to its fellow members.
-A large cast does so in circles, drawn anew for every event, so that each member gives and gets its
-full unit in a few rows and the cast is never paired up. A candidate scores the highest share of any
-present member's affinity, or its share of all memberships if that is higher.
+Labels pass from members through events to members, and gather the characters into nested teams: close
+partners, standing teams, wider circles, and last everyone. A team is as likely to hold the missing member
+as its share of the cast, and its absent members divide that chance by how many events they are in.
+No cast is ever paired up, so the work is a few rows per membership whatever the casts' sizes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castlake.operators.communities import community_merges
+from castlake.operators.components import relabel
 from castlake.operators.joins import lookup
 from castlake.operators.ranking import ordered_scan, row_numbers, top_k
 from castlake.plans.network.graph import cast_graph
 from castlake.sources import tables
 from castlake.sources.scratch import materialize
 
+# Teams grow about threefold from one level to the next.
+TEAM_LEVELS = 3
+
+_TEAM = ["level", "label"]
 # A ranking is joined in blocks of this many entries, so that a cast fetches only the part it needs.
 _RANKS_PER_BLOCK = 32
-# Weights are whole multiples of one over this, so that their sums don't depend on partitioning.
-_WEIGHT_STEPS = 2**20
 
 
 def _block(rank: Column) -> Column:
     return F.floor((rank - 1) / _RANKS_PER_BLOCK)
 
 
-def learn_affinities(casts: DataFrame, circle_size: int = 32) -> DataFrame:
-    """Each `item`'s `candidate`s with their `score` and `rank`. The null item ranks everyone by popularity."""
-    everyone = casts.groupBy(F.col("item").alias("candidate")).agg(F.count("*").alias("weight"))
-    circles = casts.groupBy("group").agg(F.ceil(F.count("*") / circle_size).alias("circles"))
-    seated = lookup(casts, circles, ["group"]).groupBy("group", F.pmod(F.xxhash64("group", "item"), "circles"))
-    passed = (
-        seated.agg(F.collect_list("item").alias("circle"), F.ceil(_WEIGHT_STEPS / F.count("*")).alias("weight"))
-        .select(F.explode("circle").alias("item"), "circle", "weight")
-        .select("item", F.explode("circle").alias("candidate"), "weight")
-    )
-    partners = passed.where("item != candidate").groupBy("item", "candidate").agg(F.sum("weight").alias("weight"))
-    weights = partners.unionByName(everyone, allowMissingColumns=True).withColumn("descending", -F.col("weight"))
+def learn_teams(casts: DataFrame, levels: int = TEAM_LEVELS) -> DataFrame:
+    """Each `item`'s teams, by `level` and `label`. Level 0 has one team, of everyone.
+
+    A member has its number of `events` and its `rank` by them; their sum over the team is its `volume`.
+    """
+    members = casts.groupBy("item").agg(F.count("*").alias("events"))
+    teams, labelled = members.withColumn("level", F.lit(0)), members.withColumn("label", F.col("item"))
+    for level, merge in enumerate(community_merges(casts, levels=levels), start=1):
+        labelled = relabel(labelled, "label", merge)
+        teams = teams.unionByName(labelled.withColumn("level", F.lit(level)), allowMissingColumns=True)
+    teams = teams.withColumn("descending", -F.col("events"))
     ranked = ordered_scan(
-        weights, ["item"], ["descending", "candidate"], running={"rank": F.lit(1)}, overall={"total": F.col("weight")}
+        teams, _TEAM, ["descending", "item"], running={"rank": F.lit(1)}, overall={"volume": F.col("events")}
     )
-    score = F.col("weight") / F.col("total")
-    return materialize(ranked.select("item", "candidate", "rank", score.alias("score")))
+    return materialize(ranked.drop("descending"))
 
 
-def suggest(affinities: DataFrame, casts: DataFrame, k: int) -> DataFrame:
+def suggest(teams: DataFrame, casts: DataFrame, k: int) -> DataFrame:
     """The `k` best-scoring absent characters for each `group` of `casts`, as `candidate`, `score` and `place`.
 
-    The result is exact over all characters. A cast of n rules out at most n entries of a
-    member's ranking, so an entry below rank n + k has k absent ones ahead of it and need not
-    be read. That keeps a hub's long ranking from being expanded for each of its events.
+    A character scores the best chance that any of its teams gives it, and the result is exact over all
+    characters. If n of a team are in the cast, a member below rank n + k has k absent ones ahead of it
+    and need not be read.
     """
-    depths = casts.groupBy("group").agg((F.count("*") + k).alias("depth"))
-    voters = lookup(casts, depths, ["group"]).unionByName(depths, allowMissingColumns=True)
-    lengths = affinities.groupBy("item").agg(F.count("*").alias("length"))
-    blocks = F.explode(F.sequence(F.lit(0), _block(F.least("depth", "length"))))
-    requests = lookup(voters, lengths, ["item"]).withColumn("block", blocks)
-    rankings = affinities.withColumn("block", _block(F.col("rank")))
-    votes = lookup(requests, rankings, ["item", "block"]).where(F.col("rank") <= F.col("depth"))
-    scores = votes.groupBy("group", "candidate").agg(F.max("score").alias("score"))
-    absent = scores.join(casts.withColumnRenamed("item", "candidate"), ["group", "candidate"], "left_anti")
-    return top_k(absent, k, [F.desc("score"), "candidate"], per=["group"])
+    parties = lookup(casts, teams, ["item"]).groupBy("group", *_TEAM).agg(
+        F.count("*").alias("party"), (F.max("volume") - F.sum("events")).alias("absent_events")
+    )
+    sizes = casts.groupBy("group").agg(F.count("*").alias("size"))
+    depth = F.col("party") + k
+    requests = lookup(parties.where(F.col("absent_events") > 0), sizes, ["group"])
+    requests = requests.withColumn("block", F.explode(F.sequence(F.lit(0), _block(depth))))
+    rankings = teams.withColumn("block", _block(F.col("rank")))
+    votes = lookup(requests, rankings, [*_TEAM, "block"]).where(F.col("rank") <= depth)
+    chance = F.col("party") / F.col("size") * F.col("events") / F.col("absent_events")
+    scores = votes.groupBy("group", "item").agg(F.max(chance).alias("score"))
+    absent = scores.join(casts, ["group", "item"], "left_anti")
+    return top_k(absent, k, [F.desc("score"), "item"], per=["group"]).withColumnRenamed("item", "candidate")
 
 
 def hold_out(casts: DataFrame, min_members: int) -> DataFrame:
@@ -76,7 +81,7 @@ def evaluate_suggestions(casts: DataFrame, k: int = 10, min_members: int = 4) ->
     visible = split.where("not hidden").select("group", "item")
     hidden = split.where("hidden").select("group", F.col("item").alias("hidden_id"))
     tested = lookup(visible, hidden.select("group"), ["group"], "left_semi")
-    return suggest(learn_affinities(visible), tested, k).join(hidden, "group").select(
+    return suggest(learn_teams(visible), tested, k).join(hidden, "group").select(
         F.col("group").alias("event_id"),
         "place",
         "hidden_id",

@@ -155,15 +155,21 @@ def test_suggestions_equal_scoring_every_candidate(spark):
     everyone = [f"{number:02}" for number in range(90)]
     casts = dict(enumerate(set(chance.sample(everyone, size)) | {"hub"} for size in [85, 60, 40] + [3] * 60))
     graph = memberships(spark, casts)
-    affinities = suggestions.learn_affinities(graph)
-    learnt = affinities.collect()
+    teams = suggestions.learn_teams(graph)
+    events, rosters = Counter(member for cast in casts.values() for member in cast), defaultdict(set)
+    for row in teams.collect():
+        rosters[row.level, row.label].add(row.item)
 
     def best_absent(cast: set[str]) -> list[str]:
-        votes = sorted((-row.score, row.candidate) for row in learnt if row.item is None or row.item in cast)
-        return list(dict.fromkeys(candidate for _, candidate in votes if candidate not in cast))[:10]
+        votes = sorted(
+            (-len(team & cast) / len(cast) * events[member] / sum(map(events.get, team - cast)), member)
+            for team in rosters.values()
+            for member in team - cast
+        )
+        return list(dict.fromkeys(member for _, member in votes))[:10]
 
     expected = [(event, *entry) for event, cast in casts.items() for entry in enumerate(best_absent(cast), start=1)]
-    assert_rows(suggestions.suggest(affinities, graph, 10).select("group", "place", "candidate"), expected)
+    assert_rows(suggestions.suggest(teams, graph, 10).select("group", "place", "candidate"), expected)
 
 
 def test_a_member_that_is_only_ever_hidden_is_never_suggested(spark):
@@ -219,8 +225,6 @@ def test_no_theme_of_the_sample_is_tiny_or_takes_over(spark, large_dir):
 def test_suggestions_learn_from_every_member_of_a_giant_cast_without_pairing_it_up(spark):
     giant = {f"{number:05}" for number in range(20_000)}
     graph = memberships(spark, {1: giant, 2: giant} | {number: {f"popular{number % 20}"} for number in range(3, 99)})
-    affinities = suggestions.learn_affinities(graph).dropna()
-    givers, takers, links = affinities.agg(*map(F.count_distinct, ("item", "candidate")), F.count("*")).first()
-    assert givers == takers == len(giant)
-    assert links < 35 * graph.count()
+    team_sizes = suggestions.learn_teams(graph).groupBy("level", "label").count().drop("label")
+    assert_rows(team_sizes, [(0, len(giant) + 20), (1, len(giant)), *[(1, 1)] * 20])
     assert_rows(suggestions.evaluate_suggestions(graph).where("hit").select("event_id", "place"), [(1, 1), (2, 1)])
