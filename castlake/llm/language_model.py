@@ -24,7 +24,7 @@ from castlake.llm.corpus import doc_id, spread, text_bytes
 from castlake.llm.subwords import subwords
 from castlake.llm.words import BETWEEN_SPACES, split_words, word_offsets
 from castlake.session import shuffle_partitions
-from castlake.sources.scratch import materialize_measured
+from castlake.sources.scratch import materialize, materialize_measured
 
 SYNCHRONISATIONS = 3
 LEARNING_RATE = 0.2
@@ -42,8 +42,9 @@ _BASELINE_SCHEMA = (
 )
 _SCORE_SCHEMA = "segment long, place int, n_subwords long, score double"
 _QUESTION_SCHEMA = "bucket long, asking long, slots binary, terms binary, counts binary"
-_ANSWER_SCHEMA = "asking long, slots binary, counts binary, n_terms long"
+_ANSWER_SCHEMA = "bucket long, asking long, slots binary, counts binary, n_terms long"
 _BUCKET_TERMS = 2**17
+_BUCKET_ASKERS = 2**18
 _BATCH_TOKENS = 16_384
 _SCORING_BATCH_TOKENS = 32_768
 _MIN_STEPS = 48
@@ -93,18 +94,20 @@ def score_documents(segments: DataFrame, network: Network) -> DataFrame:
     return word_baseline(segments).join(scores, ["segment", "place"]).drop("segment", "place")
 
 
-def word_baseline(segments: DataFrame, bucket_terms: int = _BUCKET_TERMS) -> DataFrame:
+def word_baseline(segments: DataFrame, bucket_terms: int = _BUCKET_TERMS, fan_in: int = _BUCKET_ASKERS) -> DataFrame:
     """Per document: `n_tokens`, the `n_known` ones seen in training, and their add-one unigram `base_score`.
 
     The vocabulary is hashed into buckets of about `bucket_terms` entries and never leaves the cluster. Each
-    segment sends a bucket its own counts, in one row, and gets the corpus's back. So even the commonest
-    word weighs no more than the number of segments.
+    segment sends a bucket its own counts, in one row, and gets the corpus's back. No task hears from
+    more than about `fan_in` segments at once, not even for a word that is everywhere.
     """
-    entries = segments.agg(F.zeroifnull(F.sum("n_terms"))).first()[0]
+    if fan_in < 2:
+        raise ValueError("A bucket must hear from at least two segments at once.")
+    n_segments, entries = segments.agg(F.count("*"), F.zeroifnull(F.sum("n_terms"))).first()
     buckets = max(entries // bucket_terms, shuffle_partitions(segments.sparkSession))
     terms = segments.select("segment", "terms", "term_counts")
     questions = batches.map_batches(terms, partial(_ask_buckets, buckets), _QUESTION_SCHEMA)
-    answers = questions.groupBy("bucket").applyInArrow(_answer_segments, _ANSWER_SCHEMA)
+    answers = _corpus_counts(questions, n_segments, fan_in).drop("bucket")
     texts = segments.select("segment", "doc_id", "training", "n_words", "words").groupBy("segment")
     summed = texts.cogroup(answers.groupBy("asking")).applyInArrow(_sum_counts, _BASELINE_SCHEMA)
 
@@ -216,15 +219,54 @@ def _term_hashes(spelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.add.reduceat(table.take(pairs), offsets[:-1], dtype=np.uint32)
 
 
-def _answer_segments(questions: pa.Table) -> pa.Table:
-    """Give each segment the corpus counts of its words in one bucket. The first answer also counts the known words."""
-    spelled = joined(questions["terms"].combine_chunks())
-    terms = cut(spelled, word_offsets(spelled)).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(terms, joined(questions["counts"].combine_chunks(), np.int32)).astype(np.int64)
-    bounds = bounds_of(pc.binary_length(questions["slots"]).to_numpy() // np.dtype(np.int32).itemsize)
-    n_terms = np.pad([np.count_nonzero(totals)], (0, len(questions) - 1))
-    columns = [questions["asking"], questions["slots"], cut(totals[terms], bounds), n_terms]
-    return pa.table(columns, ["asking", "slots", "counts", "n_terms"])
+def _corpus_counts(questions: DataFrame, askers: int, fan_in: int) -> DataFrame:
+    """Answer each question with the corpus counts of its words. Too many askers go through a tree of relays."""
+    if askers <= fan_in:
+        return questions.groupBy("bucket").applyInArrow(_answer_bucket, _ANSWER_SCHEMA)
+    relays = math.ceil(askers / fan_in)
+    assigned = materialize(questions.withColumn("relay", F.pmod(F.xxhash64("asking"), F.lit(relays))))
+    by_relay = assigned.groupBy("bucket", "relay")
+    answers = _corpus_counts(by_relay.applyInArrow(_pass_up, _QUESTION_SCHEMA), relays, fan_in)
+    return by_relay.cogroup(answers.groupBy("bucket", "asking")).applyInArrow(_pass_down, _ANSWER_SCHEMA)
+
+
+class _Pool:
+    """Questions to one bucket, with their distinct `terms` and the summed `counts` of those."""
+
+    def __init__(self, questions: pa.Table):
+        # A relay must find its terms in the same order on the way up and on the way down.
+        self._questions = questions.sort_by("asking")
+        spelled = joined(self._questions["terms"].combine_chunks())
+        coded = cut(spelled, word_offsets(spelled)).dictionary_encode()
+        self.terms, self._places = coded.dictionary, coded.indices.to_numpy()
+        # Segments count in four bytes and relays in eight.
+        count_bytes = joined(self._questions["counts"].combine_chunks())
+        own_counts = count_bytes.view(f"i{len(count_bytes) // len(self._places)}")
+        self.counts = np.bincount(self._places, own_counts).astype(np.int64)
+
+    def answers(self, totals: np.ndarray, n_terms: int) -> pa.Table:
+        """Give each asker its words' `totals`. The first answer also carries the number of known words."""
+        asked = self._questions.select(["bucket", "asking", "slots"])
+        bounds = bounds_of(pc.binary_length(asked["slots"]).to_numpy() // np.dtype(np.int32).itemsize)
+        answered = asked.append_column("counts", cut(totals[self._places], bounds))
+        return answered.append_column("n_terms", pa.array(np.pad([n_terms], (0, len(asked) - 1))))
+
+
+def _answer_bucket(questions: pa.Table) -> pa.Table:
+    pool = _Pool(questions)
+    return pool.answers(pool.counts, np.count_nonzero(pool.counts))
+
+
+def _pass_up(questions: pa.Table) -> pa.Table:
+    """A relay's questions as a single one of its own."""
+    pool, bucket, relay = _Pool(questions), questions["bucket"][0].as_py(), questions["relay"][0].as_py()
+    slots = np.arange(len(pool.terms), dtype=np.int32)
+    return pa.table(wide_row(bucket=bucket, asking=relay, slots=slots, terms=joined(pool.terms), counts=pool.counts))
+
+
+def _pass_down(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    (answer,) = each_row(answers.to_batches())
+    return _Pool(questions).answers(numbers_in(answer["counts"], np.int64), answer["n_terms"].as_py())
 
 
 def _sum_counts(texts: pa.Table, answers: pa.Table) -> pa.Table:

@@ -91,6 +91,21 @@ def test_the_baseline_of_odd_rows_equals_plain_counting(spark):
     assert scores[1] == pytest.approx(scores[2], rel=1e-4)
 
 
+def test_relays_change_no_count(spark):
+    rows = odd_documents() + [(100 + seed, f"everywhere {prose(seed, 200)}") for seed in range(20)]
+    training = F.col("doc_id") % 3 != 0
+    segments = language_model.encode_corpus(documents(spark, rows), training, tokenizer_path(), segment_bytes=2000)
+    assert segments.count() > 3 * 3
+    direct, relayed = language_model.word_baseline(segments), language_model.word_baseline(segments, fan_in=3)
+    assert Counter(relayed.collect()) == Counter(direct.collect())
+
+
+def test_a_corpus_without_any_word(spark):
+    result = scored(spark, [(1, None), (2, ""), (3, " ")], F.lit(True))
+    assert [(row.n_tokens, row.n_known, row.train_tokens) for row in result] == [(1, 1, 3)] * 3
+    assert [row.base_score for row in result] == pytest.approx([math.log10(4 / 5)] * 3)
+
+
 def test_nothing_to_learn_from(spark):
     assert scored(spark, [], F.lit(True)) == []
     (row,) = scored(spark, [(1, "a b")], F.lit(False))
