@@ -35,10 +35,11 @@ def learn_teams(casts: DataFrame, levels: int = TEAM_LEVELS) -> DataFrame:
     A member has its number of `events` and its `rank` by them; their sum over the team is its `volume`.
     """
     members = casts.groupBy("item").agg(F.count("*").alias("events"))
-    teams, labelled = members.withColumn("level", F.lit(0)), members.withColumn("label", F.col("item"))
+    teams = members.withColumns({"level": F.lit(0), "label": F.lit(None).cast(casts.schema["item"].dataType)})
+    labelled = members.withColumn("label", F.col("item"))
     for level, merge in enumerate(community_merges(casts, levels=levels), start=1):
         labelled = relabel(labelled, "label", merge)
-        teams = teams.unionByName(labelled.withColumn("level", F.lit(level)), allowMissingColumns=True)
+        teams = teams.unionByName(labelled.withColumn("level", F.lit(level)))
     teams = teams.withColumn("descending", -F.col("events"))
     ranked = ordered_scan(
         teams, _TEAM, ["descending", "item"], running={"rank": F.lit(1)}, overall={"volume": F.col("events")}

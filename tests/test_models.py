@@ -178,6 +178,12 @@ def test_a_member_that_is_only_ever_hidden_is_never_suggested(spark):
     assert_rows(evaluated.select("event_id", "hidden_id", "character_id"), [(0, "a", "e"), (4, "a", "e")])
 
 
+def test_members_who_never_meet_are_suggested_by_popularity(spark):
+    graph = memberships(spark, {1: {"a"}, 2: {"b"}, 3: {"c"}, 4: {"c"}})
+    best = suggestions.suggest(suggestions.learn_teams(graph), graph, 1)
+    assert_rows(best.select("group", "candidate"), [(1, "c"), (2, "c"), (3, "a"), (4, "a")])
+
+
 def test_planted_themes_are_recovered(spark, tmp_path):
     chance = Random(8)
     stems = ["sea", "war", "sky"]
