@@ -1,7 +1,8 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
 The network links every two items of a group of n with the weight 1 / (n - 1), but those links are
-never built. Labels pass from items to groups and back, at a few rows per membership.
+never built. Labels pass from items to groups and back, at a few rows per membership. Every sweep
+joins the memberships anew, so all joins are shuffled and the tables stay on the executors.
 """
 
 import math
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.operators.components import compose_labels
-from castlake.operators.joins import lookup
+from castlake.operators.joins import shuffled_lookup
 from castlake.operators.ranking import top_k
 from castlake.sources.scratch import materialize, materialize_measured, release
 
@@ -25,7 +26,7 @@ _ROUNDING = 1e-9
 def modularity_communities(memberships: DataFrame, nominees: int = NOMINEES) -> DataFrame:
     """A community `label` for every `item`, as `node`. No merge of two communities would raise modularity."""
     items = memberships.select(F.col("item").alias("node"), F.col("item").alias("label")).distinct()
-    return compose_labels([items, *community_merges(memberships, nominees)])
+    return compose_labels([step.hint("merge") for step in (items, *community_merges(memberships, nominees))])
 
 
 def community_merges(memberships: DataFrame, nominees: int = NOMINEES, levels: float = math.inf) -> list[DataFrame]:
@@ -40,7 +41,8 @@ def community_merges(memberships: DataFrame, nominees: int = NOMINEES, levels: f
     that wants small communities can ask for just the first few `levels`.
     """
     sizes = memberships.groupBy("group").agg((F.count("*") - 1).alias("partners")).where(F.col("partners") > 0)
-    weighted = lookup(memberships, sizes.withColumn("unit", F.ceil(_WEIGHT_STEPS / F.col("partners"))), ["group"])
+    units = sizes.withColumn("unit", F.ceil(_WEIGHT_STEPS / F.col("partners")))
+    weighted = shuffled_lookup(memberships, units, ["group"])
     strength = F.sum(F.col("unit") * F.col("partners"))
     seats, network = materialize_measured(
         weighted.withColumnRenamed("item", "node").withColumn("seats", F.lit(1)), rows=F.count("*"), weight=strength
@@ -77,15 +79,15 @@ def _sweep(seats: DataFrame, total_weight: int, nominees: int, state: DataFrame,
     and drop out.
     """
     volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
-    seated = lookup(seats, lookup(state, volumes, ["label"]), ["node"])
+    seated = shuffled_lookup(seats, shuffled_lookup(state, volumes, ["label"]), ["node"])
     parties = seated.groupBy("group", "label", "volume").agg(F.sum("seats").alias("party"))
     leading = top_k(parties, nominees, [(F.col("party") / F.col("volume")).desc(), _standing().desc()], per=["group"])
     offers = leading.select("group", "party", _standing().alias("target"))
 
     at_home = F.col("target.label") == F.col("label")
-    home = lookup(seated, parties.drop("volume"), ["group", "label"])
+    home = shuffled_lookup(seated, parties.drop("volume"), ["group", "label"])
     home = home.withColumns({"party": F.col("party") - F.col("seats"), "target": _standing()})
-    links = lookup(seated, offers, ["group"]).where(~at_home).unionByName(home)
+    links = shuffled_lookup(seated, offers, ["group"]).where(~at_home).unionByName(home)
     node = ["node", "strength", "label", "volume"]
     ties = links.groupBy(*node, "target").agg(F.sum(F.col("seats") * F.col("party") * F.col("unit")).alias("tie"))
 
@@ -102,8 +104,9 @@ def _standing() -> Column:
 
 
 def _between_communities(seats: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = lookup(seats, labels, ["node"]).groupBy("group", F.col("label").alias("node"), "partners", "unit")
-    return labelled.agg(F.sum("seats").alias("seats")).where(F.col("seats") <= F.col("partners"))
+    labelled = shuffled_lookup(seats, labels, ["node"])
+    merged = labelled.groupBy("group", F.col("label").alias("node"), "partners", "unit")
+    return merged.agg(F.sum("seats").alias("seats")).where(F.col("seats") <= F.col("partners"))
 
 
 def _unsettled(seats: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
@@ -112,12 +115,13 @@ def _unsettled(seats: DataFrame, nodes: DataFrame, total_weight: int) -> DataFra
     At best, one partner is the most concentrated other node in all of a node's groups. If even that gains
     nothing, the node is settled for good, as a merged node is never more concentrated than its parts.
     """
-    seated = lookup(seats, nodes, ["node"]).withColumn("concentration", F.col("seats") / F.col("strength"))
+    seated = shuffled_lookup(seats, nodes, ["node"]).withColumn("concentration", F.col("seats") / F.col("strength"))
     rivals = top_k(seated, 2, [F.desc("concentration")], per=["group"]).groupBy("group").agg(
         F.max("concentration").alias("first"),
         F.zeroifnull(F.max(F.when(F.col("place") == 2, F.col("concentration")))).alias("second"),
     )
     rival = F.when(F.col("concentration") == F.col("first"), F.col("second")).otherwise(F.col("first"))
     best_case = F.sum(F.col("concentration") * F.col("unit") * rival) * total_weight
-    prospects = lookup(seated, rivals, ["group"]).groupBy("node").agg(best_case.alias("over_chance"))
-    return lookup(seats, prospects.where(F.col("over_chance") > 1 - _ROUNDING).select("node"), ["node"], "left_semi")
+    prospects = shuffled_lookup(seated, rivals, ["group"]).groupBy("node").agg(best_case.alias("over_chance"))
+    hopeful = prospects.where(F.col("over_chance") > 1 - _ROUNDING).select("node")
+    return shuffled_lookup(seats, hopeful, ["node"], "left_semi")

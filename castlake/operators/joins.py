@@ -25,6 +25,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup` that broadcasts neither side, for joins that a loop repeats.
+
+    Spark limits the size of each broadcast but not their sum, and all of them pass through one machine.
+    """
+    return lookup(rows, table.hint("merge"), on, how)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join for keys that repeat on both sides.
 

@@ -10,7 +10,7 @@ import pytest
 from castlake.operators.communities import modularity_communities
 from castlake.operators.components import connected_components
 from castlake.plans.network import structure
-from tests.compare import assert_rows, current_casts, frame, memberships, query, rows
+from tests.compare import assert_rows, current_casts, frame, memberships, query, rows, settings
 
 MOST_PUBLISHED = """
     SELECT id::VARCHAR FROM silver_characters ORDER BY uploaded_at DESC, comics_available DESC, id LIMIT 1
@@ -133,6 +133,18 @@ def test_no_merge_is_left_that_raises_modularity_even_from_a_single_nominee(spar
         assert ties[one, other] <= volumes[one] * volumes[other] / volumes.total() + 1e-4
 
 
+def test_the_community_search_broadcasts_no_table(spark):
+    teams = [{"a0", "a1", "a2"}, {"b0", "b1", "b2"}]
+    casts = memberships(spark, dict(enumerate([*teams, *teams, {"a0", "b0"}])))
+    with settings(spark, {"spark.sql.maxBroadcastTableSize": "1b"}):
+        found = rows(modularity_communities(casts, nominees=1))
+
+    members = defaultdict(set)
+    for member, label in found:
+        members[label].add(member)
+    assert sorted(members.values(), key=min) == teams
+
+
 def test_communities_have_high_modularity(spark, large_dir):
     community = {member: name for member, name, _ in rows(structure.character_communities(spark, large_dir))}
     parties = [Counter(map(community.get, cast)) for cast in current_casts(large_dir).values() if len(cast) > 1]
