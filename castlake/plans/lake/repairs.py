@@ -38,7 +38,10 @@ def apply_answers(lake: Lake, answers: DataFrame, run_date: date) -> DataFrame:
     applied = materialize(greatest_row(offered, _PAGE, ["landed_at", "body"]))
     if concerned := snapshots_of(applied):
         landed = reduce(DataFrame.union, (tables.pages(lake.spark, lake.root, snapshot=found) for found in concerned))
-        already_sound = sound_pages(landed.join(applied, _PAGE, "left_semi"))
+        # Stored with their bodies, even a few names look too large to broadcast, and every landed body is shuffled.
+        names = materialize(applied.select(*_PAGE))
+        # The names are unique. A semi join would be repeated for each dataset and snapshot in the union.
+        already_sound = sound_pages(landed.join(names, _PAGE))
         applied = materialize(applied.join(already_sound, _PAGE, "left_anti"))
         for snapshot in snapshots_of(applied):
             Ledger(lake, snapshot).begin_attempt(list(runs.TASKS))
@@ -59,17 +62,18 @@ def apply_refetched_pages(
     runs.finish_open_tasks(spark, lake.root, run_date)
     applied, snapshots = apply_answers(lake, answers, run_date), landing.landed_snapshots(lake)
 
-    amounts = {
-        "answers": (at_snapshot(answers, *snapshots), F.lit(1)),
-        "applied": (applied, F.lit(1)),
-        "open_requests": (faulty_requests(tables.pages(spark, lake.root if snapshots else data_dir)), F.lit(1)),
-        "character_rows": (lake.read(SILVER_CHARACTERS, snapshots), F.lit(1)),
-        "event_rows": (lake.read(SILVER_EVENTS, snapshots), F.lit(1)),
-        "member_entries": (lake.read(SILVER_EVENTS, snapshots), F.array_size("characters")),
-        "character_years": (lake.read(gold.CHARACTERS_PER_YEAR, snapshots), F.col("distinct_characters")),
-    }
+    one, members = F.lit(1), F.array_size("characters.character_id")
+    sources = [
+        (at_snapshot(answers, *snapshots), {"answers": one}),
+        (applied, {"applied": one}),
+        (faulty_requests(tables.pages(spark, lake.root if snapshots else data_dir)), {"open_requests": one}),
+        (lake.read(SILVER_CHARACTERS, snapshots), {"character_rows": one}),
+        (lake.read(SILVER_EVENTS, snapshots), {"event_rows": one, "member_entries": members}),
+        (lake.read(gold.CHARACTERS_PER_YEAR, snapshots), {"character_years": F.col("distinct_characters")}),
+    ]
     stacked = spark.range(1).select(F.explode(F.lit(snapshots).cast("array<bigint>")).alias("uploaded_at"))
-    for name, (rows, amount) in amounts.items():
-        stacked = stacked.unionByName(rows.select("uploaded_at", amount.alias(name)), allowMissingColumns=True)
-    answered, landed, *figures = (F.zeroifnull(F.sum(name)).alias(name) for name in amounts)
+    for rows, amounts in sources:
+        part = rows.withColumns(amounts).select("uploaded_at", *amounts)
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    answered, landed, *figures = (F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns[1:])
     return stacked.groupBy("uploaded_at").agg(answered, landed, (F.count("applied") > 0).alias("rebuilt"), *figures)
