@@ -85,4 +85,4 @@ def dashboard_tables_job(
 def heatmap_decade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaders' yearly event counts as a matrix of names by decades."""
     top = gold.leaders(tables.silver_characters(spark, data_dir))
-    return decade_matrix(gold.leader_years(top, tables.silver_events(spark, data_dir)))
+    return decade_matrix(gold.leader_years(gold.leader_activity(top, tables.silver_events(spark, data_dir))))

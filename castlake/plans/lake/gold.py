@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from castlake.functions.text import id_text
 from castlake.operators.ranking import top_k
 from castlake.operators.snapshots import at_snapshot, one_or_all
-from castlake.plans.views import by_year, member_entries
+from castlake.plans.views import by_year, has_member_id, member_entries
 from castlake.session import concurrently
 from castlake.sources import tables
 from castlake.sources.catalogue import COUNTS, COUNTS_SCHEMA
@@ -48,17 +48,32 @@ def entries_of(top: DataFrame, events: DataFrame) -> DataFrame:
     return member_entries(events).join(F.broadcast(ids), ["uploaded_at", "character_id"], "left_semi")
 
 
-def leader_totals(top: DataFrame, events: DataFrame) -> DataFrame:
-    """Table q1: a row per leader and name that events list it under.
+def leader_activity(top: DataFrame, events: DataFrame) -> DataFrame:
+    """The figures of both q1 and q3, from one pass over the events.
 
-    Name and id come from the member entries, so both are null for a leader without events.
+    A row with a `character_id` has the `total_event_days` of that id and name over all years. A row
+    with an empty one has the `distinct_events` of its name and `event_year`.
     """
-    days = (
-        entries_of(top, events)
-        .groupBy("uploaded_at", "character_id", "character_name")
-        .agg(F.sum("event_days").alias("total_event_days"))
-        .withColumn("id", F.col("character_id").try_cast("bigint"))
+    overall = F.col("event_year").isNull()
+    # Keys that don't apply are blanked rather than nulled, as Spark's fast hash map takes no null keys.
+    entries = by_year(entries_of(top, events), overall=True).withColumns(
+        {
+            "character_id": F.when(overall, F.col("character_id")).otherwise(""),
+            "event_year": F.zeroifnull("event_year"),
+            "event_id": F.when(overall, 0).otherwise(F.col("event_id")),
+        }
+    )
+    return entries.groupBy("uploaded_at", "character_id", "character_name", "event_year").agg(
+        F.sum("event_days").alias("total_event_days"), F.count_distinct("event_id").alias("distinct_events")
     )
+
+
+def leader_totals(top: DataFrame, activity: DataFrame) -> DataFrame:
+    """Table q1, from `leader_activity`: a row per leader and name that events list it under.
+
+    Name and id come from the member entries, so both are null for a leader without events.
+    """
+    days = activity.where(has_member_id()).withColumn("id", F.col("character_id").try_cast("bigint"))
     return top.join(days, ["uploaded_at", "id"], "left").select(
         "uploaded_at", "character_name", "character_id", *COUNTS, "total_event_days"
     )
@@ -73,23 +88,20 @@ def characters_per_year(events: DataFrame) -> DataFrame:
     )
 
 
-def leader_years(top: DataFrame, events: DataFrame) -> DataFrame:
-    """Table q3. It is keyed by name, so namesakes merge and a renamed leader splits."""
-    return (
-        by_year(entries_of(top, events))
-        .groupBy("uploaded_at", "character_name", "event_year")
-        .agg(F.count_distinct("event_id").alias("distinct_events"))
-    )
+def leader_years(activity: DataFrame) -> DataFrame:
+    """Table q3, from `leader_activity`. It is keyed by name, so namesakes merge and a renamed leader splits."""
+    return activity.where(~has_member_id()).select("uploaded_at", "character_name", "event_year", "distinct_events")
 
 
 def build_gold(lake: Lake, snapshots: Sequence[int], characters: DataFrame, events: DataFrame) -> None:
     """Replace the three gold tables of some snapshots, reading only those snapshots' silver rows."""
     top = materialize(leaders(at_snapshot(characters, *snapshots)))
     events = at_snapshot(events, *snapshots)
+    activity = materialize(leader_activity(top, events))
     summaries = {
-        LEADER_TOTALS: leader_totals(top, events),
+        LEADER_TOTALS: leader_totals(top, activity),
         CHARACTERS_PER_YEAR: characters_per_year(events),
-        LEADER_YEARS: leader_years(top, events),
+        LEADER_YEARS: leader_years(activity),
     }
     concurrently(lake.spark, lambda table: lake.write_summary(table, snapshots, summaries[table]), summaries)
 
@@ -127,5 +139,5 @@ def gold_events_per_character_year(
     lake, events = Lake.at(spark, root), tables.silver_events(spark, data_dir)
     snapshots = one_or_all(snapshot, events)
     top = leaders(at_snapshot(tables.silver_characters(spark, data_dir), *snapshots))
-    lake.write_summary(LEADER_YEARS, snapshots, leader_years(top, at_snapshot(events, *snapshots)))
+    lake.write_summary(LEADER_YEARS, snapshots, leader_years(leader_activity(top, at_snapshot(events, *snapshots))))
     return lake.read(LEADER_YEARS, snapshots)

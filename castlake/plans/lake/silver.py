@@ -93,6 +93,8 @@ def build_events(lake: Lake, snapshot: int, run_date: date) -> None:
     # The records supply both the rows and the member lists; keeping them saves a second parse.
     event_records = pages.records(event_pages, EVENT_RECORD).persist()
     try:
+        # Unless the cache is full beforehand, both readers set out to fill it, and two executors parse the same pages.
+        event_records.select("id").write.format("noop").mode("overwrite").save()
         events = attach_members(event_records, landing.read_pages(lake, OVERFLOW, snapshot))
         lake.write(SILVER_EVENTS, snapshot, events.withColumn("run_date", F.lit(run_date)))
     finally:

@@ -37,9 +37,15 @@ def member_entries(events: DataFrame) -> DataFrame:
     )
 
 
-def by_year(rows: DataFrame, start: str = "start_date", end: str = "end_date") -> DataFrame:
-    """Repeat each row for every `event_year` that its interval touches; undated rows vanish."""
-    return rows.withColumn("event_year", F.explode(years_touched(start, end)))
+def by_year(rows: DataFrame, start: str = "start_date", end: str = "end_date", overall: bool = False) -> DataFrame:
+    """Repeat each row for every `event_year` that its interval touches; undated rows vanish.
+
+    With `overall`, every row, dated or not, also appears once with a null year, as in a rollup.
+    """
+    years = years_touched(start, end)
+    if overall:
+        years = F.array_append(F.coalesce(years, F.array()), F.lit(None).cast("int"))
+    return rows.withColumn("event_year", F.explode(years))
 
 
 def has_member_id() -> Column:

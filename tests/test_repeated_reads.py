@@ -7,8 +7,8 @@ from random import Random
 
 from pyspark.sql import SparkSession
 
-from castlake.plans.lake import repairs, runs
-from tests.catalogue import character_record, event_record, link, page, response, write_tables
+from castlake.plans.lake import gold, repairs, runs, silver
+from tests.catalogue import character_record, character_row, event_record, event_row, link, page, response, write_tables
 from tests.compare import assert_rows, settings
 
 
@@ -68,3 +68,53 @@ def test_a_repair_counts_repeated_answers_once_and_members_without_ids(spark, tm
         ],
     )
     assert_rows(repairs.apply_refetched_pages(spark, data_dir), [(1, 5, 1, True, 1, 1, 3, 3, 0)])
+
+
+def test_gold_goes_through_the_events_once_for_both_leader_tables(spark, tmp_path):
+    data_dir = write_tables(tmp_path, silver_characters=[character_row(7, "A", 1)], silver_events=[event_row(1, ["7"])])
+    with executed_steps(spark) as steps:
+        gold.gold_analysis_job(spark, data_dir, snapshot=1)
+    # The other scan is for q2, which needs no names.
+    assert matching(steps, "FileScan .*/silver_events.parquet") == 2
+    assert matching(steps, "FileScan .*/silver_events.parquet.*character_name") == 1
+
+
+def test_leader_tables_keep_undated_unnamed_and_repeated_entries_and_merge_namesakes(spark, lake, tmp_path):
+    twice = event_row(1, [("A", "7"), ("A", "8"), ("A", "7"), ("A", None), ("A", "007")], "2000-12-31", "2001-01-02")
+    events = [
+        *(twice, twice),
+        event_row(2, [("Undated", "7"), (None, "8")], None),
+        event_row(3, [(None, "8")], "2003-01-01", "2002-12-31"),
+        event_row(None, [("A", "8")], "2005-01-01", "2005-01-11"),
+        *(event_row(4, None), event_row(5, [])),
+    ]
+    characters = [character_row(own, comics=1) for own in (7, 8, 8, 9, None)]
+    data_dir = write_tables(tmp_path / "in", silver_characters=characters, silver_events=events)
+
+    totals = gold.gold_analysis_job(spark, data_dir, lake.root)
+
+    assert_rows(
+        totals.select("character_name", "character_id", "total_event_days"),
+        [("A", "7", 8), ("Undated", "7", None), *[("A", "8", 14), (None, "8", -1), (None, None, None)] * 2],
+    )
+    assert_rows(
+        lake.read(gold.LEADER_YEARS).drop("uploaded_at"),
+        [("A", 2000, 1), ("A", 2001, 1), ("A", 2005, 0), (None, 2002, 1), (None, 2003, 1)],
+    )
+
+
+def test_event_pages_are_all_parsed_before_their_two_readers_start(spark, tmp_path, monkeypatch):
+    def fully_cached() -> set[int]:
+        stored = spark._jsc.sc().getRDDStorageInfo()
+        return {rdd.id() for rdd in stored if rdd.numCachedPartitions() == rdd.numPartitions()}
+
+    def attach_and_note(*inputs):
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newly_cached.update(fully_cached() - before)
+        return attach(*inputs)
+
+    attach, before, newly_cached = silver.attach_members, fully_cached(), set()
+    monkeypatch.setattr(silver, "attach_members", attach_and_note)
+    data_dir = write_tables(tmp_path, event_pages=[page("events_0.json", [event_record(1, [link("A", 1)])])])
+    assert_rows(silver.silver_events_job(spark, data_dir).select("id", "characters"), [(1, [("A", "1")])])
+    assert len(newly_cached) == 1
