Parse pages once for the plans and checks of single_snapshot_checks

Symptom: Five steps of single_snapshot_checks each read and parsed the same pages, both request plans were computed twice, and every cast member was stored and read back twice as a row of its own.
Evidence: On 0.08 GB the job read 1,326,635 rows in 47 scans and 63 stages; 12 scans of page bodies came from those five steps, and 706,764 rows from the cast's working table.
Fix: Give the five jobs an optional digest of their pages, which the checklist stores once; count all steps in one query so that the plans are reused; keep a record's members as a list (cast_lists, now the input of cast_entries and members_in_force) until their source is chosen.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 875 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 5.00 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 2839 -> 2308 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 43.50 -> 30.05 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 340 -> 373 MB; with hot keys, at 1 GB of input CPU 1044 -> 905 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 5.00 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -1,14 +1,15 @@
 """Monitoring the landed pages: their status, their shape and their punctuality."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.functions.json import json_type, without_strings
 from castlake.functions.numbers import lower_median
 from castlake.operators.snapshots import with_calendar
+from castlake.plans.fetch.digest import SIZED_EVENT, is_digest, page_digest
 from castlake.sources import tables
 from castlake.sources.lake import Lake, Table
-from castlake.sources.pages import ANY_RECORD, PAGE_SIZE, has_success_code, listing_pages, parse_pages
+from castlake.sources.pages import ANY_RECORD, PAGE_SIZE, listing_pages, page_number, parse_pages
 from castlake.sources.scratch import materialize
 
 DEADLINE_SECONDS = 7200
@@ -21,31 +22,42 @@ QUARANTINED_PAGES = Table(
 _FETCH = ["dataset", "uploaded_at"]
 
 
-def page_verdicts(pages: DataFrame) -> DataFrame:
-    """Each page's first failed test as its `verdict`, or ok. Only failed pages keep their body."""
-    data = F.col("response.data")
-    length = F.array_size(data["results"]).cast("bigint")
+def _first_failure(page: Column) -> Column:
+    """The first test that the digest of the page with this number fails, else null."""
     tests = {
-        "unreadable": F.col("response").isNotNull(),
-        "bad_status": has_success_code() & (F.col("response.status") == "Ok"),
-        "no_results": data["results"].isNotNull(),
-        "count_mismatch": data["count"] == length,
-        "offset_mismatch": data["offset"] == F.try_multiply("page", F.lit(PAGE_SIZE)),
+        "unreadable": F.col("readable"),
+        "bad_status": F.col("succeeded"),
+        "no_results": F.col("results").isNotNull(),
+        "count_mismatch": F.col("count") == F.array_size("results"),
+        "offset_mismatch": F.col("offset") == F.try_multiply(page, F.lit(PAGE_SIZE)),
     }
-    failure = F.coalesce(*(F.when(~passed.eqNullSafe(True), name) for name, passed in tests.items()))
-    return parse_pages(listing_pages(pages)).select(
+    return F.coalesce(*(F.when(~passed.eqNullSafe(True), name) for name, passed in tests.items()))
+
+
+def stored_digest(pages: DataFrame) -> DataFrame:
+    """Parse pages once for all plans and checks. Only those that fail a test keep their body, for the quarantine."""
+    body = F.when(_first_failure(page_number()).isNotNull(), F.col("body"))
+    return materialize(page_digest(pages, SIZED_EVENT).withColumn("body", body).drop("landed_at"))
+
+
+def page_verdicts(pages: DataFrame) -> DataFrame:
+    """Each page's first failed test as its `verdict`, or ok. Only failed pages keep their body."""
+    failure = _first_failure(F.col("page"))
+    return page_digest(listing_pages(pages)).select(
         *_FETCH,
         "file_name",
         F.coalesce(failure, F.lit("ok")).alias("verdict"),
-        F.col("response.code").cast("string").alias("code"),
-        F.zeroifnull(length).alias("records"),
+        "code",
+        F.zeroifnull(F.array_size("results").cast("bigint")).alias("records"),
         F.when(failure.isNotNull(), F.col("body")).alias("body"),
     )
 
 
 def check_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     """Set the pages that fail aside in the quarantine table, and return the verdicts of all."""
-    verdicts = materialize(page_verdicts(pages))
+    verdicts = page_verdicts(pages)
+    if not is_digest(pages):
+        verdicts = materialize(verdicts)
     lake.write_snapshots(QUARANTINED_PAGES, verdicts.where(F.col("verdict") != "ok"), derived_from=verdicts)
     return verdicts.drop("body")
 
@@ -101,9 +113,15 @@ def landing_delays(pages: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
 
 
 def page_status_check(
-    spark: SparkSession, data_dir: str, root: str | None = None, snapshot: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    snapshot: int | None = None,
+    digest: DataFrame | None = None,
 ) -> DataFrame:
     """Check the status and shape of every page, quarantine the bad ones, and return all verdicts."""
+    if digest is not None:
+        return check_pages(Lake.at(spark, root), digest)
     return check_pages(Lake.at(spark, root), tables.pages(spark, data_dir, snapshot=snapshot))
 
 

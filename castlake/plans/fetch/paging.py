@@ -1,28 +1,30 @@
-"""Which pages a fetch must request, and how the landed ones measure up."""
+"""Which pages a fetch must request, and how the landed ones measure up.
+
+A job that is given the `digest` of its pages, from `health.stored_digest`, doesn't parse them again.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.functions.json import fields
 from castlake.operators.sequences import count_up
+from castlake.plans.fetch.digest import SIZED_EVENT, is_digest, page_digest
 from castlake.sources import tables
 from castlake.sources.catalogue import CHARACTERS, EVENTS, OVERFLOW
 from castlake.sources.pages import (
     ID_ONLY,
     INLINE_LIMIT,
-    INTEGER,
     LISTING,
     PAGE_SIZE,
-    TEXT,
     in_dataset,
-    is_usable,
     listing_pages,
     parse_pages,
     records,
 )
 from castlake.sources.scratch import materialize
 
-_SIZED_EVENT = fields(id=INTEGER, characters=fields(available=INTEGER, collectionURI=TEXT))
+
+def _event_records(digest: DataFrame) -> DataFrame:
+    return digest.where(in_dataset(EVENTS)).select("uploaded_at", F.inline("results"))
 
 
 def _requests(listings: DataFrame, size: str, file_prefix: Column, page_size: int) -> DataFrame:
@@ -70,19 +72,13 @@ def faulty_requests(pages: DataFrame) -> DataFrame:
 def request_outcomes(pages: DataFrame) -> DataFrame:
     """Every planned page, with the `reason` to fetch it again or else null."""
     file = ["dataset", "uploaded_at", "file_name"]
-    # Both plans and the check need the bodies; this digest lets them be parsed once.
-    digest = materialize(
-        parse_pages(pages, _SIZED_EVENT).select(
-            *file,
-            is_usable().alias("usable"),
-            "response.data.offset",
-            "response.data.total",
-            F.when(in_dataset(EVENTS), F.col("response.data.results")).alias("events"),
-        )
-    )
+    digest = page_digest(pages, SIZED_EVENT)
+    if not is_digest(pages):
+        # Both plans and the check need the bodies; storing what they read lets them be parsed once.
+        events = F.when(in_dataset(EVENTS), F.col("results")).alias("results")
+        digest = materialize(digest.select(*file, "usable", "offset", "total", events))
     listings = listing_requests(digest.where(~in_dataset(OVERFLOW)))
-    event_records = digest.select("uploaded_at", F.inline("events"))
-    casts = overflow_requests(event_records).withColumn("dataset", F.lit(OVERFLOW.name))
+    casts = overflow_requests(_event_records(digest)).withColumn("dataset", F.lit(OVERFLOW.name))
     planned = listings.select(*file, "page_offset").union(casts.select(*file, "page_offset"))
     reason = (
         F.when(F.col("usable").isNull(), "missing")
@@ -94,11 +90,8 @@ def request_outcomes(pages: DataFrame) -> DataFrame:
 
 def listing_totals(pages: DataFrame) -> DataFrame:
     """Per listing, the records that it announced, reported and really delivered."""
-    entries = parse_pages(listing_pages(pages)).select(
-        *LISTING,
-        "response.data.total",
-        "response.data.count",
-        F.posexplode_outer("response.data.results.id").alias("position", "id"),
+    entries = page_digest(listing_pages(pages)).select(
+        *LISTING, "total", "count", F.posexplode_outer("results.id").alias("position", "id")
     )
     # A page's own figures repeat on each of its records and are taken from the first.
     opens_page = F.zeroifnull("position") == 0
@@ -122,24 +115,40 @@ def repeated_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def listing_page_plan(spark: SparkSession, data_dir: str, snapshot: int | None = None) -> DataFrame:
+def listing_page_plan(
+    spark: SparkSession, data_dir: str, snapshot: int | None = None, digest: DataFrame | None = None
+) -> DataFrame:
     """The page requests that fetch each snapshot's whole character and event listings."""
+    if digest is not None:
+        return listing_requests(digest.where(~in_dataset(OVERFLOW)))
     parsed = parse_pages(tables.pages(spark, data_dir, CHARACTERS, EVENTS, snapshot=snapshot))
     return listing_requests(parsed.select("dataset", "uploaded_at", "response.data.total"))
 
 
-def overflow_page_plan(spark: SparkSession, data_dir: str, snapshot: int | None = None) -> DataFrame:
+def overflow_page_plan(
+    spark: SparkSession, data_dir: str, snapshot: int | None = None, digest: DataFrame | None = None
+) -> DataFrame:
     """The extra page requests for events whose inline member list is cut short."""
-    return overflow_requests(records(tables.pages(spark, data_dir, EVENTS, snapshot=snapshot), _SIZED_EVENT))
+    if digest is not None:
+        return overflow_requests(_event_records(digest))
+    return overflow_requests(records(tables.pages(spark, data_dir, EVENTS, snapshot=snapshot), SIZED_EVENT))
 
 
-def pages_to_refetch(spark: SparkSession, data_dir: str, snapshot: int | None = None) -> DataFrame:
+def pages_to_refetch(
+    spark: SparkSession, data_dir: str, snapshot: int | None = None, digest: DataFrame | None = None
+) -> DataFrame:
     """The planned pages that need fetching again, with the reason, so that a repair need not repeat the fetch."""
+    if digest is not None:
+        return faulty_requests(digest)
     return faulty_requests(tables.pages(spark, data_dir, snapshot=snapshot))
 
 
-def landing_completeness(spark: SparkSession, data_dir: str, snapshot: int | None = None) -> DataFrame:
+def landing_completeness(
+    spark: SparkSession, data_dir: str, snapshot: int | None = None, digest: DataFrame | None = None
+) -> DataFrame:
     """Whether each listing's distinct records add up to the total that the catalogue announced."""
+    if digest is not None:
+        return listing_totals(digest)
     return listing_totals(tables.pages(spark, data_dir, snapshot=snapshot))
 
 

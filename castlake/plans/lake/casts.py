@@ -31,21 +31,29 @@ def cast_source(has_inline: Column, has_overflow: Column) -> Column:
     return F.when(~has_inline, "none").when(has_overflow, "overflow").otherwise("inline")
 
 
-def cast_entries(pages: DataFrame) -> DataFrame:
-    """Every `member` on event pages and overflow pages, with its `source`.
+def cast_lists(pages: DataFrame) -> DataFrame:
+    """The `members` of each record on event pages and overflow pages, with their `source`.
 
-    A memberless event leaves one entry without a member, which records that it is listed.
+    A list holds only what one record shows, so it never outgrows a page.
     """
     is_event = in_dataset(EVENTS)
     inline = F.transform("characters.items", inline_member)
     overflow = F.array(overflow_member(F.struct("id", "name")))
-    entries = records(pages, _EVENT_OR_MEMBER).select(
+    lists = records(pages, _EVENT_OR_MEMBER).select(
         "uploaded_at",
         F.when(is_event, F.col("id")).otherwise(overflow_event_id()).alias("event_id"),
         F.when(is_event, "inline").otherwise("overflow").alias("source"),
-        F.explode_outer(F.when(is_event, inline).otherwise(overflow)).alias("member"),
+        F.when(is_event, inline).otherwise(overflow).alias("members"),
     )
-    return entries.where(F.col("event_id").isNotNull())
+    return lists.where(F.col("event_id").isNotNull())
+
+
+def cast_entries(lists: DataFrame) -> DataFrame:
+    """Every `member` of `cast_lists`, with its `source`.
+
+    A memberless event leaves one entry without a member, which records that it is listed.
+    """
+    return lists.select(*_EVENT, "source", F.explode_outer("members").alias("member"))
 
 
 def entry_tallies(entries: DataFrame) -> DataFrame:
@@ -72,11 +80,11 @@ def chosen_sources(tallies: DataFrame) -> DataFrame:
     return tallies.where("listed").select(*_EVENT, source.alias("source"), member_count.alias("member_count"))
 
 
-def members_in_force(entries: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The members that come from their event's chosen source."""
-    members = entries.where(F.col("member").isNotNull())
-    chosen = lookup(members, chosen_sources(tallies), ["event_id", "uploaded_at", "source"], "left_semi")
-    return chosen.select(*_EVENT, "member.*")
+def members_in_force(lists: DataFrame, tallies: DataFrame) -> DataFrame:
+    """A row for each member of the lists that come from their event's chosen source."""
+    filled = lists.where(F.array_size("members") > 0)
+    chosen = lookup(filled, chosen_sources(tallies), ["event_id", "uploaded_at", "source"], "left_semi")
+    return chosen.select(*_EVENT, F.inline("members"))
 
 
 def silver_cast_members(
@@ -84,6 +92,6 @@ def silver_cast_members(
 ) -> DataFrame:
     """Store each event's members a row each, straight from the pages, for casts too large for one list."""
     pages = tables.pages(spark, data_dir, EVENTS, OVERFLOW, snapshot=snapshot)
-    entries = materialize(cast_entries(pages.where(in_dataset(OVERFLOW) | has_usual_name(EVENTS))))
-    members = members_in_force(entries, merge_tallies(entry_tallies(entries)))
-    return Lake.at(spark, root).replace(CAST_MEMBERS, members, snapshot, derived_from=entries)
+    lists = materialize(cast_lists(pages.where(in_dataset(OVERFLOW) | has_usual_name(EVENTS))))
+    members = members_in_force(lists, merge_tallies(entry_tallies(cast_entries(lists))))
+    return Lake.at(spark, root).replace(CAST_MEMBERS, members, snapshot, derived_from=lists)

@@ -1,5 +1,7 @@
 """A day's landing, planning, checking and cleaning steps, run on that day's snapshot alone."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +34,13 @@ def run_checklist(lake: Lake, data_dir: str, snapshot: int) -> dict[str, DataFra
     results["silver_events_job"] = silver.silver_events_job(*writing)
     identified = results["silver_events_job"].dropna(subset="id")
     casts.silver_cast_members(*writing)
+    digest = health.stored_digest(tables.pages(lake.spark, data_dir, snapshot=snapshot))
     steps = {
-        "listing_page_plan": lambda: paging.listing_page_plan(*reading),
-        "overflow_page_plan": lambda: paging.overflow_page_plan(*reading),
-        "pages_to_refetch": lambda: paging.pages_to_refetch(*reading),
-        "landing_completeness": lambda: paging.landing_completeness(*reading),
-        "page_status_check": lambda: health.page_status_check(*writing),
+        "listing_page_plan": lambda: paging.listing_page_plan(*reading, digest),
+        "overflow_page_plan": lambda: paging.overflow_page_plan(*reading, digest),
+        "pages_to_refetch": lambda: paging.pages_to_refetch(*reading, digest),
+        "landing_completeness": lambda: paging.landing_completeness(*reading, digest),
+        "page_status_check": lambda: health.page_status_check(*writing, digest),
         "compact_character_records": lambda: records.compact_character_records(*writing),
         "dedup_silver_events": lambda: events.deduplicate(lake, identified, snapshot),
         "event_date_validation": lambda: events.validate_dates(lake, identified),
@@ -54,8 +57,16 @@ def single_snapshot_checks(
         return scratch.empty(spark, _SCHEMA)
     results = run_checklist(Lake.at(spark, root), data_dir, snapshot)
 
+    # Counted in one query, the steps share the two request plans that `pages_to_refetch` also needs.
+    marked = (
+        rows.select(F.lit(step).alias("step"), F.expr(_FLAGS.get(step, "false")).alias("flag"))
+        for step, rows in results.items()
+    )
+    counted = reduce(DataFrame.union, marked).groupBy("step").agg(F.count("*"), F.count_if("flag"))
+    counts = {step: (row_count, flagged) for step, row_count, flagged in counted.collect()}
+
     def summary(step: str) -> tuple:
-        flagged = F.count_if(F.expr(_FLAGS[step])) if step in _FLAGS else F.lit(None)
-        return snapshot, step, *results[step].agg(F.count("*"), flagged).first()
+        row_count, flagged = counts.get(step, (0, 0))
+        return snapshot, step, row_count, flagged if step in _FLAGS else None
 
-    return spark.createDataFrame(concurrently(spark, summary, results), _SCHEMA)
+    return spark.createDataFrame([summary(step) for step in results], _SCHEMA)

@@ -70,6 +70,11 @@ def listing_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_number() -> Column:
+    """The `page` that `listing_pages` gives a page, or null for one that it leaves out."""
+    return F.regexp_extract(F.concat_ws("/", "dataset", "file_name"), _LISTING_PAGE, 2).try_cast("bigint")
+
+
 def in_dataset(dataset: Dataset) -> Column:
     return F.col("dataset") == dataset.name
 

@@ -31,7 +31,7 @@ class EventCasts(StreamJob):
         return self._upsert_table("tallies", casts.TALLY_SCHEMA, casts.merge_tallies)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        return casts.cast_entries(stream).writeStream.foreachBatch(self._store)
+        return casts.cast_entries(casts.cast_lists(stream)).writeStream.foreachBatch(self._store)
 
     def _store(self, entries: DataFrame, batch_id: int) -> None:
         self._entries.commit_once(entries, batch_id)
@@ -44,7 +44,8 @@ class EventCasts(StreamJob):
     def members(self) -> DataFrame:
         """One row per member now in force."""
         entries = self._entries.read_up_to(self._tallies.log.latest_version())
-        return casts.members_in_force(entries, self._tallies.read())
+        lists = entries.dropna(subset="member").withColumn("members", F.array("member"))
+        return casts.members_in_force(lists, self._tallies.read())
 
 
 class CharactersPerYear(StreamJob):

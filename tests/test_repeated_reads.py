@@ -5,11 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from random import Random
 
+import pytest
 from pyspark.sql import SparkSession
 
-from castlake.plans.lake import gold, repairs, runs, silver
+from castlake.plans.fetch import health, paging
+from castlake.plans.lake import casts, checklist, gold, repairs, runs, silver
+from castlake.sources import tables
 from tests.catalogue import character_record, character_row, event_record, event_row, link, page, response, write_tables
-from tests.compare import assert_rows, settings
+from tests.compare import assert_rows, definition, settings
 
 
 @contextmanager
@@ -118,3 +121,56 @@ def test_event_pages_are_all_parsed_before_their_two_readers_start(spark, tmp_pa
     data_dir = write_tables(tmp_path, event_pages=[page("events_0.json", [event_record(1, [link("A", 1)])])])
     assert_rows(silver.silver_events_job(spark, data_dir).select("id", "characters"), [(1, [("A", "1")])])
     assert len(newly_cached) == 1
+
+
+def test_the_checklist_parses_the_pages_once_for_all_plans_and_checks(spark, lake, tmp_path):
+    misplaced = page("characters_1.json", [character_record(1, "A")])
+    data_dir = write_tables(
+        tmp_path / "in",
+        character_pages=[page("characters_0.json", [character_record(1, "A")]), misplaced, page("notes.json", "?")],
+        event_pages=[page("events_0.json", [event_record(1, [link("A", 1)], "1969-01-01", "1969-01-02")])],
+    )
+    with executed_steps(spark) as steps:
+        report = checklist.single_snapshot_checks(spark, data_dir, lake.root)
+
+    # The other two scans land the pages and compact their whole records.
+    assert matching(steps, "FileScan .*/character_pages.parquet.*body:string") == 3
+    assert_rows(
+        report.where("row_count = 0").select("step", "flagged"),
+        [("overflow_page_plan", None), ("pages_to_refetch", 0), ("event_date_validation", 0)],
+    )
+    assert_rows(lake.read(health.QUARANTINED_PAGES).select("verdict", "body"), [("offset_mismatch", misplaced["body"])])
+
+
+@pytest.fixture(scope="module")
+def messy_digest(spark, messy_dir):
+    return health.stored_digest(tables.pages(spark, messy_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        paging.listing_page_plan,
+        paging.overflow_page_plan,
+        paging.pages_to_refetch,
+        paging.landing_completeness,
+        health.page_status_check,
+    ],
+)
+def test_a_job_gives_the_same_rows_from_a_digest(spark, messy_dir, messy_digest, job):
+    assert_rows(job(spark, messy_dir, digest=messy_digest), definition(messy_dir, job.__name__))
+
+
+def test_cast_members_are_kept_as_lists_until_their_source_is_chosen(spark, tmp_path):
+    a, b = link("A", 1), link("B", 2)
+    events = [event_record(*values) for values in [(1, [a, None]), (1, [a]), (2, [a]), (3, []), (None, [b])]]
+    overflow = {1: [], 2: [character_record(2, "B"), character_record(2, "B"), None], 3: [character_record(1, "A")]}
+    data_dir = write_tables(
+        tmp_path,
+        event_pages=[page("events_0.json", events), {**page("events_1.json", ""), "body": None}],
+        member_pages=[page(f"char_events_{event}_0.json", members) for event, members in overflow.items()],
+    )
+    with executed_steps(spark) as steps:
+        stored = casts.silver_cast_members(spark, data_dir)
+    assert_rows(stored.drop("uploaded_at"), [*[(1, "A", "1"), (2, "B", "2")] * 2, (1, None, None), (2, None, None)])
+    assert matching(steps, "FileScan .*/table-") == matching(steps, "FileScan .*/table-.*members:array") == 2
